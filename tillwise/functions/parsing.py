@@ -18,14 +18,17 @@ _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _CLOCK_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"
 
+# A decimal cast of 1e999999999 throws, and one of 1e-999999999 takes minutes. Numbers beyond
+# these limits fit no column or round to zero, so they are never cast.
+_TOO_LARGE = 1e20
+_NEGLIGIBLE = 1e-20
+
 
 def parse_amount(text: Column) -> Column:
     """A decimal literal as money, rounded half away from zero to four places."""
 
     def castable(number: Column) -> Column:
-        # Rescaling a number such as 1e-999999999 would take minutes, so it is not cast.
-        vanishes = (_significant_digits(number) == 0) | (_whole_digits(number) < -AMOUNT.scale)
-        return F.when(vanishes, "0").otherwise(number)
+        return F.when(_magnitude(number) < _NEGLIGIBLE, "0").otherwise(number)
 
     plain = F.when(text.rlike(_PLAIN_DECIMAL), text)
     return plain.otherwise(_if_number(text, castable)).try_cast(AMOUNT)
@@ -57,9 +60,15 @@ def _if_number(text: Column, convert: Callable[[Column], Column]) -> Column:
     The lambda strips the text once however often ``convert`` uses it. It also keeps this rare
     path out of the generated code, which would otherwise grow too long for the JVM to compile.
     """
-    return F.transform(
-        F.array(strip(text)), lambda number: F.when(number.rlike(_NUMBER), convert(number))
-    )[0]
+
+    def converted(number: Column) -> Column:
+        return F.when(number.rlike(_NUMBER) & (_magnitude(number) < _TOO_LARGE), convert(number))
+
+    return F.transform(F.array(strip(text)), converted)[0]
+
+
+def _magnitude(number: Column) -> Column:
+    return F.abs(number.try_cast("double"))
 
 
 def _significant_digits(number: Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tillwise.plans.checks import constraint_violations
 from tillwise.schemas import STAR_SCHEMAS
 from tillwise.session import for_each_table
-from tillwise.sources.exports import read_csv
-from tillwise.sources.folders import exists, make_folder
+from tillwise.sources.exports import read_star_export
+from tillwise.sources.folders import make_folder
 from tillwise.sources.tables import Star
 
 
@@ -53,13 +53,7 @@ class Warehouse:
 
     def refresh(self, export_folder: str) -> Refresh:
         """Replace all four tables by their CSV exports, unless these break a constraint."""
-        absent = [name for name in STAR_SCHEMAS if not exists(self.spark, f"{export_folder}/{name}")]
-        if absent:
-            raise FileNotFoundError(f"No export of {', '.join(absent)} in {export_folder}")
-        exports = {
-            name: read_csv(self.spark, export_folder, name, schema)
-            for name, schema in STAR_SCHEMAS.items()
-        }
+        exports = read_star_export(self.spark, export_folder)
         load_id = uuid.uuid4().hex
         offered = for_each_table(exports, lambda name, rows: self._stage(load_id, name, rows))
         broken = constraint_violations(offered).where("violations > 0")

@@ -31,7 +31,7 @@ class CustomerClusters(StoredModel):
             origin = [0.0] * len(MEASURES)
             return cls(origin, origin, [origin])
         scaling = cls(means, deviations, centres=[])
-        fitted = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01).fit(
+        fitted = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, solver="row").fit(
             customers.select(array_to_vector(F.array(*scaling._point())).alias("features"))
         )
         model = replace(scaling, centres=[centre.tolist() for centre in fitted.clusterCenters()])

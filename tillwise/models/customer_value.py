@@ -4,6 +4,7 @@ Both models learn from the past: customers are described as they stood one to fo
 before the cutoff, and labelled with what they did in the period that followed.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -76,7 +77,7 @@ class RepeatModel(StoredModel):
     @classmethod
     def fit(cls, snapshots: DataFrame) -> "RepeatModel":
         """Learn from the training rows of ``customer_snapshots``."""
-        return cls(_fit_logistic(snapshots, F.expr("IF(next_days > 0, 1D, 0D)")))
+        return cls(_fit_logistic(snapshots, F.expr("IF(next_days > 0, 1D, 0D)"), guess=0.5))
 
     def predict(self, snapshots: DataFrame) -> DataFrame:
         """Each customer's ``probability`` at the cutoff, beside what happened in the holdout."""
@@ -103,7 +104,7 @@ class SpendModel(StoredModel):
     @classmethod
     def fit(cls, snapshots: DataFrame) -> "SpendModel":
         """Learn from the training rows of ``customer_snapshots``."""
-        weights = _fit_logistic(snapshots, F.col("next_days") / PERIOD_DAYS)
+        weights = _fit_logistic(snapshots, F.col("next_days") / PERIOD_DAYS, guess=1 / PERIOD_DAYS)
         a_year_ago = F.col("periods_back") == TRAINING_PERIODS
         day_spend, observed, expected = snapshots.agg(
             F.expr("avg(greatest(double(spend), 0) / days) FILTER (WHERE periods_back = 0)"),
@@ -125,14 +126,14 @@ class SpendModel(StoredModel):
         )
 
 
-def _fit_logistic(snapshots: DataFrame, share: Column) -> dict[str, float]:
-    """Weights that predict a ``share`` between 0 and 1. With too short a history, all are 0."""
+def _fit_logistic(snapshots: DataFrame, share: Column, guess: float) -> dict[str, float]:
+    """Weights that predict a ``share`` from 0 to 1, or always ``guess`` if there is no history."""
     examples = snapshots.where("periods_back > 0").select(
         array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
         share.alias("label"),
     )
     if examples.isEmpty():
-        return dict.fromkeys(["intercept", *FEATURES], 0.0)
+        return {"intercept": math.log(guess / (1 - guess)), **dict.fromkeys(FEATURES, 0.0)}
     model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4).fit(examples)
     return {"intercept": model.intercept, **dict(zip(FEATURES, model.coefficients.tolist()))}
 

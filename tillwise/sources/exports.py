@@ -1,12 +1,17 @@
 """CSV tables and JSON reports for other tools. Each export is a folder of part files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.schemas import CLOCK_TIME, TEXT, require_columns, schema_of
+from tillwise.operators.layout import quoted
+from tillwise.schemas import CLOCK_TIME, STAR_SCHEMAS, TEXT, require_columns, schema_of
+from tillwise.session import concurrently
+from tillwise.sources.folders import exists
+from tillwise.sources.tables import Star
 
 # RFC 4180: inner quotes are doubled, backslashes are ordinary, and padding is data.
 CSV_DIALECT = {
@@ -25,15 +30,18 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column |
     """
     ordered = rows.orderBy(*order) if order else rows
     # A cast prints a fraction of a second only if there is one; a format pattern can't do that.
-    clock_times = {
-        field.name: F.col(field.name).cast("string")
+    as_text = {
+        field.name: F.col(quoted(field.name)).cast("string")
         for field in rows.schema
         if field.dataType == CLOCK_TIME
     }
-    # In a single column an empty field would be a blank line, and readers skip those.
-    empty = '""' if len(rows.columns) == 1 else ""
-    ordered.withColumns(clock_times).write.options(**CSV_DIALECT).csv(
-        f"{folder}/{name}", mode="overwrite", nullValue="", emptyValue=empty
+    empty_field = ""
+    if len(rows.columns) == 1:
+        # Here an empty field would be a blank line, which readers skip, so it is quoted.
+        [only] = rows.columns
+        as_text, empty_field = {only: F.concat_ws("", quoted(only))}, '""'
+    ordered.withColumns(as_text).write.options(**CSV_DIALECT).csv(
+        f"{folder}/{name}", mode="overwrite", emptyValue=empty_field
     )
 
 
@@ -52,6 +60,15 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return reader.csv(path, schema=in_file_order).select(*schema.names)
 
 
+def read_star_export(spark: SparkSession, folder: str) -> Star:
+    """The CSV exports of the four star tables. Fails, naming them, if any are missing."""
+    absent = [name for name in STAR_SCHEMAS if not exists(spark, f"{folder}/{name}")]
+    if absent:
+        raise FileNotFoundError(f"No export of {', '.join(absent)} in {folder}")
+    reads = (partial(read_csv, spark, folder, *table) for table in STAR_SCHEMAS.items())
+    return dict(zip(STAR_SCHEMAS, concurrently(spark, reads)))
+
+
 def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a one-row report as a JSON object that keeps null fields, and return it read back."""
     report.coalesce(1).write.options(
