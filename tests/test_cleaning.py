@@ -104,7 +104,7 @@ def test_rejects_keep_their_text_and_name_the_failed_fields(spark):
 def test_the_audit_counts_at_three_stages(spark):
     free = raw_line(unitprice="0")
     raw = raw_frame(spark, free, free, raw_line(unitprice="0.0"), raw_line(quantity="two"))
-    report = audit.quality_report(raw, audit.counted_lines(raw), clean_lines(raw)).first()
+    report = audit.quality_report(raw, audit.counted_lines(raw)).first()
     assert (report.raw_rows, report.raw_exact_duplicate_rows) == (4, 1)
     assert (report.rows_missing_required_fields_removed, report.clean_rows) == (1, 1)
     assert report.clean_exact_duplicate_rows_removed == 2

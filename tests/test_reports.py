@@ -41,7 +41,7 @@ def shop(spark):
 
 
 def test_summary_nets_returns_and_ignores_cancellations(shop):
-    report = summary.business_summary(shop, summary.metric_tables(shop)).first().asDict()
+    report = summary.business_summary(shop).first().asDict()
     expected = {
         "dataset_rows_after_cleaning": 6,
         "revenue_gbp": 64,

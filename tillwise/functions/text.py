@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 COUNTRY_ACRONYMS = ("EIRE", "USA", "UAE")
 
 _SPACE = r"\p{IsWhite_Space}"
+_PRINTABLE_ASCII = r"\A[ -~]*+\z"
 _PLAIN_IDENTIFIER = r"\A[0-9A-Z]++\z"
 _PLAIN_TITLE = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
 
@@ -29,7 +30,8 @@ def strip(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """``text`` stripped, with every inner run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}++", " "))
+    is_plain = text.rlike(_PRINTABLE_ASCII) & ~text.contains("  ")
+    return F.trim(F.when(is_plain, text).otherwise(F.regexp_replace(text, f"{_SPACE}++", " ")))
 
 
 def title_case(text: Column) -> Column:

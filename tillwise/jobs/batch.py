@@ -1,5 +1,6 @@
 """The batch job: clean raw lines, model and analyse them, and export tables and reports."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,31 +38,30 @@ def run_batch(spark: SparkSession, source: str, output: str, multi_line: bool =
     raw = read_raw_lines(spark, source, multi_line)
     counted = materialize(audit.counted_lines(raw))
     lines = counted.drop("copies")
-    clean = cleaning.fill_descriptions(lines)
 
     def export_lines_and_star() -> dict[str, DataFrame]:
-        tables = {LINES_EXPORT: clean, **star.build_star(lines)}
-        for_each_table(tables, lambda name, rows: write_csv(rows, output, name, _key_order(name)))
-        return tables
-
-    def export_analysis() -> tuple[dict[str, DataFrame], DataFrame]:
-        metrics = for_each_table(
-            summary.metric_tables(clean), lambda name, rows: export_metric(rows, output, name)
+        tables = {LINES_EXPORT: cleaning.fill_descriptions(lines), **star.build_star(lines)}
+        return _export(tables, output, _key_order)
+
+    def export_analysis() -> list:
+        metrics = summary.metric_tables(lines)
+        return concurrently(
+            spark,
+            [
+                lambda: _export(metrics, output, summary.reading_order),
+                lambda: write_summary(lines, output, metrics["customer_rfm"]),
+            ],
         )
-        return metrics, write_summary(clean, metrics, output)
 
     tables, (metrics, business), counts = concurrently(
         spark,
         [
             export_lines_and_star,
             export_analysis,
-            lambda: materialize(audit.quality_report(raw, counted, clean)),
+            lambda: materialize(audit.quality_report(raw, counted)),
         ],
     )
-    exported = for_each_table(
-        tables | metrics, lambda name, rows: read_csv(spark, output, name, rows.schema)
-    )
-    return BatchOutputs(exported, business, _write_quality(counts, business, output))
+    return BatchOutputs(tables | metrics, business, _write_quality(counts, business, output))
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
@@ -85,25 +85,36 @@ def export_metric(rows: DataFrame, output: str, name: str) -> DataFrame:
     return stored
 
 
-def write_summary(clean: DataFrame, metrics: dict[str, DataFrame], output: str) -> DataFrame:
-    """Write the business summary as JSON, and return it read back."""
-    return write_report(summary.business_summary(clean, metrics), output, SUMMARY_REPORT)
+def write_summary(lines: DataFrame, output: str, scores: DataFrame | None = None) -> DataFrame:
+    """Write the ``business_summary`` as JSON, and return it read back."""
+    return write_report(summary.business_summary(lines, scores), output, SUMMARY_REPORT)
 
 
 def write_reports(raw: DataFrame, output: str) -> DataFrame:
     """Write only the two JSON reports, and return the quality report read back."""
     counted = materialize(audit.counted_lines(raw))
-    clean = cleaning.fill_descriptions(counted.drop("copies"))
     counts, business = concurrently(
         raw.sparkSession,
         [
-            lambda: materialize(audit.quality_report(raw, counted, clean)),
-            lambda: write_summary(clean, summary.metric_tables(clean), output),
+            lambda: materialize(audit.quality_report(raw, counted)),
+            lambda: write_summary(counted, output),
         ],
     )
     return _write_quality(counts, business, output)
 
 
+def _export(
+    tables: dict[str, DataFrame], output: str, order_of: Callable[[str], list]
+) -> dict[str, DataFrame]:
+    """Export ``tables`` as CSV, and return them read back."""
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        write_csv(rows, output, name, order_of(name))
+        return read_csv(rows.sparkSession, output, name, rows.schema)
+
+    return for_each_table(tables, export)
+
+
 def _write_quality(counts: DataFrame, business: DataFrame, output: str) -> DataFrame:
     nested = business.selectExpr("struct(*) AS summary_metrics")
     return write_report(with_summary(counts, nested), output, QUALITY_REPORT)

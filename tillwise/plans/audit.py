@@ -1,11 +1,11 @@
 """What is wrong with the raw lines, and what cleaning did about it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import rules
 from tillwise.functions.dates import day_of, month_of
-from tillwise.functions.money import or_zero, total, total_where
+from tillwise.functions.money import total, total_where
 from tillwise.operators.joins import side_by_side
 from tillwise.operators.layout import quoted
 from tillwise.plans import cleaning
@@ -17,14 +17,13 @@ def counted_lines(raw: DataFrame) -> DataFrame:
     return cleaning.distinct_lines(raw, [F.count("*").alias("copies")])
 
 
-def quality_report(raw: DataFrame, counted: DataFrame, clean: DataFrame) -> DataFrame:
+def quality_report(raw: DataFrame, counted: DataFrame) -> DataFrame:
     """One row of counts taken before, during and after cleaning.
 
-    ``counted`` are the ``counted_lines`` of ``raw``, and ``clean`` the same with descriptions
-    filled. Weighting lines by their copies gives the counts before de-duplication without
-    normalizing the source again.
+    ``counted`` are the stored ``counted_lines`` of ``raw``. Weighting them by their copies gives
+    the counts before de-duplication without normalizing the source again.
     """
-    figures = side_by_side(_raw_figures(raw), _valid_figures(counted), _clean_figures(clean))
+    figures = side_by_side(_raw_figures(raw), _line_tallies(counted), _line_varieties(counted))
     return figures.selectExpr(
         "raw_rows",
         "raw_columns",
@@ -116,7 +115,7 @@ def inconsistent_invoices(lines: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("line_count"),
             F.count_distinct("customer_id").alias("customers"),
-            _rows_where("customer_id IS NULL", "count").alias("anonymous_lines"),
+            F.expr("sum(IF(customer_id IS NULL, count, 0))").alias("anonymous_lines"),
             F.count_distinct("country").alias("countries"),
             F.count_distinct("day").alias("invoice_days"),
             F.count_distinct(month_of("day")).alias("invoice_months"),
@@ -131,27 +130,22 @@ def inconsistent_invoices(lines: DataFrame) -> DataFrame:
 def _raw_figures(raw: DataFrame) -> DataFrame:
     source = raw.drop(*ARRIVAL_FIELDS)
     rows = source.groupBy(*map(quoted, source.columns)).agg(F.count("*").alias("copies"))
-    return rows.agg(
-        or_zero(F.sum("copies")).alias("raw_rows"),
-        F.lit(len(source.columns)).cast("bigint").alias("raw_columns"),
-        or_zero(F.expr("sum(copies - 1)")).alias("raw_exact_duplicate_rows"),
-        _rows_where("description IS NULL").alias("raw_missing_descriptions"),
-        _rows_where("customerid IS NULL").alias("raw_missing_customer_ids"),
+    return rows.selectExpr(
+        f"{_rows_where('true')} AS raw_rows",
+        f"{len(source.columns)}L AS raw_columns",
+        f"{_rows_where('true')} - count(*) AS raw_exact_duplicate_rows",
+        f"{_rows_where('description IS NULL')} AS raw_missing_descriptions",
+        f"{_rows_where('customerid IS NULL')} AS raw_missing_customer_ids",
     )
 
 
-def _valid_figures(counted: DataFrame) -> DataFrame:
-    return counted.agg(
-        or_zero(F.sum("copies")).alias("valid_rows"),
-        _rows_where("quantity = 0").alias("zero_quantity_rows"),
-        _rows_where("unit_price_gbp <= 0").alias("zero_or_negative_unit_price_rows"),
-        _rows_where("quantity < 0").alias("negative_quantity_rows"),
-        _rows_where("is_cancelled").alias("cancellation_rows"),
-    )
-
-
-def _clean_figures(clean: DataFrame) -> DataFrame:
-    tallies = clean.selectExpr(
+def _line_tallies(counted: DataFrame) -> DataFrame:
+    return cleaning.fill_descriptions(counted).selectExpr(
+        f"{_rows_where('true')} AS valid_rows",
+        f"{_rows_where('quantity = 0')} AS zero_quantity_rows",
+        f"{_rows_where('unit_price_gbp <= 0')} AS zero_or_negative_unit_price_rows",
+        f"{_rows_where('quantity < 0')} AS negative_quantity_rows",
+        f"{_rows_where('is_cancelled')} AS cancellation_rows",
         "count(*) AS clean_rows",
         "count_if(customer_id IS NULL) AS clean_missing_customer_ids",
         "count_if(description IS NULL) AS clean_missing_descriptions",
@@ -161,16 +155,19 @@ def _clean_figures(clean: DataFrame) -> DataFrame:
         "count_if(is_return) AS non_cancellation_return_lines",
         "count_if(unit_price_gbp <= 0) AS rows_with_nonpositive_price",
     )
-    # Kept apart, because beside a distinct count every tally is shuffled once per distinct value.
-    varieties = clean.selectExpr(
+
+
+def _line_varieties(lines: DataFrame) -> DataFrame:
+    """Kept apart from the tallies, which would otherwise be shuffled once per distinct value."""
+    return lines.selectExpr(
         "count(DISTINCT customer_id) AS identified_customers",
         "count(DISTINCT stock_code) AS distinct_products",
         "count(DISTINCT invoice_no) AS distinct_invoices_including_cancellations",
         "count(DISTINCT invoice_no) FILTER (WHERE is_cancelled) AS cancelled_invoices",
         "count(DISTINCT country) AS countries",
     )
-    return side_by_side(tallies, varieties)
 
 
-def _rows_where(condition: str, weight: str = "copies") -> Column:
-    return F.expr(f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)")
+def _rows_where(condition: str) -> str:
+    """SQL aggregate: the number of source rows, copies included, that meet a condition."""
+    return f"coalesce(sum(copies) FILTER (WHERE {condition}), 0)"

@@ -13,6 +13,7 @@ from tillwise.functions.rules import is_identified_purchase, is_repeat, is_sale
 from tillwise.plans.products import sales_figures
 from tillwise.plans.sales import headline_figures
 from tillwise.plans.star import with_calendar
+from tillwise.sources.folders import materialize
 
 
 def overview_slices(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -30,9 +31,28 @@ def overview_slices(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def product_slices(fact: DataFrame) -> DataFrame:
-    """Net revenue, net quantity and purchase invoices by month, country and product."""
+    """Net revenue, net quantity and purchase invoices by month, country and product.
+
+    Nearly every invoice lies within one month and country, and counts of those do add up over
+    months and countries. Only the few others need their own distinct count in each slice.
+    """
+    slicers = ["month", "country", "product_code"]
     sales = fact.where(is_sale()).withColumn("month", month_of("invoice_at"))
-    return sales.cube("month", "country", "product_code").agg(*sales_figures())
+    places = sales.select("invoice_no", "month", "country").distinct()
+    scattered = materialize(places.groupBy("invoice_no").count().where("count > 1"))
+    additive = (
+        sales.join(scattered, "invoice_no", "left_anti")
+        .groupingSets([slicers, ["month", "country"]], *slicers)
+        .agg(*sales_figures())
+        .withColumn("month", F.expr("explode(array(month, NULL))"))
+        .withColumn("country", F.expr("explode(array(country, NULL))"))
+    )
+    recounted = sales.join(scattered, "invoice_no", "left_semi").cube(*slicers).agg(*sales_figures())
+    return (
+        additive.unionByName(recounted)
+        .groupBy(*slicers)
+        .agg(*(F.sum(name).alias(name) for name in additive.columns if name not in slicers))
+    )
 
 
 def customer_slices(lines: DataFrame, scores: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of
+from tillwise.functions.dates import day_of, month_of
 from tillwise.functions.money import or_zero, rounded, rounded_ratio, total
-from tillwise.functions.rules import is_repeat
+from tillwise.functions.rules import is_repeat, is_sale
 from tillwise.operators.joins import side_by_side
 from tillwise.operators.quantiles import percentile, value_positions
 from tillwise.plans import products, rfm, sales
+from tillwise.plans.cleaning import fill_descriptions
+from tillwise.session import concurrently
+from tillwise.sources.folders import materialize
 
 REVENUE_DEFINITION = (
     "Net revenue adds up quantity times price wherever the invoice is not a cancellation and the "
@@ -22,13 +25,13 @@ CUSTOMER_DEFINITION = (
 )
 
 
-def metric_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """The metric tables by name. ``clean`` is read for each of them and should be stored."""
-    scores = rfm.scores(clean)
+def metric_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The metric tables by name, from distinct lines, which are read often and should be stored."""
+    scores = materialize(rfm.scores(lines))
     return {
-        "monthly_kpis": sales.monthly_kpis(clean),
-        "product_performance": products.product_performance(clean),
-        "country_performance": sales.country_performance(clean),
+        "monthly_kpis": sales.monthly_kpis(lines),
+        "product_performance": products.product_performance(fill_descriptions(lines)),
+        "country_performance": sales.country_performance(lines),
         "customer_rfm": scores,
         "customer_segments": rfm.segment_totals(scores),
     }
@@ -45,38 +48,18 @@ def reading_order(table: str) -> list[Column | str]:
     }[table]
 
 
-def business_summary(clean: DataFrame, metrics: dict[str, DataFrame]) -> DataFrame:
-    """One row of headline results, from clean lines and their ``metric_tables``.
+def business_summary(lines: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """One row of headline results, from stored distinct lines and, if at hand, their RFM scores.
 
     Only the final values are rounded: money to two places and shares to four.
     """
-
-    def leader(table: str, order: list[Column | str], label: str, *names: str) -> DataFrame:
-        first = metrics[table].select(*names, "revenue_gbp").orderBy(*order).limit(1)
-        return first.select(F.struct("*").alias(label))
-
-    figures = side_by_side(
-        clean.agg(
-            F.count("*").alias("lines"),
-            total("line_revenue_gbp").alias("revenue"),
-            day_of(F.min("invoice_at")).alias("date_start"),
-            day_of(F.max("invoice_at")).alias("date_end"),
-        ),
-        value_positions(sales.order_totals(clean, "source_row"), "net_revenue_gbp").agg(
-            or_zero(F.sum("ties")).alias("orders"),
-            percentile("net_revenue_gbp", 0.5).alias("median_order"),
-        ),
-        metrics["customer_rfm"].agg(
-            F.count("*").alias("buyers"),
-            F.count_if(is_repeat("frequency")).alias("repeat_buyers"),
-            F.max("snapshot_date").alias("rfm_snapshot_date"),
-            F.count_distinct("segment").alias("rfm_segment_count"),
-        ),
-        leader("country_performance", reading_order("country_performance"), "land", "country"),
-        leader("product_performance", products.best_first(), "item", "product_code", "description"),
-        leader("monthly_kpis", [F.desc("revenue_gbp"), "month"], "best", "month"),
-        leader("monthly_kpis", ["revenue_gbp", "month"], "worst", "month"),
-    )
+    parts = [
+        lambda: _line_figures(lines),
+        lambda: _order_figures(lines),
+        lambda: _customer_figures(rfm.scores(lines) if scores is None else scores),
+        lambda: materialize(_revenue_leaders(fill_descriptions(lines))),
+    ]
+    figures = side_by_side(*concurrently(lines.sparkSession, parts))
     pounds = partial(rounded, places=2)
     fields = {
         "dataset_rows_after_cleaning": F.col("lines"),
@@ -87,12 +70,12 @@ def business_summary(clean: DataFrame, metrics: dict[str, DataFrame]) -> DataFra
         "median_order_net_revenue_gbp": pounds("median_order"),
         "repeat_customers_2_or_more_positive_invoices": F.col("repeat_buyers"),
         "repeat_customer_share": rounded_ratio("repeat_buyers", "buyers", 4),
-        "top_country_by_net_revenue": F.col("land.country"),
-        "top_country_revenue_gbp": pounds("land.revenue_gbp"),
-        "top_country_revenue_share": rounded_ratio("land.revenue_gbp", "revenue", 4),
-        "top_stock_code_by_net_revenue": F.col("item.product_code"),
-        "top_stock_code_description": F.col("item.description"),
-        "top_stock_code_revenue_gbp": pounds("item.revenue_gbp"),
+        "top_country_by_net_revenue": F.col("top_country.country"),
+        "top_country_revenue_gbp": pounds("top_country.revenue_gbp"),
+        "top_country_revenue_share": rounded_ratio("top_country.revenue_gbp", "revenue", 4),
+        "top_stock_code_by_net_revenue": F.col("top_product.stock_code"),
+        "top_stock_code_description": F.col("top_product.description"),
+        "top_stock_code_revenue_gbp": pounds("top_product.revenue_gbp"),
         "highest_revenue_month": F.col("best.month"),
         "highest_month_revenue_gbp": pounds("best.revenue_gbp"),
         "lowest_revenue_month": F.col("worst.month"),
@@ -105,3 +88,50 @@ def business_summary(clean: DataFrame, metrics: dict[str, DataFrame]) -> DataFra
         "rfm_segment_count": F.col("rfm_segment_count"),
     }
     return figures.select(*(value.alias(name) for name, value in fields.items()))
+
+
+def _line_figures(lines: DataFrame) -> DataFrame:
+    return lines.agg(
+        F.count("*").alias("lines"),
+        total("line_revenue_gbp").alias("revenue"),
+        day_of(F.min("invoice_at")).alias("date_start"),
+        day_of(F.max("invoice_at")).alias("date_end"),
+    )
+
+
+def _order_figures(lines: DataFrame) -> DataFrame:
+    return value_positions(sales.order_totals(lines, "source_row"), "net_revenue_gbp").agg(
+        or_zero(F.sum("ties")).alias("orders"),
+        percentile("net_revenue_gbp", 0.5).alias("median_order"),
+    )
+
+
+def _customer_figures(scores: DataFrame) -> DataFrame:
+    return scores.agg(
+        F.count("*").alias("buyers"),
+        F.count_if(is_repeat("frequency")).alias("repeat_buyers"),
+        F.max("snapshot_date").alias("rfm_snapshot_date"),
+        F.count_distinct("segment").alias("rfm_segment_count"),
+    )
+
+
+def _revenue_leaders(clean: DataFrame) -> DataFrame:
+    """The best country, product and month and the worst month, from one pass over the sales."""
+    keys = ["country", "stock_code", "description", "month"]
+    revenues = (
+        clean.where(is_sale())
+        .withColumn("month", month_of("invoice_at"))
+        .groupingSets([["country"], ["stock_code", "description"], ["month"]], *keys)
+        .agg(total("line_revenue_gbp").alias("revenue_gbp"))
+        .where("revenue_gbp IS NOT NULL")
+    )
+
+    def first(key: str, order: str) -> Column:
+        return F.min(F.when(F.isnotnull(key), F.struct(F.expr(order), *keys, "revenue_gbp")))
+
+    return revenues.agg(
+        first("country", "-revenue_gbp").alias("top_country"),
+        first("stock_code", "-revenue_gbp").alias("top_product"),
+        first("month", "-revenue_gbp").alias("best"),
+        first("month", "+revenue_gbp").alias("worst"),
+    )

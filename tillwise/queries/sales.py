@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs import batch
-from tillwise.plans import sales, summary
+from tillwise.plans import sales
 from tillwise.queries import inputs
 from tillwise.sources.folders import materialize, output_folder
 from tillwise.sources.tables import read_table
@@ -12,8 +12,8 @@ from tillwise.sources.tables import read_table
 
 def analysis_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the one-row business summary of the raw lines as JSON, and return it."""
-    clean = inputs.clean_lines(spark, data_dir)
-    return batch.write_summary(clean, summary.metric_tables(clean), output_folder(spark, output))
+    lines = materialize(inputs.distinct_lines(spark, data_dir))
+    return batch.write_summary(lines, output_folder(spark, output))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

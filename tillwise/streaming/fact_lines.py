@@ -119,7 +119,7 @@ class QuickCancellations(FactLineJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # The time slot in the join key spreads a busy customer and product over many tasks, and
-        # compares a line only with those near it. A purchase waits in its own slot and the next.
+        # compares a line only with those near it. A cancellation also visits the slot before.
         lines = (
             stream.where("customer_id IS NOT NULL")
             .withColumn("instant", as_utc_instant(F.col("invoice_at")))
@@ -129,7 +129,7 @@ class QuickCancellations(FactLineJob):
         purchases = lines.where(rules.is_purchase() & ~F.col("is_cancelled")).selectExpr(
             "customer_id",
             "product_code",
-            "explode(array(slot, slot + 1)) AS slot",
+            "slot",
             "instant AS purchased_at",
             "sale_line_id AS purchase_line_id",
             "line_revenue_gbp AS purchase_revenue_gbp",
@@ -137,7 +137,7 @@ class QuickCancellations(FactLineJob):
         cancellations = lines.where("is_cancelled").selectExpr(
             "customer_id",
             "product_code",
-            "slot",
+            "explode(array(slot - 1, slot)) AS slot",
             "instant AS cancelled_at",
             "sale_line_id AS cancel_line_id",
         )
