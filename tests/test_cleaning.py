@@ -130,11 +130,13 @@ def test_a_refused_delivery_never_displaces_an_accepted_one(spark):
     )
 
 
-def test_a_malformed_line_leaves_its_neighbours_alone(spark):
+@pytest.mark.parametrize("large_file_bytes", [100, deliveries.LARGE_FILE_BYTES])
+def test_a_malformed_line_leaves_its_neighbours_alone(spark, large_file_bytes):
     long_text = 'x"",' * 20_000
     lines = [HEADER, '1,007,"open,,,,,', "", '2, 007,"a, ""b"" \\",,,,"",X', "3,short"]
     lines.append(f'4,007,"{long_text}",,,,,')
-    scanned = deliveries.scan_lines(frame(spark, [delivery(1, "a", "\r\n".join(lines))], DELIVERIES))
+    files = frame(spark, [delivery(1, "a.csv", "\r\n".join(lines))], DELIVERIES)
+    scanned = deliveries.scan_lines(files, large_file_bytes)
     assert_rows(
         scanned.select("line_no", "well_formed", "stockcode", "description", "customerid"),
         [

@@ -249,7 +249,7 @@ class TestMerge:
     def test_restating_writes_only_the_affected_months(self, spark, tmp_path):
         stored = star_of(spark, fact_line(when="2023-01-05"), fact_line(when="2023-02-05"))
         staged = star_of(spark, fact_line(when="2023-03-05"))
-        changes = merges.fact_changes(stored[FACT], merges.screen_staged_fact(stored, staged))
+        changes = merges.fact_changes(stored[FACT], merges.screen_staged_fact(stored, staged).fit)
         monthly = merge.MonthlyTable(spark, str(tmp_path))
         monthly.rebuild(stored[FACT])
         assert_rows(

@@ -47,7 +47,7 @@ def test_running_aggregates_equal_a_plain_window(skewed, by):
         F.max(rare).over(window),
         F.sum("points").over(Window.partitionBy(*by)),
     ).select("*", F.max("so_far").over(window))
-    assert ranges.is_split
+    assert ranges.range_count > 1
     assert_rows(found.rows, expected)
 
 

@@ -23,11 +23,11 @@ def merge_staged_fact(stored: Star, staged: Star, output: str) -> DataFrame:
 
     The inputs are left as they are, so a stopped merge is simply run again.
     """
-    screened = merges.screen_staged_fact(stored, staged)
-    changes = materialize(merges.fact_changes(stored[FACT], screened))
+    fit, set_aside = merges.screen_staged_fact(stored, staged)
+    changes = materialize(merges.fact_changes(stored[FACT], fit))
     tables = {
         MERGED_FACT: merges.merged_fact(stored[FACT], changes),
-        SET_ASIDE: screened.where("reason IS NOT NULL"),
+        SET_ASIDE: set_aside,
     }
     return for_each_table(tables, lambda name, rows: write_table(rows, output, name))[MERGED_FACT]
 

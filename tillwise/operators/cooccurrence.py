@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup, stacked
-from tillwise.operators.layout import before_expansion
+from tillwise.operators.layout import share_out
 from tillwise.operators.ranking import top_rows
 from tillwise.sources.folders import materialize
 
@@ -107,7 +107,7 @@ def _narrowed(branches: DataFrame, found: DataFrame) -> DataFrame:
 def _as_rows(members: DataFrame, *extra_keys: str) -> DataFrame:
     keys = ["basket", *extra_keys]
     items = F.sort_array(F.collect_list("item")).alias("items")
-    return before_expansion(members, *keys).groupBy(*keys).agg(items)
+    return share_out(members, *keys).groupBy(*keys).agg(items)
 
 
 def _pairs_in_rows(members: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _pairs_in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     right = meetings.selectExpr("basket", "other AS tile_a", "tile AS tile_b", "items AS items_b")
     keys = ["basket", "tile_a", "tile_b"]
     return (
-        before_expansion(left, *keys)
+        share_out(left, *keys)
         .join(right, keys)
         .selectExpr("explode(items_a) AS item_a", "items_b")
         .selectExpr("item_a", "explode(items_b) AS item_b")

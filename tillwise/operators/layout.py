@@ -32,10 +32,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def before_expansion(rows: DataFrame, *keys: str) -> DataFrame:
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` by ``keys`` into partitions that adaptive execution won't merge.
 
-    It merges by size, which is wrong ahead of a step that makes many rows out of each one.
+    It merges by size, which is wrong ahead of a step that does much work for each row.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

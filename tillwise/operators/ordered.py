@@ -49,7 +49,7 @@ class SortedRanges:
     ranged: DataFrame
     by: Sequence[str]
     order: Sequence[Column | str]
-    is_split: bool
+    range_count: int
 
     @classmethod
     def of(
@@ -62,7 +62,7 @@ class SortedRanges:
         ranged = materialize(
             rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
         )
-        return cls(ranged, by, order, is_split=len(ranged.inputFiles()) > 1)
+        return cls(ranged, by, order, range_count=len(ranged.inputFiles()))
 
     @property
     def rows(self) -> DataFrame:
@@ -76,8 +76,9 @@ class SortedRanges:
             name: spec.aggregate(spec.value).over(_frame(in_range, spec, Window.currentRow))
             for name, spec in columns.items()
         }
-        ranged = self.ranged.withColumns(values)
-        if self.is_split:
+        # One task per range: hashing so few keys would give some tasks several and others none.
+        ranged = self.ranged.repartitionById(max(self.range_count, 1), _RANGE).withColumns(values)
+        if self.range_count > 1:
             ranged = self._with_carries(ranged, columns)
         return replace(self, ranged=ranged)
 

@@ -7,11 +7,11 @@ CSV reader offers neither, so lines and fields are split with column expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.layout import fence
+from tillwise.operators.layout import fence, share_out
 from tillwise.schemas import RAW_FIELDS, SOURCE_HEADERS
 
-_FIRST_LINE = r"\A\x{FEFF}?+([^\n]*?)(?:\r?\n|\z)"
-_LINE_END = r"\r?\n"
+# The lines of a file above this size are shared out before they are split into fields.
+LARGE_FILE_BYTES = 4 * 2**20
 
 # One field and its comma, starting exactly where the previous one ended.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
@@ -19,7 +19,7 @@ _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 def with_header_check(deliveries: DataFrame) -> DataFrame:
     """Add the ``header`` names, the ``missing_columns`` and ``extra_columns``, and ``accepted``."""
-    first_line = F.regexp_extract("csv_text", _FIRST_LINE, 1)
+    first_line = _first_line(F.col("csv_text"))
     names = F.when(first_line != "", F.split(first_line, ",")).otherwise(F.array())
     required = F.lit(list(SOURCE_HEADERS))
     return (
@@ -49,22 +49,25 @@ def header_report(checked: DataFrame) -> DataFrame:
     )
 
 
-def scan_lines(deliveries: DataFrame) -> DataFrame:
+def scan_lines(deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The non-empty lines after the header of every accepted delivery.
 
     Each has its ``line_no``, its ``line_text`` and, if it is ``well_formed``, the eight source
     fields as they were written. An empty field is null.
     """
     positions = F.array(*(F.array_position("header", name) for name in SOURCE_HEADERS))
-    lines = (
+    files = (
         fence(with_header_check(deliveries), ["header", "accepted"])
         .where("accepted")
         .select(
             "delivery_id", "csv_text", F.size("header").alias("width"), positions.alias("positions")
         )
-        .select("*", F.posexplode(F.split("csv_text", _LINE_END)).alias("index", "line_text"))
-        .drop("csv_text")
-        .where("index > 0 AND line_text != ''")
+    )
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    shared_out = share_out(_body_lines(files.where(is_large)), "delivery_id", "index")
+    lines = (
+        _body_lines(files.where(~is_large))
+        .unionByName(shared_out)
         .withColumn("fields", _split_fields(F.col("line_text")))
         .withColumn("well_formed", F.expr("fields IS NOT NULL AND size(fields) = width"))
     )
@@ -85,6 +88,17 @@ def malformed_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where("NOT well_formed").select("delivery_id", "line_no", "line_text")
 
 
+def _first_line(text: Column) -> Column:
+    """The first line, without a byte order mark. A carriage return ends it only before a feed."""
+    line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A\x{FEFF}", "")
+    return F.when(text.contains("\n"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+
+
+def _body_lines(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line_text")
+    return files.select("*", lines).drop("csv_text").where("index > 0 AND line_text != ''")
+
+
 def _split_fields(line: Column) -> Column:
     """The unquoted fields of a line; null if a quote is out of place."""
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)

@@ -1,5 +1,7 @@
 """Merging an unchecked, staged export into the stored star. Nothing is ever deleted."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,15 @@ from tillwise.sources.tables import Star
 _COLUMNS = FACT_SALES_LINE.names
 
 
-def screen_staged_fact(stored: Star, staged: Star) -> DataFrame:
-    """The distinct staged fact rows, with the ``reason`` to set a row aside; null if it is fit.
+class Screening(NamedTuple):
+    """The distinct staged fact rows: those fit to merge, and the others with their ``reason``."""
+
+    fit: DataFrame
+    set_aside: DataFrame
+
+
+def screen_staged_fact(stored: Star, staged: Star) -> Screening:
+    """Set aside the staged rows that would break a constraint of the warehouse.
 
     A key may be in either the stored or the staged dimension. Rows that are fit by themselves
     but disagree about one id are all set aside, since there is no telling which is right.
@@ -31,18 +40,23 @@ def screen_staged_fact(stored: Star, staged: Star) -> DataFrame:
         rows = lookup(rows, keys.withColumn(f"in_{name}", F.lit(True)), [key])
         tests.append(f"WHEN {key} IS NOT NULL AND in_{name} IS NULL THEN 'unknown {key}'")
     screened = materialize(rows.selectExpr(*_COLUMNS, f"CASE {' '.join(tests)} END AS reason"))
-    contested = screened.where("reason IS NULL").groupBy("sale_line_id").count().where("count > 1")
-    return screened.join(materialize(contested), "sale_line_id", "left").selectExpr(
-        *_COLUMNS, "coalesce(reason, IF(count > 1, 'conflicting sale_line_id', NULL)) AS reason"
+    sound = screened.where("reason IS NULL").drop("reason")
+    contested = materialize(sound.groupBy("sale_line_id").count().where("count > 1"))
+    conflicts = sound.join(contested, "sale_line_id", "left_semi")
+    return Screening(
+        fit=materialize(sound.join(contested, "sale_line_id", "left_anti")),
+        set_aside=screened.where("reason IS NOT NULL").unionByName(
+            conflicts.withColumn("reason", F.lit("conflicting sale_line_id"))
+        ),
     )
 
 
-def fact_changes(fact: DataFrame, screened: DataFrame) -> DataFrame:
-    """The fit staged rows that add or alter a line, with the ``previous_invoice_at`` if any."""
-    stored = fact.select("sale_line_id", F.struct(*_COLUMNS).alias("stored"))
-    fit = screened.where("reason IS NULL")
+def fact_changes(fact: DataFrame, fit: DataFrame) -> DataFrame:
+    """The ``fit`` staged rows that add or alter a line, with its ``previous_invoice_at`` if any."""
     # Only the stored lines with a staged id are compared, so a small export shuffles no others.
-    touched = stored.join(fit, "sale_line_id", "left_semi")
+    touched = fact.join(fit, "sale_line_id", "left_semi").select(
+        "sale_line_id", F.struct(*_COLUMNS).alias("stored")
+    )
     return (
         fit.join(touched, "sale_line_id", "left")
         .where(~F.struct(*_COLUMNS).eqNullSafe(F.col("stored")))

@@ -99,8 +99,9 @@ class KeyedTable:
             for field in self.parts.schema
             if field.name not in self.key
         ]
-        both = self.rows_for(amounts, before=number).unionByName(amounts)
-        self.upsert(number, both.groupBy(*self.key).agg(*sums))
+        added = amounts.groupBy(*self.key).agg(*sums)
+        current = self._latest(self._versions(before=number).join(added, self.key, "left_semi"))
+        self.upsert(number, current.unionByName(added).groupBy(*self.key).agg(*sums))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, by writing them as the next snapshot."""
@@ -111,10 +112,6 @@ class KeyedTable:
         """The table now, or as it was before a step."""
         return self._latest(self._versions(before))
 
-    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for only the keys that occur in ``keys``."""
-        return self._latest(self._versions(before).join(keys, self.key, "left_semi"))
-
     def _versions(self, before: int | None) -> DataFrame:
         numbers = self.parts.part_numbers(before)
         snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)

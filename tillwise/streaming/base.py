@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwise.session import scoped_settings
+from tillwise.session import is_single_process, scoped_settings
 
-# State that outgrows the heap belongs on disk. A session's own choices take precedence.
+# State that may outgrow the heap is kept on disk, and only its changes are checkpointed.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +19,11 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark's default checkpoint writer starts several processes for each file on a local disk.
+_PLAIN_CHECKPOINT_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class StreamJob(ABC):
     """A streaming query whose tables and checkpoint lie under ``location``, a shared folder.
@@ -63,12 +68,7 @@ class StreamJob(ABC):
         has caught up.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        defaults = {
-            key: value
-            for key, value in STATE_DEFAULTS.items()
-            if self.spark.conf.get(key, None) is None
-        }
-        with scoped_settings(self.spark, defaults):
+        with scoped_settings(self.spark, _default_settings(self.spark)):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -76,3 +76,12 @@ class StreamJob(ABC):
                 .trigger(**trigger)
                 .start(checkpointLocation=f"{self.location}/checkpoint")
             )
+
+
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a streaming query, apart from those that the session chose itself."""
+    settings = dict(STATE_DEFAULTS)
+    if is_single_process(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -82,7 +82,11 @@ class CustomerMeasures(FactLineJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         purchases = stream.where(rules.counts_for_scoring())
         amounts = purchases.select("customer_id", "invoice_at", rules.face_value().alias("spend"))
-        new_invoices = purchases.select("customer_id", "invoice_no").dropDuplicates()
+        invoices = purchases.select("customer_id", "invoice_no")
+        # Streaming de-duplication has no partial step, so a huge invoice would flood one task.
+        new_invoices = invoices.mapInPandas(
+            lambda chunks: (chunk.drop_duplicates() for chunk in chunks), invoices.schema
+        ).dropDuplicates()
         return (
             stacked([amounts, new_invoices])
             .groupBy("customer_id")
