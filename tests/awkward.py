@@ -100,7 +100,7 @@ def _deliveries(random: Random) -> list[dict]:
     usual = HEADER.split(",")
     headers = [usual, usual, usual[::-1], [*usual, "Channel", "", "Channel"], ["Country", *usual]]
     headers += [usual[1:], list(RAW_FIELDS)]
-    broken = ["", "a,b", '1,2,x"y,1,2023-01-01,1,1,X', '1,2,"open,1,2023-01-01,1,1,X', '"a"b,,,,,,,']
+    broken = ["", "a,b", '1,2,x"y,1,2023-01-01,1,1,X', '1,2,"x,1,2023-01-01,1,1,X', '"a"b,,,,,,,']
     texts = [None, "", "\n" + HEADER, HEADER, HEADER + "\r", HEADER + "\n,,,,,,,\r"]
     for _ in range(24):
         names = random.choice(headers)

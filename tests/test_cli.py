@@ -35,11 +35,11 @@ def test_batch_exports_feed_the_warehouse_and_a_database(spark, run, inbox, tmp_
 
     database = embedded_database(spark)
     assert run("export-db", exports, "--url", database.url) == 0
-    assert run("refresh", exports, namespace, tmp_path / "warehouse") == 0
+    assert run("refresh", exports, namespace) == 0
     assert spark.table(f"{namespace}.{FACT}").collect() == database.read(spark, FACT).collect()
 
     (exports / "dim_customer" / "again.csv").write_text("customer_id\n7\n")
-    assert run("refresh", exports, namespace, tmp_path / "warehouse") == 1
+    assert run("refresh", exports, namespace) == 1
     assert "dim_customer.customer_id unique: 1" in capsys.readouterr().err
 
 

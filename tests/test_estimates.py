@@ -78,7 +78,8 @@ def test_quartiles_are_near_the_exact_limits(spark, data_dir):
                   (SELECT max(invoice_at)::DATE + 1 FROM fact_sales_line) - max(invoice_at)::DATE,
                   count(DISTINCT invoice_no), sum(quantity * unit_price_gbp)
            FROM fact_sales_line
-           WHERE customer_id IS NOT NULL AND NOT is_cancelled AND quantity > 0 AND unit_price_gbp > 0
+           WHERE customer_id IS NOT NULL AND NOT is_cancelled
+             AND quantity > 0 AND unit_price_gbp > 0
            GROUP BY customer_id""",
     )
     assert sorted(row[:4] for row in scores.itertuples(index=False)) == sorted(measures)

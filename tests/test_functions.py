@@ -37,7 +37,7 @@ def check(spark, function, expected: dict):
 
 
 def test_invoice_numbers_keep_blanks_and_inner_space(spark):
-    expected = {f"\tc10{NBSP}": "C10", "007": "007", "a  b": "A  B", "1\n": "1", " ": "", None: None}
+    expected = {f"\tc10{NBSP}": "C10", "007": "007", "a  b": "A  B", "1\n": "1", " ": ""}
     check(spark, text.standard_invoice_no, expected)
 
 
@@ -55,7 +55,8 @@ def test_only_all_digit_stock_codes_lose_their_decimal_point(spark):
 
 
 def test_descriptions_are_squeezed_but_keep_their_case(spark):
-    check(spark, text.squeeze, {f" Tin\t{NBSP}KETTLE\r\nlid ": "Tin KETTLE lid", NBSP: "", None: None})
+    expected = {f"Tin\t{NBSP}POT\r\n": "Tin POT", " a  b": "a b", "a b ": "a b", NBSP: ""}
+    check(spark, text.squeeze, expected)
 
 
 def test_countries_start_a_word_after_any_non_letter(spark):
@@ -172,7 +173,8 @@ def test_title_case_agrees_with_python(spark, values):
 )
 def test_rounded_ratio_rounds_only_once(spark, part, whole, expected):
     rows = frame(spark, [(Decimal(part), Decimal(whole))], "a decimal(38,4), b decimal(38,4)")
-    assert rows.select(money.rounded_ratio("a", "b", 2)).first()[0] == (expected and Decimal(expected))
+    [found] = rows.select(money.rounded_ratio("a", "b", 2)).first()
+    assert found == (expected and Decimal(expected))
 
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):

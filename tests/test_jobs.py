@@ -59,14 +59,14 @@ class TestBatch:
 
         outputs = batch.run_batch(spark, str(source), str(output))
 
-        def exported(name):
-            parts = sorted((output / name).glob("*.csv"))
-            return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        def exported(name, column):
+            parts = (part.read_text() for part in sorted((output / name).glob("*.csv")))
+            return [row[column] for part in parts for row in csv.DictReader(part.splitlines())]
 
         assert len(outputs.tables) == 10
-        assert [row["product_code"] for row in exported("dim_product")] == ["0042", "007"]
-        assert [row["description"] for row in exported("product_performance")] == ['Pot, 6"', "Tray"]
-        assert [row["month"] for row in exported("monthly_kpis")] == ["2023-12-01", "2024-01-01"]
+        assert exported("dim_product", "product_code") == ["0042", "007"]
+        assert exported("product_performance", "description") == ['Pot, 6"', "Tray"]
+        assert exported("monthly_kpis", "month") == ["2023-12-01", "2024-01-01"]
         [report] = (json.loads(p.read_text()) for p in (output / "quality_report").glob("*.json"))
         assert (report["raw_rows"], report["raw_columns"], report["clean_rows"]) == (4, 8, 3)
         assert report["summary_metrics"]["revenue_gbp"] == 65
@@ -117,7 +117,8 @@ class TestWarehouse:
         assert warehouse.table(FACT).count() == 0
         assert warehouse.refresh(export(good)).accepted
 
-        bad = {**star_of(spark, fact_line(product="NEW", country="")), "dim_product": good["dim_product"]}
+        bad = star_of(spark, fact_line(product="NEW", country=""))
+        bad["dim_product"] = good["dim_product"]
         assert sorted(warehouse.refresh(export(bad)).violations) == [
             (FACT, "foreign_key", "product_code", 1),
             (FACT, "not_null", "country", 1),
@@ -174,11 +175,17 @@ class TestIngest:
 
     @staticmethod
     def assert_loaded(ingest):
-        assert_rows(ingest.lines().select("file_name", "invoice_no"), [("a.csv", "3"), ("b.csv", "1")])
-        assert_rows(ingest.quarantine().drop("line_text"), [(3, 4, "rejected"), (3, 5, "malformed")])
+        lines = ingest.lines().select("file_name", "invoice_no")
+        set_aside = ingest.quarantine().drop("line_text")
+        assert_rows(lines, [("a.csv", "3"), ("b.csv", "1")])
+        assert_rows(set_aside, [(3, 4, "rejected"), (3, 5, "malformed")])
         assert_rows(
             ingest.status(),
-            [("a.csv", 3, 3, 1, 1, 1, 10), ("b.csv", 1, 2, 0, 0, 1, 10), ("c.csv", 1, None, 0, 0, 0, 0)],
+            [
+                ("a.csv", 3, 3, 1, 1, 1, 10),
+                ("b.csv", 1, 2, 0, 0, 1, 10),
+                ("c.csv", 1, None, 0, 0, 0, 0),
+            ],
         )
 
     def test_order_and_repetition_of_runs_do_not_matter(self, spark, tmp_path):
@@ -214,8 +221,9 @@ class TestGrowingStar:
 
         star = growing.read()
         assert_sound(star)
+        described = star[FACT].join(star["dim_product"], "product_code")
         assert_rows(
-            star[FACT].join(star["dim_product"], "product_code").select("sale_line_id", "product_code", "product_description"),
+            described.select("sale_line_id", "product_code", "product_description"),
             [(40, "0042", "A 0042"), (41, "B", "Tin kettle"), (42, "A", "Tin kettle")],
         )
 
@@ -239,12 +247,13 @@ class TestMerge:
             [(1, "updated"), (2, "unchanged"), (3, "inserted")],
         )
         set_aside = read_table(spark, str(tmp_path / "first"), merge.SET_ASIDE)
+        conflict = (2, "conflicting sale_line_id")
         assert_rows(
             set_aside.select("sale_line_id", "reason"),
-            [(1, "null country"), *[(2, "conflicting sale_line_id")] * 2, (4, "unknown customer_id")],
+            [(1, "null country"), conflict, conflict, (4, "unknown customer_id")],
         )
         again = merge.merge_staged_fact({**stored, FACT: merged}, staged, str(tmp_path / "second"))
-        assert_rows(again.where("merge_action = 'unchanged'").drop("merge_action"), merged.drop("merge_action"))
+        assert_rows(again, [(*line[:-1], "unchanged") for line in merged.collect()])
 
     def test_restating_writes_only_the_affected_months(self, spark, tmp_path):
         stored = star_of(spark, fact_line(when="2023-01-05"), fact_line(when="2023-02-05"))
@@ -256,7 +265,8 @@ class TestMerge:
             monthly.restate(stored[FACT], changes),
             [(date(2023, 1, 1), 1, 10, 0, 1, 0), (date(2023, 3, 1), 1, 0, 10, 0, 1)],
         )
-        assert_rows(monthly.read(), sales.monthly_activity(merges.merged_fact(stored[FACT], changes)))
+        afresh = sales.monthly_activity(merges.merged_fact(stored[FACT], changes))
+        assert_rows(monthly.read(), afresh)
         assert spark.read.parquet(str(tmp_path / "monthly_activity" / "part_no=1")).count() == 2
 
 

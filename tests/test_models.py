@@ -1,6 +1,7 @@
 """The models beat simple baselines on held-out data, and never learn from it."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -45,10 +46,11 @@ def test_repeat_purchases_are_predicted_better_than_by_frequency(spark, medium_d
     result = table(predicted, "customer_id")
     before, _, holdout = periods(medium_data, 90)
     outcomes = result.bought_again
-    assert result.frequency.to_dict() == before.groupby("customer_id").invoice_no.nunique().to_dict()
+    assert dict(result.frequency) == dict(before.groupby("customer_id").invoice_no.nunique())
     assert outcomes.tolist() == result.index.isin(holdout.customer_id).tolist()
     assert ((result.probability - outcomes) ** 2).mean() <= 0.9 * outcomes.var(ddof=0)
-    assert area_under_curve(result.probability, outcomes) > area_under_curve(result.frequency, outcomes)
+    baseline = area_under_curve(result.frequency, outcomes)
+    assert area_under_curve(result.probability, outcomes) > baseline
 
     saved = RepeatModel.load(spark, str(tmp_path), "repeat_model")
     assert_rows(saved.predict(customer_snapshots(read_table(spark, medium_data, FACT))), predicted)
@@ -83,7 +85,7 @@ def test_recommendations_are_the_best_of_all_candidates(spark, like_a_cluster, r
     favourite = {key: min(own, key=lambda code: (-own[code], code)) for key, own in owned.items()}
     buyers = Counter(code for own in owned.values() for code in own)
     peers = Counter((favourite[key], code) for key, own in owned.items() for code in own)
-    catalogue = sorted(set(before.product_code))
+    catalogue = sorted(buyers)
 
     def best_ten(score):
         return [
@@ -94,20 +96,23 @@ def test_recommendations_are_the_best_of_all_candidates(spark, like_a_cluster, r
             )
         ]
 
-    expected = best_ten(lambda key, c: peers[favourite[key], c] + buyers[c] * PRIOR_PEERS / len(owned))
+    expected = best_ten(
+        lambda key, code: peers[favourite[key], code] + buyers[code] * PRIOR_PEERS / len(owned)
+    )
     later = set(zip(holdout.customer_id, holdout.product_code))
     found = predictions.product_recommendations(spark, data_dir)
     assert_rows(found, [(key, place, code, (key, code) in later) for key, place, code in expected])
 
     if len(owned) >= 300:
         baseline = best_ten(lambda _, code: buyers[code])
-        hits, baseline_hits = (sum(row[::2] in later for row in rows) for rows in (expected, baseline))
-        assert hits >= 0.6 * baseline_hits
+        baseline_hits = sum((key, code) in later for key, _, code in baseline)
+        assert found.where("hit").count() >= 0.6 * baseline_hits
         assert len({row[2] for row in expected}) > len({row[2] for row in baseline})
 
 
 def test_a_customer_with_few_candidates_gets_them_all(spark):
-    fact = fact_frame(spark, fact_line(), fact_line(product="TRAY", customer=None))
+    bought = [(7, "KETTLE"), (8, "KETTLE"), (8, "TRAY"), (None, "LID")]
+    fact = fact_frame(spark, *(fact_line(product=code, customer=key) for key, code in bought))
     assert_rows(recommend(fact, holdout_days=0), [(7, 1, "TRAY", False)])
 
 
@@ -123,7 +128,8 @@ def test_a_customer_with_few_candidates_gets_them_all(spark):
 def test_the_holdout_has_no_influence(spark, small_data, tmp_path, query, days, outcome):
     fact = read_rows(small_data, FACT)
     last = max(fact, key=lambda line: line["invoice_at"])
-    kept = [row for row in fact if (last["invoice_at"].date() - row["invoice_at"].date()).days >= days]
+    cutoff = last["invoice_at"].date() - timedelta(days)
+    kept = [line for line in fact if line["invoice_at"].date() <= cutoff]
     altered = write_folder(tmp_path, fact_sales_line=[*kept, {**last, "quantity": 9_999}])
     assert_rows(query(spark, altered).drop(outcome), query(spark, small_data).drop(outcome))
 
@@ -133,7 +139,8 @@ def test_a_history_too_thin_to_learn_from_still_gives_sane_predictions(spark, tm
     lines = [fact_line(when=first_day), fact_line("C2", when="2023-12-31")]
     data_dir = write_folder(tmp_path, fact_sales_line=lines)
     assert 0 <= predictions.repeat_purchase_model(spark, data_dir).first().probability <= 1
-    assert 0 <= predictions.customer_spend_forecast(spark, data_dir).first().predicted_spend_gbp < 50
+    spend = predictions.customer_spend_forecast(spark, data_dir).first().predicted_spend_gbp
+    assert 0 <= spend < 50
     assert 0 <= predictions.product_demand_forecast(spark, data_dir).first().forecast_units < 5
 
 

@@ -1,7 +1,6 @@
 """The scalable building blocks, against plain windows and brute force."""
 
 import math
-from decimal import Decimal
 from random import Random
 
 import numpy as np
@@ -107,7 +106,7 @@ def test_fence_keeps_rows_and_odd_column_names(spark):
     assert (fenced.columns, fenced.collect()) == (rows.columns, rows.collect())
 
 
-@pytest.mark.parametrize(("days", "sizes"), [([1, 1], [2]), ([1, 2, 3, 9], [3, 0, 1]), ([], [0])])
+@pytest.mark.parametrize(("days", "sizes"), [([1, 1], [2]), ([1, 2, 3, 9], [2, 1, 1]), ([], [0])])
 def test_periods_hold_every_row_once(spark, days, sizes):
     rows = frame(spark, [(at(f"2024-01-0{day} 23:59:59.9"),) for day in days], "t timestamp_ntz")
     assert [period.count() for period in split_by_time(rows, "t", 3)] == sizes

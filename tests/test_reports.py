@@ -1,5 +1,6 @@
 """Business rules of the reports, on rows whose results are worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -17,11 +18,23 @@ from tests.builders import (
 )
 from tests.compare import assert_rows
 from tillwise.jobs.batch import clean_lines
-from tillwise.plans import catalogue, cleaning, customers, products, returns, rfm, sales, summary
+from tillwise.plans import (
+    catalogue,
+    checks,
+    cleaning,
+    customers,
+    merges,
+    products,
+    returns,
+    rfm,
+    sales,
+    summary,
+)
 from tillwise.queries import products as product_queries
 from tillwise.schemas import FACT
+from tillwise.sources.tables import read_star
 
-JAN, FEB, MAR, APR, MAY = (date(2023, month, 1) for month in range(1, 6))
+JAN, FEB, MAR, MAY = (date(2023, month, 1) for month in (1, 2, 3, 5))
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +76,12 @@ def test_summary_nets_returns_and_ignores_cancellations(shop):
 def test_a_month_of_cancellations_has_no_row_and_one_of_returns_no_orders(shop):
     assert_rows(
         sales.monthly_kpis(shop),
-        [(JAN, 40, 2, 1, 40.0), (FEB, 12, 1, 1, 12.0), (MAR, 18, 1, 1, 18.0), (MAY, -6, 1, 0, None)],
+        [
+            (JAN, 40, 2, 1, 40.0),
+            (FEB, 12, 1, 1, 12.0),
+            (MAR, 18, 1, 1, 18.0),
+            (MAY, -6, 1, 0, None),
+        ],
     )
 
 
@@ -166,6 +184,31 @@ def test_return_allocation_equals_a_queue_per_history(spark, like_a_cluster, dat
     assert_rows(product_queries.return_allocation(spark, data_dir), expected)
 
 
+def test_kept_revenue_charges_take_backs_to_the_month_of_purchase(spark, data_dir):
+    fact = read_rows(data_dir, FACT)
+    taken_back = Counter()
+    for _, purchase_id, _, value in by_hand.allocate_returns(fact):
+        taken_back[purchase_id] += value or 0
+    bought, lost = Counter(), Counter()
+    for line in by_hand.purchases(fact):
+        if line["customer_id"] is not None:
+            month = line["invoice_at"].date().replace(day=1)
+            bought[month] += line["quantity"] * line["unit_price_gbp"]
+            lost[month] += taken_back[line["sale_line_id"]]
+    assert_rows(
+        product_queries.kept_revenue(spark, data_dir).drop("kept_share"),
+        [(month, value, lost[month], value - lost[month]) for month, value in bought.items()],
+    )
+
+
+def test_merging_the_corrections_leaves_no_mismatch(spark, awkward_data):
+    star = read_star(spark, awkward_data)
+    changes = merges.fact_changes(star[FACT], checks.fact_corrections(star[FACT]))
+    issues = checks.fact_issues({**star, FACT: merges.merged_fact(star[FACT], changes)})
+    assert changes.count() > 0
+    assert issues.where("check_name LIKE '%mismatch' AND issue_count > 0").collect() == []
+
+
 def test_frequent_itemsets_equal_a_depth_first_search(spark, medium_data):
     baskets = by_hand.baskets(read_rows(medium_data, FACT))
     expected = [

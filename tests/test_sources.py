@@ -5,8 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.builders import HEADER, at, frame
 from tests.compare import assert_rows
@@ -24,7 +24,8 @@ def text_of(folder: Path) -> str:
 
 
 def test_csv_keeps_any_text_and_time(spark, tmp_path):
-    texts = ["007", " padded ", 'a,"b"', "back\\", "two\nlines", "cr\r\nlf", "#1", "null", "\xe9" * 9000]
+    texts = ["007", " padded ", 'a,"b"', "back\\", "two\nlines", "cr\r\nlf", "#1", "null"]
+    texts.append("\xe9" * 9000)
     rows = [(text, at("2024-03-10 02:30:00.000001")) for text in texts] + [(None, None)]
     table = frame(spark, rows, "text string, moment timestamp_ntz").coalesce(2)
     exports.write_csv(table, str(tmp_path), "t")

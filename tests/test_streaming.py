@@ -9,7 +9,7 @@ from tests.builders import at, fact_frame, fact_line, raw_frame, raw_line
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopped_at
 from tillwise.operators.periods import split_by_time
-from tillwise.queries.reference_sql import reference_sql
+from tillwise.queries.expected_sql import expected_sql
 from tillwise.schemas import FACT
 from tillwise.session import scoped_settings
 from tillwise.sources.tables import read_table
@@ -68,7 +68,7 @@ def test_a_batch_that_is_written_but_not_committed_counts_once(
     with stopped_at(job_type, "write_batch", after_writing):
         feed(new_job(), tmp_path / "inbox", second)
     feed(new_job(), tmp_path / "inbox", last)
-    assert_matches_sql(new_job().result(), reference_sql(name), awkward_data)
+    assert_matches_sql(new_job().result(), expected_sql(name), awkward_data)
 
 
 def test_rejected_rows_are_quarantined(spark, tmp_path):
@@ -87,7 +87,7 @@ def test_only_a_late_first_copy_goes_to_the_side_table(spark, tmp_path):
         job,
         tmp_path / "inbox",
         raw_frame(spark, raw_line(received_at=just_in_time)),
-        raw_frame(spark, raw_line(received_at=too_late), raw_line(quantity="2", received_at=too_late)),
+        raw_frame(spark, *(raw_line(quantity=units, received_at=too_late) for units in "12")),
     )
     assert_rows(job.result().drop("sale_date", "country"), [(1, 10, 1, 20)])
     assert_rows(job.late_sales.read().select("quantity"), [(2,)])

@@ -55,7 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and analyse raw lines, export the results, and print the quality report."""
     outputs = run_batch(spark, args.source, args.output, multi_line=not args.single_line)
-    print(outputs.quality.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").first()[0])
+    as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true'))"
+    print(outputs.quality.selectExpr(as_json).first()[0])
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +135,9 @@ def _parser() -> argparse.ArgumentParser:
             help="no CSV field holds a line break, so large files can be read in parallel",
         )
 
-    command("refresh", _refresh, exports=exports, namespace="catalog namespace", location=location)
+    refresh = command("refresh", _refresh, exports=exports, namespace="catalog namespace")
+    refresh.add_argument("--location", help=f"{location}; by default Spark's warehouse folder")
+
     command("ingest", _ingest, inbox="folder of delivered CSV files", location=location)
 
     export_db = command("export-db", _export_db, exports=exports)

@@ -80,4 +80,5 @@ def _significant_digits(number: Column) -> Column:
 def _whole_digits(number: Column) -> Column:
     """How many digits lie before the decimal point once the exponent has moved it."""
     exponent = F.regexp_extract(number, r"[eE](.+)", 1).try_cast("double")
-    return F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1)) + F.coalesce(exponent, F.lit(0))
+    written = F.length(F.regexp_extract(number, r"\A[+-]?([0-9]*)", 1))
+    return written + F.coalesce(exponent, F.lit(0))

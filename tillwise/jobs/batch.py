@@ -28,7 +28,9 @@ class BatchOutputs:
     quality: DataFrame
 
 
-def run_batch(spark: SparkSession, source: str, output: str, multi_line: bool = True) -> BatchOutputs:
+def run_batch(
+    spark: SparkSession, source: str, output: str, multi_line: bool = True
+) -> BatchOutputs:
     """Turn the raw lines in ``source`` into ten CSV tables and two JSON reports in ``output``.
 
     A missing source or source column fails before anything is written. Every output replaces an

@@ -45,12 +45,14 @@ class FileIngest:
 
     def run(self, deliveries: DataFrame) -> None:
         """Handle those of ``deliveries`` that the ledger doesn't know yet."""
-        unhandled = materialize(
-            deliveries.select("delivery_id").join(self.ledger(), "delivery_id", "left_anti")
-        )
-        if unhandled.isEmpty():
+        arrivals = deliveries.select("delivery_id", "received_at")
+        unhandled = materialize(arrivals.join(self.ledger(), "delivery_id", "left_anti"))
+        [earliest] = unhandled.selectExpr("CAST(min(received_at) AS string)").first()
+        if earliest is None:
             return
-        pending = deliveries.join(unhandled, "delivery_id", "left_semi")
+        # The time filter lets the scan skip the text of deliveries that were handled long ago.
+        recent = deliveries.where(F.col("received_at") >= earliest)
+        pending = recent.join(unhandled.select("delivery_id"), "delivery_id", "left_semi")
         parsed = materialize(_parsed(pending))
         kept = (
             parsed.where("reason IS NULL")
@@ -99,11 +101,12 @@ class FileIngest:
             .groupBy("file_name")
             .agg(F.count("*").alias("loaded_lines"), total("line_revenue_gbp").alias("revenue_gbp"))
         )
+        current = current_deliveries(ledger).join(set_aside, "delivery_id", "left")
         figures = ("malformed_lines", "rejected_lines", "loaded_lines", "revenue_gbp")
         return (
             ledger.groupBy("file_name")
             .agg(F.count("*").alias("deliveries"))
-            .join(current_deliveries(ledger).join(set_aside, "delivery_id", "left"), "file_name", "left")
+            .join(current, "file_name", "left")
             .join(loaded, "file_name", "left")
             .select(
                 "file_name",

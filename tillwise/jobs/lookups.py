@@ -14,6 +14,9 @@ from tillwise.functions.dates import day_of, month_of
 from tillwise.schemas import DAY, FACT_SALES_LINE, TEXT, extended, schema_of
 from tillwise.session import concurrently
 
+_LINES = extended(FACT_SALES_LINE, month=DAY)
+_INDEX = schema_of(invoice_no=TEXT, month=DAY)
+
 # The unique id comes last, so that even one customer's lines of one product can be split up.
 _LAYOUT = ("month", "country", "customer_id", "product_code", "sale_line_id")
 
@@ -42,9 +45,7 @@ class FactLookups:
     def invoice(self, invoice_no: str) -> DataFrame:
         """All lines of an invoice, whatever their date."""
         wanted = F.col("invoice_no") == invoice_no
-        index = self.spark.read.schema(schema_of(invoice_no=TEXT, month=DAY)).parquet(
-            self._index_path
-        )
+        index = self.spark.read.schema(_INDEX).parquet(self._index_path)
         months = [row.month for row in index.where(wanted).collect()]  # One row per month.
         return self._lines().where(F.col("month").isin(months) & wanted).drop("month")
 
@@ -58,4 +59,4 @@ class FactLookups:
         )
 
     def _lines(self) -> DataFrame:
-        return self.spark.read.schema(extended(FACT_SALES_LINE, month=DAY)).parquet(self._lines_path)
+        return self.spark.read.schema(_LINES).parquet(self._lines_path)

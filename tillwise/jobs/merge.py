@@ -1,7 +1,6 @@
 """Applying a staged export to the fact, and restating the monthly figures that it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.functions.dates import in_months
 from tillwise.functions.money import or_zero

@@ -36,14 +36,18 @@ class Refresh:
 
 
 class Warehouse:
-    """The star in ``namespace``, with its files under ``location``. Both are created if absent."""
+    """The star in ``namespace``, which is created with its tables if it is absent.
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str) -> None:
+    The files lie under ``location``, by default in the session's warehouse folder.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"Not a plain namespace name: {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        self.location = make_folder(spark, location)
+        default_location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.db"
+        self.location = make_folder(spark, location or default_location)
         self._published = f"{namespace}.published_loads"
         self._create_if_absent()
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.money import total
 from tillwise.functions.rules import is_sale
 from tillwise.models.storage import StoredModel
-from tillwise.operators.joins import lookup
 from tillwise.operators.ordered import SortedRanges, running_sum
+from tillwise.plans.products import median_prices
 from tillwise.sources.folders import materialize
 
 # Aggregates over an invoice's sales, on a log scale. In each, higher is more suspicious.
 TRAITS = {
     "many_lines": "ln(count(*))",
     "large_value": "ln(1 + sum(abs(line_revenue_gbp)))",
-    "unusual_price": "max(abs(log_price - usual_log_price))",
+    "unusual_price": "max(abs(ln(unit_price_gbp) - ln(median_price)))",
     "unusual_quantity": "max(log_units - usual_log_units)",
     "rare_products": "-avg(ln(product_lines))",
 }
@@ -27,16 +27,16 @@ MIN_SPREAD = 0.1
 
 def invoice_traits(fact: DataFrame) -> DataFrame:
     """The ``TRAITS`` of every invoice with a priced sale, against each product's norms, stored."""
-    sales = fact.where(is_sale() & F.expr("unit_price_gbp > 0 AND quantity != 0")).selectExpr(
-        "*", "ln(unit_price_gbp) AS log_price", "ln(abs(double(quantity))) AS log_units"
+    sales = fact.where(is_sale() & F.expr("unit_price_gbp > 0 AND quantity != 0")).withColumn(
+        "log_units", F.expr("ln(abs(double(quantity)))")
     )
-    norms = sales.groupBy("product_code").agg(
-        F.avg("log_price").alias("usual_log_price"),
-        F.avg("log_units").alias("usual_log_units"),
-        F.count("*").alias("product_lines"),
+    norms = (
+        sales.groupBy("product_code")
+        .agg(F.avg("log_units").alias("usual_log_units"), F.count("*").alias("product_lines"))
+        .join(median_prices(sales), "product_code")
     )
     return materialize(
-        lookup(sales, norms, ["product_code"], "inner")
+        sales.join(materialize(norms), "product_code")
         .groupBy("invoice_no")
         .agg(
             F.min("invoice_at").alias("invoice_at"),
@@ -63,8 +63,8 @@ class OrdinaryInvoices(StoredModel):
         found = traits.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in TRAITS)).first()
         levels = {name: pair or (0.0, 0.0) for name, pair in zip(TRAITS, found)}
         return cls(
-            medians={name: median for name, (median, _) in levels.items()},
-            spreads={name: max(high - median, MIN_SPREAD) for name, (median, high) in levels.items()},
+            medians={name: p50 for name, (p50, _) in levels.items()},
+            spreads={name: max(p90 - p50, MIN_SPREAD) for name, (p50, p90) in levels.items()},
         )
 
     def rank(self, traits: DataFrame) -> DataFrame:
@@ -76,7 +76,9 @@ class OrdinaryInvoices(StoredModel):
             name: F.greatest((F.col(name) - self.medians[name]) / self.spreads[name], F.lit(0.0))
             for name in TRAITS
         }
-        reasons = (F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items())
+        reasons = (
+            F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()
+        )
         scored = traits.select(
             *(name for name in traits.columns if name not in TRAITS),
             F.round(F.sqrt(sum(size * size for size in excess.values())), 6).alias("anomaly_score"),

@@ -61,6 +61,5 @@ def forecast_demand(fact: DataFrame, days: int = 28, holdout_days: int = 28) ->
         season = seasonal_factor(lines_last_year, expected)
     lines = F.col("smoothed") * (to_horizon(history_days) * season)
     units_per_line = (F.col("units") + PRIOR_LINES * average_units) / (F.col("lines") + PRIOR_LINES)
-    return products.select(
-        "product_code", "prior_units", "actual_units", (lines * units_per_line).alias("forecast_units")
-    )
+    forecast = (lines * units_per_line).alias("forecast_units")
+    return products.select("product_code", "prior_units", "actual_units", forecast)

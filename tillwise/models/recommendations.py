@@ -20,26 +20,27 @@ PRIOR_PEERS = 10
 
 
 def recommend(fact: DataFrame, count: int = 10, holdout_days: int = 90) -> DataFrame:
-    """Each customer's ``count`` best products among those bought before the cutoff, not by them.
+    """Each customer's ``count`` best products that they hadn't bought by the cutoff.
 
+    The candidates are all products that a known customer had bought by then.
     ``hit`` says whether the customer went on to buy the product in the holdout.
     """
     pairs = materialize(
         aged_purchases(fact, holdout_days)
+        .where("customer_id IS NOT NULL")
         .groupBy("customer_id", "product_code")
         .agg(F.expr("count_if(age >= 0) AS times"))
     )
-    bought = pairs.where("times > 0 AND customer_id IS NOT NULL")
+    bought = pairs.where("times > 0")
     favourite = F.min(F.struct(F.negative("times"), "product_code"))["product_code"]
     customers = materialize(
         bought.groupBy("customer_id").agg(favourite.alias("favourite"), F.count("*").alias("owned"))
     )
-    popular = materialize(
-        pairs.where("times > 0")
-        .groupBy("product_code")
-        .agg((F.count("customer_id") * PRIOR_PEERS / max(customers.count(), 1)).alias("score"))
+    prior = F.count("*") * PRIOR_PEERS / max(customers.count(), 1)
+    popular = materialize(bought.groupBy("product_code").agg(prior.alias("score")))
+    peer_counts = (
+        lookup(bought, customers, ["customer_id"]).groupBy("favourite", "product_code").count()
     )
-    peer_counts = lookup(bought, customers, ["customer_id"]).groupBy("favourite", "product_code").count()
     among_peers = lookup(peer_counts, popular, ["product_code"]).selectExpr(
         "favourite", "product_code", "count + score AS score"
     )

@@ -112,4 +112,5 @@ def _simple(links: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     names = groups.selectExpr(f"node AS {column}", "component AS _name")
-    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = lookup(rows, names, [column])
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")

@@ -1,6 +1,8 @@
 """Cutting a table into consecutive periods."""
 
-from itertools import pairwise
+import math
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +11,21 @@ from tillwise.functions.dates import day_of
 from tillwise.schemas import CLOCK_TIME
 
 
-def split_by_time(rows: DataFrame, moment: str, periods: int) -> list[DataFrame]:
-    """``rows`` in up to ``periods`` runs of whole days of a non-null clock time, earliest first."""
-    day = F.unix_date(day_of(moment))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return [rows]
-    cuts = sorted({first + (last + 1 - first) * step // periods for step in range(periods + 1)})
-    midnights = [F.date_from_unix_date(F.lit(cut)).cast(CLOCK_TIME) for cut in cuts]
-    return [
-        rows.where((F.col(moment) >= start) & (F.col(moment) < end))
-        for start, end in pairwise(midnights)
-    ]
+def split_by_time(
+    rows: DataFrame, moment: str, periods: int, rows_per_period: int = 10**9
+) -> list[DataFrame]:
+    """``rows`` in runs of whole days of a non-null clock time, earliest first.
+
+    Aims at ``periods`` runs of equal size, or more if they would exceed ``rows_per_period``.
+    """
+    days = sorted(rows.groupBy(day_of(moment)).count().collect())  # One row per day.
+    *rows_before, all_rows = accumulate((count for _, count in days), initial=0)
+    periods = max(periods, math.ceil(all_rows / rows_per_period))
+    placed = [(before * periods // all_rows, day) for before, (day, _) in zip(rows_before, days)]
+
+    def during(run: list[tuple]) -> DataFrame:
+        start, end = F.lit(run[0][1]), F.date_add(F.lit(run[-1][1]), 1)
+        time = F.col(moment)
+        return rows.where((time >= start.cast(CLOCK_TIME)) & (time < end.cast(CLOCK_TIME)))
+
+    return [during(list(run)) for _, run in groupby(placed, key=itemgetter(0))] or [rows]

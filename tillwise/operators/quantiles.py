@@ -66,9 +66,10 @@ def with_approximate_quartiles(
     rows: DataFrame, quartiles: Mapping[str, str], accuracy: int = 10_000
 ) -> DataFrame:
     """Like ``with_quartiles``, with limits whose rank is off by at most ``1 / accuracy``."""
+    shares = [(k - 1) / 4 for k in UPPER_QUARTILES]
     limits = rows.agg(
         *(
-            F.percentile_approx(measure, [0.25, 0.5, 0.75], accuracy)[index].alias(f"_{measure}_{k}")
+            F.percentile_approx(measure, shares, accuracy)[index].alias(f"_{measure}_{k}")
             for measure in quartiles.values()
             for index, k in enumerate(UPPER_QUARTILES)
         )

@@ -1 +1,4 @@
-"""The business logic, as functions from DataFrames to DataFrames."""
+"""The business logic, as functions from DataFrames to DataFrames.
+
+None writes an output. Some store an intermediate result in the shared folder when they are called.
+"""

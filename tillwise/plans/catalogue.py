@@ -1,6 +1,6 @@
-"""What descriptions reveal about the catalogue: renamed products and recoded ones.
+"""What the lines reveal about the catalogue: renamed products, recoded ones and damaged codes.
 
-Both take distinct lines before filling, because a filled description is no evidence.
+These take distinct lines before filling, because a filled description is no evidence.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -64,3 +64,37 @@ def code_families(lines: DataFrame) -> DataFrame:
         total("revenue").alias("family_revenue_gbp"),
     )
     return lookup(codes, families, ["component"]).drop("component", "revenue")
+
+
+def lost_leading_zeros(lines: DataFrame) -> DataFrame:
+    """The numeric codes that equal another code without its leading zeros.
+
+    A spreadsheet strips those zeros, which splits a product's sales over two codes. The
+    ``repaired_code`` is the padded one with the most lines. ``same_description`` says whether
+    their usual descriptions agree, and is null if either has none.
+    """
+    descriptions = (
+        lines.where(F.col("stock_code").rlike(r"\A[0-9]++\z"))
+        .groupBy("stock_code", "description")
+        .agg(F.count("*").alias("lines"), total("line_revenue_gbp").alias("revenue"))
+    )
+    usual = F.expr("min(IF(description != '', struct(-lines, description), NULL)).description")
+    codes = materialize(
+        descriptions.groupBy("stock_code").agg(
+            F.sum("lines").alias("line_count"),
+            total("revenue").alias("revenue_gbp"),
+            usual.alias("description"),
+        )
+    )
+    originals = (
+        codes.where("stock_code LIKE '0%'")
+        .groupBy(F.expr("trim(LEADING '0' FROM stock_code)").alias("stock_code"))
+        .agg(F.expr("min(struct(-line_count, stock_code, description)) AS original"))
+    )
+    return codes.join(originals, "stock_code").selectExpr(
+        "stock_code",
+        "original.stock_code AS repaired_code",
+        "description = original.description AS same_description",
+        "line_count",
+        "revenue_gbp",
+    )

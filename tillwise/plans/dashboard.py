@@ -47,9 +47,9 @@ def product_slices(fact: DataFrame) -> DataFrame:
         .withColumn("month", F.expr("explode(array(month, NULL))"))
         .withColumn("country", F.expr("explode(array(country, NULL))"))
     )
-    recounted = sales.join(scattered, "invoice_no", "left_semi").cube(*slicers).agg(*sales_figures())
+    others = sales.join(scattered, "invoice_no", "left_semi").cube(*slicers).agg(*sales_figures())
     return (
-        additive.unionByName(recounted)
+        additive.unionByName(others)
         .groupBy(*slicers)
         .agg(*(F.sum(name).alias(name) for name in additive.columns if name not in slicers))
     )

@@ -38,7 +38,7 @@ def sliced_counts(sketches: DataFrame) -> DataFrame:
 
 
 def rolling_customers(fact: DataFrame, days: int = 90) -> DataFrame:
-    """Per country and trading day, the customers of the trailing ``days`` and of all days so far."""
+    """Per country and trading day, the customers of the trailing ``days`` and to date."""
     daily = (
         fact.where(is_identified_purchase())
         .groupBy("country", day_of("invoice_at").alias("sale_date"))
@@ -61,7 +61,7 @@ def rolling_customers(fact: DataFrame, days: int = 90) -> DataFrame:
 def numeric_profile(
     fact: DataFrame, columns: Sequence[str] = MEASURES, accuracy: int = 5_000
 ) -> DataFrame:
-    """Percentiles per country and, under null, overall. Ranks are off by ``1 / accuracy`` at most."""
+    """Percentiles per country and, under null, overall, with ranks within ``1 / accuracy``."""
     shares = list(PERCENTILES.values())
     sketched = fact.rollup("country").agg(
         F.count("*").alias("value_count"),

@@ -7,12 +7,13 @@ and never joined with itself.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import seconds_between
-from tillwise.functions.money import or_zero, ratio
-from tillwise.functions.rules import is_identified_purchase, is_purchase
-from tillwise.operators.joins import lookup, stacked
+from tillwise.functions.dates import month_of, seconds_between
+from tillwise.functions.money import or_zero, ratio, total
+from tillwise.functions.rules import face_value, is_identified_purchase, is_purchase
+from tillwise.operators.joins import stacked
 from tillwise.operators.ordered import SortedRanges, running_max, running_sum
 from tillwise.schemas import TOTAL
+from tillwise.sources.folders import materialize
 
 _HISTORY = ["customer_id", "product_code"]
 _EVENT = [*_HISTORY, "invoice_at", "sale_line_id", "quantity", "unit_price_gbp"]
@@ -81,9 +82,7 @@ def allocate_returns(fact: DataFrame) -> DataFrame:
     Lay a history's purchased units along a line. Each purchase covers a stretch of it, and so do
     the units that each take-back manages to draw. An allocation is where two stretches overlap.
     """
-    marks = SortedRanges.of(
-        _stretches(fact), order=["start", "stop", "sale_line_id"], by=_HISTORY
-    )
+    marks = SortedRanges.of(_stretches(fact), order=["start", "stop", "sale_line_id"], by=_HISTORY)
     stretch = F.struct("stop", "sale_line_id", "unit_price_gbp")
     # An overlap begins where one of its two stretches does, while the other is the latest so far.
     overlaps = (
@@ -106,6 +105,31 @@ def allocate_returns(fact: DataFrame) -> DataFrame:
     return stacked([overlaps, unmatched.where("units > 0")])
 
 
+def kept_revenue(fact: DataFrame) -> DataFrame:
+    """Each month's identified purchases, less what was later returned or cancelled out of them.
+
+    Net revenue books a return in its own month and ignores cancellations, so it overstates a
+    month whose sales didn't stick. Here both are charged to the purchase, at its price.
+    """
+    purchases = fact.where(is_identified_purchase()).select(
+        F.col("sale_line_id").alias("purchase_line_id"),
+        month_of("invoice_at").alias("month"),
+        face_value().alias("value"),
+    )
+    allocated = allocate_returns(fact).where("purchase_line_id IS NOT NULL")
+    taken_back = allocated.groupBy("purchase_line_id").agg(total("value_gbp").alias("taken_back"))
+    return (
+        purchases.join(materialize(taken_back), "purchase_line_id", "left")
+        .groupBy("month")
+        .agg(
+            total("value").alias("purchased_gbp"),
+            or_zero(total("taken_back")).alias("taken_back_gbp"),
+        )
+        .withColumn("kept_gbp", F.expr("purchased_gbp - taken_back_gbp"))
+        .withColumn("kept_share", ratio("kept_gbp", "purchased_gbp"))
+    )
+
+
 def _stretches(fact: DataFrame) -> DataFrame:
     """Purchases and take-backs with the ``start`` and ``stop`` of the units they cover.
 
@@ -140,4 +164,5 @@ def _stretches(fact: DataFrame) -> DataFrame:
 def _purchases_behind(fact: DataFrame, reversals: DataFrame) -> DataFrame:
     """The purchases of the customers and products in ``reversals``, a small part of all."""
     purchases = fact.where(is_identified_purchase()).select(*_EVENT)
-    return lookup(purchases, reversals.select(*_HISTORY).distinct(), _HISTORY, "left_semi")
+    histories = materialize(reversals.select(*_HISTORY).distinct())
+    return purchases.join(histories, _HISTORY, "left_semi")

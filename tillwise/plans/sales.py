@@ -201,8 +201,8 @@ def rolling_daily_kpis(
         "sale_date",
         "revenue_gbp",
         *(
-            F.sum("revenue_gbp").over(timeline.rowsBetween(1 - span, 0)).alias(f"revenue_{span}d_gbp")
-            for span in revenue_days
+            F.sum("revenue_gbp").over(timeline.rowsBetween(1 - n, 0)).alias(f"revenue_{n}d_gbp")
+            for n in revenue_days
         ),
         F.sum("change").over(timeline).alias(f"customers_{customer_days}d"),
     )

@@ -20,7 +20,8 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the accepted files into raw lines, and quarantine the malformed ones."""
     scanned = materialize(deliveries.scan_lines(inputs.deliveries(spark, data_dir)))
-    write_table(deliveries.malformed_lines(scanned), output_folder(spark, output), "malformed_lines")
+    malformed = deliveries.malformed_lines(scanned)
+    write_table(malformed, output_folder(spark, output), "malformed_lines")
     return scanned.drop("line_text")
 
 

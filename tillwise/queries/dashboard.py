@@ -25,7 +25,9 @@ def sliced_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.customer_slices(lines, rfm.scores(lines))
 
 
-def approx_sliced_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_sliced_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch per month and country, and estimate orders and customers of any slice."""
     sketches = estimates.monthly_sketches(inputs.fact(spark, data_dir))
     return estimates.sliced_counts(

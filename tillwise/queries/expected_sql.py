@@ -7,10 +7,10 @@ other files available to it as tables.
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
-_USES = "-- uses:"
+_USES = "-- uses: "
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """A self-contained statement over the data folder's tables."""
     definitions = ",\n".join(f"{used} AS (\n{_text(used)})" for used in _prerequisites(name))
     return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)})" if definitions else _text(name)
@@ -18,8 +18,8 @@ def reference_sql(name: str) -> str:
 
 def _prerequisites(name: str) -> list[str]:
     first_line = _text(name).partition("\n")[0]
-    direct = first_line.removeprefix(_USES).split(",") if first_line.startswith(_USES) else []
-    ordered = [needed for used in map(str.strip, direct) for needed in (*_prerequisites(used), used)]
+    direct = first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else []
+    ordered = [needed for used in direct for needed in (*_prerequisites(used), used)]
     return list(dict.fromkeys(ordered))
 
 

@@ -17,7 +17,17 @@ from tillwise.queries import (
     warehouse,
 )
 
-_MODULES = (cleaning, quality, warehouse, sales, customers, products, dashboard, streams, predictions)
+_MODULES = (
+    cleaning,
+    quality,
+    warehouse,
+    sales,
+    customers,
+    products,
+    dashboard,
+    streams,
+    predictions,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -33,6 +33,11 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.code_families(inputs.distinct_lines(spark, data_dir))
 
 
+def stock_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock codes that seem to have lost their leading zeros, and the codes they came from."""
+    return catalogue.lost_leading_zeros(inputs.distinct_lines(spark, data_dir))
+
+
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's products in the top twenty ranks by net revenue, with their share of it."""
     dim_product = read_table(spark, data_dir, "dim_product")
@@ -75,6 +80,11 @@ def return_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.allocate_returns(inputs.fact(spark, data_dir))
 
 
+def kept_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's purchases by known customers was never returned or cancelled."""
+    return returns.kept_revenue(inputs.fact(spark, data_dir))
+
+
 def basket_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
     return baskets.pair_rules(inputs.fact(spark, data_dir))

@@ -8,7 +8,7 @@ from tillwise.operators.joins import stacked
 from tillwise.plans import audit, checks
 from tillwise.queries import inputs
 from tillwise.sources.folders import output_folder
-from tillwise.sources.tables import STAGED_NAMES, read_staged_star, read_star
+from tillwise.sources.tables import STAGED_NAMES, read_staged_star, read_star, read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,3 +45,13 @@ def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the staged export breaks each constraint of the warehouse."""
     violations = checks.constraint_violations(read_staged_star(spark, data_dir))
     return violations.replace(STAGED_NAMES, subset=["table_name"])
+
+
+def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact rows that contradict the business rules, corrected and ready to stage."""
+    return checks.fact_corrections(inputs.fact(spark, data_dir))
+
+
+def daily_volume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open days on which the warehouse has far fewer purchases than usual for the weekday."""
+    return checks.volume_gaps(inputs.fact(spark, data_dir), read_table(spark, data_dir, "dim_date"))

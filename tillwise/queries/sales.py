@@ -52,7 +52,8 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse month's net revenue against that of the previous month with sales."""
-    return sales.monthly_growth(inputs.fact(spark, data_dir), read_table(spark, data_dir, "dim_date"))
+    dim_date = read_table(spark, data_dir, "dim_date")
+    return sales.monthly_growth(inputs.fact(spark, data_dir), dim_date)
 
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

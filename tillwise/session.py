@@ -71,7 +71,7 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
 def for_each_table(
     tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], T]
 ) -> dict[str, T]:
-    """Run ``action(name, rows)`` for all tables ``concurrently``, and return the results by name."""
+    """Run ``action(name, rows)`` for all tables ``concurrently``; return results by name."""
     spark = next(iter(tables.values())).sparkSession
     steps = (partial(action, name, rows) for name, rows in tables.items())
     return dict(zip(tables, concurrently(spark, steps)))

@@ -26,18 +26,20 @@ def read_raw_lines(spark: SparkSession, source: str, multi_line: bool = True) ->
     else:
         raw = spark.read.parquet(source)
     require_columns(raw.columns, SOURCE_HEADERS, "The source")
-    if "source_row" in map(str.lower, raw.columns):
-        return spread(raw.withColumn("source_row", F.col("source_row").cast("bigint")), "source_row")
-    return _numbered_in_file_order(raw)
+    if "source_row" not in map(str.lower, raw.columns):
+        return _numbered_in_file_order(raw)
+    return spread(raw.withColumn("source_row", F.col("source_row").cast("bigint")), "source_row")
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Each file in ``inbox`` as one delivery. A file that is written again is a new delivery."""
-    return spark.read.text(inbox, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS delivery_id",
-        "_metadata.file_name AS file_name",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
-        "value AS csv_text",
+    """Each file in ``inbox`` as one delivery, received when it was last written, in UTC."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS delivery_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
+        " AS received_at",
+        "make_valid_utf8(CAST(content AS string)) AS csv_text",
     )
 
 

@@ -114,7 +114,11 @@ class QuickCancellations(FactLineJob):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, within_seconds: int = 3600, max_delay: str = "1 hour"
+        self,
+        spark: SparkSession,
+        location: str,
+        within_seconds: int = 3600,
+        max_delay: str = "1 hour",
     ) -> None:
         super().__init__(spark, location)
         self.within_seconds = within_seconds

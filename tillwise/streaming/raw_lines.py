@@ -174,6 +174,7 @@ class QualityMonitor(RawLineJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         valid = cleaning.is_complete()
+        too_many = F.col("rejected_rows") * 100 > F.col("raw_rows") * self.max_rejected_percent
         return (
             cleaning.normalize(stream.withColumn("anonymous", F.isnull("customerid")))
             .groupBy(day_of("received_at").alias("received_date"))
@@ -185,9 +186,7 @@ class QualityMonitor(RawLineJob):
                 F.count_if(valid & rules.has_cancellation_prefix()).alias("cancellation_rows"),
                 F.count_if(valid & F.expr("unit_price_gbp <= 0")).alias("nonpositive_price_rows"),
             )
-            .withColumn(
-                "alert", F.expr("100 * rejected_rows") > F.col("raw_rows") * self.max_rejected_percent
-            )
+            .withColumn("alert", too_many)
         )
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -208,7 +207,9 @@ class UnknownProducts(RawLineJob):
         self.codes = KeyedTable(spark, f"{location}/codes", UNKNOWN_CODES, ["stock_code"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        described = F.expr("IF(description != '', struct(invoice_at, source_row, description), NULL)")
+        described = F.when(
+            F.col("description") != "", F.struct("invoice_at", "source_row", "description")
+        )
         return (
             cleaning.valid_lines(stream)
             .groupBy("stock_code")
