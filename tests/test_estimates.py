@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from tests.compare import connect
+from tillwise.plans import estimates
 from tillwise.queries import dashboard
+from tillwise.session import scoped_settings
 
 PURCHASES = "(FROM fact_sales_line WHERE revenue_eligible AND quantity > 0)"
 
@@ -15,6 +17,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 1)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        yield
+
+
 def exact(data_dir, statement):
     with connect(data_dir) as connection:
         return connection.sql(statement).fetchall()
@@ -105,3 +114,15 @@ def test_heavy_hitters(spark, data_dir):
     for code, estimate, total_lines in found:
         assert total_lines == lines and counts[code] >= 0.004 * lines
         assert abs(estimate - counts[code]) <= 0.001 * lines + 1
+
+
+def test_heavy_hitters_in_a_catalogue_far_larger_than_the_sketch(spark):
+    lines = spark.range(1_000_000, numPartitions=8).selectExpr(
+        """CASE WHEN id % 1000 < 5 THEN 'HEAVY'
+                WHEN id % 10000 BETWEEN 100 AND 138 THEN 'NEARLY'
+                ELSE string(id) END AS product_code""",
+        "1 AS quantity",
+        "true AS revenue_eligible",
+    )
+    [(code, estimate, _)] = estimates.heavy_hitters(lines).collect()
+    assert code == "HEAVY" and abs(estimate - 5_000) <= 1_000

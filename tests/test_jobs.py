@@ -163,6 +163,22 @@ class TestDatabase:
         for name, rows in star.items():
             assert_rows(database.read(spark, name), rows)
 
+    def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(self, spark, monkeypatch):
+        star = star_of(spark, fact_line())
+        database = embedded_database(spark)
+        database.load_star(star)
+        empty, skipped = Database._empty, []
+
+        def keep_the_fact_once(self, name, rows):
+            if name == FACT and not skipped:
+                skipped.append(name)
+            else:
+                empty(self, name, rows)
+
+        monkeypatch.setattr(Database, "_empty", keep_the_fact_once)
+        database.load_star(star)
+        assert_rows(database.read(spark, FACT), star[FACT])
+
 
 class TestIngest:
     FILES = (

@@ -14,7 +14,7 @@ from tillwise.schemas import BIGINT, TEXT, MissingColumnsError, schema_of
 from tillwise.session import concurrently, scoped_settings
 from tillwise.sources import exports, folders
 from tillwise.sources.parts import AppendTable, KeyedTable
-from tillwise.sources.raw import read_raw_lines
+from tillwise.sources.raw import SourceFormat, read_raw_lines
 
 TALLY = schema_of(name=TEXT, amount=BIGINT)
 
@@ -75,10 +75,18 @@ def test_csv_sources_are_numbered_by_file_and_position_however_they_are_split(sp
         lines = [HEADER, *(f"1,{code},Tray,1,2024-01-01,1,,Gault" for code in some)]
         (tmp_path / name).write_text("\n".join(lines))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        raw = read_raw_lines(spark, str(tmp_path), multi_line=False)
+        raw = read_raw_lines(spark, str(tmp_path), SourceFormat(multi_line=False))
     assert_rows(raw.select("source_row", "StockCode"), enumerate(codes, start=1))
 
 
+def test_a_spreadsheet_export_is_read_with_its_own_date_pattern(spark, tmp_path):
+    dates = {"3/10/2024 2:30": "2024-03-10 02:30:00", "2/30/2024 1:00": None, "pending": None}
+    lines = [HEADER, *(f"1,0042,Tray,1,{written},1,,Gault" for written in dates)]
+    (tmp_path / "sheet.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    raw = read_raw_lines(spark, str(tmp_path), SourceFormat(date_pattern="M/d/yyyy H:mm"))
+    assert_rows(raw.select("InvoiceDate"), [(iso or written,) for written, iso in dates.items()])
+
+
 def test_an_unfinished_part_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), TALLY)
     assert_rows(table.read(), [])

@@ -19,7 +19,7 @@ from tillwise.session import build_session
 from tillwise.sources.exports import read_star_export
 from tillwise.sources.folders import materialize
 from tillwise.sources.jdbc import Database
-from tillwise.sources.raw import read_deliveries, read_raw_lines
+from tillwise.sources.raw import SourceFormat, read_deliveries, read_raw_lines
 from tillwise.sources.tables import write_table
 from tillwise.streaming import fact_lines, raw_lines
 
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and analyse raw lines, export the results, and print the quality report."""
-    outputs = run_batch(spark, args.source, args.output, multi_line=not args.single_line)
+    outputs = run_batch(spark, args.source, args.output, _source_format(args))
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true'))"
     print(outputs.quality.selectExpr(as_json).first()[0])
 
@@ -84,7 +84,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw lines and add the new ones to a growing star."""
-    raw = read_raw_lines(spark, args.source, multi_line=not args.single_line)
+    raw = read_raw_lines(spark, args.source, _source_format(args))
     GrowingStar(spark, args.location).load(materialize(distinct_lines(raw)))
 
 
@@ -109,6 +109,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _source_format(args: argparse.Namespace) -> SourceFormat:
+    return SourceFormat(multi_line=not args.single_line, date_pattern=args.date_pattern)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Retail invoice analytics.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -134,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
             action="store_true",
             help="no CSV field holds a line break, so large files can be read in parallel",
         )
+        reader.add_argument("--date-pattern", help='for dates not in ISO form, say "M/d/yyyy H:mm"')
 
     refresh = command("refresh", _refresh, exports=exports, namespace="catalog namespace")
     refresh.add_argument("--location", help=f"{location}; by default Spark's warehouse folder")

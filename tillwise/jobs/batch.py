@@ -11,7 +11,7 @@ from tillwise.schemas import DIMENSION_KEYS
 from tillwise.session import concurrently, for_each_table
 from tillwise.sources.exports import read_csv, write_csv, write_report
 from tillwise.sources.folders import materialize
-from tillwise.sources.raw import read_raw_lines
+from tillwise.sources.raw import USUAL_FORMAT, SourceFormat, read_raw_lines
 from tillwise.sources.tables import Star, write_table
 
 LINES_EXPORT = "clean_transactions"
@@ -29,15 +29,14 @@ class BatchOutputs:
 
 
 def run_batch(
-    spark: SparkSession, source: str, output: str, multi_line: bool = True
+    spark: SparkSession, source: str, output: str, source_format: SourceFormat = USUAL_FORMAT
 ) -> BatchOutputs:
     """Turn the raw lines in ``source`` into ten CSV tables and two JSON reports in ``output``.
 
     A missing source or source column fails before anything is written. Every output replaces an
-    earlier one of its name, so a stopped run is simply run again. The quality report is written
-    last. See ``read_raw_lines`` for the source and ``multi_line``.
+    earlier one of its name, so a stopped run is simply run again. The quality report comes last.
     """
-    raw = read_raw_lines(spark, source, multi_line)
+    raw = read_raw_lines(spark, source, source_format)
     counted = materialize(audit.counted_lines(raw))
     lines = counted.drop("copies")
 

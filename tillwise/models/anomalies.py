@@ -70,7 +70,8 @@ class OrdinaryInvoices(StoredModel):
     def rank(self, traits: DataFrame) -> DataFrame:
         """Every invoice with its ``anomaly_score``, its ``main_reason`` and its ``review_rank``.
 
-        The score is the distance, in spreads, by which the traits exceed their medians.
+        Each trait's column says by how many spreads it exceeds its median, so invoices can also be
+        sorted by one trait. The score is the distance that these add up to.
         """
         excess = {
             name: F.greatest((F.col(name) - self.medians[name]) / self.spreads[name], F.lit(0.0))
@@ -81,6 +82,7 @@ class OrdinaryInvoices(StoredModel):
         )
         scored = traits.select(
             *(name for name in traits.columns if name not in TRAITS),
+            *(size.alias(name) for name, size in excess.items()),
             F.round(F.sqrt(sum(size * size for size in excess.values())), 6).alias("anomaly_score"),
             F.greatest(*reasons)["name"].alias("main_reason"),
         )

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tillwise.models.history import aged_purchases
 from tillwise.operators.joins import lookup
+from tillwise.operators.layout import share_out
 from tillwise.operators.ordered import SortedRanges, running_sum
 from tillwise.operators.ranking import top_rows
 from tillwise.sources.folders import materialize
 
 PRIOR_PEERS = 10
 
+_SLOTS_PER_BLOCK = 100
+
 
 def recommend(fact: DataFrame, count: int = 10, holdout_days: int = 90) -> DataFrame:
     """Each customer's ``count`` best products that they hadn't bought by the cutoff.
@@ -44,8 +47,7 @@ def recommend(fact: DataFrame, count: int = 10, holdout_days: int = 90) -> DataF
     among_peers = lookup(peer_counts, popular, ["product_code"]).selectExpr(
         "favourite", "product_code", "count + score AS score"
     )
-    # The first `owned + count` of any ranking hold `count` products that the customer lacks.
-    slots = customers.withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    slots = _slots(customers, count)
     candidates = (
         _fill(slots, among_peers, by=["favourite"])
         .unionByName(_fill(slots, popular))
@@ -58,6 +60,20 @@ def recommend(fact: DataFrame, count: int = 10, holdout_days: int = 90) -> DataF
     return best.selectExpr("customer_id", "place", "product_code", "times IS NOT NULL AS hit")
 
 
+def _slots(customers: DataFrame, count: int) -> DataFrame:
+    """A row for each place in a ranking that a customer has to look at.
+
+    The first ``owned + count`` places always hold ``count`` products that the customer lacks.
+    They are made in blocks, so that many tasks share a customer who owns most of the catalogue.
+    """
+    blocks = customers.withColumn("last", F.col("owned") + count).withColumn(
+        "first", F.expr(f"explode(sequence(1, last, {_SLOTS_PER_BLOCK}))")
+    )
+    return share_out(blocks, "customer_id", "first").withColumn(
+        "slot", F.expr(f"explode(sequence(first, least(first + {_SLOTS_PER_BLOCK - 1}, last)))")
+    )
+
+
 def _fill(slots: DataFrame, scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each customer's n-th slot the product with the n-th best score."""
     ranking = SortedRanges.of(scores, [F.desc("score"), "product_code"], by).with_columns(

@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches: one scan, and no shuffle that grows with the lines."""
+"""Figures from mergeable sketches: one scan, and only sketches are shuffled, never lines."""
 
 import math
 from collections.abc import Sequence
@@ -13,27 +13,36 @@ from tillwise.plans.profiling import MEASURES, PERCENTILES
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 HLL_BITS = 14
 
+# A KLL sketch of this size takes about 200 KB, and its ranks are off by less than 0.04%.
+KLL_SIZE = 8192
+
+TASKS_PER_MERGE = 512
+
 
 def monthly_sketches(fact: DataFrame) -> DataFrame:
     """Per month and country, the purchase lines and sketches of their invoices and customers."""
     return (
         fact.where(is_purchase())
-        .groupBy(month_of("invoice_at").alias("month"), "country")
+        .groupBy(month_of("invoice_at").alias("month"), "country", _task_group())
         .agg(
             F.count("*").alias("purchase_lines"),
             # Hashed first, because a sketch ignores empty text, which is an invoice number too.
             F.hll_sketch_agg(F.xxhash64("invoice_no"), HLL_BITS).alias("orders"),
             F.hll_sketch_agg("customer_id", HLL_BITS).alias("customers"),
         )
+        .groupBy("month", "country")
+        .agg(*_merged_sketches())
     )
 
 
 def sliced_counts(sketches: DataFrame) -> DataFrame:
     """Orders and customers for every month and country slice, from ``monthly_sketches`` alone."""
-    return sketches.cube("month", "country").agg(
-        F.sum("purchase_lines").alias("purchase_lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    return (
+        sketches.cube("month", "country")
+        .agg(*_merged_sketches())
+        .withColumn("approx_orders", F.hll_sketch_estimate("orders"))
+        .withColumn("approx_customers", F.hll_sketch_estimate("customers"))
+        .drop("orders", "customers")
     )
 
 
@@ -58,25 +67,24 @@ def rolling_customers(fact: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def numeric_profile(
-    fact: DataFrame, columns: Sequence[str] = MEASURES, accuracy: int = 5_000
-) -> DataFrame:
-    """Percentiles per country and, under null, overall, with ranks within ``1 / accuracy``."""
-    shares = list(PERCENTILES.values())
-    sketched = fact.rollup("country").agg(
-        F.count("*").alias("value_count"),
-        *(
-            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name)
-            for name in columns
-        ),
+def numeric_profile(fact: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Percentiles of non-null numeric columns per country and, under null, overall."""
+    sketches = fact.groupBy("country", _task_group()).agg(
+        *(F.kll_sketch_agg_double(F.col(n).cast("double"), KLL_SIZE).alias(n) for n in columns)
     )
-    return sketched.unpivot(
-        ["country", "value_count"], list(columns), "column_name", "estimates"
-    ).selectExpr(
-        "country",
-        "column_name",
-        "value_count",
-        *(f"estimates[{index}] AS {name}" for index, name in enumerate(PERCENTILES)),
+    return (
+        sketches.unpivot("country", list(columns), "column_name", "sketch")
+        .groupingSets([["country", "column_name"], ["column_name"]], "country", "column_name")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .select(
+            "country",
+            "column_name",
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            *(
+                F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+                for name, share in PERCENTILES.items()
+            ),
+        )
     )
 
 
@@ -88,12 +96,39 @@ def heavy_hitters(fact: DataFrame, min_share: float = 0.005, tolerance: float =
     """
     error = tolerance / 2
     lowest_share = min_share - error
+    most_products = math.ceil(1 / (lowest_share - error))
     # A sketch with m counters is off by at most 3.5 / m of all lines.
     counters = math.ceil(4 / error)
-    candidates = f"approx_top_k(product_code, {math.ceil(1 / (lowest_share - error))}, {counters})"
     return (
         fact.where(is_purchase())
-        .selectExpr(f"{candidates} AS candidates", "count(*) AS total_lines")
-        .selectExpr("inline(candidates) AS (product_code, approx_lines)", "total_lines")
+        .groupBy(_task_group())
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_code, {counters}) AS sketch"),
+            F.count("*").alias("lines"),
+        )
+        .groupBy(F.lit("all"))  # Unlike a global aggregate, this gives no row for no sketches.
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_products}))", "total_lines")
+        .toDF("product_code", "approx_lines", "total_lines")
         .where(F.col("approx_lines") >= lowest_share * F.col("total_lines"))
     )
+
+
+def _task_group() -> Column:
+    """A further grouping key, to merge sketches in two steps.
+
+    Every scan task emits a sketch for a hot group. Merging them all in one task would make that
+    task read more, the larger the table is.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("task_group")
+
+
+def _merged_sketches() -> list[Column]:
+    return [
+        F.sum("purchase_lines").alias("purchase_lines"),
+        F.hll_union_agg("orders").alias("orders"),
+        F.hll_union_agg("customers").alias("customers"),
+    ]

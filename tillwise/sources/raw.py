@@ -1,6 +1,8 @@
 """Raw invoice lines and delivered files, read from a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.layout import spread
@@ -10,22 +12,40 @@ from tillwise.sources.exports import CSV_DIALECT
 from tillwise.sources.folders import exists, matching_paths, materialize
 
 
-def read_raw_lines(spark: SparkSession, source: str, multi_line: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class SourceFormat:
+    """How a source of raw lines is written."""
+
+    multi_line: bool = True
+    """Whether a CSV field may hold a line break. If not, large files are read in parallel."""
+
+    date_pattern: str | None = None
+    """A Spark datetime pattern such as ``M/d/yyyy H:mm``, for invoice dates not in ISO form."""
+
+
+USUAL_FORMAT = SourceFormat()
+
+
+def read_raw_lines(
+    spark: SparkSession, source: str, source_format: SourceFormat = USUAL_FORMAT
+) -> DataFrame:
     """Read a CSV or Parquet file, or a folder of them, with the eight source columns.
 
-    CSV is read as text, so identifiers keep their leading zeros, and all its files must have the
-    same header. Turn ``multi_line`` off if no field holds a line break: large files can then be
-    split. A source without a ``source_row`` column is numbered by file name and position.
+    CSV is read as text, so identifiers keep their leading zeros. All its files must have the same
+    header; ``jobs.ingest`` takes files that differ or may be broken. A source without a
+    ``source_row`` column is numbered by file name and position.
     """
     if not exists(spark, source):
         raise FileNotFoundError(f"No source at {source}")
     if _is_csv(spark, source):
         raw = spark.read.options(**CSV_DIALECT).csv(
-            source, multiLine=multi_line, enforceSchema=False
+            source, multiLine=source_format.multi_line, enforceSchema=False
         )
     else:
         raw = spark.read.parquet(source)
     require_columns(raw.columns, SOURCE_HEADERS, "The source")
+    if source_format.date_pattern:
+        raw = raw.withColumn("InvoiceDate", _as_iso("InvoiceDate", source_format.date_pattern))
     if "source_row" not in map(str.lower, raw.columns):
         return _numbered_in_file_order(raw)
     return spread(raw.withColumn("source_row", F.col("source_row").cast("bigint")), "source_row")
@@ -43,6 +63,16 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     )
 
 
+def _as_iso(column: str, pattern: str) -> Column:
+    """Rewrite the dates that follow ``pattern``, and leave other values for cleaning to judge.
+
+    The CSV parser is the only lenient one that reads a pattern without applying a time zone.
+    """
+    options = {"timestampNTZFormat": pattern, "sep": "\x01"}
+    parsed = F.from_csv(F.trim(column), "moment timestamp_ntz", options)["moment"]
+    return F.coalesce(parsed.cast("string"), column)
+
+
 def _is_csv(spark: SparkSession, source: str) -> bool:
     name = source.rstrip("/").rpartition("/")[2]
     return ".csv" in name.lower() or bool(matching_paths(spark, f"{source}/*.[cC][sS][vV]*"))
