@@ -41,7 +41,9 @@ def unabridged_plans(spark):
 def test_no_global_window_nested_loop_or_python(spark, like_a_cluster, small_data, query):
     plan = final_plan(query(spark, small_data))
     assert not re.search(r"CartesianProduct|NestedLoop|EvalPython", plan)
-    assert not re.search(r"windowspecdefinition\(([^,]+ (ASC|DESC) |specifiedwindowframe)", plan)
+    # The only window without partitions is the one over the totals of the ranges, a row each.
+    unpartitioned = re.findall(r"windowspecdefinition\(([^,]+ (?:ASC|DESC) |specifiedwindow)", plan)
+    assert all(window.startswith("_range#") for window in unpartitioned)
 
 
 def test_reports_read_only_the_columns_and_rows_they_need(spark, small_data):

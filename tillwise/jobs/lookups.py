@@ -33,11 +33,12 @@ class FactLookups:
         """Write the whole fact, replacing an earlier copy."""
         dated = fact.withColumn("month", month_of("invoice_at"))
         lines = dated.repartitionByRange(*_LAYOUT).sortWithinPartitions(*_LAYOUT)
+        by_month = lines.write.partitionBy("month").option("partitionOverwriteMode", "static")
         index = dated.select("invoice_no", "month").distinct().orderBy("invoice_no")
         concurrently(
             self.spark,
             [
-                lambda: lines.write.parquet(self._lines_path, "overwrite", partitionBy="month"),
+                lambda: by_month.parquet(self._lines_path, "overwrite"),
                 lambda: index.write.parquet(self._index_path, "overwrite"),
             ],
         )

@@ -18,6 +18,12 @@ from tillwise.sources.folders import matching_paths
 
 PART = "part_no"
 
+# Whatever the session's settings, a write replaces its whole part and marks it when it is done.
+_WHOLE_PART = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class AppendTable:
     """A table whose rows are those of all its parts."""
@@ -42,9 +48,8 @@ class AppendTable:
 
     def write_part(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as part ``number``, and return them as stored."""
-        rows.select(*self.schema.names).write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).parquet(self._part_path(number), mode="overwrite", partitionBy=self.partition_by)
+        writer = rows.select(*self.schema.names).write.options(**_WHOLE_PART)
+        writer.parquet(self._part_path(number), mode="overwrite", partitionBy=self.partition_by)
         return self.read_parts([number]).drop(PART)
 
     def append(self, rows: DataFrame) -> None:
