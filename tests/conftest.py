@@ -13,6 +13,13 @@ from tillwise.session import build_session, scoped_settings
 # Tests run many tiny jobs, for which quick compilation beats thorough compilation.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Makes tiny tables take the paths of huge ones: many ranges, and no automatic broadcast.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -36,13 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make tiny tables take the paths of huge ones: many ranges, and no automatic broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, CLUSTER_LIKE):
         yield
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import HEADER, at, delivery, frame, raw_frame, raw_line
 from tests.compare import assert_rows
-from tillwise.jobs.batch import clean_lines
 from tillwise.plans import audit, cleaning, deliveries
+from tillwise.plans.cleaning import clean_lines
 from tillwise.schemas import CLEAN_LINES, DELIVERIES, MissingColumnsError
 
 
@@ -76,6 +76,12 @@ def test_typed_columns_are_cleaned_like_text(spark):
     assert_rows(clean_lines(typed), clean_lines(raw_frame(spark, raw_line())))
 
 
+def test_a_typed_timestamp_keeps_its_fraction_of_a_second(spark):
+    moment = "2024-03-10 02:30:00.25"
+    raw = raw_frame(spark, raw_line()).withColumn("invoicedate", F.expr(f"TIMESTAMP_NTZ'{moment}'"))
+    assert clean_lines(raw).first().invoice_at == at(moment)
+
+
 def test_extra_columns_pass_through_and_tell_lines_apart(spark):
     raw = raw_frame(spark, *[raw_line()] * 3).withColumn(
         "Till no.", F.expr("IF(source_row = 3, 'web', 'shop')")

@@ -109,7 +109,8 @@ def test_fence_keeps_rows_and_odd_column_names(spark):
 @pytest.mark.parametrize(("days", "sizes"), [([1, 1], [2]), ([1, 2, 3, 9], [2, 1, 1]), ([], [0])])
 def test_periods_hold_every_row_once(spark, days, sizes):
     rows = frame(spark, [(at(f"2024-01-0{day} 23:59:59.9"),) for day in days], "t timestamp_ntz")
-    assert [period.count() for period in split_by_time(rows, "t", 3)] == sizes
+    periods = split_by_time(rows, "t", 3)
+    assert [p.rows.count() for p in periods] == [p.row_count for p in periods] == sizes
 
 
 def members_of(spark, baskets):

@@ -17,7 +17,6 @@ from tests.builders import (
     star_rows,
 )
 from tests.compare import assert_rows
-from tillwise.jobs.batch import clean_lines
 from tillwise.plans import (
     catalogue,
     checks,
@@ -50,7 +49,7 @@ def shop(spark):
     ]
     names = "invoiceno stockcode quantity unitprice invoicedate customerid country".split()
     lines = (raw_line(**dict(zip(names, map(str, row)))) for row in rows)
-    return clean_lines(raw_frame(spark, *lines))
+    return cleaning.clean_lines(raw_frame(spark, *lines))
 
 
 def test_summary_nets_returns_and_ignores_cancellations(shop):

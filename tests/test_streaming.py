@@ -54,7 +54,7 @@ def test_a_batch_that_is_written_but_not_committed_counts_once(
         third = F.pmod(F.hash(table.columns[0]), F.lit(3))
         first, second, last = (table.where(third == number) for number in range(3))
     else:
-        first, second, last = split_by_time(table, job_type.arrival_column, 3)
+        first, second, last = (rows for rows, _ in split_by_time(table, job_type.arrival_column, 3))
     new_job = partial(job_type, spark, str(tmp_path / "job"))
     if job_type is raw_lines.UnknownProducts:
         new_job = partial(new_job, read_table(spark, awkward_data, "dim_product"))

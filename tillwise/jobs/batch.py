@@ -65,11 +65,6 @@ def run_batch(
     return BatchOutputs(tables | metrics, business, _write_quality(counts, business, output))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """The valid, distinct, classified and described lines. The source is read once, now."""
-    return cleaning.fill_descriptions(materialize(cleaning.distinct_lines(raw)))
-
-
 def write_star(raw: DataFrame, output: str) -> Star:
     """Write the four star tables as Parquet, and make them queryable in SQL by their names."""
     planned = star.build_star(materialize(cleaning.distinct_lines(raw)))

@@ -12,54 +12,64 @@ HALF_LIFE_DAYS = 56
 # A product's units per line are steadied by this many lines of the whole catalogue's average.
 PRIOR_LINES = 20
 
+_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
+
 
 def forecast_demand(fact: DataFrame, days: int = 28, holdout_days: int = 28) -> DataFrame:
     """Each product's forecast for ``days`` after the cutoff, beside its prior and actual units.
 
     The forecast is an exponentially smoothed rate of purchase lines, times the usual units per
-    line. Smoothing lines keeps one bulk order from being forecast again. The season is how far
-    the same method fell short or overshot, over all products, one year earlier.
+    line, times the season. Smoothing lines keeps one bulk order from being forecast again.
     """
+    purchases = aged_purchases(fact, holdout_days)
     age = F.col("age")
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-
-    def smoothed_lines(days_ago: int) -> Column:
-        return F.sum(F.when(age >= days_ago, F.pow(F.lit(decay), age - days_ago)))
 
     def units_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("quantity"))))
 
     products = materialize(
-        aged_purchases(fact, holdout_days)
-        .groupBy("product_code")
+        purchases.groupBy("product_code")
         .agg(
             units_where(age.between(0, days - 1)).alias("prior_units"),
             units_where(age.between(-days, -1)).alias("actual_units"),
             units_where(age >= 0).alias("units"),
             F.count_if(age >= 0).alias("lines"),
             F.max(age).alias("oldest"),
-            smoothed_lines(0).alias("smoothed"),
-            smoothed_lines(YEAR_DAYS).alias("smoothed_last_year"),
-            F.count_if(age.between(YEAR_DAYS - days, YEAR_DAYS - 1)).alias("lines_last_year"),
+            _decayed_count().alias("recent_lines"),
         )
         .where("lines > 0")
     )
-    history_days, average_units, smoothed_last_year, lines_last_year = products.selectExpr(
-        "coalesce(max(oldest), 0) + 1",
-        "coalesce(sum(units) / sum(lines), 0)",
-        "sum(smoothed_last_year)",
-        "sum(lines_last_year)",
+    history_days, average_units = products.selectExpr(
+        "coalesce(max(oldest), 0) + 1", "coalesce(sum(units) / sum(lines), 0)"
     ).first()
-
-    def to_horizon(observed_days: int) -> float:
-        """What turns a smoothed sum over that many days into a sum over the forecast's days."""
-        return days * (1 - decay) / (1 - decay**observed_days)
-
-    season = 1.0
-    if history_days >= YEAR_DAYS + days:
-        expected = smoothed_last_year * to_horizon(history_days - YEAR_DAYS)
-        season = seasonal_factor(lines_last_year, expected)
-    lines = F.col("smoothed") * (to_horizon(history_days) * season)
+    season = _season(purchases, days, history_days)
+    lines = F.col("recent_lines") * (days * season / _decayed_days(history_days))
     units_per_line = (F.col("units") + PRIOR_LINES * average_units) / (F.col("lines") + PRIOR_LINES)
     forecast = (lines * units_per_line).alias("forecast_units")
     return products.select("product_code", "prior_units", "actual_units", forecast)
+
+
+def _season(purchases: DataFrame, days: int, history_days: int) -> float:
+    """How the same days of last year compared with the smoothed rate up to then.
+
+    This counts orders, because a few huge invoices make the number of lines much noisier.
+    """
+    if history_days < YEAR_DAYS + days:
+        return 1.0
+    orders = (
+        purchases.select("invoice_no", (F.col("age") - YEAR_DAYS).alias("age"))
+        .where(F.col("age") >= -days)
+        .distinct()
+    )
+    observed, recent = orders.agg(F.expr("count_if(age < 0)"), _decayed_count()).first()
+    return seasonal_factor(observed, days * recent / _decayed_days(history_days - YEAR_DAYS))
+
+
+def _decayed_count() -> Column:
+    """Aggregate: the rows before the cutoff, each counting less the older it is."""
+    return F.sum(F.when(F.col("age") >= 0, F.pow(F.lit(_DECAY), "age")))
+
+
+def _decayed_days(history_days: int) -> float:
+    """The days of a history, counted as in ``_decayed_count``."""
+    return (1 - _DECAY**history_days) / (1 - _DECAY)

@@ -1,8 +1,9 @@
 """Cutting a table into consecutive periods."""
 
 import math
-from itertools import accumulate, groupby
-from operator import itemgetter
+from collections import defaultdict
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,32 @@ from tillwise.functions.dates import day_of
 from tillwise.schemas import CLOCK_TIME
 
 
+class Period(NamedTuple):
+    """The rows of a run of whole days, and their number."""
+
+    rows: DataFrame
+    row_count: int
+
+
 def split_by_time(
     rows: DataFrame, moment: str, periods: int, rows_per_period: int = 10**9
-) -> list[DataFrame]:
-    """``rows`` in runs of whole days of a non-null clock time, earliest first.
+) -> list[Period]:
+    """Cut ``rows`` by a non-null clock time into at least one period, earliest first.
 
-    Aims at ``periods`` runs of equal size, or more if they would exceed ``rows_per_period``.
+    Aims at ``periods`` of equal size, or more if they would exceed ``rows_per_period``.
     """
-    days = sorted(rows.groupBy(day_of(moment)).count().collect())  # One row per day.
-    *rows_before, all_rows = accumulate((count for _, count in days), initial=0)
+    counts = dict(rows.groupBy(day_of(moment)).count().collect())  # One row per day.
+    all_rows = sum(counts.values())
     periods = max(periods, math.ceil(all_rows / rows_per_period))
-    placed = [(before * periods // all_rows, day) for before, (day, _) in zip(rows_before, days)]
-
-    def during(run: list[tuple]) -> DataFrame:
-        start, end = F.lit(run[0][1]), F.date_add(F.lit(run[-1][1]), 1)
-        time = F.col(moment)
-        return rows.where((time >= start.cast(CLOCK_TIME)) & (time < end.cast(CLOCK_TIME)))
-
-    return [during(list(run)) for _, run in groupby(placed, key=itemgetter(0))] or [rows]
+    runs, rows_so_far = defaultdict(list), 0
+    for day in sorted(counts):
+        runs[rows_so_far * periods // all_rows].append(day)
+        rows_so_far += counts[day]
+
+    def during(days: list[date]) -> Period:
+        start = F.lit(days[0]).cast(CLOCK_TIME)
+        end = F.date_add(F.lit(days[-1]), 1).cast(CLOCK_TIME)
+        within = (F.col(moment) >= start) & (F.col(moment) < end)
+        return Period(rows.where(within), sum(counts[day] for day in days))
+
+    return [during(days) for days in runs.values()] or [Period(rows, 0)]

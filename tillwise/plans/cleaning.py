@@ -26,6 +26,7 @@ from tillwise.schemas import (
     AMOUNT,
     ARRIVAL_FIELDS,
     BIGINT,
+    CLOCK_TIME,
     INT,
     LINE_FIELDS,
     RAW_FIELDS,
@@ -33,17 +34,26 @@ from tillwise.schemas import (
     SOURCE_HEADERS,
     require_columns,
 )
+from tillwise.sources.folders import materialize
 
 SPELLING = "spelling"
 """The column in which ``normalize_with_spelling`` keeps the untouched source fields."""
 
 
+def clean_lines(raw: DataFrame) -> DataFrame:
+    """The valid, distinct, classified and described lines. The source is read once, now."""
+    return fill_descriptions(materialize(distinct_lines(raw)))
+
+
 def normalize(raw: DataFrame) -> DataFrame:
     """Standardize and type the eight source fields. No row is dropped; other columns stay."""
     require_columns(raw.columns, SOURCE_HEADERS, "The source")
     others = [quoted(name) for name in raw.columns if name.lower() not in RAW_FIELDS]
     fields = _normalized_fields(raw.sparkSession.sparkContext)
-    return fence(raw.select(*others, *fields), LINE_FIELDS)
+    types = {name.lower(): kind for name, kind in raw.dtypes}
+    if types["invoicedate"].startswith("timestamp"):
+        fields = {**fields, "invoice_at": F.col("invoicedate").cast(CLOCK_TIME).alias("invoice_at")}
+    return fence(raw.select(*others, *fields.values()), LINE_FIELDS)
 
 
 def normalize_with_spelling(raw: DataFrame) -> DataFrame:
@@ -108,11 +118,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     ``missing_fields`` were null in the source; ``unreadable_fields`` held something else.
     """
-    return describe_rejects(normalize_with_spelling(raw).where(~is_complete()))
-
-
-def describe_rejects(rejects: DataFrame) -> DataFrame:
-    """Turn incomplete rows of ``normalize_with_spelling`` into those of ``rejected_lines``."""
+    rejects = normalize_with_spelling(raw).where(~is_complete())
     source_of = dict(zip(LINE_FIELDS, RAW_FIELDS))
 
     def failed(source_test: str) -> str:
@@ -131,7 +137,7 @@ def describe_rejects(rejects: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _normalized_fields(context: SparkContext) -> list[Column]:
+def _normalized_fields(context: SparkContext) -> dict[str, Column]:
     """Built once per application, because it takes some hundred calls into the JVM."""
     text = {name: F.col(raw).cast("string") for name, raw in zip(LINE_FIELDS, RAW_FIELDS)}
     fields = {
@@ -144,4 +150,4 @@ def _normalized_fields(context: SparkContext) -> list[Column]:
         "customer_id": parse_whole(text["customer_id"], BIGINT),
         "country": standard_country(text["country"]),
     }
-    return [field.alias(name) for name, field in fields.items()]
+    return {name: field.alias(name) for name, field in fields.items()}

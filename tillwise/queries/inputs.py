@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import batch
 from tillwise.operators.layout import spread
 from tillwise.plans import cleaning
 from tillwise.schemas import FACT
@@ -28,7 +27,7 @@ def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines, stored, so that they can be read more than once."""
-    return batch.clean_lines(raw_lines(spark, data_dir))
+    return cleaning.clean_lines(raw_lines(spark, data_dir))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ RECOMMENDED_SETTINGS = {
     # The batch job runs more distinct stages than the default 100, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 

@@ -1,5 +1,7 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tillwise.operators.periods import split_by_time
@@ -13,7 +15,9 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     The job is stopped after each batch and resumes from its checkpoint, as under a scheduler.
     """
     inbox = scratch_folder(job.spark)
-    for arrivals in split_by_time(table, job.arrival_column, batches):
-        arrivals.write.parquet(inbox, mode="append")
+    cores = job.spark.sparkContext.defaultParallelism
+    for arrivals, row_count in split_by_time(table, job.arrival_column, batches):
+        a_file_per_core = math.ceil(row_count / cores)
+        arrivals.write.option("maxRecordsPerFile", a_file_per_core).parquet(inbox, mode="append")
         job.start(job.read_inbox(inbox)).awaitTermination()
     return job.result()
