@@ -12,6 +12,7 @@ from tests import by_hand
 from tests.builders import at, frame
 from tillwise.functions import dates, money, parsing, text
 from tillwise.schemas import BIGINT, INT
+from tillwise.session import scoped_settings
 
 NBSP = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
@@ -177,12 +178,19 @@ def test_rounded_ratio_rounds_only_once(spark, part, whole, expected):
     assert found == (expected and Decimal(expected))
 
 
+def test_a_day_that_the_session_zone_skipped_keeps_its_name(spark):
+    with scoped_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        days = spark.sql("SELECT DATE '2011-12-30' AS day")
+        names = days.select(dates.day_name("day"), dates.month_name("day")).first()
+    assert names == ("Friday", "December")
+
+
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     night = [(at("2024-03-10 01:30"), at("2024-03-10 03:30:00.9"))]
     earlier, later = F.col("earlier"), F.col("later")
     result = frame(spark, night, "earlier timestamp_ntz, later timestamp_ntz").select(
         dates.seconds_between(earlier, later),
-        F.unix_micros(dates.as_utc_instant(later)) - F.unix_micros(dates.as_utc_instant(earlier)),
+        F.unix_micros(dates.as_event_time(later)) - F.unix_micros(dates.as_event_time(earlier)),
         dates.date_key(later),
         dates.day_after_quarter(later),
     )

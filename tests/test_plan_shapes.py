@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
+from tillwise.operators.ranking import top_rows
 from tillwise.queries import customers, inputs, products, sales, warehouse
 from tillwise.session import scoped_settings
 
@@ -57,8 +58,8 @@ def test_filters_on_clean_lines_do_not_parse_the_source_again(spark, small_data)
     assert sum("RLIKE" in step for step in plan.splitlines()) == 1
 
 
-def test_each_task_keeps_only_its_own_best_products(spark, small_data):
-    plan = final_plan(products.top_products_by_country(spark, small_data))
+def test_each_task_keeps_only_its_own_best_rows_of_a_group(spark, small_data):
+    plan = final_plan(top_rows(inputs.fact(spark, small_data), ["quantity"], 10, by=["country"]))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 

@@ -109,3 +109,10 @@ def test_pairs_span_batches_and_old_lines_leave_the_state(spark, tmp_path):
     pairs = job.result().select("purchase_line_id", "cancel_line_id", "seconds_between")
     assert_rows(pairs, [(1, 2, 3600)])
     assert last_run.lastProgress.stateOperators[0].numRowsRemoved >= 3
+
+
+def test_the_watermark_keeps_lines_with_a_placeholder_date(spark, tmp_path):
+    job = fact_lines.QuickCancellations(spark, str(tmp_path / "job"))
+    lines = (fact_line(invoice, when="1900-01-01") for invoice in ("1", "C1"))
+    feed(job, tmp_path / "inbox", fact_frame(spark, *lines))
+    assert job.result().count() == 1

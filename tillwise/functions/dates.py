@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 
 from tillwise.schemas import CLOCK_TIME
 
+# The calendar's English names. ``date_format`` would take each day through the session's zone.
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+MONTH_NAMES = [
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+]
+
 
 def day_of(moment: Column | str) -> Column:
     """The calendar day of a clock time."""
@@ -35,6 +52,16 @@ def date_key(moment: Column | str) -> Column:
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def month_name(day: Column | str) -> Column:
+    """The month's full English name."""
+    return F.lit(MONTH_NAMES)[F.month(day) - 1]
+
+
+def day_name(day: Column | str) -> Column:
+    """The weekday's full English name."""
+    return F.lit(DAY_NAMES)[F.weekday(day)]
+
+
 def months_from(first_month: Column | str, later_month: Column | str) -> Column:
     """The number of months between two first days of a month."""
     return F.months_between(later_month, first_month).cast("int")
@@ -54,7 +81,10 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
-def as_utc_instant(moment: Column) -> Column:
-    """A clock time read as UTC, for watermarks, which need a zoned timestamp."""
-    seconds = (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+def as_event_time(moment: Column) -> Column:
+    """A clock time as the zoned timestamp that a watermark needs: read as UTC, 2000 years later.
+
+    A watermark starts in 1970 and would drop anything dated earlier.
+    """
+    seconds = (moment - F.expr("TIMESTAMP_NTZ '-0030-01-01 00:00:00'")).cast("decimal(18,6)")
     return F.timestamp_seconds(seconds)

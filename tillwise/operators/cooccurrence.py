@@ -17,10 +17,22 @@ TILE_SIZE = 512
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_items(members: DataFrame, min_count: int) -> DataFrame:
-    """The items in at least ``min_count`` baskets, with that number of ``baskets``."""
-    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_count)
+def number_frequent_items(members: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+    """Keep the items in at least ``min_count`` baskets, and replace them by numbers.
+
+    Returns a stored table of ``item``, ``baskets`` and ``number``, and the renumbered members.
+    Numbers are much cheaper to pair than text. They run from rare to common, which leaves the
+    best sellers with the fewest items after them.
+    """
+    numbers = materialize(
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"))
+        .where(F.col("baskets") >= min_count)
+        .orderBy("baskets", "item")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    numbered = members.join(numbers, "item").selectExpr("basket", "number AS item")
+    return numbers, materialize(numbered)
 
 
 def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -28,7 +40,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
 
     An ordinary basket is paired inside its own row and counted before the shuffle. One with more
     than ``tile_size`` items goes through prefix filtering instead, so its size costs nothing
-    quadratic. Drop infrequent items first: they only add work.
+    quadratic.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_size))
@@ -48,13 +60,7 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     A basket's frequent items are held in one row. Make ``min_count`` a share of all baskets:
     there are then at most the mean basket size over that share of them, at any volume.
     """
-    # Numbering from rare to common leaves the best sellers with the fewest items after them.
-    numbers = materialize(
-        frequent_items(members, min_count)
-        .orderBy("baskets", "item")
-        .select("item", F.monotonically_increasing_id().alias("number"))
-    )
-    numbered = members.join(numbers, "item").selectExpr("basket", "number AS item")
+    numbers, numbered = number_frequent_items(members, min_count)
     found = materialize(
         frequent_pairs(numbered, min_count).selectExpr(
             "array(item_a) AS prefix", "item_b AS item", "baskets"
@@ -77,7 +83,7 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     sets = stacked(levels).selectExpr("array_append(prefix, item) AS numbers", "baskets")
     return (
         sets.withColumn("number", F.explode("numbers"))
-        .join(numbers, "number")
+        .join(numbers.drop("baskets"), "number")
         .groupBy("numbers", "baskets")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", "baskets")

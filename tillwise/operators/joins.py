@@ -13,10 +13,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """Join ``rows``, where one key may be very common, to a ``table`` with few rows per key.
 
     Adaptive execution broadcasts ``table`` if it turns out small, and otherwise splits the
-    oversized partitions of ``rows``. It can do neither if ``table`` comes straight from an
-    aggregation on the same key, because there is then no shuffle to measure. The fence adds one.
+    oversized partitions of ``rows``. It can't if the join shares its shuffle with an aggregation
+    on the same key, before or after it. The two fences give the join shuffles of its own.
     """
-    return rows.join(fence(table, on), list(on), how)
+    return fence(rows.join(fence(table, on), list(on), how), on)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

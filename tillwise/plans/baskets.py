@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import ratio
 from tillwise.functions.rules import is_purchase
-from tillwise.operators.cooccurrence import frequent_items, frequent_pairs, frequent_sets
+from tillwise.operators.cooccurrence import frequent_pairs, frequent_sets, number_frequent_items
 from tillwise.operators.graph import page_rank
 from tillwise.operators.joins import overall
 from tillwise.sources.folders import materialize
@@ -17,19 +17,21 @@ from tillwise.sources.folders import materialize
 def pair_rules(fact: DataFrame, min_baskets: int = 10) -> DataFrame:
     """The pairs of products that share enough baskets, with confidence both ways and lift."""
     members = _members(fact)
-    products = materialize(frequent_items(members, min_baskets))
+    products, numbered = number_frequent_items(members, min_baskets)
+    product = products.selectExpr("number", "struct(item AS code, baskets)")
     all_baskets = overall(members, F.count_distinct("basket"))
     return (
-        frequent_pairs(members.join(products, "item", "left_semi"), min_baskets)
-        .join(products.toDF("item_a", "baskets_a"), "item_a")
-        .join(products.toDF("item_b", "baskets_b"), "item_b")
+        frequent_pairs(numbered, min_baskets)
+        .join(product.toDF("item_a", "one"), "item_a")
+        .join(product.toDF("item_b", "other"), "item_b")
+        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "baskets")
         .select(
-            F.col("item_a").alias("product_a"),
-            F.col("item_b").alias("product_b"),
+            F.col("a.code").alias("product_a"),
+            F.col("b.code").alias("product_b"),
             F.col("baskets").alias("pair_baskets"),
-            ratio("baskets", "baskets_a").alias("confidence_a_to_b"),
-            ratio("baskets", "baskets_b").alias("confidence_b_to_a"),
-            (ratio("baskets", "baskets_a") * ratio(all_baskets, "baskets_b")).alias("lift"),
+            ratio("baskets", "a.baskets").alias("confidence_a_to_b"),
+            ratio("baskets", "b.baskets").alias("confidence_b_to_a"),
+            (ratio("baskets", "a.baskets") * ratio(all_baskets, "b.baskets")).alias("lift"),
         )
     )
 
@@ -51,11 +53,13 @@ def frequent_itemsets(
 
 def centrality(fact: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The PageRank of each product among those it shares enough baskets with."""
-    members = _members(fact)
-    products = materialize(frequent_items(members, min_baskets))
-    pairs = frequent_pairs(members.join(products, "item", "left_semi"), min_baskets)
-    links = materialize(pairs.toDF("a", "b", "weight"))
-    return page_rank(links).toDF("product_code", "neighbours", "centrality")
+    products, numbered = number_frequent_items(_members(fact), min_baskets)
+    links = materialize(frequent_pairs(numbered, min_baskets).toDF("a", "b", "weight"))
+    return (
+        page_rank(links)
+        .join(products, F.col("node") == F.col("number"))
+        .selectExpr("item AS product_code", "neighbours", "score AS centrality")
+    )
 
 
 def _members(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of
 from tillwise.functions.money import or_zero, ratio, total, total_where
 from tillwise.functions.rules import distinct_among_purchases, is_purchase, is_sale
-from tillwise.operators.joins import overall
+from tillwise.operators.joins import lookup, overall
 from tillwise.operators.ordered import SortedRanges, group_sum, running_sum
 from tillwise.operators.quantiles import percentile, value_positions
 from tillwise.operators.ranking import top_rows
@@ -49,15 +49,18 @@ def product_ranking(fact: DataFrame, dim_product: DataFrame, ranks: int = 20) ->
     products = materialize(
         fact.where(is_sale())
         .groupBy("product_code")
-        .agg(*sales_figures())
+        .agg(
+            total("line_revenue_gbp").alias("revenue_gbp"), F.sum("quantity").alias("net_quantity")
+        )
         .join(dim_product, "product_code")
     )
     levels = top_rows(products.select("revenue_gbp").distinct(), [F.desc("revenue_gbp")], ranks)
-    return products.join(F.broadcast(levels), "revenue_gbp").select(
+    best = products.join(F.broadcast(levels), "revenue_gbp")
+    return _with_invoice_count(best, fact, ["product_code"]).select(
         "product_code",
         "product_description",
         "revenue_gbp",
-        F.col("quantity_net").alias("net_quantity"),
+        "net_quantity",
         "invoice_count",
         F.col("place").alias("revenue_rank"),
         ratio("revenue_gbp", overall(products, total("revenue_gbp"))).alias("revenue_share"),
@@ -66,12 +69,13 @@ def product_ranking(fact: DataFrame, dim_product: DataFrame, ranks: int = 20) ->
 
 def top_products_by_country(fact: DataFrame, count: int = 10) -> DataFrame:
     """Each country's best products by net revenue, with their share of the country's."""
+    keys = ["country", "product_code"]
     products = materialize(
-        fact.where(is_sale()).groupBy("country", "product_code").agg(*sales_figures())
+        fact.where(is_sale()).groupBy(*keys).agg(total("line_revenue_gbp").alias("revenue_gbp"))
     )
     best = top_rows(products, [F.desc("revenue_gbp"), "product_code"], count, by=["country"])
     countries = products.groupBy("country").agg(total("revenue_gbp").alias("country_revenue"))
-    return best.join(countries, "country").select(
+    return _with_invoice_count(best.join(countries, "country"), fact, keys).select(
         "country",
         "place",
         "product_code",
@@ -180,3 +184,11 @@ def price_volume_bridge(fact: DataFrame) -> DataFrame:
         "revenue - kept AS appeared_gbp",
         "prior_kept - prior_revenue AS vanished_gbp",
     )
+
+
+def _with_invoice_count(best: DataFrame, fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Count purchase invoices for the winners only, which spares a shuffle of all lines."""
+    best = materialize(best)
+    purchases = lookup(fact.where(is_purchase()), best, keys, "left_semi")
+    counts = purchases.groupBy(*keys).agg(F.count_distinct("invoice_no").alias("invoice_count"))
+    return best.join(counts, keys, "left").withColumn("invoice_count", or_zero("invoice_count"))

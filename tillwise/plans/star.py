@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import date_key, day_of
+from tillwise.functions.dates import date_key, day_name, day_of, month_name
 from tillwise.functions.rules import UNKNOWN_DESCRIPTION
 from tillwise.operators.ordered import number_rows
 from tillwise.operators.ranking import most_frequent
 from tillwise.schemas import DIM_DATE, FACT, FACT_SALES_LINE
+from tillwise.sources.folders import materialize
 from tillwise.sources.tables import Star
 
 
 def date_dimension(lines: DataFrame) -> DataFrame:
     """One row per day on which a line occurs. Weeks start with Monday as day 1."""
     days = lines.select(day_of("invoice_at").alias("full_date")).distinct()
-    return days.withColumn("date_key", date_key("full_date")).selectExpr(
-        "*",
-        "year(full_date) AS year",
-        "quarter(full_date) AS quarter",
-        "month(full_date) AS month",
-        "date_format(CAST(full_date AS timestamp_ntz), 'MMMM') AS month_name",
-        "weekday(full_date) + 1 AS day_of_week",
-        "date_format(CAST(full_date AS timestamp_ntz), 'EEEE') AS day_name",
-        "weekday(full_date) IN (5, 6) AS is_weekend",
+    day = F.col("full_date")
+    return days.withColumns(
+        {
+            "date_key": date_key(day),
+            "year": F.year(day),
+            "quarter": F.quarter(day),
+            "month": F.month(day),
+            "month_name": month_name(day),
+            "day_of_week": F.weekday(day) + 1,
+            "day_name": day_name(day),
+            "is_weekend": day_name(day).isin("Saturday", "Sunday"),
+        }
     )
 
 
@@ -68,15 +72,19 @@ def build_star(lines: DataFrame) -> Star:
 def flatten(star: Star) -> DataFrame:
     """Every fact row with its dimension attributes, which are null where there is no match."""
     attributes = [name for name in DIM_DATE.names if name != "date_key"]
+    # The customers that the dimension lacks are normally so few that joining them shuffles no line.
+    buyers = customer_dimension(star[FACT])
+    strangers = buyers.join(star["dim_customer"], "customer_id", "left_anti")
     return (
-        with_calendar(star[FACT], star["dim_date"], "left")
+        star[FACT]
+        .join(materialize(strangers.withColumn("stranger", F.lit(True))), "customer_id", "left")
         .join(star["dim_product"], "product_code", "left")
-        .join(star["dim_customer"].withColumn("known", F.lit(True)), "customer_id", "left")
+        .transform(with_calendar, star["dim_date"], "left")
         .selectExpr(
             *FACT_SALES_LINE.names,
             "product_description",
             *attributes,
-            "known IS NOT NULL AS known_customer",
+            "customer_id IS NOT NULL AND stranger IS NULL AS known_customer",
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions import rules
-from tillwise.functions.dates import as_utc_instant
+from tillwise.functions.dates import as_event_time
 from tillwise.functions.money import total
 from tillwise.operators.joins import stacked
 from tillwise.plans.sales import order_totals
@@ -130,7 +130,7 @@ class QuickCancellations(FactLineJob):
         # compares a line only with those near it. A cancellation also visits the slot before.
         lines = (
             stream.where("customer_id IS NOT NULL")
-            .withColumn("instant", as_utc_instant(F.col("invoice_at")))
+            .withColumn("instant", as_event_time(F.col("invoice_at")))
             .withColumn("slot", F.floor(F.unix_seconds("instant") / self.within_seconds))
             .withWatermark("instant", self.max_delay)
         )

@@ -4,20 +4,17 @@ A state store would have to hold every line for ever. Copies share their ``invoi
 table of lines seen so far can serve instead, and a batch reads only the days that it touches.
 """
 
-from collections.abc import Iterable
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import day_of
+from tillwise.functions.dates import date_key, month_of
 from tillwise.functions.parsing import parse_clock_time
 from tillwise.operators.joins import not_in
 from tillwise.plans.cleaning import distinct_lines
-from tillwise.schemas import CLASSIFIED_LINES, CLOCK_TIME, DAY, LINE_FIELDS, extended
+from tillwise.schemas import BIGINT, CLASSIFIED_LINES, CLOCK_TIME, DAY, LINE_FIELDS, extended
 from tillwise.sources.parts import AppendTable
 
-SEEN_LINES = extended(CLASSIFIED_LINES, received_at=CLOCK_TIME, sale_date=DAY, month=DAY)
+SEEN_LINES = extended(CLASSIFIED_LINES, received_at=CLOCK_TIME, date_key=BIGINT, month=DAY)
 
 
 class LineLedger:
@@ -28,26 +25,22 @@ class LineLedger:
 
     def add(self, raw: DataFrame, batch_no: int) -> DataFrame:
         """Store the lines of ``raw`` that no earlier batch had, and return them."""
-        lines = (
-            distinct_lines(raw, [F.min("received_at").alias("received_at")])
-            .withColumn("sale_date", day_of("invoice_at"))
-            .withColumn("month", F.trunc("sale_date", "month"))
-        )
+        lines = _dated(distinct_lines(raw, [F.min("received_at").alias("received_at")]))
         if self.table.part_numbers(before=batch_no):
             seen = self.table.read(before=batch_no).where(_on_days_of(raw))
             lines = not_in(lines, seen, LINE_FIELDS)
-        return self.table.write_part(batch_no, lines.sortWithinPartitions("month", "sale_date"))
+        return self.table.write_part(batch_no, lines.sortWithinPartitions("month", "date_key"))
 
 
-def _on_days_of(raw: DataFrame) -> str:
-    """A filter for the days in ``raw``, in literals, so that the scan can skip all others."""
-    dated = raw.select(day_of(parse_clock_time(F.col("invoicedate"))).alias("day"))
-    days = [row.day for row in dated.distinct().collect() if row.day]  # One row per day.
-    if not days:
-        return "false"
+def _dated(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"date_key": date_key("invoice_at"), "month": month_of("invoice_at")})
 
-    def listed(dates: Iterable[date]) -> str:
-        return ", ".join(f"DATE '{day}'" for day in sorted(set(dates)))
 
-    months = (day.replace(day=1) for day in days)
-    return f"month IN ({listed(months)}) AND sale_date IN ({listed(days)})"
+def _on_days_of(raw: DataFrame) -> str:
+    """A filter for the days in ``raw``, in literals, so that the scan can skip all others."""
+    times = raw.select(parse_clock_time(F.col("invoicedate")).alias("invoice_at"))
+    found = _dated(times).select("month", "date_key").distinct().collect()  # One row per day.
+    days = sorted(day for day in found if day.month)
+    months = ", ".join(dict.fromkeys(f"DATE '{day.month}'" for day in days))
+    keys = ", ".join(str(day.date_key) for day in days)
+    return f"month IN ({months}) AND date_key IN ({keys})" if days else "false"

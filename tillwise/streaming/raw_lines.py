@@ -109,8 +109,11 @@ class MonthlyKpis(RawLineJob):
         """The orders that are new or now begin in an earlier month, with the month they left."""
         purchases = sales.where(rules.is_purchase())
         arrived = purchases.groupBy("invoice_no").agg(F.min("month").alias("month"))
+        # Invoices are numbered in sequence, so this range lets the scan skip all but recent parts.
+        low, high = purchases.selectExpr("min(nullif(invoice_no, ''))", "max(invoice_no)").first()
         known = (
             self.moves.read(before=batch_no)
+            .where((F.col("invoice_no") == "") | F.col("invoice_no").between(low, high))
             .join(arrived, "invoice_no", "left_semi")
             .groupBy("invoice_no")
             .agg(F.min("month").alias("left_month"))
@@ -143,7 +146,7 @@ class DailyCountryRevenue(RawLineJob):
             )
         )
         changes = sales.selectExpr(
-            "sale_date",
+            "to_date(invoice_at) AS sale_date",
             "country",
             "IF(late, 0, 1) AS line_count",
             "IF(late, 0, line_revenue_gbp) AS revenue_gbp",
