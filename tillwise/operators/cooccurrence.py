@@ -6,12 +6,12 @@ The input is always ``members``: distinct rows of ``basket`` and ``item``, store
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, stacked
+from tillwise.operators.joins import lookup, stacked, usually_empty
 from tillwise.operators.layout import share_out
 from tillwise.operators.ranking import top_rows
 from tillwise.sources.folders import materialize
 
-# The most items that are ever held in one row and paired there.
+# Larger baskets are cut into tiles of about this many items before they are paired.
 TILE_SIZE = 512
 
 _PAIR = ["item_a", "item_b"]
@@ -39,15 +39,18 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     """The pairs ``item_a < item_b`` that share at least ``min_count`` ``baskets``.
 
     An ordinary basket is paired inside its own row and counted before the shuffle. One with more
-    than ``tile_size`` items goes through prefix filtering instead, so its size costs nothing
-    quadratic.
+    than ``tile_size`` items is shared among tasks. A giant, which alone would add a tenth to the
+    work, goes through prefix filtering instead, so that its size costs nothing quadratic.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > tile_size))
+    is_ordinary, work = F.col("size") <= tile_size, F.pow("size", 2)
+    oversized = materialize(sizes.where(~is_ordinary))
     if oversized.isEmpty():
         counts = _count_pairs(_pairs_in_rows(members))
     else:
-        counts = _count_with_oversized(members, oversized, min_count, tile_size)
+        ordinary_work = sizes.where(is_ordinary).agg(F.sum(work)).first()[0] or 0
+        marked = oversized.withColumn("giant", work > ordinary_work / 10)
+        counts = _count_with_oversized(members, marked, min_count, tile_size)
     return counts.where(F.col("baskets") >= min_count)
 
 
@@ -153,22 +156,20 @@ def _count_with_oversized(
 ) -> DataFrame:
     """Pair counts that are exact wherever they reach ``min_count``.
 
-    Each item is taken out of its ``min_count - 1`` largest oversized baskets. A frequent pair
-    still meets in the smallest basket that it shares, so it is still found. The baskets taken
-    out are then looked up for the pairs that were found.
+    Each item is taken out of its ``min_count - 1`` largest giants. A frequent pair still meets in
+    the smallest basket that it shares, so it is still found. The baskets taken out are then looked
+    up for the pairs that could reach ``min_count`` with them.
     """
     large = materialize(members.join(oversized, "basket"))
-    taken_out = materialize(
-        top_rows(large, [F.desc("size"), "basket"], min_count - 1, by=["item"]).select(
-            "item", "basket"
-        )
-    )
+    largest = top_rows(large.where("giant"), [F.desc("size"), "basket"], min_count - 1, by=["item"])
+    taken_out = usually_empty(largest.select("item", "basket"))
     met = _count_pairs(
         _pairs_in_rows(members.join(oversized, "basket", "left_anti")).unionByName(
             _pairs_in_tiles(large.join(taken_out, ["item", "basket"], "left_anti"), tile_size)
         )
     )
-    candidates = materialize(met.where(F.col("baskets") + oversized.count() >= min_count))
+    giants = oversized.where("giant").count()
+    candidates = materialize(met.where(F.col("baskets") + giants >= min_count))
     missed = (
         candidates.selectExpr(*_PAIR, "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
         .join(taken_out, "item")

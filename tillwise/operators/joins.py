@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.layout import fence
+from tillwise.sources.folders import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,6 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return fence(rows.join(fence(table, on), list(on), how), on)
 
 
+def usually_empty(rows: DataFrame) -> DataFrame:
+    """Store a list of exceptions. If there are none, joins with it drop out of the plan."""
+    stored = materialize(rows)
+    return stored.limit(0) if stored.isEmpty() else stored
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, usable as a column of any other table."""
     return rows.agg(aggregate).scalar()

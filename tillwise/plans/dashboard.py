@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of
 from tillwise.functions.money import ratio, total
 from tillwise.functions.rules import is_identified_purchase, is_repeat, is_sale
+from tillwise.operators.joins import usually_empty
 from tillwise.plans.products import sales_figures
 from tillwise.plans.sales import headline_figures
 from tillwise.plans.star import with_calendar
-from tillwise.sources.folders import materialize
 
 
 def overview_slices(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def product_slices(fact: DataFrame) -> DataFrame:
     slicers = ["month", "country", "product_code"]
     sales = fact.where(is_sale()).withColumn("month", month_of("invoice_at"))
     places = sales.select("invoice_no", "month", "country").distinct()
-    scattered = materialize(places.groupBy("invoice_no").count().where("count > 1"))
+    scattered = usually_empty(places.groupBy("invoice_no").count().where("count > 1"))
     additive = (
         sales.join(scattered, "invoice_no", "left_anti")
         .groupingSets([slicers, ["month", "country"]], *slicers)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_key, day_name, day_of, month_name
 from tillwise.functions.rules import UNKNOWN_DESCRIPTION
+from tillwise.operators.joins import usually_empty
 from tillwise.operators.ordered import number_rows
 from tillwise.operators.ranking import most_frequent
 from tillwise.schemas import DIM_DATE, FACT, FACT_SALES_LINE
-from tillwise.sources.folders import materialize
 from tillwise.sources.tables import Star
 
 
@@ -74,11 +74,11 @@ def flatten(star: Star) -> DataFrame:
     attributes = [name for name in DIM_DATE.names if name != "date_key"]
     # The customers that the dimension lacks are normally so few that joining them shuffles no line.
     buyers = customer_dimension(star[FACT])
-    strangers = buyers.join(star["dim_customer"], "customer_id", "left_anti")
+    strangers = usually_empty(buyers.join(star["dim_customer"], "customer_id", "left_anti"))
     return (
         star[FACT]
-        .join(materialize(strangers.withColumn("stranger", F.lit(True))), "customer_id", "left")
         .join(star["dim_product"], "product_code", "left")
+        .join(strangers.withColumn("stranger", F.lit(True)), "customer_id", "left")
         .transform(with_calendar, star["dim_date"], "left")
         .selectExpr(
             *FACT_SALES_LINE.names,
