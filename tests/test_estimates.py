@@ -7,10 +7,9 @@ import pytest
 from tests.compare import connect
 from tillwise.plans import estimates
 from tillwise.queries import dashboard
+from tillwise.queries.expected_sql import expected_sql
 from tillwise.session import scoped_settings
 
-PURCHASES = "(FROM fact_sales_line WHERE revenue_eligible AND quantity > 0)"
-
 
 @pytest.fixture(params=["large_data", "awkward_data"])
 def data_dir(request):
@@ -24,9 +23,9 @@ def merged_in_two_steps(spark, monkeypatch):
         yield
 
 
-def exact(data_dir, statement):
+def exact(data_dir, name):
     with connect(data_dir) as connection:
-        return connection.sql(statement).fetchall()
+        return connection.sql(expected_sql(name)).fetchall()
 
 
 def assert_close_counts(result, expected):
@@ -39,28 +38,14 @@ def assert_close_counts(result, expected):
 
 
 def test_sliced_counts(spark, data_dir):
-    expected = exact(
-        data_dir,
-        f"""SELECT date_trunc('month', invoice_at)::DATE AS month, country, count(*),
-                   count(DISTINCT invoice_no), count(DISTINCT customer_id)
-            FROM {PURCHASES} GROUP BY CUBE (month, country)""",
-    )
+    expected = exact(data_dir, "exact_sliced_counts")
     result = dashboard.approx_sliced_counts(spark, data_dir)
     assert_close_counts(result, expected)
     assert {row[:3] for row in result.collect()} == {row[:3] for row in expected}
 
 
 def test_rolling_customers(spark, data_dir):
-    expected = exact(
-        data_dir,
-        f"""WITH visits AS (SELECT DISTINCT country, invoice_at::DATE AS day, customer_id
-                            FROM {PURCHASES} WHERE customer_id IS NOT NULL)
-            SELECT d.country, d.day, count(DISTINCT customer_id) FILTER (v.day > d.day - 90),
-                   count(DISTINCT customer_id)
-            FROM (SELECT DISTINCT country, day FROM visits) AS d
-            JOIN visits AS v ON v.country = d.country AND v.day <= d.day
-            GROUP BY ALL""",
-    )
+    expected = exact(data_dir, "exact_rolling_customers")
     assert_close_counts(dashboard.approx_rolling_customers(spark, data_dir), expected)
 
 
@@ -81,16 +66,7 @@ def test_percentiles_are_values_near_the_right_position(spark, data_dir):
 def test_quartiles_are_near_the_exact_limits(spark, data_dir):
     result = dashboard.approx_rfm_scores(spark, data_dir)
     scores = pd.DataFrame(result.collect(), columns=result.columns)
-    measures = exact(
-        data_dir,
-        """SELECT customer_id,
-                  (SELECT max(invoice_at)::DATE + 1 FROM fact_sales_line) - max(invoice_at)::DATE,
-                  count(DISTINCT invoice_no), sum(quantity * unit_price_gbp)
-           FROM fact_sales_line
-           WHERE customer_id IS NOT NULL AND NOT is_cancelled
-             AND quantity > 0 AND unit_price_gbp > 0
-           GROUP BY customer_id""",
-    )
+    measures = exact(data_dir, "exact_rfm_measures")
     assert sorted(row[:4] for row in scores.itertuples(index=False)) == sorted(measures)
     quartiles = {
         "recency_days": 5 - scores.r_score,
@@ -107,7 +83,7 @@ def test_quartiles_are_near_the_exact_limits(spark, data_dir):
 
 
 def test_heavy_hitters(spark, data_dir):
-    counts = dict(exact(data_dir, f"SELECT product_code, count(*) FROM {PURCHASES} GROUP BY ALL"))
+    counts = dict(exact(data_dir, "exact_product_lines"))
     lines = sum(counts.values())
     found = dashboard.heavy_hitter_products(spark, data_dir).collect()
     assert {row[0] for row in found} >= {code for code, n in counts.items() if n >= 0.005 * lines}

@@ -78,7 +78,7 @@ def test_countries_start_a_word_after_any_non_letter(spark):
     check(spark, text.standard_country, expected)
 
 
-def test_whole_numbers_are_judged_exactly(spark):
+def test_whole_numbers_are_recognized_exactly(spark):
     expected = {
         "+6": 6,
         "6.": 6,

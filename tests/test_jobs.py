@@ -7,6 +7,7 @@ import csv
 import json
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -28,7 +29,7 @@ from tillwise.jobs.ingest import FileIngest
 from tillwise.jobs.lookups import FactLookups
 from tillwise.jobs.warehouse import Warehouse
 from tillwise.plans import checks, cleaning, merges, sales
-from tillwise.schemas import DELIVERIES, FACT, STAR_SCHEMAS, MissingColumnsError
+from tillwise.schemas import DELIVERIES, FACT, MissingColumnsError
 from tillwise.sources.exports import write_csv
 from tillwise.sources.jdbc import Database, embedded_database
 from tillwise.sources.parts import AppendTable
@@ -109,12 +110,12 @@ class TestWarehouse:
 
     @staticmethod
     def assert_holds(warehouse, star):
-        for name in STAR_SCHEMAS:
-            assert_rows(warehouse.table(name), star[name])
+        for name, rows in warehouse.read().items():
+            assert_rows(rows, star[name])
 
     def test_bad_exports_leave_the_last_good_load(self, spark, warehouse, export):
         good = star_of(spark, fact_line(), fact_line(customer=None))
-        assert warehouse.table(FACT).count() == 0
+        assert warehouse.read()[FACT].count() == 0
         assert warehouse.refresh(export(good)).accepted
 
         bad = star_of(spark, fact_line(product="NEW", country=""))
@@ -139,6 +140,17 @@ class TestWarehouse:
         self.assert_holds(warehouse, new)
         self.assert_holds(Warehouse(spark, f"{warehouse.namespace}_later", warehouse.location), new)
 
+    def test_readers_follow_other_writers_and_skip_old_loads(self, spark, warehouse, export):
+        warehouse.refresh(export(star_of(spark, fact_line())))
+        assert warehouse.read()[FACT].count() == 1
+        old_files = list(Path(warehouse.location.removeprefix("file:"), FACT).rglob("*.parquet"))
+        new = star_of(spark, fact_line(), fact_line())
+        Warehouse(spark, f"{warehouse.namespace}_other", warehouse.location).refresh(export(new))
+        assert old_files
+        for old_file in old_files:
+            old_file.write_text("unreadable")
+        self.assert_holds(warehouse, new)
+
     def test_the_namespace_must_be_a_plain_name(self, spark, tmp_path):
         with pytest.raises(ValueError, match="namespace"):
             Warehouse(spark, "two words", str(tmp_path))

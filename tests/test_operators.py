@@ -95,9 +95,10 @@ def test_side_by_side_gives_nulls_for_an_empty_table(spark):
     assert_rows(joins.side_by_side(one, none), [(1, None)])
 
 
-def test_not_in_treats_nulls_as_equal(spark):
+def test_membership_treats_nulls_as_equal(spark):
     rows = frame(spark, [(1, None), (1, 2), (None, None)], "a int, b int")
     assert_rows(joins.not_in(rows, rows.where("b IS NULL"), ["a", "b"]), [(1, 2)])
+    assert_rows(joins.found_in(rows, rows.where("a = 1"), ["a", "b"]), [(1, None), (1, 2)])
 
 
 def test_fence_keeps_rows_and_odd_column_names(spark):

@@ -116,3 +116,18 @@ def test_the_watermark_keeps_lines_with_a_placeholder_date(spark, tmp_path):
     lines = (fact_line(invoice, when="1900-01-01") for invoice in ("1", "C1"))
     feed(job, tmp_path / "inbox", fact_frame(spark, *lines))
     assert job.result().count() == 1
+
+
+def test_a_running_job_takes_bounded_batches_across_snapshots_of_its_table(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for invoice in "12123":
+        fact_frame(spark, fact_line(invoice)).write.parquet(inbox, mode="append")
+    job = fact_lines.OrderTotals(spark, str(tmp_path / "job"))
+    job.orders.snapshot_every = 3
+    query = job.start(job.read_inbox(inbox, max_bytes_per_batch=1), every="10 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.orders.parts.part_numbers() == [0, 1, 2, 3, 4]
+    assert_rows(job.result().select("invoice_no", "line_count"), [("1", 2), ("2", 2), ("3", 1)])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import not_in
+from tillwise.operators.joins import found_in, usually_empty
 from tillwise.plans.star import dimensions, fact_table
 from tillwise.schemas import DIMENSION_KEYS, FACT, STAR_SCHEMAS
 from tillwise.session import for_each_table
@@ -60,16 +60,18 @@ class GrowingStar:
                 self.tables[name].append(missing)
 
         for_each_table(dimensions(lines), extend)
-        new_lines = materialize(_unseen(lines, stored[FACT]))
-        if not new_lines.isEmpty():
+        known = usually_empty(_already_loaded(lines, stored[FACT]).select("source_row"))
+        if known.count() < lines.count():
+            new_lines = lines.join(known, "source_row", "left_anti")
             last_line_id = stored[FACT].agg(F.max("sale_line_id")).first()[0]
             self.tables[FACT].append(fact_table(new_lines, last_line_id or 0))
 
 
-def _unseen(lines: DataFrame, fact: DataFrame) -> DataFrame:
-    """The lines that the fact lacks. Only the fact's rows of the same period are read."""
+def _already_loaded(lines: DataFrame, fact: DataFrame) -> DataFrame:
+    """The lines that the fact holds. Only the fact's rows of the same period are read."""
     earliest, latest = lines.selectExpr(
         "CAST(min(invoice_at) AS string)", "CAST(max(invoice_at) AS string)"
     ).first()
     same_period = fact.where(F.col("invoice_at").between(earliest, latest))
-    return not_in(lines.withColumn("product_code", F.col("stock_code")), same_period, LINE_IDENTITY)
+    offered = lines.withColumnRenamed("stock_code", "product_code")
+    return found_in(offered, same_period, LINE_IDENTITY)

@@ -4,6 +4,7 @@ Spark can't replace four tables in one transaction. So every load gets a partiti
 four ``<table>_loads`` tables, and readers use views that show only the latest published load.
 Publishing appends one row to ``published_loads``, which switches all four views at once.
 A load that is refused or stops halfway is never published. Old loads stay until you expire them.
+Other sessions on the same catalog see a new load after ``REFRESH TABLE published_loads``.
 """
 
 import re
@@ -50,10 +51,12 @@ class Warehouse:
         self.location = make_folder(spark, location or default_location)
         self._published = f"{namespace}.published_loads"
         self._create_if_absent()
+        self._catch_up()
 
-    def table(self, name: str) -> DataFrame:
-        """One of the four tables, as of the latest published load."""
-        return self.spark.table(f"{self.namespace}.{name}")
+    def read(self) -> Star:
+        """The four views, which show the latest published load."""
+        self._catch_up()
+        return {name: self.spark.table(f"{self.namespace}.{name}") for name in STAR_SCHEMAS}
 
     def refresh(self, export_folder: str) -> Refresh:
         """Replace all four tables by their CSV exports, unless these break a constraint."""
@@ -73,10 +76,17 @@ class Warehouse:
 
     def _publish(self, load_id: str) -> None:
         self._register(load_id)
-        entry = self.spark.table(self._published).agg(
-            F.expr("coalesce(max(load_no), 0) + 1"), F.lit(load_id)
-        )
-        entry.write.insertInto(self._published)
+        load_no = self._catch_up() + 1
+        self.spark.sql(f"INSERT INTO {self._published} VALUES ({load_no}, {_literal(load_id)})")
+
+    def _catch_up(self) -> int:
+        """Learn of the latest load, whichever application published it, and return its number."""
+        self.spark.catalog.refreshTable(self._published)
+        latest = self.spark.table(self._published).orderBy(F.desc("load_no")).first()
+        if latest is None:
+            return 0
+        self._register(latest.load_id)
+        return latest.load_no
 
     def _register(self, load_id: str) -> None:
         for name in STAR_SCHEMAS:
@@ -99,10 +109,6 @@ class Warehouse:
                 f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {', '.join(schema.names)}"
                 f" FROM {view}_loads WHERE load_id = ({latest_load})"
             )
-        # A catalog that lives only as long as its session has to learn of the last load again.
-        published = sql(latest_load).first()[0]
-        if published:
-            self._register(published)
 
     def _create_table(self, table: str, folder: str, columns: str, partitioning: str = "") -> None:
         path = make_folder(self.spark, f"{self.location}/{folder}")

@@ -50,7 +50,16 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"first({name}, true) AS {name}" for name in rows.columns))
 
 
+def found_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that some row of ``known`` equals on all of ``on``, where null equals null."""
+    return _compared(rows, known, on, "left_semi")
+
+
 def not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` that no row of ``known`` equals on all of ``on``, where null equals null."""
+    """The ``rows`` that are not ``found_in`` ``known``."""
+    return _compared(rows, known, on, "left_anti")
+
+
+def _compared(rows: DataFrame, known: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     same = " AND ".join(f"candidate.{name} <=> known.{name}" for name in on)
-    return rows.alias("candidate").join(known.alias("known"), F.expr(same), "left_anti")
+    return rows.alias("candidate").join(known.alias("known"), F.expr(same), how)

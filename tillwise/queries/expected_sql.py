@@ -1,26 +1,29 @@
 """Plain DuckDB statements of what the queries return, which the tests compare them with.
 
-Each file in ``sql/`` is named for its result. A first line ``-- uses: a, b`` makes the results of
+Each file in ``sql/`` is named for its result. A line ``-- uses: a, b as c`` makes the results of
 other files available to it as tables.
 """
 
+import re
 from pathlib import Path
 
 SQL_FOLDER = Path(__file__).with_name("sql")
-_USES = "-- uses: "
 
 
 def expected_sql(name: str) -> str:
     """A self-contained statement over the data folder's tables."""
-    definitions = ",\n".join(f"{used} AS (\n{_text(used)})" for used in _prerequisites(name))
-    return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)})" if definitions else _text(name)
-
-
-def _prerequisites(name: str) -> list[str]:
-    first_line = _text(name).partition("\n")[0]
-    direct = first_line.removeprefix(_USES).split(", ") if first_line.startswith(_USES) else []
-    ordered = [needed for used in direct for needed in (*_prerequisites(used), used)]
-    return list(dict.fromkeys(ordered))
+    tables = ",\n".join(f"{table} AS (\n{_text(used)})" for table, used in _needs(name).items())
+    return f"WITH {tables}\nSELECT * FROM (\n{_text(name)})" if tables else _text(name)
+
+
+def _needs(name: str) -> dict[str, str]:
+    """The files that a file needs, by table name, each after those that it needs itself."""
+    needed = {}
+    for line in re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE):
+        for entry in line.split(", "):
+            used, _, alias = entry.partition(" as ")
+            needed |= {**_needs(used), alias or used: used}
+    return needed
 
 
 def _text(name: str) -> str:

@@ -1,4 +1,4 @@
-"""The learned models. Forecasts are made for the latest period, so that they can be judged."""
+"""The learned models. Forecasts are made for the latest period, beside what really happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,5 @@
--- uses: clean_lines, star_schema_build, build_dim_date, build_dim_product, build_dim_customer, monthly_kpis, product_performance, country_performance, customer_rfm, customer_segments
+-- uses: clean_lines, star_schema_build, build_dim_date, build_dim_product, build_dim_customer
+-- uses: monthly_kpis, product_performance, country_performance, customer_rfm, customer_segments
 SELECT 'clean_transactions' AS table_name, count(*) AS row_count, sum(line_revenue_gbp) AS total_gbp
 FROM clean_lines
 UNION ALL SELECT 'fact_sales_line', count(*), sum(line_revenue_gbp) FROM star_schema_build

@@ -1,6 +1,7 @@
 -- uses: stored_sales
 WITH purchases AS (
-    SELECT buyer_id, sale_month, amount, min(sale_month) OVER (PARTITION BY buyer_id) AS cohort_month
+    SELECT buyer_id, sale_month, amount,
+           min(sale_month) OVER (PARTITION BY buyer_id) AS cohort_month
     FROM stored_sales
     WHERE buyer_id IS NOT NULL
 ), grid AS (

@@ -7,6 +7,7 @@ WITH columns AS (
 )
 SELECT column_name,
        CASE found.kind WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
-                       WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(found.kind) END AS data_type,
+                       WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                       ELSE lower(found.kind) END AS data_type,
        row_count, row_count - found.filled AS null_count
 FROM (UNPIVOT columns ON COLUMNS(* EXCLUDE row_count) INTO NAME column_name VALUE found)

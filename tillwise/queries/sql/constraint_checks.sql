@@ -1,5 +1,6 @@
 WITH nulls AS (
-    SELECT 'staged_fact' AS table_name, count(*) - count(COLUMNS(* EXCLUDE customer_id)) FROM staged_fact
+    SELECT 'staged_fact' AS table_name, count(*) - count(COLUMNS(* EXCLUDE customer_id))
+    FROM staged_fact
     UNION ALL BY NAME
     SELECT 'staged_dates' AS table_name, count(*) - count(COLUMNS(*)) FROM staged_dates
     UNION ALL BY NAME
@@ -19,13 +20,15 @@ UNION ALL
 SELECT 'staged_dates', 'unique', 'full_date', count(full_date) - count(DISTINCT full_date)
 FROM staged_dates
 UNION ALL
-SELECT 'staged_products', 'unique', 'product_code', count(product_code) - count(DISTINCT product_code)
+SELECT 'staged_products', 'unique', 'product_code',
+       count(product_code) - count(DISTINCT product_code)
 FROM staged_products
 UNION ALL
 SELECT 'staged_customers', 'unique', 'customer_id', count(customer_id) - count(DISTINCT customer_id)
 FROM staged_customers
 UNION ALL
-SELECT 'staged_dates', 'range', 'quarter', count(*) FROM staged_dates WHERE quarter NOT BETWEEN 1 AND 4
+SELECT 'staged_dates', 'range', 'quarter', count(*) FROM staged_dates
+WHERE quarter NOT BETWEEN 1 AND 4
 UNION ALL
 SELECT 'staged_dates', 'range', 'month', count(*) FROM staged_dates WHERE month NOT BETWEEN 1 AND 12
 UNION ALL

@@ -10,7 +10,8 @@ WITH measures AS (
     GROUP BY customer_id, snapshot_date
 ), quartiles AS (
     SELECT *,
-           5 - ceil(2 * (rank() OVER r + count(*) OVER r) / count(*) OVER everyone)::INTEGER AS r_score,
+           5 - ceil(2 * (rank() OVER r + count(*) OVER r) / count(*) OVER everyone)::INTEGER
+               AS r_score,
            ceil(2 * (rank() OVER f + count(*) OVER f) / count(*) OVER everyone)::INTEGER AS f_score,
            ceil(2 * (rank() OVER m + count(*) OVER m) / count(*) OVER everyone)::INTEGER AS m_score
     FROM measures

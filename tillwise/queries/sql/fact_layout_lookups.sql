@@ -1,7 +1,8 @@
 WITH probe AS (
     SELECT * FROM fact_sales_line WHERE customer_id IS NOT NULL ORDER BY sale_line_id DESC LIMIT 1
 ), lines AS (
-    SELECT sale_line_id, invoice_no, product_code, customer_id, country, invoice_at, line_revenue_gbp
+    SELECT sale_line_id, invoice_no, product_code, customer_id, country, invoice_at,
+           line_revenue_gbp
     FROM fact_sales_line
 ), same_month AS (
     SELECT * FROM lines

@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT 'stored' AS star, *, product_code IN (SELECT product_code FROM dim_product) AS has_product,
+    SELECT 'stored' AS star, *,
+           product_code IN (SELECT product_code FROM dim_product) AS has_product,
            date_key IN (SELECT date_key FROM dim_date) AS has_date
     FROM fact_sales_line
     UNION ALL BY NAME
@@ -11,7 +12,8 @@ WITH facts AS (
     SELECT stars.star,
            count(facts.star) AS fact_rows,
            count(facts.star) - count(invoice_no || product_code) AS null_invoice_or_product,
-           count(*) FILTER (revenue_eligible = (is_cancelled OR quantity = 0 OR unit_price_gbp <= 0))
+           count(*) FILTER (revenue_eligible
+                            = (is_cancelled OR quantity = 0 OR unit_price_gbp <= 0))
                AS revenue_flag_mismatch,
            count(*) FILTER (line_revenue_gbp
                             != if(revenue_eligible, quantity * unit_price_gbp::DECIMAL(28, 4), 0))

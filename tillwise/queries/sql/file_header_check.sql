@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT *,
-           regexp_replace(regexp_split_to_array(csv_text, '\r?\n')[1], '^\x{FEFF}', '') AS first_line,
+           regexp_replace(regexp_split_to_array(csv_text, '\r?\n')[1], '^\x{FEFF}', '')
+               AS first_line,
            if(first_line != '', string_split(first_line, ','), []) AS names,
            ['InvoiceNo', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice',
             'CustomerID', 'Country'] AS required
@@ -16,5 +17,6 @@ SELECT delivery_id, file_name,
        coalesce(array_to_string(list_sort(extra), ', '), '') AS extra_columns,
        missing = [] AS accepted,
        accepted AND row_number() OVER (PARTITION BY file_name, accepted
-                                       ORDER BY received_at DESC, delivery_id DESC) = 1 AS is_current
+                                       ORDER BY received_at DESC, delivery_id DESC) = 1
+           AS is_current
 FROM compared

@@ -4,10 +4,12 @@ WITH days AS (
     FROM distinct_lines
     WHERE revenue_eligible AND description != ''
     GROUP BY product_code, day, description
-    QUALIFY row_number() OVER (PARTITION BY product_code, day ORDER BY count(*) DESC, description) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_code, day
+                               ORDER BY count(*) DESC, description) = 1
 ), changes AS (
     SELECT * FROM days
-    QUALIFY description IS DISTINCT FROM lag(description) OVER (PARTITION BY product_code ORDER BY day)
+    QUALIFY description IS DISTINCT FROM
+            lag(description) OVER (PARTITION BY product_code ORDER BY day)
 )
 SELECT product_code, row_number() OVER versions::INTEGER AS version_no, description,
        day AS valid_from, lead(day) OVER versions AS valid_to

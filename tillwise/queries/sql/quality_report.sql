@@ -7,7 +7,8 @@ SELECT (SELECT count(*) FROM typed_lines) AS raw_rows,
        (SELECT count(*) FROM typed_lines ANTI JOIN valid_lines USING (source_row))
            AS rows_missing_required_fields_removed,
        (SELECT count(*) FROM valid_lines WHERE quantity = 0) AS zero_quantity_rows,
-       (SELECT count(*) FROM valid_lines WHERE unit_price_gbp <= 0) AS zero_or_negative_unit_price_rows,
+       (SELECT count(*) FROM valid_lines WHERE unit_price_gbp <= 0)
+           AS zero_or_negative_unit_price_rows,
        (SELECT count(*) FROM valid_lines WHERE quantity < 0) AS negative_quantity_rows,
        (SELECT count(*) FROM valid_lines WHERE is_cancelled) AS cancellation_rows,
        count(*) AS clean_rows,

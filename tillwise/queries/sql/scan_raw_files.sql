@@ -15,7 +15,8 @@ WITH files AS (
     WHERE line_no > 1 AND line != ''
 ), unquoted AS (
     SELECT *, if(well_formed, list_transform(written, lambda field:
-                  nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')), NULL) AS fields
+                  nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')), NULL)
+               AS fields
     FROM cut
 )
 SELECT delivery_id, line_no, well_formed,

@@ -1,5 +1,6 @@
 WITH fit AS (
-    SELECT * FROM (SELECT DISTINCT * FROM staged_fact WHERE COLUMNS(* EXCLUDE customer_id) IS NOT NULL)
+    SELECT *
+    FROM (SELECT DISTINCT * FROM staged_fact WHERE COLUMNS(* EXCLUDE customer_id) IS NOT NULL)
     WHERE date_key IN (SELECT date_key FROM dim_date UNION SELECT date_key FROM staged_dates)
       AND product_code IN (SELECT product_code FROM dim_product
                            UNION SELECT product_code FROM staged_products)

@@ -6,7 +6,8 @@ WITH usual AS (
     GROUP BY stock_code, description
     QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, description) = 1
 ), codes AS (
-    SELECT stock_code, usual.description, count(*) AS line_count, sum(line_revenue_gbp) AS revenue_gbp
+    SELECT stock_code, usual.description, count(*) AS line_count,
+           sum(line_revenue_gbp) AS revenue_gbp
     FROM distinct_lines LEFT JOIN usual USING (stock_code)
     WHERE regexp_full_match(stock_code, '\d+')
     GROUP BY ALL

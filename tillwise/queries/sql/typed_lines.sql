@@ -20,8 +20,10 @@ SELECT source_row,
        upper(t.invoiceno) AS invoice_no,
        nullif(regexp_replace(upper(t.stockcode), '^(\d+)\.0$', '\1'), '') AS stock_code,
        t.description,
-       CASE WHEN t.quantity = trunc(t.quantity) THEN TRY_CAST(t.quantity AS INTEGER) END AS quantity,
-       CASE WHEN regexp_full_match(t.invoicedate, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){1,2})?')
+       CASE WHEN t.quantity = trunc(t.quantity)
+            THEN TRY_CAST(t.quantity AS INTEGER) END AS quantity,
+       CASE WHEN regexp_full_match(t.invoicedate,
+                                   '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3])(:[0-5]\d){1,2})?')
              AND t.invoicedate NOT LIKE '0000%'
             THEN TRY_CAST(t.invoicedate AS TIMESTAMP) END AS invoice_at,
        TRY_CAST(round(t.unitprice, 4) AS DECIMAL(18, 4)) AS unit_price_gbp,

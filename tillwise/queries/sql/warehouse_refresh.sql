@@ -20,7 +20,8 @@ WITH days AS (
            AND count(*) OVER (PARTITION BY attempt, product_code) = 1
     FROM products
     UNION ALL
-    SELECT attempt, 'dim_customer', NULL, count(customer_id) OVER (PARTITION BY attempt, customer_id) = 1
+    SELECT attempt, 'dim_customer', NULL,
+           count(customer_id) OVER (PARTITION BY attempt, customer_id) = 1
     FROM customers
     UNION ALL
     SELECT attempt, 'fact_sales_line', line_revenue_gbp,
@@ -38,7 +39,8 @@ WITH days AS (
            bool_and(count(offered.attempt) = count(*) FILTER (sound)) OVER (PARTITION BY attempt)
                AS accepted
     FROM (SELECT unnest([1, 2]) AS attempt, table_name
-          FROM unnest(['dim_date', 'dim_product', 'dim_customer', 'fact_sales_line']) AS t (table_name))
+          FROM unnest(['dim_date', 'dim_product', 'dim_customer', 'fact_sales_line'])
+              AS t (table_name))
     LEFT JOIN offered USING (attempt, table_name)
     GROUP BY attempt, table_name
 )

@@ -64,7 +64,7 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def _as_iso(column: str, pattern: str) -> Column:
-    """Rewrite the dates that follow ``pattern``, and leave other values for cleaning to judge.
+    """Rewrite the dates that follow ``pattern``, and leave other values as they are.
 
     The CSV parser is the only lenient one that reads a pattern without applying a time zone.
     """

@@ -13,6 +13,8 @@ def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
     """Feed all of ``table`` to a new ``job`` in order of arrival, and return the job's table.
 
     The job is stopped after each batch and resumes from its checkpoint, as under a scheduler.
+    The rows are copied into an inbox on the way. A large table whose files were written in order
+    of arrival needs no copy: give its folder to ``read_inbox`` with a batch size instead.
     """
     inbox = scratch_folder(job.spark)
     cores = job.spark.sparkContext.defaultParallelism
