@@ -2,10 +2,11 @@
 
 import json
 import uuid
+from dataclasses import replace
 
 import pytest
 
-from tests.builders import HEADER, fact_frame, fact_line
+from tests.builders import HEADER, fact_frame, fact_line, star_rows, write_folder
 from tillwise import cli
 from tillwise.jobs.incremental import GrowingStar
 from tillwise.jobs.ingest import FileIngest
@@ -33,8 +34,8 @@ def test_batch_exports_feed_the_warehouse_and_a_database(spark, run, inbox, tmp_
     assert run("batch", inbox, exports) == 0
     assert json.loads(capsys.readouterr().out)["summary_metrics"]["revenue_gbp"] == 20
 
-    database = embedded_database(spark)
-    assert run("export-db", exports, "--url", database.url) == 0
+    database = replace(embedded_database(spark), schema="retail")
+    assert run("export-db", exports, "--url", database.url, "--schema", "retail") == 0
     assert run("refresh", exports, namespace) == 0
     assert spark.table(f"{namespace}.{FACT}").collect() == database.read(spark, FACT).collect()
 
@@ -50,6 +51,14 @@ def test_ingest_and_append_load_an_inbox(spark, run, inbox, tmp_path):
     assert GrowingStar(spark, str(tmp_path / "star")).read()[FACT].first().sale_line_id == 1
 
 
+def test_append_can_start_from_an_existing_star(spark, run, inbox, tmp_path):
+    stored = write_folder(tmp_path / "stored", **star_rows([fact_line(sale_line_id=40)]))
+    for _ in range(2):
+        assert run("append", inbox, tmp_path / "star", "--start-from", stored) == 0
+    fact = GrowingStar(spark, str(tmp_path / "star")).read()[FACT]
+    assert sorted(line.sale_line_id for line in fact.collect()) == [40, 41]
+
+
 def test_stream_catches_up_and_stops(spark, run, tmp_path):
     fact_frame(spark, fact_line()).write.parquet(str(tmp_path / "inbox"))
     assert run("stream", "order-totals", tmp_path / "inbox", tmp_path / "job") == 0

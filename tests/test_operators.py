@@ -1,6 +1,7 @@
 """The scalable building blocks, against plain windows and brute force."""
 
 import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -50,6 +51,15 @@ def test_running_aggregates_equal_a_plain_window(skewed, by):
     assert_rows(found.rows, expected)
 
 
+def test_a_hot_group_is_shared_among_ranges(skewed):
+    ranges = ordered.SortedRanges.of(skewed, ["id"], by=["team"])
+    sizes = ranges.with_columns(place=ordered.running_sum(F.lit(1))).rows.select(
+        "place", F.spark_partition_id().alias("task")
+    )
+    assert skewed.where("team = 'hot'").count() > 0.5 * skewed.count()
+    assert max(Counter(row.task for row in sizes.collect()).values()) < 0.3 * skewed.count()
+
+
 def test_row_numbers_have_no_gaps_whatever_the_ordinals(spark):
     ordinals = [-(2**63), 2**63 - 1, *Random(2).sample(range(-30_000, 30_000), 300)]
     rows = frame(spark, zip(ordinals), "ordinal bigint").repartition(7)

@@ -20,7 +20,7 @@ from tillwise.sources.exports import read_star_export
 from tillwise.sources.folders import materialize
 from tillwise.sources.jdbc import Database
 from tillwise.sources.raw import SourceFormat, read_deliveries, read_raw_lines
-from tillwise.sources.tables import write_table
+from tillwise.sources.tables import read_star, write_table
 from tillwise.streaming import fact_lines, raw_lines
 
 URL_VARIABLE = "TILLWISE_JDBC_URL"
@@ -74,7 +74,7 @@ def _export_db(spark: SparkSession, args: argparse.Namespace) -> None:
     exports = read_star_export(spark, args.exports)
     # Parsed in full first, so that an unreadable export leaves the database as it is.
     star = {name: materialize(rows) for name, rows in exports.items()}
-    Database(args.url, connections=args.connections).load_star(star)
+    Database(args.url, connections=args.connections, schema=args.schema).load_star(star)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +85,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw lines and add the new ones to a growing star."""
     raw = read_raw_lines(spark, args.source, _source_format(args))
-    GrowingStar(spark, args.location).load(materialize(distinct_lines(raw)))
+    star = GrowingStar(spark, args.location)
+    if args.start_from:
+        star.seed(read_star(spark, args.start_from))
+    star.load(materialize(distinct_lines(raw)))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = command("batch", _batch, source=source, output="folder for the exports and reports")
     append = command("append", _append, source=source, location=location)
+    append.add_argument("--start-from", help="folder with a Parquet star to copy on the first run")
     for reader in (batch, append):
         reader.add_argument(
             "--single-line",
@@ -149,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     export_db.add_argument(
         "--url", default=os.environ.get(URL_VARIABLE), help=f"JDBC address; or set {URL_VARIABLE}"
     )
+    export_db.add_argument("--schema", help="existing database schema for the four tables")
     export_db.add_argument("--connections", type=int, default=8, help="connections per table")
 
     stream = command("stream", _stream)

@@ -62,8 +62,10 @@ def customer_snapshots(fact: DataFrame, holdout_days: int = PERIOD_DAYS) -> Data
         F.count_if(within(-1, -1)).alias("next_days"),
         total_where(within(-1, -1), "spend").alias("next_spend"),
     )
-    frequencies = purchases.where(past).groupBy("customer_id").agg(
-        F.count_distinct("invoice_no").alias("invoices_at_cutoff")
+    frequencies = (
+        purchases.where(past)
+        .groupBy("customer_id")
+        .agg(F.count_distinct("invoice_no").alias("invoices_at_cutoff"))
     )
     return materialize(snapshots.where("days > 0").join(frequencies, "customer_id"))
 
@@ -94,7 +96,8 @@ class SpendModel(StoredModel):
     """Expected purchase days, times the customer's usual spend on such a day, times the season.
 
     Only the share of days with a purchase is regressed. Amounts are the customer's own, so the
-    largest accounts neither distort the fit nor get pulled towards the average.
+    largest accounts neither distort the fit nor get pulled towards the average. The season is
+    that of the period after the cutoff, so fit again to forecast another time of year.
     """
 
     weights: dict[str, float]

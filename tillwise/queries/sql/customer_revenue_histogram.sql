@@ -1,5 +1,5 @@
 -- uses: customer_revenue
-SELECT (250 * floor(floor(revenue_gbp) / 250)::BIGINT)::DECIMAL(38, 4) AS bin_start_gbp,
+SELECT revenue_gbp - (revenue_gbp % 250 + 250) % 250 AS bin_start_gbp,
        count(*) AS customers, sum(revenue_gbp) AS revenue_gbp,
        sum(count(*)) OVER (ORDER BY bin_start_gbp) / sum(count(*)) OVER ()
            AS cumulative_customer_share
