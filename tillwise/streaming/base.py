@@ -1,5 +1,6 @@
 """What all streaming jobs share: a declared input, a checkpoint and a table to read."""
 
+import threading
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -23,6 +24,10 @@ STATE_DEFAULTS = {
 _PLAIN_CHECKPOINT_WRITER = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A query copies the session's settings as it starts, so only one may borrow them at a time.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -68,7 +73,7 @@ class StreamJob(ABC):
         has caught up.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with scoped_settings(self.spark, _default_settings(self.spark)):
+        with _STARTING, scoped_settings(self.spark, _query_settings(self.spark)):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -78,10 +83,12 @@ class StreamJob(ABC):
             )
 
 
-def _default_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a streaming query, apart from those that the session chose itself."""
-    settings = dict(STATE_DEFAULTS)
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults that the session doesn't override, and in one process a state store per core."""
+    defaults, limits = dict(STATE_DEFAULTS), {}
     if is_single_process(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
+        cores = spark.sparkContext.defaultParallelism
+        limits[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), cores))
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unset | limits
