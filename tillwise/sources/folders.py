@@ -6,7 +6,9 @@ an executor never loses them.
 
 import tempfile
 import uuid
+from contextlib import closing
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from tillwise.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the session. Only a local session without one gets a temporary folder."""
@@ -48,7 +52,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            file_system, location = _locate(table.sparkSession.sparkContext, path)
+            file_system.delete(location, True)
+
+
+def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a small file that all executors can read, and return its full address."""
+    file_system, location = _locate(spark.sparkContext, scratch_folder(spark) + suffix)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
