@@ -49,10 +49,11 @@ def group_leaders(
     """
     links = store(links.where("a != b"))
     if links.count() <= links_per_task:
-        members = map_batches(links.coalesce(1), _union_all, "a long, b long")
+        spanning = map_batches(links.coalesce(1), _union_all, "a long, b long")
+        members = spanning.toDF("node", "component")
     else:
         members = connected_components(links)
-    members = store(members.toDF("node", "component").join(nodes.select("node", "first"), "node"))
+    members = store(members.join(nodes.select("node", "first"), "node"))
     release(links)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     return lookup(members, leaders, ["component"], "inner").select("node", "leader")
