@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.columns import document_key
 from tillwise.llm.min_cost_flow import cheapest_flow
+from tillwise.operators.layout import quoted
 from tillwise.sources.folders import matching_paths
 
 _COPIES_PER_BLOCK = 4
@@ -130,8 +131,9 @@ class ShardedCorpus:
         return (
             self.spark.read.schema("_block long, _size long, _shard int")
             .parquet(f"{self.folder}/{name}")
-            .groupBy(F.col("_block").alias("block"), F.col("_shard").alias("shard"), file.alias("file"))
-            .agg(F.sum("_size").alias("size"), F.count("*").alias("rows"))
+            .groupBy("_block", "_shard", file)
+            .agg(F.sum("_size"), F.count("*"))
+            .toDF("block", "shard", "file", "size", "rows")
             .toArrow()
             .to_pandas()
         )
@@ -158,7 +160,7 @@ class ShardedCorpus:
 def plan_transfers(
     blocks: pd.DataFrame, capacities: Sequence[int], costs: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cheapest flow of bytes between shards, and the shard it gives each block of a manifest."""
+    """The cheapest flow of bytes between shards, and the new shard of each block."""
     shards, sizes, files = (blocks[name].to_numpy() for name in ("shard", "size", "file"))
     count = max(len(capacities), shards.max(initial=0) + 1)
     room = np.pad(np.array(capacities, np.int64), (0, count - len(capacities)))
@@ -215,6 +217,7 @@ def _with_draws(docs: DataFrame, blocks: int) -> DataFrame:
         return drawn
     is_crowded = id_hash.isin([row[0] for row in crowded])
     # Sorting first gives a row the same number when its task runs again.
-    numbered = drawn.where(is_crowded).sortWithinPartitions("_block", F.to_json(F.struct("*")))
+    content = F.xxhash64(F.to_json(F.struct(*map(quoted, docs.columns))))
+    numbered = drawn.where(is_crowded).sortWithinPartitions("_block", content)
     salted = numbered.withColumn("_block", F.xxhash64("_block", F.monotonically_increasing_id()))
     return drawn.where(~is_crowded).union(salted)
