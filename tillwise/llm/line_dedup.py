@@ -60,8 +60,14 @@ class Units:
         ]
         words = [0, *accumulate(map(len, pieces))]
         spelled = [" ".join([*piece, ""]).encode() for piece in pieces]
-        lines = [0, *(place for place, end in enumerate(ends, 1) if "\n" in end[0]), len(pieces)]
-        runs = self._runs(lines, words) | self._runs(range(len(words)), words)
+        lines = [place for place, end in enumerate(ends, 1) if "\n" in end[0]]
+        runs = self._runs([0, *lines, len(pieces)], words)
+        if self.sentences:
+            # Once across line breaks, for wrapped copies, and once ending at them, for headings.
+            sentences = [place for place, end in enumerate(ends, 1) if end[0][0] != "\n"]
+            runs |= self._runs([0, *sentences, len(pieces)], words)
+            if len(sentences) < len(ends):
+                runs |= self._runs(range(len(words)), words)
         digests = [xxhash.xxh3_128_digest(b"".join(spelled[first:last])) for first, last in runs]
         return digests, [offsets[place] for run in runs for place in run]
 
@@ -75,7 +81,9 @@ class Units:
         }
 
 
-def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated units, and the spans ``removed``.
 
     The occurrence that stays has the smallest ``rank``, then id, then offset; null ranks and ids
@@ -126,8 +134,8 @@ def _digest_texts(texts: pa.StringArray, units: Units) -> pa.ListArray:
         digests.append(b"".join(own_digests))
         offsets.append(np.array(own_offsets, np.int32))
     halves, bounds = np.frombuffer(b"".join(digests), np.int64), np.concatenate(offsets)
-    fields = {"digest": halves[::2], "check": halves[1::2], "start": bounds[::2], "stop": bounds[1::2]}
-    flat = pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
+    fields = [pa.array(pairs[place::2]) for pairs in (halves, bounds) for place in (0, 1)]
+    flat = pa.StructArray.from_arrays(fields, ["digest", "check", "start", "stop"])
     return pa.ListArray.from_arrays(starts_of([len(own) // 16 for own in digests]), flat)
 
 
