@@ -9,6 +9,7 @@ and only the frequent word sequences are needed to find that lift.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,12 @@ class SuffixTree:
     levels: tuple[Level, ...]
 
     @classmethod
-    def root(cls, words: pa.StringArray, counts: np.ndarray, probabilities: np.ndarray) -> "SuffixTree":
+    def root(cls, words: pa.StringArray, counts: np.ndarray, probabilities: np.ndarray) -> Self:
         """The tree without contexts."""
         symbols = np.arange(len(words))
-        only_state = np.array([True]), np.array([1.0])
-        return cls(words, (Level(symbols, counts, np.zeros_like(symbols), probabilities, *only_state),))
+        is_state, backoffs = np.array([True]), np.array([1.0])
+        level = Level(symbols, counts, np.zeros_like(symbols), probabilities, is_state, backoffs)
+        return cls(words, (level,))
 
     def tokens(self, texts: pa.StringArray) -> Tokens:
         """Lower-case A to Z, split at ASCII white space, and end each text."""
@@ -76,11 +78,11 @@ class SuffixTree:
 
     def deepened(
         self, keys: np.ndarray, counts: np.ndarray, smoothing: float, min_divergence: float
-    ) -> "SuffixTree":
+    ) -> Self:
         """The tree with one more level, from the counts of its frequent sequences.
 
         A context is a state if its Kullback-Leibler divergence from its suffix is at least
-        ``min_divergence`` nats, and saves more over all its uses than listing its words costs.
+        ``min_divergence`` nats, and saves more over all its uses than describing it costs.
         """
         above = self.levels[-1]
         contexts, symbols = np.divmod(keys, len(self.words))
@@ -96,8 +98,8 @@ class SuffixTree:
         own_rest = (uses - per_context(counts) + smoothing * inherited_rest) / (uses + smoothing)
         backoffs = own_rest / inherited_rest
         divergence = per_context(own * np.log(own / inherited)) + own_rest * np.log(backoffs)
-        description = per_context() * np.log(uses + 1) / 2
-        is_state = (per_context() > 0) & (divergence >= min_divergence) & (uses * divergence > description)
+        cost = np.log(len(uses) + 1) + per_context() * np.log(uses + 1) / 2
+        is_state = (divergence >= min_divergence) & (uses * divergence > cost)
         level = Level(
             keys,
             counts,
