@@ -8,7 +8,7 @@ of some document features over all tokens, those of the greatest entropy are exp
 
 The multipliers and the tilt minimise a convex dual. In each Newton iteration Spark sums the dual's
 value, gradient and Hessian over all documents, and only those sums are collected. A small penalty
-on the tilt lets the features give way where the source targets leave them no room.
+on the tilt lets the features give way where holding them would take extreme rates.
 """
 
 import math
@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TILT_PENALTY = 0.01
+TILT_PENALTY = 0.1
+"""How far a feature's mean may give way for each unit of its tilt."""
+
 _TOLERANCE = 1e-6
 _MAX_EVALUATIONS = 200
 _DIGITS = 9
@@ -48,17 +50,20 @@ class Balance:
 
     def rate(self) -> Column:
         """The expected copies of a document, rounded so that the order of sums doesn't show."""
-        return F.rint(self._exact_rate() * 10**_DIGITS) / 10**_DIGITS
+        return F.rint(self.exact_rate() * 10**_DIGITS) / 10**_DIGITS
 
-    def _exact_rate(self) -> Column:
-        tilted = F.exp(F.col("multiplier") + self._lean())
+    def exact_rate(self) -> Column:
+        """The expected copies of a document."""
+        tilted = F.exp(F.col("multiplier") + self.lean())
         return F.coalesce("fixed", F.least(tilted, F.lit(self.limit)))
 
-    def _centred(self) -> list[Column]:
+    def centred(self) -> list[Column]:
+        """A document's features, less their wanted means."""
         return [F.col("features")[at] - mean for at, mean in enumerate(self.means.tolist())]
 
-    def _lean(self) -> Column:
-        return sum((x * tilt for x, tilt in zip(self._centred(), self.tilt.tolist())), F.lit(0.0))
+    def lean(self) -> Column:
+        """What the tilt adds to the logarithm of a document's rate."""
+        return sum((x * tilt for x, tilt in zip(self.centred(), self.tilt.tolist())), F.lit(0.0))
 
 
 def balance(
@@ -93,10 +98,9 @@ class _DualPoint:
         self.rule = rule
         sums = _sums_by_source(rows, rule)
         total = max(targets.sum(), 1.0)
-        penalty, free = _TILT_PENALTY * total, np.isnan(rule.fixed)
-        self.value = (
-            sums["potential"].sum() - rule.multipliers @ targets + penalty * rule.tilt @ rule.tilt / 2
-        )
+        penalty, free = TILT_PENALTY * total, np.isnan(rule.fixed)
+        tilt_cost = penalty * rule.tilt @ rule.tilt / 2
+        self.value = sums["potential"].sum() - rule.multipliers @ targets + tilt_cost
         self._surplus = np.where(free, sums["tokens"][:, 0] - targets, 0)
         self._drift = sums["tokens"][:, 1:].sum(axis=0) + penalty * rule.tilt
         side = len(rule.tilt) + 1
@@ -122,13 +126,13 @@ class _DualPoint:
 
 def _sums_by_source(rows: DataFrame, rule: Balance) -> dict[str, np.ndarray]:
     sources = pa.table({"slot": np.arange(len(rule.fixed)), **rule.by_source()})
-    rate, is_free = rule._exact_rate(), F.isnull("fixed")
-    beyond = F.greatest(F.col("multiplier") + rule._lean() - math.log(rule.limit), F.lit(0.0))
+    rate, is_free = rule.exact_rate(), F.isnull("fixed")
+    beyond = F.greatest(F.col("multiplier") + rule.lean() - math.log(rule.limit), F.lit(0.0))
     tokens = F.col("size") * rate
     bending = F.when(is_free & (beyond == 0), tokens).otherwise(0.0)
-    terms = [F.lit(1.0), *rule._centred()]
+    terms = [F.lit(1.0), *rule.centred()]
     wanted = {
-        "potential": [tokens * F.when(is_free, 1 + beyond).otherwise(rule._lean())],
+        "potential": [tokens * F.when(is_free, 1 + beyond).otherwise(rule.lean())],
         "tokens": [tokens * term for term in terms],
         "curvature": [bending * one * other for one in terms for other in terms],
     }
