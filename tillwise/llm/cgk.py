@@ -38,7 +38,8 @@ class Walks:
         """As many walks as it takes to find that share of copies with ``edits`` random edits."""
         length = sequences.shape[1]
         random = np.random.default_rng(length)
-        chosen, origin = np.unique(random.integers(len(sequences), size=_TRIALS), return_inverse=True)
+        draws = random.integers(len(sequences), size=_TRIALS)
+        chosen, origin = np.unique(draws, return_inverse=True)
         originals = sequences[chosen]
         copies = np.array([_edited(row, edits, random) for row in originals[origin]], np.uint32)
         tries = []
@@ -46,8 +47,8 @@ class Walks:
             walks = cls.draw(length, _WALKS_PER_TRY, random)
             missed = ~(walks.hashes(copies) == walks.hashes(originals)[origin]).any(axis=1)
             copies, origin = copies[missed], origin[missed]
-            tries.append(walks)
-        return cls(np.hstack([one.coins for one in tries]), np.hstack([one.samples for one in tries]))
+            tries.append((walks.coins, walks.samples))
+        return cls(*map(np.hstack, zip(*tries)))
 
     def hashes(self, sequences: np.ndarray) -> np.ndarray:
         """One hash per sequence and walk. Symbols are well-mixed unsigned 32-bit numbers."""

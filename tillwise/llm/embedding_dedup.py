@@ -9,6 +9,7 @@ Work per vector grows with the number of shards of its label, so labels should b
 most a few million vectors.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +57,7 @@ class Search:
         return beam, recall
 
     def _recall(self, graph: SmallWorld, queries: np.ndarray, beam: int) -> float:
-        """The mean share found of a query's partners, so that large groups don't hide small ones."""
+        """The mean share found of a query's partners, so large groups can't hide small ones."""
         exact = (queries @ graph.vectors.T >= self.threshold).sum(axis=1)
         found = graph.within(queries, self.threshold, beam).sum(axis=1)
         return float(np.mean(found[exact > 0] / exact[exact > 0])) if exact.any() else 1.0
@@ -120,7 +121,7 @@ def _digested(embeddings: DataFrame) -> DataFrame:
 
 
 def _indexed(rows: DataFrame, shard_size: int) -> DataFrame:
-    """One ``node`` per distinct vector, with its ``shard`` and its ``links`` in that one's graph."""
+    """One ``node`` per distinct vector, with its ``shard`` and its ``links`` in the graph."""
     distinct = store(
         rows.groupBy(*_SPACE, *_DIGEST, "embedding").agg(
             F.min("vec_id").alias("first"), F.count("*").alias("copies")
@@ -144,30 +145,36 @@ def _build_shard(shard: pa.Table) -> pa.Table:
 def _search_shards(shards: pa.Table, search: Search) -> pa.Table:
     """Let two shards query each other, or one itself. A pair found from either end is a link."""
     shards = _in_graph_order(shards)
-    sides = [
+    nodes, copies = shards["node"].to_numpy(), shards["copies"].to_numpy()
+    low, high = (
         np.flatnonzero(pc.equal(shards["shard"], shards[end]).to_numpy()) for end in ("low", "high")
-    ]
-    low, high = sides
-    forest, partners, recall = Forest(len(shards)), np.zeros(len(shards), np.int64), 1.0
+    )
+    forest, partners, recall = Forest(len(nodes)), np.zeros_like(nodes), np.ones(len(nodes))
     if len(low) and len(high):
-        is_one = low[0] == high[0]
-        graphs = [_graph(shards.take(side)) for side in sides]
-        forward, recall = _query(graphs[1], graphs[0].vectors, search)
-        backward, other = (forward, recall) if is_one else _query(graphs[0], graphs[1].vectors, search)
-        recall, copies = min(recall, other), shards["copies"].to_numpy()
-        for start in range(0, len(low), _QUERIES_AT_ONCE):
-            stop = start + _QUERIES_AT_ONCE
-            there = np.unpackbits(forward[start:stop], axis=1, count=len(high))
-            back = np.unpackbits(backward[:, start // 8 : stop // 8], axis=1, count=len(there))
-            rows, columns = np.nonzero(there | back.T)
-            a, b = low[start + rows], high[columns]
-            a, b = a[a < b], b[a < b]
+        one, other = _graph(shards.take(low)), _graph(shards.take(high))
+        searches = [_query(other, one.vectors, search)]
+        if low[0] != high[0]:
+            searches.append(_query(one, other.vectors, search))
+        found, recalls = zip(*searches)
+        recall *= min(recalls)
+        for rows, columns in _either_way(found[0], found[-1]):
+            once = low[rows] < high[columns]
+            a, b = low[rows[once]], high[columns[once]]
             np.add.at(partners, a, copies[b])
             np.add.at(partners, b, copies[a])
             forest.join(a, b)
-    nodes = shards["node"].to_numpy()
-    recalls = np.full(len(nodes), recall)
-    return pa.table({"node": nodes, "root": nodes[forest.roots], "partners": partners, "recall": recalls})
+    roots = nodes[forest.roots]
+    return pa.table({"node": nodes, "root": roots, "partners": partners, "recall": recall})
+
+
+def _either_way(forward: np.ndarray, backward: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """In portions, the places of the bits set in one packed matrix or in the other's transpose."""
+    for start in range(0, len(forward), _QUERIES_AT_ONCE):
+        stop = start + _QUERIES_AT_ONCE
+        there = np.unpackbits(forward[start:stop], axis=1, count=len(backward))
+        back = np.unpackbits(backward[:, start // 8 : stop // 8], axis=1, count=len(there))
+        rows, columns = np.nonzero(there | back.T)
+        yield start + rows, columns
 
 
 def _query(graph: SmallWorld, queries: np.ndarray, search: Search) -> tuple[np.ndarray, float]:

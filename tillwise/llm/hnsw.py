@@ -74,7 +74,8 @@ class SmallWorld:
             return queries @ self.vectors.T >= threshold
         nearest = np.zeros((len(queries), 1), np.int32)
         for level in reversed(range(len(self.layers))):
-            nearest, cosines = self._search(queries, nearest, level, _DESCENT_BEAM if level else beam)
+            width = _DESCENT_BEAM if level else beam
+            nearest, cosines = self._search(queries, nearest, level, width)
         query, place = np.nonzero(cosines >= threshold - _FLOOD_MARGIN)
         pending = [query * count + nearest[query, place]]
         seen, found = np.zeros((2, len(queries) * count), bool)
@@ -91,7 +92,8 @@ class SmallWorld:
                 close = exact >= threshold - _FLOOD_MARGIN
                 query, node = query[close], node[close]
                 degrees = offsets[node + 1] - offsets[node]
-                onward = np.repeat(query * count, degrees) + neighbours[ranges(offsets[node], degrees)]
+                around = neighbours[ranges(offsets[node], degrees)]
+                onward = np.repeat(query * count, degrees) + around
                 pending.append(np.unique(onward[~seen[onward]]))
                 seen[pending[-1]] = True
         return found.reshape(-1, count)
@@ -117,7 +119,7 @@ class SmallWorld:
     def _search(
         self, queries: np.ndarray, entries: np.ndarray, level: int, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search of a layer: each query's nearest nodes and their cosines, best first."""
+        """Best-first search of a layer: each query's nearest nodes in order, with cosines."""
         layer, queries = self.layers[level], queries.astype(np.float32)
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         nodes[:, : entries.shape[1]] = entries[:, :beam]
@@ -184,7 +186,8 @@ class SmallWorld:
         chosen = np.full((len(nodes), count), NO_NODE, np.int32)
         for place in range(count):
             best = cosines.argmax(axis=1)
-            chosen[:, place] = np.where(cosines[rows, best] > -np.inf, candidates[rows, best], NO_NODE)
+            any_left = cosines[rows, best] > -np.inf
+            chosen[any_left, place] = candidates[rows, best][any_left]
             cosines[(vectors @ vectors[rows, best, :, None])[:, :, 0] > cosines] = -np.inf
             cosines[rows, best] = -np.inf
         return chosen

@@ -56,7 +56,8 @@ class LanguageModel:
         vocabulary = store(_counted(texts, _words_and_ends, "string").toDF("token", "count"))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
-        counts = {END: 0} | dict(sorted(vocabulary.where(is_frequent | (F.col("token") == END)).collect()))
+        frequent = vocabulary.where(is_frequent | (F.col("token") == END))
+        counts = {END: 0} | dict(sorted(frequent.collect()))
         uses = np.array(list(counts.values()))
         tree = SuffixTree.root(pa.array(list(counts)), uses, _at_root(uses, total, distinct))
         for _ in range(max_context):
@@ -137,6 +138,7 @@ def _counted(texts: DataFrame, values_of: Callable, kind: str) -> DataFrame:
 def _scored(docs: pa.RecordBatch, tree: SuffixTree, unknown: float) -> pa.RecordBatch:
     tokens, root = tree.tokens(docs["text"]), tree.levels[0]
     is_rare = tokens.symbols == RARE
+    at_root = np.where(is_rare, unknown, root.probabilities[tokens.symbols])
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[1:], tokens.offsets[:-1])
@@ -146,7 +148,7 @@ def _scored(docs: pa.RecordBatch, tree: SuffixTree, unknown: float) -> pa.Record
             "doc_id": docs["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
             "n_known": per_text(~is_rare & (root.counts[tokens.symbols] > 0)),
-            "base": per_text(np.log10(np.where(is_rare, unknown, root.probabilities[tokens.symbols]))),
+            "base": per_text(np.log10(at_root)),
             "lift": per_text(tree.log_lifts(tokens.symbols)),
             "rare": pa.ListArray.from_arrays(starts_of(per_text(is_rare)), tokens.rare_words),
         }

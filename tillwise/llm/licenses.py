@@ -83,11 +83,11 @@ class LicenseScan:
             .agg(F.collect_set("label").alias("labels"), F.max("containment").alias("best"))
         )
         places = F.concat(*(_places(phrase, label) for phrase, label in self._phrases))
-        docs = self._docs.select("row", "doc_id", F.size("tokens").alias("n"), places.alias("places"))
+        docs = self._docs.withColumns({"n_words": F.size("tokens").cast("long"), "places": places})
         labels = F.concat("places.label", F.coalesce("labels", F.array()))
         return docs.join(matched, "row", "left").select(
             "doc_id",
-            F.col("n").cast("long").alias("n_words"),
+            "n_words",
             F.size("places").cast("long").alias("n_base"),
             F.array_min("places.word").cast("long").alias("first_word"),
             F.array_max("places.word").cast("long").alias("last_word"),
@@ -101,11 +101,12 @@ class LicenseScan:
         sets = [sorted({ranks[token] for token in tokens}) for tokens, _ in self._templates]
         needs = [math.ceil(self._containment * len(wanted) - 1e-9) for wanted in sets]
         rows = [
-            F.struct(F.lit(label).alias("label"), F.lit(wanted).alias("wanted"), F.lit(n).alias("need"))
-            for (_, label), wanted, n in zip(self._templates, sets, needs)
+            F.struct(*map(F.lit, (label, wanted, need)))
+            for (_, label), wanted, need in zip(self._templates, sets, needs)
         ]
         templates = (
             self._docs.sparkSession.tvf.inline(F.array(*rows))
+            .toDF("label", "wanted", "need")
             .withColumn("rank", F.explode(_prefix("wanted", F.col("need"))))
         )
         blocks = (
@@ -134,15 +135,16 @@ class LicenseScan:
         return sorted(tokens, key=by_frequency.__getitem__)
 
     def _blocks(self, ranks: list[int]) -> DataFrame:
-        """Each block's ``first_word``, and the sorted ranks of the searched words ``held`` in it."""
+        """Each block's ``first_word``, and the sorted ranks of the tokens ``held`` in it."""
         stride = max(len(tokens) for tokens, _ in self._templates)
         tokens, last = F.col("tokens"), F.size("tokens") - 1
 
         def block(start: Column) -> Column:
             places = F.sequence(start, F.least(start + (2 * stride - 1), last))
             searched = F.filter(places, lambda place: tokens[place] != _OTHER_WORD)
-            held = F.array_distinct(F.transform(searched, lambda place: F.lit(ranks)[tokens[place]]))
-            return F.struct(start.cast("long").alias("first_word"), F.sort_array(held).alias("held"))
+            ranked = F.transform(searched, lambda place: F.lit(ranks)[tokens[place]])
+            held = F.sort_array(F.array_distinct(ranked))
+            return F.struct(start.cast("long").alias("first_word"), held.alias("held"))
 
         blocks = F.transform(F.sequence(F.lit(0), last, F.lit(stride)), block)
         return self._docs.where(last >= 0).select("row", "doc_id", F.inline(blocks))

@@ -33,8 +33,10 @@ def log_size(_document: Column, size: Column) -> Column:
     return F.log1p(size)
 
 
-def capped_targets(sizes: np.ndarray, weights: np.ndarray, total: float, limit: float) -> np.ndarray:
-    """``total`` shared by weight, with what exceeds ``limit`` times a size shared among the rest."""
+def capped_targets(
+    sizes: np.ndarray, weights: np.ndarray, total: float, limit: float
+) -> np.ndarray:
+    """``total`` shared by weight. What exceeds ``limit`` times a size is shared among the rest."""
     most = limit * sizes.astype(float)
     full = np.zeros(len(sizes), bool)
     while True:
@@ -168,9 +170,9 @@ def _rounding(rows: DataFrame, targets: np.ndarray) -> dict[str, np.ndarray]:
     queue = store(ranges.with_columns(through=running_sum("size")).rows)
     fitting = with_room(queue, room=room).where("through <= room")
     last = by_slot(fitting, F.array(F.max("turn"), F.max("through")), [-1, 0]).reshape(-1, 2)
-    later = with_room(queue, room=room, gap=room - last[:, 1]).where("through > room AND size < 2 * gap")
+    later = with_room(queue, room=room, gap=room - last[:, 1]).where("through > room")
     best = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "turn"))["turn"]
-    filler = by_slot(later, best, -1)
+    filler = by_slot(later.where("size < 2 * gap"), best, -1)
     release(ranges.ranged, queue)
     return {"last_turn": last[:, 0].copy(), "filler_turn": filler}
 

@@ -48,15 +48,17 @@ class QualityClassifier:
             .limit(max_examples)
             .toArrow()
         )
-        matrix = examples["features"].combine_chunks().flatten().to_numpy()
-        return cls(AdditiveModel.fit(matrix.reshape(-1, len(FEATURES)), examples["label"].to_numpy()))
+        values = examples["features"].combine_chunks().flatten().to_numpy()
+        matrix = values.reshape(-1, len(FEATURES))
+        return cls(AdditiveModel.fit(matrix, examples["label"].to_numpy()))
 
     def score(self) -> Column:
         """How likely ``text`` is of good quality, from 0 to 1. Null and empty texts score alike."""
-        model = self.model
-        return map_column(
-            whole_text(), lambda texts: pa.array(model.probabilities(text_features(texts))), "double"
-        )
+
+        def probabilities(texts: pa.StringArray) -> pa.Array:
+            return pa.array(self.model.probabilities(text_features(texts)))
+
+        return map_column(whole_text(), probabilities, "double")
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score ``threshold`` or more."""

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tillwise.llm.arrays import offsets_of, owners, slices
 from tillwise.llm.columns import SPACED_WORD, document_key, lower_words, once, spare_name
 from tillwise.llm.components import Forest, group_leaders, spanning_links
-from tillwise.llm.runtime import Batches, map_batches, map_column, store
+from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.operators.joins import lookup
 from tillwise.sources.folders import release
 
@@ -99,7 +99,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         for batch in batches:
             yield pa.record_batch({"key": batch["key"], "node": _majority_bits(batch["hashes"])})
 
-    hashed = docs.select(document_key(), once(lower_words(SPACED_WORD), hashes)).toDF("key", "hashes")
+    shingle_hashes = once(lower_words(SPACED_WORD), hashes)
+    hashed = docs.select(document_key().alias("key"), shingle_hashes.alias("hashes"))
     return map_batches(hashed, vote, StructType([hashed.schema["key"]]).add("node", "long"))
 
 
@@ -120,7 +121,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id."""
     prints = store(fingerprints(docs, shingle_words))
     key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")

@@ -18,6 +18,7 @@ import struct
 import zlib
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Self
 from urllib.parse import quote
 
 import numpy as np
@@ -75,7 +76,7 @@ class TokenRecords:
     folder: str
 
     @classmethod
-    def write(cls, docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> "TokenRecords":
+    def write(cls, docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> Self:
         """Encode every text, append ``end_id``, and write the records in order of ``doc_id``.
 
         A null text gives just the end id. Null ids come last, and rows with the same id are
@@ -121,7 +122,8 @@ class TokenRecords:
     def read(self) -> DataFrame:
         """``fetch`` all records, with each task reading long stretches of the files."""
         index = self.index().withColumn("stretch", F.floor(F.col("offset") / _BYTES_PER_READER))
-        return self.fetch(share_out(index, "part", "stretch").sortWithinPartitions("part", "offset"))
+        stretches = share_out(index, "part", "stretch")
+        return self.fetch(stretches.sortWithinPartitions("part", "offset"))
 
     def shuffled(self, seed: int) -> DataFrame:
         """``fetch`` all records in a random order. Only the index is shuffled."""

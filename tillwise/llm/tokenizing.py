@@ -64,7 +64,8 @@ class Encoder:
             sequence = [pieces[place] for place in places]
             (ids,) = self._ids([sequence], are_pieces=True)
             piece_offsets = offsets_of(pa.array(sequence, pa.string()))
-            bounds = (4 * np.searchsorted(starts_of(self._token_bytes[ids]), piece_offsets)).tolist()
+            first_ids = np.searchsorted(starts_of(self._token_bytes[ids]), piece_offsets)
+            bounds = (ids.itemsize * first_ids).tolist()
             content = ids.tobytes()
             has_room = len(self._remembered) < _REMEMBERED_PIECES
             for place, piece, start, stop in zip(places, sequence, bounds, bounds[1:]):
