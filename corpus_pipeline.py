@@ -36,7 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix.plan(docs, cycled_weights).apply(docs)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+def shard(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write eight shards of equal bytes to ``output``, and list each row's shard and slot."""
     return shard_by_source(docs, output_folder(spark, output))
 
