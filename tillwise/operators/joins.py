@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.layout import fence
+from tillwise.session import bytes_setting
 from tillwise.sources.folders import materialize
 
+FILTER_CAPACITY = 8_000_000
+"""The number of keys up to which ``probably_in`` lets through under a twentieth of other rows."""
+
+_FILTER_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may be very common, to a ``table`` with few rows per key.
@@ -20,6 +26,53 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return fence(rows.join(fence(table, on), list(on), how), on)
 
 
+def lookup_unless_null(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` that the rows with a null key go around, since they can match nothing."""
+    return stacked([lookup(rows.where(F.isnotnull(key)), table, [key]), rows.where(F.isnull(key))])
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Like ``lookup``, but without leaving hot keys to adaptive execution. Store both sides.
+
+    A ``table`` that is small enough to broadcast is simply joined. Otherwise the keys are counted.
+    One with more rows than an average partition is spread over as many as it would fill, by the
+    column ``spread_by``, and its rows of ``table`` go to each of them.
+    """
+    spark = rows.sparkSession
+    table_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if table_bytes <= bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+        return rows.join(table, list(on), how)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.struct(*on).alias("_hot")).count()
+    filled = F.col("count") * partitions / overall(counts, F.sum("count"))
+    # Fewer keys than there are partitions can overfill one. Small pieces even out the hashing.
+    hot = materialize(counts.where(filled > 1).select("_hot", F.ceil(4 * filled).alias("_pieces")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.struct(*on) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_pieces")
+
+    pieces = F.coalesce("_pieces", F.lit(1))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def probably_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` that are ``found_in`` ``known`` and a few others, without shuffling ``rows``.
+
+    ``known`` is reduced to a Bloom filter of a fixed greatest size, which is broadcast.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod({digest} >> 18, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def usually_empty(rows: DataFrame) -> DataFrame:
     """Store a list of exceptions. If there are none, joins with it drop out of the plan."""
     stored = materialize(rows)

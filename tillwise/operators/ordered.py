@@ -107,15 +107,22 @@ class SortedRanges:
         )
 
 
-def number_rows(rows: DataFrame, ordinal: str, name: str, after: int = 0) -> DataFrame:
+def ordinal_block(ordinal: str) -> Column:
+    """The ``_block`` of neighbouring ordinals inside which ``number_rows`` numbers a row."""
+    return F.shiftright(ordinal, _BLOCK_BITS).alias("_block")
+
+
+def number_rows(
+    rows: DataFrame, ordinal: str, name: str, after: int = 0, sizes: DataFrame | None = None
+) -> DataFrame:
     """Number ``rows`` from ``after + 1`` without gaps, in the order of a unique integer column.
 
-    Rows are numbered inside blocks of neighbouring ordinals, so only the block sizes have to be
-    sorted. ``rows`` is read twice and should be stored.
+    Rows are numbered inside blocks, so only the block sizes have to be sorted. Unless ``sizes``
+    gives the ``count`` of each ``ordinal_block``, ``rows`` is read twice and should be stored.
     """
-    blocked = rows.withColumn("_block", F.shiftright(ordinal, _BLOCK_BITS))
+    blocked = rows.select("*", ordinal_block(ordinal))
     offsets = (
-        SortedRanges.of(blocked.groupBy("_block").count(), ["_block"])
+        SortedRanges.of(blocked.groupBy("_block").count() if sizes is None else sizes, ["_block"])
         .with_columns(through=running_sum("count"))
         .rows.selectExpr("_block", "through - count AS _offset")
     )

@@ -19,11 +19,13 @@ def top_rows(
     return placed.where(F.col("place") <= count) if by else placed
 
 
-def most_frequent(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def most_frequent(rows: DataFrame, by: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """Each group's most frequent non-null ``value``, if it has one. Ties go to the smallest.
 
-    Unlike the built-in ``mode``, this never holds all values of a group in memory.
+    Each row counts ``weight`` times. Unlike the built-in ``mode``, this never holds all values of
+    a group in memory.
     """
-    tallies = rows.groupBy(*by, value).agg(F.count(value).alias("votes"))
+    votes = F.expr(f"sum(IF({value} IS NULL, 0, {weight})) AS votes")
+    tallies = rows.groupBy(*by, value).agg(votes)
     winner = F.min(F.struct(F.negative("votes"), value))[value]
     return tallies.groupBy(*by).agg(winner.alias(value))

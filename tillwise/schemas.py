@@ -130,3 +130,8 @@ DIMENSION_KEYS = {
     "dim_customer": "customer_id",
 }
 STAR_KEYS = {**DIMENSION_KEYS, FACT: "sale_line_id"}
+
+# The star's constraints, beside its keys and the fact's references to the dimensions.
+NULLABLE = {(FACT, "customer_id")}
+UNIQUE = [*STAR_KEYS.items(), ("dim_date", "full_date")]
+RANGES = {"dim_date": {"quarter": (1, 4), "month": (1, 12), "day_of_week": (1, 7)}}

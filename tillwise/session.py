@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -41,6 +42,13 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A size setting such as ``10MB`` in bytes, or 0 if it is switched off."""
+    value = spark.conf.get(key)
+    utilities = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+    return 0 if value.startswith("-") else utilities.byteStringAsBytes(value)
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""
@@ -63,7 +71,8 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]
 
 

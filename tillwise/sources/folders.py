@@ -6,18 +6,22 @@ an executor never loses them.
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, and return them as a Parquet table in the shared folder.
 
     Use it for results that are read more than once. Later steps read only the columns they need,
@@ -51,12 +55,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_TABLES[stored] = path
+    _TEMPORARY.get([]).append(stored)
     return stored
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """``release`` all tables that a block or a decorated function materializes, when it ends."""
+    tables: list[DataFrame] = []
+    outer = _TEMPORARY.set(tables)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        release(*tables)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables from ``materialize`` that nothing will read again.
 
@@ -68,6 +85,32 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(location, True)
 
 
+class OwnFiles:
+    """Writes Parquet folders and remembers their files, so it can remove those and no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._written: dict[str, str] = {}
+
+    def write(self, writer: DataFrameWriter, folder: str) -> None:
+        """Write ``folder``, replacing what a stopped write left there."""
+        writer.parquet(folder, mode="overwrite")
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        for file in map(unquote, reader.load(folder).inputFiles()):
+            self._written[_last_two_names(file)] = file
+
+    def remove(self, files: Iterable[str]) -> list[str]:
+        """Remove those of ``files`` that this object wrote, and return the others."""
+        others = []
+        for file in files:
+            if own := self._written.pop(_last_two_names(file), None):
+                file_system, location = _locate(self._spark.sparkContext, own)
+                file_system.delete(location, False)
+            else:
+                others.append(file)
+        return others
+
+
 def scratch_file(spark: SparkSession, suffix: str, content: bytes) -> str:
     """Write a small file that all executors can read, and return its full address."""
     file_system, location = _locate(spark.sparkContext, scratch_folder(spark) + suffix)
@@ -82,11 +125,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has marked the folder at ``path`` as written in full."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.makeQualified(location).toString()
+
+
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark.sparkContext, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent, and return its full address."""
+    """Create a folder if it is absent, and return its ``address``."""
     file_system, location = _locate(spark.sparkContext, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return address(spark, path)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -95,6 +155,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def _last_two_names(file: str) -> str:
+    """A part file's name and that of its folder, which together no other file has."""
+    return "/".join(file.split("/")[-2:])
+
+
 @lru_cache(maxsize=1)
 def _scratch_root(context: SparkContext, shared: str) -> str:
     root = f"{shared}/tillwise-scratch-{uuid.uuid4().hex}"
