@@ -75,6 +75,8 @@ def _raw_lines(random: Random) -> list[dict]:
     rows += random.choices(rows, k=60)
     rows += [{**row, "country": f" {row['country']}"} for row in random.choices(rows, k=30)]
     rows.append(raw_line(stockcode="KETTLE", invoicedate="2023-05-06"))
+    rows += [raw_line(quantity="80995", unitprice=price) for price in ("5012345678900", "5e12") * 2]
+    rows.append(raw_line(invoiceno="C8", quantity="-80995", unitprice="5012345678900"))
     random.shuffle(rows)
     positions = random.sample(range(-5_000, 50_000), len(rows))
     delays = [timedelta(hours=48), timedelta(hours=48, seconds=1), timedelta(0)]

@@ -13,6 +13,9 @@ Reports trust the stored flags. Only cleaning and the checks derive them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.schemas import AMOUNT
+
+MONEY_DIGITS = AMOUNT.precision - AMOUNT.scale
 CANCELLATION_PREFIX = "C"
 UNKNOWN_DESCRIPTION = "Unknown description"
 REPEAT_INVOICES = 2
@@ -46,6 +49,13 @@ def earned_revenue() -> Column:
     return F.when(is_sale(), face_value()).otherwise(0)
 
 
+def revenue_overflows() -> Column:
+    """Whether a line would earn more than a money column holds, as with a barcode for a price."""
+    # No quantity can take a lower price that far, which spares the multiplication.
+    dear = F.col("unit_price_gbp") > 10**MONEY_DIGITS // 2**31
+    return dear & ~has_cancellation_prefix() & (F.abs(face_value()) >= 10**MONEY_DIGITS)
+
+
 def is_sale() -> Column:
     """Whether a line counts towards net revenue."""
     return F.col("revenue_eligible")

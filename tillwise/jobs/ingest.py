@@ -24,7 +24,7 @@ from tillwise.schemas import (
     schema_of,
 )
 from tillwise.session import concurrently
-from tillwise.sources.folders import materialize
+from tillwise.sources.folders import materialize, temporary_tables
 from tillwise.sources.parts import AppendTable
 
 LEDGER = schema_of(
@@ -43,6 +43,7 @@ class FileIngest:
         self._lines = AppendTable(spark, f"{location}/lines", LOADED_LINES)
         self._quarantine = AppendTable(spark, f"{location}/quarantine", QUARANTINE)
 
+    @temporary_tables()
     def run(self, deliveries: DataFrame) -> None:
         """Handle those of ``deliveries`` that the ledger doesn't know yet."""
         arrivals = deliveries.select("delivery_id", "received_at")
@@ -122,7 +123,7 @@ class FileIngest:
 
 def _parsed(deliveries: DataFrame) -> DataFrame:
     """The normalized lines. Those unfit to load have a ``reason``, and keep their text."""
-    reason = F.when(~F.col("well_formed"), "malformed").when(~cleaning.is_complete(), "rejected")
+    reason = F.when(~F.col("well_formed"), "malformed").when(~cleaning.is_valid(), "rejected")
     return (
         cleaning.normalize(scan_lines(deliveries))
         .withColumn("reason", reason)

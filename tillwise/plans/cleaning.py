@@ -41,8 +41,12 @@ SPELLING = "spelling"
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """The valid, distinct, classified and described lines. The source is read once, now."""
-    return fill_descriptions(materialize(distinct_lines(raw)))
+    """The valid, distinct, classified and described lines. Store them if they are read often.
+
+    The fence makes all steps of the filling share one scan of the source and one shuffle.
+    """
+    lines = _first_copies(raw)
+    return classify(fill_descriptions(fence(lines, lines.columns)))
 
 
 def normalize(raw: DataFrame) -> DataFrame:
@@ -67,13 +71,18 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
 
 
+def is_valid() -> Column:
+    """Whether a normalized line is complete, and its revenue fits a money column."""
+    return is_complete() & ~rules.revenue_overflows()
+
+
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """The normalized lines that have all required fields, repeats included."""
-    return normalize(raw).where(is_complete())
+    """The normalized lines that are valid, repeats included."""
+    return normalize(raw).where(is_valid())
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add the three flags and the line's revenue, which is null if too large for its column."""
+    """Add the three flags and the revenue of valid lines."""
     return (
         lines.withColumn("is_cancelled", rules.has_cancellation_prefix())
         .withColumns(
@@ -90,22 +99,16 @@ def distinct_lines(raw: DataFrame, over_copies: Sequence[Column] = ()) -> DataFr
     Lines are equal if their normalized fields and any extra source columns are.
     ``over_copies`` adds aggregates over the copies of each line.
     """
-    valid = valid_lines(raw)
-    known = (*LINE_FIELDS, *ARRIVAL_FIELDS)
-    extras = [quoted(name) for name in valid.columns if name.lower() not in known]
-    lines = valid.groupBy(*LINE_FIELDS, *extras).agg(
-        F.min("source_row").alias("source_row"), *over_copies
-    )
-    rest = [quoted(name) for name in lines.columns if name != "source_row"]
-    return classify(lines.selectExpr("source_row", *rest))
+    return classify(_first_copies(raw, over_copies))
 
 
-def fill_descriptions(lines: DataFrame) -> DataFrame:
+def fill_descriptions(lines: DataFrame, weight: str = "1") -> DataFrame:
     """Give each line without a description the most frequent one of its stock code.
 
-    Only those few lines are joined. ``lines`` is read three times and should be stored.
+    Only those few lines are joined. ``lines`` is read three times. If a row stands for several
+    lines, ``weight`` names their number.
     """
-    usual = most_frequent(lines, ["stock_code"], "description")
+    usual = most_frequent(lines, ["stock_code"], "description", weight)
     undescribed = lines.where("description IS NULL").drop("description")
     filled = lookup(undescribed, usual, ["stock_code"]).withColumn(
         "description", F.coalesce("description", F.lit(rules.UNKNOWN_DESCRIPTION))
@@ -118,7 +121,31 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     ``missing_fields`` were null in the source; ``unreadable_fields`` held something else.
     """
-    rejects = normalize_with_spelling(raw).where(~is_complete())
+    return _as_they_came(normalize_with_spelling(raw).where(~is_complete()))
+
+
+def overflowing_lines(raw: DataFrame) -> DataFrame:
+    """The raw rows whose revenue is too large for a money column, untouched."""
+    require_columns(raw.columns, SOURCE_HEADERS, "The source")
+    # Such a product needs that many digits in its factors, or an exponent. Few rows are parsed.
+    factors = F.concat(F.col("quantity").cast("string"), F.col("unitprice").cast("string"))
+    suspects = raw.where((F.length(factors) > rules.MONEY_DIGITS) | factors.rlike("[eE]"))
+    too_large = normalize_with_spelling(suspects).where(is_complete() & rules.revenue_overflows())
+    return _as_they_came(too_large).drop("missing_fields", "unreadable_fields")
+
+
+def _first_copies(raw: DataFrame, over_copies: Sequence[Column] = ()) -> DataFrame:
+    valid = valid_lines(raw)
+    known = (*LINE_FIELDS, *ARRIVAL_FIELDS)
+    extras = [quoted(name) for name in valid.columns if name.lower() not in known]
+    lines = valid.groupBy(*LINE_FIELDS, *extras).agg(
+        F.min("source_row").alias("source_row"), *over_copies
+    )
+    rest = [quoted(name) for name in lines.columns if name != "source_row"]
+    return lines.selectExpr("source_row", *rest)
+
+
+def _as_they_came(rejects: DataFrame) -> DataFrame:
     source_of = dict(zip(LINE_FIELDS, RAW_FIELDS))
 
     def failed(source_test: str) -> str:
