@@ -10,10 +10,12 @@ from tillwise.plans import audit, cleaning, star, summary
 from tillwise.schemas import DIMENSION_KEYS
 from tillwise.session import concurrently, for_each_table
 from tillwise.sources.exports import read_csv, write_csv, write_report
-from tillwise.sources.folders import materialize
-from tillwise.sources.raw import USUAL_FORMAT, SourceFormat, read_raw_lines
+from tillwise.sources.folders import materialize, temporary_tables
+from tillwise.sources.raw import read_raw_lines
 from tillwise.sources.tables import Star, write_table
 
+CLEAN_TABLE = "clean_lines"
+OVERFLOW_TABLE = "overflowing_lines"
 LINES_EXPORT = "clean_transactions"
 SUMMARY_REPORT = "analysis_summary"
 QUALITY_REPORT = "quality_report"
@@ -28,15 +30,17 @@ class BatchOutputs:
     quality: DataFrame
 
 
+@temporary_tables()
 def run_batch(
-    spark: SparkSession, source: str, output: str, source_format: SourceFormat = USUAL_FORMAT
+    spark: SparkSession, source: str, output: str, date_pattern: str | None = None
 ) -> BatchOutputs:
     """Turn the raw lines in ``source`` into ten CSV tables and two JSON reports in ``output``.
 
+    Malformed CSV lines, and lines whose revenue overflows, are kept in Parquet tables beside them.
     A missing source or source column fails before anything is written. Every output replaces an
     earlier one of its name, so a stopped run is simply run again. The quality report comes last.
     """
-    raw = read_raw_lines(spark, source, source_format)
+    raw = read_raw_lines(spark, source, date_pattern, quarantine=output)
     counted = materialize(audit.counted_lines(raw))
     lines = counted.drop("copies")
 
@@ -54,17 +58,45 @@ def run_batch(
             ],
         )
 
-    tables, (metrics, business), counts = concurrently(
+    tables, (metrics, business), counts, _ = concurrently(
         spark,
         [
             export_lines_and_star,
             export_analysis,
             lambda: materialize(audit.quality_report(raw, counted)),
+            lambda: set_overflows_aside(raw, output),
         ],
     )
     return BatchOutputs(tables | metrics, business, _write_quality(counts, business, output))
 
 
+def write_clean_lines(raw: DataFrame, output: str) -> DataFrame:
+    """Write the clean lines as a table for later jobs, and the overflowing ones beside it."""
+    steps = [
+        lambda: write_table(cleaning.clean_lines(raw), output, CLEAN_TABLE),
+        lambda: set_overflows_aside(raw, output),
+    ]
+    return concurrently(raw.sparkSession, steps)[0]
+
+
+def set_overflows_aside(raw: DataFrame, output: str) -> DataFrame:
+    """Write the raw rows that cleaning drops for a revenue too large for a money column."""
+    return write_table(cleaning.overflowing_lines(raw), output, OVERFLOW_TABLE)
+
+
+@temporary_tables()
+def export_star(raw: DataFrame, output: str) -> None:
+    """Export just the four star tables as CSV, in which empty text differs from null."""
+    planned = star.build_star(materialize(cleaning.distinct_lines(raw)))
+
+    def export(name: str, rows: DataFrame) -> None:
+        write_csv(rows, output, name, _key_order(name), keep_empty=True)
+
+    steps = [lambda: for_each_table(planned, export), lambda: set_overflows_aside(raw, output)]
+    concurrently(raw.sparkSession, steps)
+
+
+@temporary_tables()
 def write_star(raw: DataFrame, output: str) -> Star:
     """Write the four star tables as Parquet, and make them queryable in SQL by their names."""
     planned = star.build_star(materialize(cleaning.distinct_lines(raw)))
@@ -81,11 +113,13 @@ def export_metric(rows: DataFrame, output: str, name: str) -> DataFrame:
     return stored
 
 
+@temporary_tables()
 def write_summary(lines: DataFrame, output: str, scores: DataFrame | None = None) -> DataFrame:
     """Write the ``business_summary`` as JSON, and return it read back."""
     return write_report(summary.business_summary(lines, scores), output, SUMMARY_REPORT)
 
 
+@temporary_tables()
 def write_reports(raw: DataFrame, output: str) -> DataFrame:
     """Write only the two JSON reports, and return the quality report read back."""
     counted = materialize(audit.counted_lines(raw))

@@ -7,15 +7,13 @@ CSV reader offers neither, so lines and fields are split with column expressions
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.csv_fields import split_fields
 from tillwise.operators.layout import fence, share_out
 from tillwise.schemas import RAW_FIELDS, SOURCE_HEADERS
 
 # The lines of a file above this size are shared out before they are split into fields.
 LARGE_FILE_BYTES = 4 * 2**20
 
-# One field and its comma, starting exactly where the previous one ended.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-
 
 def with_header_check(deliveries: DataFrame) -> DataFrame:
     """Add the ``header`` names, the ``missing_columns`` and ``extra_columns``, and ``accepted``."""
@@ -68,7 +66,7 @@ def scan_lines(deliveries: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     lines = (
         _body_lines(files.where(~is_large))
         .unionByName(shared_out)
-        .withColumn("fields", _split_fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("well_formed", F.expr("fields IS NOT NULL AND size(fields) = width"))
     )
     return lines.selectExpr(
@@ -99,18 +97,5 @@ def _body_lines(files: DataFrame) -> DataFrame:
     return files.select("*", lines).drop("csv_text").where("index > 0 AND line_text != ''")
 
 
-def _split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if a quote is out of place."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(written, ",") == line, F.transform(written, _unquoted)
-    )
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _listed(names: Column) -> Column:
     return F.array_join(F.sort_array(names), ", ")

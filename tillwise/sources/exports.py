@@ -1,5 +1,6 @@
 """CSV tables and JSON reports for other tools. Each export is a folder of part files."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.functions.csv_fields import has_unpaired_quote
 from tillwise.operators.layout import quoted
 from tillwise.schemas import CLOCK_TIME, STAR_SCHEMAS, TEXT, require_columns, schema_of
-from tillwise.session import concurrently
-from tillwise.sources.folders import exists
+from tillwise.session import bytes_setting, concurrently
+from tillwise.sources.folders import bytes_under, exists
 from tillwise.sources.tables import Star
 
 # RFC 4180: inner quotes are doubled, backslashes are ordinary, and padding is data.
@@ -22,11 +24,18 @@ CSV_DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column | str] = ()) -> None:
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    order: Sequence[Column | str] = (),
+    keep_empty: bool = False,
+) -> None:
     """Export ``rows`` to ``folder/name``, replacing an earlier export of that name.
 
-    Null and empty text both become an empty field. With an ``order``, the part files hold the
-    rows in that order when they are read by ascending file name.
+    Null and empty text both become an empty field, unless ``keep_empty`` has empty text quoted.
+    With an ``order``, the part files hold the rows in that order when they are read by ascending
+    file name.
     """
     ordered = rows.orderBy(*order) if order else rows
     # A cast prints a fraction of a second only if there is one; a format pattern can't do that.
@@ -35,7 +44,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column |
         for field in rows.schema
         if field.dataType == CLOCK_TIME
     }
-    empty_field = ""
+    empty_field = '""' if keep_empty else ""
     if len(rows.columns) == 1:
         # Here an empty field would be a blank line, which readers skip, so it is quoted.
         [only] = rows.columns
@@ -45,27 +54,44 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Sequence[Column |
     )
 
 
-def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, name: str, schema: StructType, keep_empty: bool = False
+) -> DataFrame:
     """Read the export ``folder/name`` with the types of ``schema``, matching columns by name.
 
     An absent column fails here. A value that doesn't fit its type, or a part file with a header
-    of its own, fails when the rows are read.
+    of its own, fails when the rows are read. With ``keep_empty``, a quoted empty field is empty
+    text. Large files are split among tasks, but for those with a line break inside a field.
     """
     path = f"{folder}/{name}"
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     require_columns(header, schema.names, f"Export {name}")
     types = {field.name.lower(): field.dataType for field in schema}
     in_file_order = schema_of(**{column: types.get(column.lower(), TEXT) for column in header})
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=in_file_order).select(*schema.names)
+    # Spark reads an unquoted empty field as this marker, and any field equal to it as null.
+    null = uuid.uuid4().hex if keep_empty and TEXT in types.values() else ""
 
+    def scan(multi_line: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path, schema=in_file_order, multiLine=multi_line, nullValue=null)
 
-def read_star_export(spark: SparkSession, folder: str) -> Star:
+    split_bytes = bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if bytes_under(spark, path) <= split_bytes:
+        return scan(multi_line=True).select(*schema.names)
+    file, is_large = F.col("_metadata.file_name"), F.col("_metadata.file_size") > split_bytes
+    broken_lines = spark.read.text(path).where(is_large & has_unpaired_quote(F.col("value")))
+    wrapped = [row[0] for row in broken_lines.select(file).distinct().collect()]  # One per file.
+    splittable = is_large & ~file.isin(wrapped)
+    split = scan(multi_line=False).where(splittable).select(*schema.names)
+    return split.union(scan(multi_line=True).where(~splittable).select(*schema.names))
+
+
+def read_star_export(spark: SparkSession, folder: str, keep_empty: bool = False) -> Star:
     """The CSV exports of the four star tables. Fails, naming them, if any are missing."""
     absent = [name for name in STAR_SCHEMAS if not exists(spark, f"{folder}/{name}")]
     if absent:
         raise FileNotFoundError(f"No export of {', '.join(absent)} in {folder}")
-    reads = (partial(read_csv, spark, folder, *table) for table in STAR_SCHEMAS.items())
+    reads = (partial(read_csv, spark, folder, *table, keep_empty) for table in STAR_SCHEMAS.items())
     return dict(zip(STAR_SCHEMAS, concurrently(spark, reads)))
 
 

@@ -1,68 +1,76 @@
 """Raw invoice lines and delivered files, read from a folder."""
 
-from dataclasses import dataclass
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.layout import spread
-from tillwise.operators.ordered import SortedRanges, running_sum
 from tillwise.schemas import SOURCE_HEADERS, require_columns
-from tillwise.sources.exports import CSV_DIALECT
-from tillwise.sources.folders import exists, matching_paths, materialize
+from tillwise.sources.csv_records import MalformedCsvError, in_file_order, read_records
+from tillwise.sources.folders import address, exists, matching_paths
+from tillwise.sources.tables import table_path, write_table
 
+MALFORMED_LINES = "malformed_lines"
 
-@dataclass(frozen=True)
-class SourceFormat:
-    """How a source of raw lines is written."""
-
-    multi_line: bool = True
-    """Whether a CSV field may hold a line break. If not, large files are read in parallel."""
-
-    date_pattern: str | None = None
-    """A Spark datetime pattern such as ``M/d/yyyy H:mm``, for invoice dates not in ISO form."""
-
-
-USUAL_FORMAT = SourceFormat()
+_log = logging.getLogger(__name__)
 
 
 def read_raw_lines(
-    spark: SparkSession, source: str, source_format: SourceFormat = USUAL_FORMAT
+    spark: SparkSession, source: str, date_pattern: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Read a CSV or Parquet file, or a folder of them, with the eight source columns.
 
     CSV is read as text, so identifiers keep their leading zeros. All its files must have the same
-    header; ``jobs.ingest`` takes files that differ or may be broken. A source without a
-    ``source_row`` column is numbered by file name and position.
+    header; ``jobs.ingest`` takes files that differ. A line with a stray quote or the wrong number
+    of fields goes to the table ``malformed_lines`` in the folder ``quarantine``. Without that
+    folder it fails the read, naming its file.
+
+    ``date_pattern`` is a Spark pattern such as ``M/d/yyyy H:mm``, for dates not in ISO form. A
+    source without a ``source_row`` column is numbered by file name and position.
     """
     if not exists(spark, source):
         raise FileNotFoundError(f"No source at {source}")
     if _is_csv(spark, source):
-        raw = spark.read.options(**CSV_DIALECT).csv(
-            source, multiLine=source_format.multi_line, enforceSchema=False
-        )
+        raw, malformed = read_records(spark, source)
+        require_columns(raw.columns, SOURCE_HEADERS, "The source")
+        _set_aside(malformed, quarantine)
     else:
         raw = spark.read.parquet(source)
-    require_columns(raw.columns, SOURCE_HEADERS, "The source")
-    if source_format.date_pattern:
-        raw = raw.withColumn("InvoiceDate", _as_iso("InvoiceDate", source_format.date_pattern))
-    if "source_row" not in map(str.lower, raw.columns):
-        return _numbered_in_file_order(raw)
-    return spread(raw.withColumn("source_row", F.col("source_row").cast("bigint")), "source_row")
+        require_columns(raw.columns, SOURCE_HEADERS, "The source")
+        raw = spread(raw, "source_row") if _is_numbered(raw) else in_file_order(raw)
+    if date_pattern:
+        raw = raw.withColumn("InvoiceDate", _as_iso("InvoiceDate", date_pattern))
+    number = F.col("source_row" if _is_numbered(raw) else "_position").cast("bigint")
+    return raw.withColumn("source_row", number).drop("_file", "_row_in_file", "_position")
 
 
 def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Each file in ``inbox`` as one delivery, received when it was last written, in UTC."""
+    """Each file under ``inbox`` as one delivery, received when it was last written, in UTC.
+
+    A file is known by its path from ``inbox``, so subfolders may use the same names.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inbox)
-    return files.selectExpr(
+    path, prefix = F.col("path"), address(spark, inbox).rstrip("/") + "/"
+    relative = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    return files.withColumn("file_name", relative.otherwise(path)).selectExpr(
         "xxhash64(path, modificationTime) AS delivery_id",
-        "substring_index(path, '/', -1) AS file_name",
+        "file_name",
         "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND"
         " AS received_at",
         "make_valid_utf8(CAST(content AS string)) AS csv_text",
     )
 
 
+def _set_aside(malformed: DataFrame, quarantine: str | None) -> None:
+    if quarantine:
+        if count := write_table(malformed, quarantine, MALFORMED_LINES).count():
+            path = table_path(quarantine, MALFORMED_LINES)
+            _log.warning("%d malformed lines were set aside in %s", count, path)
+    elif first := malformed.orderBy("file", "line_no").first():
+        raise MalformedCsvError(f"Line {first.line_no} of {first.file} is malformed")
+
+
 def _as_iso(column: str, pattern: str) -> Column:
     """Rewrite the dates that follow ``pattern``, and leave other values as they are.
 
@@ -78,26 +86,5 @@ def _is_csv(spark: SparkSession, source: str) -> bool:
     return ".csv" in name.lower() or bool(matching_paths(spark, f"{source}/*.[cC][sS][vV]*"))
 
 
-def _numbered_in_file_order(raw: DataFrame) -> DataFrame:
-    """Add ``source_row``. The ids within a split are consecutive, so only splits need sorting."""
-    split = ["_file", "_start"]
-    located = materialize(
-        raw.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _id",
-        )
-    )
-    sizes = located.groupBy(*split).agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    shifts = (
-        SortedRanges.of(sizes, split)
-        .with_columns(through=running_sum("size"))
-        .rows.selectExpr(*split, "through - last_id AS _shift")
-    )
-    return (
-        spread(located, "_id")
-        .join(shifts, split)
-        .withColumn("source_row", F.expr("_id + _shift"))
-        .drop(*split, "_id", "_shift")
-    )
+def _is_numbered(raw: DataFrame) -> bool:
+    return "source_row" in map(str.lower, raw.columns)
