@@ -13,8 +13,10 @@ from tests.compare import assert_rows
 from tillwise.schemas import BIGINT, TEXT, MissingColumnsError, schema_of
 from tillwise.session import concurrently, scoped_settings
 from tillwise.sources import exports, folders
-from tillwise.sources.parts import AppendTable, KeyedTable
-from tillwise.sources.raw import SourceFormat, read_raw_lines
+from tillwise.sources.csv_records import MalformedCsvError
+from tillwise.sources.parts import AppendTable, KeyedTable, StreamTable
+from tillwise.sources.raw import MALFORMED_LINES, read_deliveries, read_raw_lines
+from tillwise.sources.tables import read_table
 
 TALLY = schema_of(name=TEXT, amount=BIGINT)
 
@@ -75,15 +77,72 @@ def test_csv_sources_are_numbered_by_file_and_position_however_they_are_split(sp
         lines = [HEADER, *(f"1,{code},Tray,1,2024-01-01,1,,Gault" for code in some)]
         (tmp_path / name).write_text("\n".join(lines))
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        raw = read_raw_lines(spark, str(tmp_path), SourceFormat(multi_line=False))
+        raw = read_raw_lines(spark, str(tmp_path))
     assert_rows(raw.select("source_row", "StockCode"), enumerate(codes, start=1))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_broken_csv_lines_are_set_aside_and_disturb_no_others(spark, tmp_path, line_end):
+    texts = {no: "Tray" for no in range(2, 300)}
+    texts |= {20: 'Pot,\n\n1,2,3,4,5,6,7,8\n6"', 21: "Two\r\nlines", 150: "x" * 3000 + "\n"}
+    written = {no: '"' + text.replace('"', '""') + '"' for no, text in texts.items()}
+    lines = {no: f"{no},0042,{text},1,2024-01-01,1,,Gault" for no, text in written.items()}
+    broken = {
+        10: '10,0042,"Tray,1,2024-01-01,1,,Gault',
+        12: "12,0042,Tray,1,2024-01-01,3,75,17850,Gault",
+        14: "14,0042,Tray",
+        16: '16,0042,Tray,1,2024-01-01,1,,Gault"',
+        19: '19,0042,"Tray,1,2024-01-01,1,,Gault',
+    }
+    source = tmp_path / "till.csv"
+    source.write_text(line_end.join([HEADER, *(lines | broken).values(), "", ""]), newline="")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with pytest.raises(MalformedCsvError, match="Line 10 of .*till.csv"):
+            read_raw_lines(spark, str(source))
+        raw = read_raw_lines(spark, str(source), quarantine=str(tmp_path))
+    in_order = raw.orderBy("source_row").select("InvoiceNo", "Description", "Country").collect()
+    assert in_order == [(str(no), text, "Gault") for no, text in texts.items() if no not in broken]
+    assert_rows(read_table(spark, str(tmp_path), MALFORMED_LINES).drop("file"), broken.items())
+
+
+def test_a_source_file_with_another_header_is_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER)
+    (tmp_path / "b.csv").write_text(",".join(reversed(HEADER.split(","))))
+    with pytest.raises(MalformedCsvError, match="b.csv"):
+        read_raw_lines(spark, str(tmp_path))
+
+
+def test_deliveries_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    for store in ("store a", "store_b"):
+        (tmp_path / "in box" / store).mkdir(parents=True)
+        (tmp_path / "in box" / store / "sales.csv").write_text(HEADER)
+    names = read_deliveries(spark, str(tmp_path / "in box")).select("file_name")
+    assert_rows(names, [("store a/sales.csv",), ("store_b/sales.csv",)])
+
+
+def test_many_tasks_read_one_large_export(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    names = {"plain": '"a ""b"""', "wrapped": '"a\nb"'}
+    for file, name in names.items():
+        (tmp_path / "t" / f"{file}.csv").write_text("name,amount\n" + f"{name},1\n" * 2000)
+    (tmp_path / "t" / "small.csv").write_text('name,amount\n"c\nd",1\n')
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = exports.read_csv(spark, str(tmp_path), "t", TALLY)
+        assert rows.rdd.getNumPartitions() > 10
+        assert_rows(rows.groupBy("name").count(), [('a "b"', 2000), ("a\nb", 2000), ("c\nd", 1)])
+
+
+def test_an_export_can_keep_empty_text_apart_from_null(spark, tmp_path):
+    rows = [("", None), (None, 1)]
+    exports.write_csv(frame(spark, rows, TALLY), str(tmp_path), "t", keep_empty=True)
+    assert_rows(exports.read_csv(spark, str(tmp_path), "t", TALLY, keep_empty=True), rows)
+
+
 def test_a_spreadsheet_export_is_read_with_its_own_date_pattern(spark, tmp_path):
     dates = {"3/10/2024 2:30": "2024-03-10 02:30:00", "2/30/2024 1:00": None, "pending": None}
     lines = [HEADER, *(f"1,0042,Tray,1,{written},1,,Gault" for written in dates)]
     (tmp_path / "sheet.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
-    raw = read_raw_lines(spark, str(tmp_path), SourceFormat(date_pattern="M/d/yyyy H:mm"))
+    raw = read_raw_lines(spark, str(tmp_path), date_pattern="M/d/yyyy H:mm")
     assert_rows(raw.select("InvoiceDate"), [(iso or written,) for written, iso in dates.items()])
 
 
@@ -111,6 +170,28 @@ def test_a_keyed_table_reads_only_from_its_latest_snapshot(spark, tmp_path):
     assert_rows(table.read(), [("z", 1)])
 
 
+def test_a_stream_table_is_read_from_few_folders_after_many_batches(spark, tmp_path):
+    table = StreamTable(spark, str(tmp_path), TALLY, ["amount"], partition_by=["name"], fan_in=3)
+    for number in (*range(10), 9, 10, 11, 12):
+        table.write_part(number, frame(spark, [("a", number)], TALLY))
+    assert_rows(table.read(), [("a", number) for number in range(13)])
+    assert_rows(table.read(before=5), [("a", number) for number in range(5)])
+    read = {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()}
+    assert read == {"span=9/part_no=0", "span=3/part_no=9", "span=1/part_no=12"}
+
+
+def test_only_the_librarys_own_scratch_tables_are_released(spark, tmp_path):
+    def is_stored(files):
+        return all(folders.exists(spark, file) for file in files)
+
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    given, kept = spark.read.parquet(str(tmp_path / "given")), folders.materialize(spark.range(1))
+    with folders.temporary_tables():
+        [passing] = concurrently(spark, [lambda: folders.materialize(kept).inputFiles()])
+    folders.release(given)
+    assert is_stored(given.inputFiles() + kept.inputFiles()) and not is_stored(passing)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     [path] = folders.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert folders.shared_folder(spark).removeprefix("file:") in path

@@ -9,11 +9,13 @@ from tests.builders import at, fact_frame, fact_line, raw_frame, raw_line
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopped_at
 from tillwise.operators.periods import split_by_time
+from tillwise.queries import streams
 from tillwise.queries.expected_sql import expected_sql
 from tillwise.schemas import FACT
 from tillwise.session import scoped_settings
 from tillwise.sources.tables import read_table
-from tillwise.streaming import fact_lines, raw_lines
+from tillwise.streaming import fact_lines, raw_lines, replay
+from tillwise.streaming.ledger import LineLedger
 
 IN_ANY_ORDER = {
     "stream_clean_lines": raw_lines.CleanLines,
@@ -71,13 +73,61 @@ def test_a_batch_that_is_written_but_not_committed_counts_once(
     assert_matches_sql(new_job().result(), expected_sql(name), awkward_data)
 
 
+@pytest.mark.parametrize("name", IN_ANY_ORDER | IN_TIME_ORDER)
+def test_a_stopped_backfill_is_finished_by_running_it_again(spark, awkward_data, tmp_path, name):
+    backfill = partial(getattr(streams, name), spark, awkward_data, str(tmp_path))
+
+    def while_publishing_the_second_period(period, folder):
+        if "period-1" in folder:
+            unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+            period.rows.limit(9).write.options(**unmarked).parquet(folder)
+        return "period-1" in folder
+
+    with stopped_at(replay, "_publish", while_publishing_the_second_period):
+        backfill()
+    with stopped_at(replay, "_catch_up", lambda *_: True):
+        backfill()
+    assert_matches_sql(backfill(), expected_sql(name), awkward_data)
+
+
+def test_a_finished_backfill_can_be_repeated_but_not_with_another_table(spark, tmp_path):
+    job, table = fact_lines.OrderTotals(spark, str(tmp_path)), fact_frame(spark, fact_line())
+    for _ in range(2):
+        assert_rows(replay.replay(job, table).select("line_count"), [(1,)])
+    with pytest.raises(ValueError, match="another table"):
+        replay.replay(job, table.union(table))
+
+
+@pytest.mark.parametrize(("capacity", "compared"), [(10, 1), (0, 500)])
+def test_a_late_line_is_not_compared_with_its_whole_day(
+    spark, tmp_path, monkeypatch, capacity, compared
+):
+    monkeypatch.setattr("tillwise.streaming.ledger.FILTER_CAPACITY", capacity)
+    ledger = LineLedger(spark, str(tmp_path))
+    day = [raw_line(invoiceno=str(number)) for number in range(500)]
+    stored = ledger.add(raw_frame(spark, *day, raw_line(invoicedate="2024-05-07")), 0)
+    assert ledger.possible_copies(stored.where("invoice_no = '7'"), 1).count() == compared
+    added = ledger.add(raw_frame(spark, day[7], raw_line(invoiceno="late")), 1)
+    assert_rows(added.select("invoice_no"), [("LATE",)])
+
+
+def test_lines_behind_the_watermark_are_recorded(spark, tmp_path):
+    def batch(*days):
+        lines = (fact_line(when=f"2023-05-{day:02d}", sale_line_id=day) for day in days)
+        return fact_frame(spark, *lines)
+
+    job = fact_lines.QuickCancellations(spark, str(tmp_path / "job"), max_delay="3 days")
+    feed(job, tmp_path / "inbox", batch(1, 20), batch(21), batch(2, 19, 22))
+    assert_rows(job.late_lines().select("sale_line_id"), [(2,)])
+
+
 def test_rejected_rows_are_quarantined(spark, tmp_path):
     job = raw_lines.CleanLines(spark, str(tmp_path / "job"))
-    batches = [raw_frame(spark, raw_line()), raw_frame(spark, raw_line(invoicedate="pending"))]
-    feed(job, tmp_path / "inbox", *batches)
+    unfit = raw_line(invoicedate="pending"), raw_line(unitprice="9e13", quantity="2")
+    feed(job, tmp_path / "inbox", raw_frame(spark, raw_line()), raw_frame(spark, *unfit))
     assert job.result().count() == 1
     rejects = job.quarantine.read().select("invoicedate", "unreadable_fields")
-    assert_rows(rejects, [("pending", "invoice_at")])
+    assert_rows(rejects, [("pending", "invoice_at"), ("2024-05-06 09:30:00", None)])
 
 
 def test_only_a_late_first_copy_goes_to_the_side_table(spark, tmp_path):

@@ -9,17 +9,17 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.schemas import BIGINT, extended
-from tillwise.sources.folders import matching_paths
+from tillwise.sources.folders import is_complete, matching_paths
 
 PART = "part_no"
 
-# Whatever the session's settings, a write replaces its whole part and marks it when it is done.
-_WHOLE_PART = {
+# Whatever the session's settings, a write replaces its whole folder and marks it when it is done.
+WHOLE_FOLDER = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -48,8 +48,8 @@ class AppendTable:
 
     def write_part(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as part ``number``, and return them as stored."""
-        writer = rows.select(*self.schema.names).write.options(**_WHOLE_PART)
-        writer.parquet(self._part_path(number), mode="overwrite", partitionBy=self.partition_by)
+        writer = rows.select(*self.schema.names).write.options(**WHOLE_FOLDER)
+        writer.parquet(self.part_path(number), mode="overwrite", partitionBy=self.partition_by)
         return self.read_parts([number]).drop(PART)
 
     def append(self, rows: DataFrame) -> None:
@@ -65,12 +65,76 @@ class AppendTable:
         reader = self.spark.read.schema(extended(self.schema, **{PART: BIGINT}))
         if numbers:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(self._part_path, numbers)).select(*self.schema.names, PART)
+        return reader.parquet(*map(self.part_path, numbers)).select(*self.schema.names, PART)
 
-    def _part_path(self, number: int) -> str:
+    def part_path(self, number: int) -> str:
+        """The folder of a part."""
         return f"{self.path}/{PART}={number}"
 
 
+class StreamTable:
+    """An append-only table for the batches of a stream, which are numbered from 0 without gaps.
+
+    Every ``fan_in`` parts are merged into one, every ``fan_in`` of those again, and so on. So a
+    reader opens a few dozen folders however long the stream has run, and a row is rewritten once
+    per tier. Merged files are sorted by ``order``. Parts that were merged can be expired.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        order: Sequence[str],
+        partition_by: Sequence[str] = (),
+        fan_in: int = 16,
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self.order, self.partition_by, self.fan_in = list(order), list(partition_by), fan_in
+
+    def write_part(self, number: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch and return them. Only the batches before it are merged."""
+        span = self.fan_in
+        while number and number % span == 0:
+            if not is_complete(self.spark, self._folder(number - span, span)):
+                merged = self._scan(self._cover(number - span, number, span))
+                order = [*self.partition_by, *self.order]
+                laid_out = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+                self._tier(span).write_part(number - span, laid_out)
+            span *= self.fan_in
+        return self._tier(1).write_part(number, rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a batch."""
+        stop = self._tier(1).next_part_number() if before is None else before
+        span = 1
+        while span * self.fan_in <= stop:
+            span *= self.fan_in
+        return self._scan(self._cover(0, stop, span))
+
+    def _cover(self, start: int, stop: int, span: int) -> list[str]:
+        """The fewest complete folders of at most ``span`` batches that hold a run of batches."""
+        folders = []
+        for first in range(start, stop, span):
+            if first + span <= stop and is_complete(self.spark, self._folder(first, span)):
+                folders.append(self._folder(first, span))
+            elif span > 1:
+                folders += self._cover(first, min(first + span, stop), span // self.fan_in)
+        return folders
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _tier(self, span: int) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/span={span}", self.schema, self.partition_by)
+
+    def _folder(self, first: int, span: int) -> str:
+        return self._tier(span).part_path(first)
+
+
 class KeyedTable:
     """A table with one row per key, whose parts hold the rows that changed.
 
@@ -92,7 +156,7 @@ class KeyedTable:
 
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Replace or add the ``changed`` rows, one per key, as step ``number``."""
-        if number % self.snapshot_every == 0 and self.parts.part_numbers(before=number):
+        if number % self.snapshot_every == 0 and self._since_snapshot(before=number):
             newest = changed.select(*self.parts.schema.names, F.lit(number).alias(PART))
             changed = self._latest(self._versions(before=number).unionByName(newest))
         self.parts.write_part(number, changed)
@@ -104,9 +168,13 @@ class KeyedTable:
             for field in self.parts.schema
             if field.name not in self.key
         ]
-        added = amounts.groupBy(*self.key).agg(*sums)
+        self.combine(number, amounts, sums)
+
+    def combine(self, number: int, rows: DataFrame, aggregates: Sequence[Column]) -> None:
+        """Aggregate ``rows`` together with the stored row of their key, as step ``number``."""
+        added = rows.groupBy(*self.key).agg(*aggregates)
         current = self._latest(self._versions(before=number).join(added, self.key, "left_semi"))
-        self.upsert(number, current.unionByName(added).groupBy(*self.key).agg(*sums))
+        self.upsert(number, current.unionByName(added).groupBy(*self.key).agg(*aggregates))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, by writing them as the next snapshot."""
@@ -118,9 +186,17 @@ class KeyedTable:
         return self._latest(self._versions(before))
 
     def _versions(self, before: int | None) -> DataFrame:
-        numbers = self.parts.part_numbers(before)
-        snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
-        return self.parts.read_parts([n for n in numbers if n >= snapshot])
+        return self.parts.read_parts(self._since_snapshot(before))
+
+    def _since_snapshot(self, before: int | None) -> list[int]:
+        """The parts back to the latest snapshot, found without listing the older ones."""
+        numbers = []
+        for number in reversed(range(self.parts.next_part_number() if before is None else before)):
+            if is_complete(self.parts.spark, self.parts.part_path(number)):
+                numbers.append(number)
+                if number % self.snapshot_every == 0:
+                    break
+        return numbers
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(PART)))

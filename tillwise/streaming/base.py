@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwise.session import is_single_process, scoped_settings
+from tillwise.sources.folders import temporary_tables
 
 # State that may outgrow the heap is kept on disk, and only its changes are checkpointed.
 STATE_DEFAULTS = {
@@ -77,7 +78,7 @@ class StreamJob(ABC):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.write_batch)
+                .foreachBatch(temporary_tables()(self.write_batch))
                 .trigger(**trigger)
                 .start(checkpointLocation=f"{self.location}/checkpoint")
             )

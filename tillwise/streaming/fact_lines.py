@@ -9,8 +9,10 @@ from tillwise.functions.money import total
 from tillwise.operators.joins import stacked
 from tillwise.plans.sales import order_totals
 from tillwise.schemas import AMOUNT, BIGINT, CLOCK_TIME, FACT_SALES_LINE, TEXT, TOTAL, schema_of
-from tillwise.sources.parts import AppendTable, KeyedTable
+from tillwise.sources.folders import materialize
+from tillwise.sources.parts import KeyedTable, StreamTable
 from tillwise.streaming.base import StreamJob
+from tillwise.streaming.ledger import with_invoices_of
 
 ORDERS = schema_of(
     invoice_no=TEXT,
@@ -25,8 +27,8 @@ CUSTOMERS = schema_of(
     last_purchase_at=CLOCK_TIME,
     frequency=BIGINT,
     monetary_gbp=TOTAL,
-    customer_type=TEXT,
 )
+INVOICES = schema_of(invoice_no=TEXT, customer_id=BIGINT)
 QUICK_CANCELLATIONS = schema_of(
     purchase_line_id=BIGINT,
     cancel_line_id=BIGINT,
@@ -35,6 +37,8 @@ QUICK_CANCELLATIONS = schema_of(
     seconds_between=BIGINT,
     purchase_revenue_gbp=AMOUNT,
 )
+# A row holds a pair, a late line, or only the latest time among its batch's other lines.
+FINDINGS = schema_of(pair=QUICK_CANCELLATIONS, late_line=FACT_SALES_LINE, latest=CLOCK_TIME)
 
 
 class FactLineJob(StreamJob):
@@ -69,48 +73,46 @@ class OrderTotals(FactLineJob):
 class CustomerMeasures(FactLineJob):
     """Keeps each customer's first and last purchase, invoices, spend and repeat status current.
 
-    The state is one small row per customer and one per invoice. A set of invoices per customer
+    The tables hold one small row per customer and one per invoice. A set of invoices per customer
     would instead grow without limit for the largest accounts.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
+        self.invoices = StreamTable(spark, f"{location}/invoices", INVOICES, INVOICES.names)
         self.customers = KeyedTable(spark, f"{location}/customers", CUSTOMERS, ["customer_id"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        purchases = stream.where(rules.counts_for_scoring())
-        amounts = purchases.select("customer_id", "invoice_at", rules.face_value().alias("spend"))
-        invoices = purchases.select("customer_id", "invoice_no")
-        # Streaming de-duplication has no partial step, so a huge invoice would flood one task.
-        new_invoices = invoices.mapInPandas(
-            lambda chunks: (chunk.drop_duplicates() for chunk in chunks), invoices.schema
-        ).dropDuplicates()
-        return (
-            stacked([amounts, new_invoices])
-            .groupBy("customer_id")
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(
+            batch.where(rules.counts_for_scoring())
+            .groupBy(*INVOICES.names)
             .agg(
                 F.min("invoice_at").alias("first_purchase_at"),
                 F.max("invoice_at").alias("last_purchase_at"),
-                F.count("invoice_no").alias("frequency"),
-                total("spend").alias("monetary_gbp"),
+                total(rules.face_value()).alias("monetary_gbp"),
             )
-            .withColumn("customer_type", rules.customer_type("frequency"))
         )
-
-    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.customers.upsert(batch_no, batch)
+        known = with_invoices_of(self.invoices.read(before=batch_no), arrived)
+        new = self.invoices.write_part(batch_no, arrived.join(known, INVOICES.names, "left_anti"))
+        measures = [
+            F.min("first_purchase_at").alias("first_purchase_at"),
+            F.max("last_purchase_at").alias("last_purchase_at"),
+            F.sum("frequency").alias("frequency"),
+            total("monetary_gbp").alias("monetary_gbp"),
+        ]
+        changes = stacked([arrived, new.withColumn("frequency", F.lit(1))])
+        self.customers.combine(batch_no, changes, measures)
 
     def result(self) -> DataFrame:
-        return self.customers.read()
+        return self.customers.read().withColumn("customer_type", rules.customer_type("frequency"))
 
 
 class QuickCancellations(FactLineJob):
     """Pairs each cancellation with the customer's purchases of that product shortly before it.
 
     Lines must arrive in order of ``invoice_at``, give or take ``max_delay``. That lets a watermark
-    drop them from the state once they can no longer be paired.
+    drop them from the state once they can no longer be paired. A line that comes later still may
+    miss its pairs, and is kept in ``late_lines``.
     """
 
     def __init__(
@@ -123,14 +125,15 @@ class QuickCancellations(FactLineJob):
         super().__init__(spark, location)
         self.within_seconds = within_seconds
         self.max_delay = max_delay
-        self.pairs = AppendTable(spark, f"{location}/pairs", QUICK_CANCELLATIONS)
+        in_order = ["latest", "pair.cancel_line_id"]
+        self.findings = StreamTable(spark, f"{location}/findings", FINDINGS, in_order)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # The time slot in the join key spreads a busy customer and product over many tasks, and
         # compares a line only with those near it. A cancellation also visits the slot before.
+        identified = stream.where("customer_id IS NOT NULL")
         lines = (
-            stream.where("customer_id IS NOT NULL")
-            .withColumn("instant", as_event_time(F.col("invoice_at")))
+            identified.withColumn("instant", as_event_time(F.col("invoice_at")))
             .withColumn("slot", F.floor(F.unix_seconds("instant") / self.within_seconds))
             .withWatermark("instant", self.max_delay)
         )
@@ -149,7 +152,7 @@ class QuickCancellations(FactLineJob):
             "instant AS cancelled_at",
             "sale_line_id AS cancel_line_id",
         )
-        return (
+        pairs = (
             purchases.join(cancellations, ["customer_id", "product_code", "slot"])
             .where(
                 "cancelled_at >= purchased_at AND"
@@ -160,9 +163,21 @@ class QuickCancellations(FactLineJob):
                 F.expr("(unix_micros(cancelled_at) - unix_micros(purchased_at)) div 1000000"),
             )
         )
+        pairable = identified.where(rules.is_purchase() | F.col("is_cancelled"))
+        pair = F.struct(*QUICK_CANCELLATIONS.names).alias("pair")
+        return stacked([pairs.select(pair), pairable.select(F.struct("*").alias("line"))])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.pairs.write_part(batch_no, batch)
+        earlier = self.findings.read(before=batch_no).where("latest IS NOT NULL")
+        [newest] = earlier.selectExpr("CAST(max(latest) AS string)").first()
+        limit = F.lit(newest).cast(CLOCK_TIME) - F.lit(self.max_delay).cast("interval")
+        late_line = F.when(F.col("line.invoice_at") <= limit, F.col("line")).alias("late_line")
+        findings = batch.groupBy("pair", late_line).agg(F.max("line.invoice_at").alias("latest"))
+        self.findings.write_part(batch_no, findings)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.findings.read().where("pair IS NOT NULL").select("pair.*")
+
+    def late_lines(self) -> DataFrame:
+        """The purchases and cancellations that came too late for their pairs to be sure."""
+        return self.findings.read().where("late_line IS NOT NULL").select("late_line.*")

@@ -2,17 +2,21 @@
 
 A state store would have to hold every line for ever. Copies share their ``invoice_at``, so the
 table of lines seen so far can serve instead, and a batch reads only the days that it touches.
+Of those it shuffles only the lines that pass a Bloom filter of its own, so a late line doesn't
+move its whole day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_key, month_of
-from tillwise.functions.parsing import parse_clock_time
-from tillwise.operators.joins import not_in
+from tillwise.operators.joins import FILTER_CAPACITY, not_in, probably_in
 from tillwise.plans.cleaning import distinct_lines
 from tillwise.schemas import BIGINT, CLASSIFIED_LINES, CLOCK_TIME, DAY, LINE_FIELDS, extended
-from tillwise.sources.parts import AppendTable
+from tillwise.sources.folders import materialize
+from tillwise.sources.parts import StreamTable
 
 SEEN_LINES = extended(CLASSIFIED_LINES, received_at=CLOCK_TIME, date_key=BIGINT, month=DAY)
 
@@ -21,26 +25,44 @@ class LineLedger:
     """Every distinct valid line so far, with the time at which it was first received."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = AppendTable(spark, path, SEEN_LINES, partition_by=["month"])
+        by_day = ["date_key", "invoice_no", "stock_code"]
+        self.table = StreamTable(spark, path, SEEN_LINES, by_day, partition_by=["month"])
 
     def add(self, raw: DataFrame, batch_no: int) -> DataFrame:
         """Store the lines of ``raw`` that no earlier batch had, and return them."""
-        lines = _dated(distinct_lines(raw, [F.min("received_at").alias("received_at")]))
-        if self.table.part_numbers(before=batch_no):
-            seen = self.table.read(before=batch_no).where(_on_days_of(raw))
-            lines = not_in(lines, seen, LINE_FIELDS)
+        lines = distinct_lines(raw, [F.min("received_at").alias("received_at")]).withColumns(
+            {"date_key": date_key("invoice_at"), "month": month_of("invoice_at")}
+        )
+        if batch_no:
+            lines = materialize(lines)
+            lines = not_in(lines, self.possible_copies(lines, batch_no), LINE_FIELDS)
         return self.table.write_part(batch_no, lines.sortWithinPartitions("month", "date_key"))
 
+    def possible_copies(self, lines: DataFrame, batch_no: int) -> DataFrame:
+        """The lines of earlier batches that may equal one of the stored ``lines``.
+
+        The days with the fewest of ``lines`` go through the filter, as many as it can hold. The
+        other days make up most of the batch, and are compared whole.
+        """
+        seen = self.table.read(before=batch_no)
+        counts = lines.groupBy("month", "date_key").count()
+        days = sorted(counts.collect(), key=lambda day: day["count"])  # One row per day.
+        sparse = sum(total <= FILTER_CAPACITY for total in accumulate(day["count"] for day in days))
+        filtered, whole = _on(days[:sparse]), _on(days[sparse:])
+        suspects = probably_in(seen.where(filtered), lines.where(filtered), LINE_FIELDS)
+        return suspects.union(seen.where(whole))
+
 
-def _dated(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"date_key": date_key("invoice_at"), "month": month_of("invoice_at")})
+def with_invoices_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose ``invoice_no`` is in ``batch``, and a few others."""
+    # Invoices are numbered in sequence, so this range lets the scan skip all but recent files.
+    low, high = batch.selectExpr("min(nullif(invoice_no, ''))", "max(invoice_no)").first()
+    in_range = (F.col("invoice_no") == "") | F.col("invoice_no").between(low, high)
+    return probably_in(stored.where(in_range), batch, ["invoice_no"])
 
 
-def _on_days_of(raw: DataFrame) -> str:
-    """A filter for the days in ``raw``, in literals, so that the scan can skip all others."""
-    times = raw.select(parse_clock_time(F.col("invoicedate")).alias("invoice_at"))
-    found = _dated(times).select("month", "date_key").distinct().collect()  # One row per day.
-    days = sorted(day for day in found if day.month)
+def _on(days: list[Row]) -> str:
+    """A filter for some days, in literals, so that the scan can skip all others."""
     months = ", ".join(dict.fromkeys(f"DATE '{day.month}'" for day in days))
     keys = ", ".join(str(day.date_key) for day in days)
     return f"month IN ({months}) AND date_key IN ({keys})" if days else "false"

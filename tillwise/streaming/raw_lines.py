@@ -21,9 +21,9 @@ from tillwise.schemas import (
     schema_of,
 )
 from tillwise.session import concurrently
-from tillwise.sources.parts import AppendTable, KeyedTable
+from tillwise.sources.parts import KeyedTable, StreamTable
 from tillwise.streaming.base import StreamJob
-from tillwise.streaming.ledger import SEEN_LINES, LineLedger
+from tillwise.streaming.ledger import SEEN_LINES, LineLedger, with_invoices_of
 
 REJECTS = extended(RAW_LINES, missing_fields=TEXT, unreadable_fields=TEXT)
 MONTHS = schema_of(month=DAY, revenue_gbp=TOTAL, line_count=BIGINT, order_count=BIGINT)
@@ -61,20 +61,22 @@ class RawLineJob(StreamJob):
 class CleanLines(RawLineJob):
     """Appends each distinct valid line to a table once, and quarantines the rejected rows.
 
-    Descriptions aren't filled, because a code's most frequent one is never final in a stream.
+    Descriptions aren't filled, because a code's most frequent one is never final in a stream. A
+    quarantined row that names no failed fields had a revenue too large for a money column.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.ledger = LineLedger(spark, f"{location}/lines")
-        self.quarantine = AppendTable(spark, f"{location}/quarantine", REJECTS)
+        self.quarantine = StreamTable(spark, f"{location}/quarantine", REJECTS, ["source_row"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        rejects = stacked([cleaning.rejected_lines(batch), cleaning.overflowing_lines(batch)])
         concurrently(
             self.spark,
             [
                 lambda: self.ledger.add(batch, batch_no),
-                lambda: self.quarantine.write_part(batch_no, cleaning.rejected_lines(batch)),
+                lambda: self.quarantine.write_part(batch_no, rejects),
             ],
         )
 
@@ -88,7 +90,7 @@ class MonthlyKpis(RawLineJob):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.ledger = LineLedger(spark, f"{location}/lines")
-        self.moves = AppendTable(spark, f"{location}/order_moves", ORDER_MOVES)
+        self.moves = StreamTable(spark, f"{location}/order_moves", ORDER_MOVES, ["invoice_no"])
         self.months = KeyedTable(spark, f"{location}/months", MONTHS, ["month"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -109,12 +111,8 @@ class MonthlyKpis(RawLineJob):
         """The orders that are new or now begin in an earlier month, with the month they left."""
         purchases = sales.where(rules.is_purchase())
         arrived = purchases.groupBy("invoice_no").agg(F.min("month").alias("month"))
-        # Invoices are numbered in sequence, so this range lets the scan skip all but recent parts.
-        low, high = purchases.selectExpr("min(nullif(invoice_no, ''))", "max(invoice_no)").first()
         known = (
-            self.moves.read(before=batch_no)
-            .where((F.col("invoice_no") == "") | F.col("invoice_no").between(low, high))
-            .join(arrived, "invoice_no", "left_semi")
+            with_invoices_of(self.moves.read(before=batch_no), purchases)
             .groupBy("invoice_no")
             .agg(F.min("month").alias("left_month"))
         )
@@ -134,7 +132,7 @@ class DailyCountryRevenue(RawLineJob):
         super().__init__(spark, location)
         self.grace_hours = grace_hours
         self.ledger = LineLedger(spark, f"{location}/lines")
-        self.late_sales = AppendTable(spark, f"{location}/late_sales", SEEN_LINES)
+        self.late_sales = StreamTable(spark, f"{location}/late_sales", SEEN_LINES, ["invoice_at"])
         self.days = KeyedTable(spark, f"{location}/days", COUNTRY_DAYS, ["sale_date", "country"])
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -176,7 +174,7 @@ class QualityMonitor(RawLineJob):
         self.days = KeyedTable(spark, f"{location}/days", ARRIVAL_DAYS, ["received_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        valid = cleaning.is_complete()
+        valid = cleaning.is_valid()
         too_many = F.col("rejected_rows") * 100 > F.col("raw_rows") * self.max_rejected_percent
         return (
             cleaning.normalize(stream.withColumn("anonymous", F.isnull("customerid")))

@@ -4,22 +4,46 @@ import math
 
 from pyspark.sql import DataFrame
 
-from tillwise.operators.periods import split_by_time
-from tillwise.sources.folders import scratch_folder
+from tillwise.operators.periods import Period, split_by_time
+from tillwise.sources.folders import matching_paths
+from tillwise.sources.parts import WHOLE_FOLDER
 from tillwise.streaming.base import StreamJob
 
 
 def replay(job: StreamJob, table: DataFrame, batches: int = 3) -> DataFrame:
-    """Feed all of ``table`` to a new ``job`` in order of arrival, and return the job's table.
+    """Feed all of ``table`` to ``job`` in order of arrival, and return the job's table.
 
-    The job is stopped after each batch and resumes from its checkpoint, as under a scheduler.
-    The rows are copied into an inbox on the way. A large table whose files were written in order
-    of arrival needs no copy: give its folder to ``read_inbox`` with a batch size instead.
+    Period by period, the rows are published to an inbox under the job's location, and the job
+    catches up from its checkpoint. It never runs while a period is half written, and a published
+    period is never written again. So after a stop at any point, the same call finishes the work.
+
+    A large table whose files were written in order of arrival needs no copy: give its folder to
+    ``read_inbox`` with a batch size instead.
     """
-    inbox = scratch_folder(job.spark)
-    cores = job.spark.sparkContext.defaultParallelism
-    for arrivals, row_count in split_by_time(table, job.arrival_column, batches):
-        a_file_per_core = math.ceil(row_count / cores)
-        arrivals.write.option("maxRecordsPerFile", a_file_per_core).parquet(inbox, mode="append")
-        job.start(job.read_inbox(inbox)).awaitTermination()
+    inbox = f"{job.location}/inbox"
+    periods = {
+        f"period-{number}-of-{period.row_count}-rows": period
+        for number, period in enumerate(split_by_time(table, job.arrival_column, batches))
+    }
+    begun = {path.split("/")[-1] for path in matching_paths(job.spark, f"{inbox}/*")}
+    if begun - set(periods):
+        raise ValueError(f"{job.location} holds the backfill of another table")
+    published = {path.split("/")[-2] for path in matching_paths(job.spark, f"{inbox}/*/_SUCCESS")}
+    pending = [name for name in periods if name not in published]
+    for name in pending:
+        _publish(periods[name], f"{inbox}/{name}")
+        _catch_up(job, inbox)
+    if not pending:
+        _catch_up(job, inbox)
     return job.result()
+
+
+def _publish(period: Period, folder: str) -> None:
+    cores = period.rows.sparkSession.sparkContext.defaultParallelism
+    a_file_per_core = math.ceil(period.row_count / cores)
+    writer = period.rows.write.options(**WHOLE_FOLDER, maxRecordsPerFile=a_file_per_core)
+    writer.parquet(folder, mode="overwrite")
+
+
+def _catch_up(job: StreamJob, inbox: str) -> None:
+    job.start(job.read_inbox(f"{inbox}/*")).awaitTermination()
