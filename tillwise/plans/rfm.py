@@ -21,31 +21,50 @@ NO_SEGMENT_YET = "New"
 _QUARTILES = {"recency_quartile": "recency_days", "f_score": "frequency", "m_score": "monetary_gbp"}
 
 
-def measures(lines: DataFrame, snapshot_date: date | None = None) -> DataFrame:
-    """Each purchasing customer's last purchase, invoices, spend and recency at a snapshot date.
+def activity(lines: DataFrame, before: date | None = None) -> DataFrame:
+    """``lines`` with what scoring needs: ``line_at``, and ``purchase_at`` and ``spend`` if any.
 
-    Only lines before that date count. It defaults to the day after the last of all lines,
-    cancelled and anonymous ones included. The lines are read once, now.
+    The rows of a customer and invoice may be merged, by their latest times and summed spend.
     """
-    if snapshot_date:
-        lines = lines.where(F.col("invoice_at") < F.lit(snapshot_date).cast(CLOCK_TIME))
+    if before:
+        lines = lines.where(F.col("invoice_at") < F.lit(before).cast(CLOCK_TIME))
     counts = rules.counts_for_scoring()
-    activity = materialize(
-        lines.groupBy("customer_id").agg(
-            F.max(F.when(counts, F.col("invoice_at"))).alias("last_purchase_at"),
-            F.count_distinct(F.when(counts, F.col("invoice_no"))).alias("frequency"),
-            total(F.when(counts, rules.face_value())).alias("monetary_gbp"),
-            F.max("invoice_at").alias("last_line_at"),
+    return lines.withColumns(
+        {
+            "line_at": F.col("invoice_at"),
+            "purchase_at": F.when(counts, F.col("invoice_at")),
+            "spend": F.when(counts, rules.face_value()),
+        }
+    )
+
+
+def measures(activities: DataFrame, snapshot_date: date | None = None) -> DataFrame:
+    """Each purchasing customer's last purchase, invoices, spend and recency at a snapshot date.
+
+    That defaults to the day after the last of all lines, cancelled and anonymous ones included.
+    The rows of ``activity`` are read once, now.
+    """
+    customers = materialize(
+        activities.groupBy("customer_id").agg(
+            F.max("purchase_at").alias("last_purchase_at"),
+            F.expr("count(DISTINCT IF(purchase_at IS NULL, NULL, invoice_no)) AS frequency"),
+            total("spend").alias("monetary_gbp"),
+            F.max("line_at").alias("line_at"),
         )
     )
-    snapshot_date = snapshot_date or activity.agg(day_after(F.max("last_line_at"))).first()[0]
-    buyers = activity.where("frequency > 0").drop("last_line_at")
-    return _with_recency(buyers.withColumn("snapshot_date", F.lit(snapshot_date).cast("date")))
+    snapshot = F.lit(snapshot_date or overall(customers, day_after(F.max("line_at"))))
+    buyers = customers.where("frequency > 0").drop("line_at")
+    return _with_recency(buyers.withColumn("snapshot_date", snapshot))
 
 
 def scores(lines: DataFrame, snapshot_date: date | None = None) -> DataFrame:
+    """The ``scores_of`` the lines, or of those before a snapshot date."""
+    return scores_of(activity(lines, snapshot_date), snapshot_date)
+
+
+def scores_of(activities: DataFrame, snapshot_date: date | None = None) -> DataFrame:
     """The ``measures`` with exact quartile scores, in which equal values stay together."""
-    scored = _with_segment(with_quartiles(measures(lines, snapshot_date), _QUARTILES))
+    scored = _with_segment(with_quartiles(measures(activities, snapshot_date), _QUARTILES))
     return scored.selectExpr(
         "customer_id",
         "last_purchase_at",
@@ -63,7 +82,8 @@ def scores(lines: DataFrame, snapshot_date: date | None = None) -> DataFrame:
 
 def approximate_scores(lines: DataFrame, snapshot_date: date | None = None) -> DataFrame:
     """The exact ``measures``, scored against sketched quartile limits, without any sorting."""
-    scored = _with_segment(with_approximate_quartiles(measures(lines, snapshot_date), _QUARTILES))
+    customers = measures(activity(lines, snapshot_date), snapshot_date)
+    scored = _with_segment(with_approximate_quartiles(customers, _QUARTILES))
     return scored.select(
         "customer_id", *_QUARTILES.values(), "r_score", "f_score", "m_score", "segment"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of, month_of
 from tillwise.functions.money import or_zero, rounded, rounded_ratio, total
-from tillwise.functions.rules import is_repeat, is_sale
+from tillwise.functions.rules import is_purchase, is_repeat, is_sale
 from tillwise.operators.joins import side_by_side
 from tillwise.operators.quantiles import percentile, value_positions
 from tillwise.plans import products, rfm, sales
@@ -49,15 +49,17 @@ def reading_order(table: str) -> list[Column | str]:
 
 
 def business_summary(lines: DataFrame, scores: DataFrame | None = None) -> DataFrame:
-    """One row of headline results, from stored distinct lines and, if at hand, their RFM scores.
+    """One row of headline results, from distinct lines and, if at hand, their RFM scores.
 
-    Only the final values are rounded: money to two places and shares to four.
+    The lines are read once, now. Only the final values are rounded: money to two places and shares
+    to four.
     """
+    invoices, items = _totals(lines)
     parts = [
-        lambda: _line_figures(lines),
-        lambda: _order_figures(lines),
-        lambda: _customer_figures(rfm.scores(lines) if scores is None else scores),
-        lambda: materialize(_revenue_leaders(fill_descriptions(lines))),
+        lambda: _line_figures(invoices),
+        lambda: _order_figures(invoices),
+        lambda: _customer_figures(rfm.scores_of(invoices) if scores is None else scores),
+        lambda: materialize(_top_product(items)),
     ]
     figures = side_by_side(*concurrently(lines.sparkSession, parts))
     pounds = partial(rounded, places=2)
@@ -90,17 +92,61 @@ def business_summary(lines: DataFrame, scores: DataFrame | None = None) -> DataF
     return figures.select(*(value.alias(name) for name, value in fields.items()))
 
 
-def _line_figures(lines: DataFrame) -> DataFrame:
-    return lines.agg(
-        F.count("*").alias("lines"),
-        total("line_revenue_gbp").alias("revenue"),
-        day_of(F.min("invoice_at")).alias("date_start"),
-        day_of(F.max("invoice_at")).alias("date_end"),
+def _totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines summed per invoice, customer, country and month, and per code and description."""
+    invoice, item = ["invoice_no", "customer_id", "country", "month"], ["stock_code", "description"]
+    totals = materialize(
+        rfm.activity(lines)
+        .withColumn("month", month_of("invoice_at"))
+        .groupingSets([invoice, item], *invoice, *item)
+        .agg(
+            F.grouping("invoice_no").alias("is_item"),
+            F.count("*").alias("lines"),
+            total(F.when(is_sale(), F.col("line_revenue_gbp"))).alias("revenue"),
+            F.bool_or(is_purchase()).alias("has_purchase"),
+            F.min("line_at").alias("first_line_at"),
+            F.max("line_at").alias("line_at"),
+            F.max("purchase_at").alias("purchase_at"),
+            total("spend").alias("spend"),
+        ),
+        partition_by="is_item",
+    )
+    return totals.where("is_item = 0"), totals.where("is_item = 1")
+
+
+def _line_figures(invoices: DataFrame) -> DataFrame:
+    """The overall totals and dates, the best country, and the best and worst month."""
+
+    def first(key: str, order: str) -> Column:
+        has_sales = F.isnotnull(key) & F.isnotnull("revenue_gbp")
+        return F.min(F.when(has_sales, F.struct(F.expr(order), key, "revenue_gbp")))
+
+    by_month = F.isnotnull("month")
+    return materialize(
+        invoices.groupingSets([["country"], ["month"]], "country", "month")
+        .agg(
+            F.sum("lines").alias("lines"),
+            total("revenue").alias("revenue_gbp"),
+            F.min("first_line_at").alias("start"),
+            F.max("line_at").alias("end"),
+        )
+        .agg(
+            or_zero(F.sum(F.when(by_month, F.col("lines")))).alias("lines"),
+            total(F.when(by_month, or_zero("revenue_gbp"))).alias("revenue"),
+            day_of(F.min("start")).alias("date_start"),
+            day_of(F.max("end")).alias("date_end"),
+            first("country", "-revenue_gbp").alias("top_country"),
+            first("month", "-revenue_gbp").alias("best"),
+            first("month", "+revenue_gbp").alias("worst"),
+        )
     )
 
 
-def _order_figures(lines: DataFrame) -> DataFrame:
-    return value_positions(sales.order_totals(lines, "source_row"), "net_revenue_gbp").agg(
+def _order_figures(invoices: DataFrame) -> DataFrame:
+    orders = invoices.groupBy("invoice_no").agg(
+        total("revenue").alias("net_revenue_gbp"), F.bool_or("has_purchase").alias("is_order")
+    )
+    return value_positions(orders.where("is_order"), "net_revenue_gbp").agg(
         or_zero(F.sum("ties")).alias("orders"),
         percentile("net_revenue_gbp", 0.5).alias("median_order"),
     )
@@ -115,23 +161,12 @@ def _customer_figures(scores: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_leaders(clean: DataFrame) -> DataFrame:
-    """The best country, product and month and the worst month, from one pass over the sales."""
-    keys = ["country", "stock_code", "description", "month"]
-    revenues = (
-        clean.where(is_sale())
-        .withColumn("month", month_of("invoice_at"))
-        .groupingSets([["country"], ["stock_code", "description"], ["month"]], *keys)
-        .agg(total("line_revenue_gbp").alias("revenue_gbp"))
-        .where("revenue_gbp IS NOT NULL")
-    )
-
-    def first(key: str, order: str) -> Column:
-        return F.min(F.when(F.isnotnull(key), F.struct(F.expr(order), *keys, "revenue_gbp")))
-
-    return revenues.agg(
-        first("country", "-revenue_gbp").alias("top_country"),
-        first("stock_code", "-revenue_gbp").alias("top_product"),
-        first("month", "-revenue_gbp").alias("best"),
-        first("month", "+revenue_gbp").alias("worst"),
+def _top_product(items: DataFrame) -> DataFrame:
+    best_first = F.struct(F.expr("-revenue_gbp"), "stock_code", "description", "revenue_gbp")
+    return (
+        fill_descriptions(items, weight="lines")
+        .where("revenue IS NOT NULL")
+        .groupBy("stock_code", "description")
+        .agg(total("revenue").alias("revenue_gbp"))
+        .agg(F.min(best_first).alias("top_product"))
     )
