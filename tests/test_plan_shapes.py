@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tests.compare import assert_rows
+from tillwise.operators.joins import lookup, salted_lookup
 from tillwise.operators.ranking import top_rows
 from tillwise.queries import customers, inputs, products, sales, warehouse
 from tillwise.session import scoped_settings
@@ -76,3 +77,30 @@ def test_a_hot_key_is_split_when_it_is_looked_up_in_an_aggregate(spark, like_a_c
     with scoped_settings(spark, settings):
         plan = final_plan(lookup(rows, sizes, ["key"]).agg(F.max("payload"), F.sum("count")))
     assert "skew=true" in plan
+
+
+@pytest.mark.parametrize("query", [warehouse.star_view, products.price_outliers])
+def test_lines_meet_their_product_under_a_salt(spark, like_a_cluster, small_data, query):
+    plan = final_plan(query(spark, small_data))
+    shuffles = re.findall(r"hashpartitioning\(product_code.*", plan)
+    assert shuffles and all("_salt" in shuffle for shuffle in shuffles)
+
+
+def test_salting_spreads_a_key_with_half_of_all_rows(spark, like_a_cluster):
+    rows = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
+    table = spark.range(39_999).selectExpr("id AS key", "-id AS value")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        joined = salted_lookup(rows, table, ["key"], spread_by="id")
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(size for _, size in sizes) < 40_000 / 8
+        assert_rows(joined, rows.join(table, "key", "left"))
+
+
+def test_anonymous_invoices_go_around_the_customer_join(spark, like_a_cluster, small_data):
+    plan = final_plan(customers.new_vs_returning_revenue(spark, small_data))
+    assert "Union" in plan and "IsNull(customer_id)" in plan
+
+
+def test_filling_descriptions_parses_the_source_once(spark, small_data):
+    plan = final_plan(inputs.clean_lines(spark, small_data))
+    assert plan.count("FileScan") == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import day_after, day_of, month_of, months_from
 from tillwise.functions.money import or_zero, ratio, total
 from tillwise.functions.rules import customer_type, is_identified_purchase, is_purchase
-from tillwise.operators.joins import lookup, overall
+from tillwise.operators.joins import lookup_unless_null, overall
 from tillwise.operators.ordered import SortedRanges, group_sum, running_sum
 
 
@@ -107,7 +107,7 @@ def new_vs_returning(lines: DataFrame) -> DataFrame:
                 ELSE 'Returning' END"""
     )
     return (
-        lookup(invoices, first_months, ["customer_id"])
+        lookup_unless_null(invoices, first_months, "customer_id")
         .groupBy("month", buyer_type.alias("buyer_type"))
         .agg(
             F.count_distinct("customer_id").alias("customers"),

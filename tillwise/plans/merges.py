@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_of
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, lookup_unless_null
 from tillwise.operators.ranking import most_frequent
-from tillwise.plans.checks import NULLABLE
-from tillwise.schemas import DIMENSION_KEYS, FACT, FACT_SALES_LINE
+from tillwise.schemas import DIMENSION_KEYS, FACT, FACT_SALES_LINE, NULLABLE
 from tillwise.sources.folders import materialize
 from tillwise.sources.tables import Star
 
@@ -37,7 +36,9 @@ def screen_staged_fact(stored: Star, staged: Star) -> Screening:
     ]
     for name, key in DIMENSION_KEYS.items():
         keys = stored[name].select(key).union(staged[name].select(key)).distinct()
-        rows = lookup(rows, keys.withColumn(f"in_{name}", F.lit(True)), [key])
+        known = keys.withColumn(f"in_{name}", F.lit(True))
+        is_nullable = (FACT, key) in NULLABLE
+        rows = lookup_unless_null(rows, known, key) if is_nullable else lookup(rows, known, [key])
         tests.append(f"WHEN {key} IS NOT NULL AND in_{name} IS NULL THEN 'unknown {key}'")
     screened = materialize(rows.selectExpr(*_COLUMNS, f"CASE {' '.join(tests)} END AS reason"))
     sound = screened.where("reason IS NULL").drop("reason")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of
 from tillwise.functions.money import or_zero, ratio, total, total_where
 from tillwise.functions.rules import distinct_among_purchases, is_purchase, is_sale
-from tillwise.operators.joins import lookup, overall
+from tillwise.operators.joins import lookup, overall, salted_lookup
 from tillwise.operators.ordered import SortedRanges, group_sum, running_sum
 from tillwise.operators.quantiles import percentile, value_positions
 from tillwise.operators.ranking import top_rows
@@ -125,8 +125,9 @@ def price_outliers(fact: DataFrame, factor: int = 5) -> DataFrame:
     priced = fact.where(is_sale() & F.expr("unit_price_gbp > 0"))
     price, median = F.col("unit_price_gbp"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
+    medians = materialize(median_prices(priced))
     return (
-        priced.join(materialize(median_prices(priced)), "product_code")
+        salted_lookup(priced, medians, ["product_code"], "sale_line_id", "inner")
         .select(
             "sale_line_id",
             "product_code",

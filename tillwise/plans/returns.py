@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of, seconds_between
 from tillwise.functions.money import or_zero, ratio, total
 from tillwise.functions.rules import face_value, is_identified_purchase, is_purchase
-from tillwise.operators.joins import stacked
+from tillwise.operators.joins import salted_lookup, stacked
 from tillwise.operators.ordered import SortedRanges, running_max, running_sum
 from tillwise.schemas import TOTAL
 from tillwise.sources.folders import materialize
@@ -165,4 +165,4 @@ def _purchases_behind(fact: DataFrame, reversals: DataFrame) -> DataFrame:
     """The purchases of the customers and products in ``reversals``, a small part of all."""
     purchases = fact.where(is_identified_purchase()).select(*_EVENT)
     histories = materialize(reversals.select(*_HISTORY).distinct())
-    return purchases.join(histories, _HISTORY, "left_semi")
+    return salted_lookup(purchases, histories, _HISTORY, "sale_line_id", "left_semi")

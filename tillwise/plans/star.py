@@ -1,14 +1,17 @@
 """The star schema: a line fact with date, product and customer dimensions."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import date_key, day_name, day_of, month_name
 from tillwise.functions.rules import UNKNOWN_DESCRIPTION
-from tillwise.operators.joins import usually_empty
-from tillwise.operators.ordered import number_rows
+from tillwise.operators.joins import salted_lookup
+from tillwise.operators.ordered import number_rows, ordinal_block
 from tillwise.operators.ranking import most_frequent
 from tillwise.schemas import DIM_DATE, FACT, FACT_SALES_LINE
+from tillwise.sources.folders import materialize
 from tillwise.sources.tables import Star
 
 
@@ -30,12 +33,12 @@ def date_dimension(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_dimension(lines: DataFrame) -> DataFrame:
-    """Each stock code with its most frequent description.
+def product_dimension(lines: DataFrame, weight: str = "1") -> DataFrame:
+    """Each stock code with its most frequent description, where a row counts ``weight`` times.
 
     Filling only adds votes for the winner, so the lines may be filled or not.
     """
-    return most_frequent(lines, ["stock_code"], "description").select(
+    return most_frequent(lines, ["stock_code"], "description", weight).select(
         F.col("stock_code").alias("product_code"),
         F.coalesce("description", F.lit(UNKNOWN_DESCRIPTION)).alias("product_description"),
     )
@@ -46,39 +49,42 @@ def customer_dimension(lines: DataFrame) -> DataFrame:
     return lines.select("customer_id").where("customer_id IS NOT NULL").distinct()
 
 
-def fact_table(lines: DataFrame, last_line_id: int = 0) -> DataFrame:
+def fact_table(
+    lines: DataFrame, last_line_id: int = 0, blocks: DataFrame | None = None
+) -> DataFrame:
     """The lines as fact rows, with ids that follow ``last_line_id`` in source order."""
     return (
-        number_rows(lines, "source_row", "sale_line_id", after=last_line_id)
+        number_rows(lines, "source_row", "sale_line_id", last_line_id, blocks)
         .withColumns({"product_code": F.col("stock_code"), "date_key": date_key("invoice_at")})
         .select(*FACT_SALES_LINE.names)
     )
 
 
 def dimensions(lines: DataFrame) -> dict[str, DataFrame]:
-    """The three dimensions, by table name."""
-    return {
-        "dim_date": date_dimension(lines),
-        "dim_product": product_dimension(lines),
-        "dim_customer": customer_dimension(lines),
-    }
+    """The three dimensions by table name, from one pass over the lines."""
+    return _dimensions(_tallies(lines))
 
 
 def build_star(lines: DataFrame) -> Star:
-    """All four tables. ``lines`` is read for each of them and should be stored."""
-    return {**dimensions(lines), FACT: fact_table(lines)}
+    """All four tables. ``lines`` is read twice and should be stored."""
+    tallies = _tallies(lines)
+    return {**_dimensions(tallies), FACT: fact_table(lines, blocks=tallies["blocks"])}
 
 
 def flatten(star: Star) -> DataFrame:
     """Every fact row with its dimension attributes, which are null where there is no match."""
     attributes = [name for name in DIM_DATE.names if name != "date_key"]
-    # The customers that the dimension lacks are normally so few that joining them shuffles no line.
+    # The dimension normally lacks no customer, and then no line is joined with it.
     buyers = customer_dimension(star[FACT])
-    strangers = usually_empty(buyers.join(star["dim_customer"], "customer_id", "left_anti"))
+    strangers = materialize(buyers.join(star["dim_customer"], "customer_id", "left_anti"))
+    lines = star[FACT].withColumn("stranger", F.lit(None))
+    if not strangers.isEmpty():
+        identified = star[FACT].where("customer_id IS NOT NULL")
+        marks = strangers.withColumn("stranger", F.lit(True))
+        marked = salted_lookup(identified, marks, ["customer_id"], "sale_line_id")
+        lines = marked.unionByName(lines.where("customer_id IS NULL"))
     return (
-        star[FACT]
-        .join(star["dim_product"], "product_code", "left")
-        .join(strangers.withColumn("stranger", F.lit(True)), "customer_id", "left")
+        salted_lookup(lines, star["dim_product"], ["product_code"], "sale_line_id")
         .transform(with_calendar, star["dim_date"], "left")
         .selectExpr(
             *FACT_SALES_LINE.names,
@@ -92,3 +98,30 @@ def flatten(star: Star) -> DataFrame:
 def with_calendar(fact: DataFrame, dim_date: DataFrame, how: str = "inner") -> DataFrame:
     """Join the calendar. It has one row per day whatever the volume, so it is broadcast."""
     return fact.join(F.broadcast(dim_date), "date_key", how)
+
+
+def _tallies(lines: DataFrame) -> dict[str, DataFrame]:
+    """The ``count`` of lines per day, product, customer and block of source rows, in one pass."""
+    sets = {
+        "days": ["invoice_at"],
+        "products": ["stock_code", "description"],
+        "customers": ["customer_id"],
+        "blocks": ["_block"],
+    }
+    names = (F.when(F.grouping(keys[0]) == 0, name) for name, keys in sets.items())
+    counts = materialize(
+        lines.select("*", ordinal_block("source_row"))
+        .withColumn("invoice_at", day_of("invoice_at"))
+        .groupingSets(list(sets.values()), *chain(*sets.values()))
+        .agg(F.count("*").alias("count"), F.coalesce(*names).alias("tally")),
+        partition_by="tally",
+    )
+    return {name: counts.where(f"tally = '{name}'").select(*sets[name], "count") for name in sets}
+
+
+def _dimensions(tallies: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "dim_date": date_dimension(tallies["days"]),
+        "dim_product": product_dimension(tallies["products"], weight="count"),
+        "dim_customer": customer_dimension(tallies["customers"]),
+    }
