@@ -6,10 +6,10 @@ The input is always ``members``: distinct rows of ``basket`` and ``item``, store
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, stacked, usually_empty
+from tillwise.operators.joins import lookup, salted_lookup, stacked, usually_empty
 from tillwise.operators.layout import share_out
 from tillwise.operators.ranking import top_rows
-from tillwise.sources.folders import materialize
+from tillwise.sources.folders import materialize, release
 
 # Larger baskets are cut into tiles of about this many items before they are paired.
 TILE_SIZE = 512
@@ -31,8 +31,8 @@ def number_frequent_items(members: DataFrame, min_count: int) -> tuple[DataFrame
         .orderBy("baskets", "item")
         .withColumn("number", F.monotonically_increasing_id())
     )
-    numbered = members.join(numbers, "item").selectExpr("basket", "number AS item")
-    return numbers, materialize(numbered)
+    numbered = salted_lookup(members, numbers, ["item"], "basket", "inner")
+    return numbers, materialize(numbered.selectExpr("basket", "number AS item"))
 
 
 def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -54,35 +54,39 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZ
     return counts.where(F.col("baskets") >= min_count)
 
 
-def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
+def frequent_sets(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """All sets of two or more ``items``, sorted, that share at least ``min_count`` ``baskets``.
 
-    Sets grow by one item per pass. Each frequent set keeps only what follows it in its baskets,
-    cut down to the items that frequently extend it, so the passes shrink quickly.
+    Sets grow by one item per pass. Baskets first lose the items that are in fewer than two
+    frequent pairs. Each frequent set then keeps only what follows it in its baskets, cut down to
+    the items that frequently extend it, so the passes shrink quickly.
 
-    A basket's frequent items are held in one row. Make ``min_count`` a share of all baskets:
-    there are then at most the mean basket size over that share of them, at any volume.
+    A basket's remaining items are held in one row, and many tasks share a row longer than
+    ``tile_size``. Make ``min_count`` a share of all baskets: a row then has at most the mean basket
+    size over that share of items, at any volume.
     """
     numbers, numbered = number_frequent_items(members, min_count)
-    found = materialize(
-        frequent_pairs(numbered, min_count).selectExpr(
-            "array(item_a) AS prefix", "item_b AS item", "baskets"
-        )
-    )
-    levels = [found]
-    rests = _as_rows(numbered).selectExpr(
-        "CAST(array() AS array<bigint>) AS prefix", "items", "1 AS baskets"
+    pairs = materialize(frequent_pairs(numbered, min_count, tile_size))
+    partners = pairs.selectExpr("explode(array(item_a, item_b)) AS item").groupBy("item").count()
+    promising = materialize(partners.where("count > 1").select("item"))
+    rests = materialize(
+        _as_rows(salted_lookup(numbered, promising, ["item"], "basket", "left_semi"))
+        .where("size(items) > 2")
+        .selectExpr("CAST(array() AS array<bigint>) AS prefix", "items", "1 AS baskets")
     )
-    while not found.isEmpty():
-        rests = materialize(_narrowed(_branches(rests), found))
-        found = materialize(
-            _branches(rests)
+    levels = [pairs.selectExpr("array(item_a) AS prefix", "item_b AS item", "baskets")]
+    while not levels[-1].isEmpty():
+        longer = materialize(_narrowed(_branches(rests, 2, tile_size), levels[-1]))
+        release(rests, numbered, promising)
+        rests = longer
+        found = (
+            _branches(rests, 1, tile_size)
             .select("prefix", F.explode("items").alias("item"), "baskets")
             .groupBy("prefix", "item")
             .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= min_count)
         )
-        levels.append(found)
+        levels.append(materialize(found.where(F.col("baskets") >= min_count)))
+    release(rests, numbered, promising)
     sets = stacked(levels).selectExpr("array_append(prefix, item) AS numbers", "baskets")
     return (
         sets.withColumn("number", F.explode("numbers"))
@@ -93,12 +97,20 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _branches(rests: DataFrame) -> DataFrame:
-    """Move each item in turn into the prefix, keeping the items after it."""
-    return rests.selectExpr("*", "posexplode(items) AS (index, item)").selectExpr(
-        "array_append(prefix, item) AS prefix",
-        "slice(items, index + 2, size(items)) AS items",
-        "baskets",
+def _branches(rests: DataFrame, min_rest: int, tile_size: int) -> DataFrame:
+    """Move each item in turn into the prefix, keeping the ``min_rest`` or more items after it."""
+    is_long = F.size("items") > tile_size
+    starts = F.expr(f"explode(sequence(0, size(items) - 1, {tile_size})) AS start")
+    tiles = share_out(rests.where(is_long).select("*", starts), "prefix", "items", "start")
+    return (
+        tiles.unionByName(rests.where(~is_long).withColumn("start", F.lit(0)))
+        .selectExpr("*", f"posexplode(slice(items, start + 1, {tile_size})) AS (index, item)")
+        .where(f"start + index + {min_rest} < size(items)")
+        .selectExpr(
+            "array_append(prefix, item) AS prefix",
+            "slice(items, start + index + 2, size(items)) AS items",
+            "baskets",
+        )
     )
 
 

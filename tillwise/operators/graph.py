@@ -3,13 +3,16 @@
 import itertools
 from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup, stacked
-from tillwise.sources.folders import materialize
+from tillwise.operators.joins import lookup, salted_lookup
+from tillwise.operators.layout import share_out
+from tillwise.sources.folders import materialize, release
 
 _STEPS_PER_CHECK = 5
+_ARCS_PER_SLICE = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .agg(F.min(F.least(own, neighbour))["node"].alias("component"))
         )
         passes.append(groups)
-        links = materialize(_simple(_renamed(_renamed(links, "a", groups), "b", groups)))
+        contracted = materialize(_simple(_renamed(_renamed(links, "a", groups), "b", groups)))
+        release(links)
+        links = contracted
     if not passes:
         return links.toDF("node", "component")
     components = passes.pop()
@@ -43,48 +48,61 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
 
     Every score is within the relative ``tolerance`` of the exact one. That is certain once no
     equation is off by more than that share of the score which each node gets for free.
+
+    The arcs are shuffled once, with those of a hub cut into slices, and each step moves only the
+    scores. A partition that is lost with its executor is rebuilt from the stored arcs.
     """
     arcs = _both_ways(links)
     nodes = materialize(
-        arcs.groupBy("a").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        arcs.groupBy("a")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("slices", F.ceil(F.col("neighbours") / _ARCS_PER_SLICE))
     )
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     free_score = (1 - damping) / max(node_count, 1)
-    # A loop that passes on nothing brings each node's own state into the same aggregation.
-    shares = materialize(
-        stacked(
-            [
-                arcs.join(nodes, "a").selectExpr("a", "b", "weight / strength AS share"),
-                nodes.selectExpr("a", "a AS b", "0D AS share"),
-            ]
-        )
+    onward = salted_lookup(arcs, nodes, ["a"], "b", "inner").selectExpr(
+        "a", "pmod(xxhash64(b), slices) AS slice", "b", "weight / strength AS share"
     )
+    # A loop that passes on nothing brings each node's own state into the same aggregation.
+    stored = materialize(onward.union(nodes.selectExpr("a", "0L", "a", "0D")))
+    laid_out = share_out(stored, "a", "slice").sortWithinPartitions("a", "slice")
+    shares = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
     guess = free_score + damping * F.col("strength") / F.lit(total_strength)
-    state = nodes.select("a", guess.alias("score"), guess.alias("checked"))
+    state = nodes.select("a", "slices", guess.alias("score"), guess.alias("checked"))
     boosts = _chebyshev_boosts(damping)
-    while True:
-        for boost in itertools.islice(boosts, _STEPS_PER_CHECK):
-            state = _rank_step(shares, state, free_score, damping, boost)
-        state = materialize(state)
-        if state.where(F.col("residual") > tolerance * free_score).isEmpty():
-            return state.join(nodes, "a").selectExpr("a AS node", "neighbours", "checked AS score")
+    try:
+        while True:
+            previous = state
+            for boost in itertools.islice(boosts, _STEPS_PER_CHECK):
+                state = _rank_step(shares, state, free_score, damping, boost)
+            state = materialize(state)
+            release(previous)
+            if state.where(F.col("residual") > tolerance * free_score).isEmpty():
+                break
+    finally:
+        shares.unpersist()
+        release(stored)
+    return state.join(nodes, "a").selectExpr("a AS node", "neighbours", "checked AS score")
 
 
 def _rank_step(
     shares: DataFrame, state: DataFrame, free_score: float, damping: float, boost: float
 ) -> DataFrame:
     """The next scores, beside the ``checked`` ones they came from and the ``residual`` of those."""
+    each_slice = F.expr("explode(sequence(0, slices - 1))")
     gathered = (
-        lookup(shares, state, ["a"], "inner")
+        shares.join(state.withColumn("slice", each_slice), ["a", "slice"])
         .groupBy("b")
         .agg(
             F.expr(f"{free_score!r}D + {damping!r}D * sum(share * score) AS inflow"),
             F.expr("max(IF(a = b, score, NULL)) AS own"),
             F.expr("max(IF(a = b, checked, NULL)) AS earlier"),
+            F.expr("max(IF(a = b, slices, NULL)) AS slices"),
         )
     )
     return gathered.selectExpr(
         "b AS a",
+        "slices",
         f"earlier + {boost!r}D * (inflow - earlier) AS score",
         "own AS checked",
         "abs(inflow - own) AS residual",
