@@ -1,7 +1,7 @@
 """The models beat simple baselines on held-out data, and never learn from it."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -11,7 +11,8 @@ import pytest
 from tests.builders import fact_frame, fact_line, frame, read_rows, write_folder
 from tests.compare import assert_rows
 from tillwise.models.clusters import MEASURES, CustomerClusters
-from tillwise.models.customer_value import RepeatModel, customer_snapshots
+from tillwise.models.customer_value import RepeatModel, SpendModel, customer_snapshots
+from tillwise.models.demand import forecast_demand
 from tillwise.models.recommendations import PRIOR_PEERS, recommend
 from tillwise.queries import predictions
 from tillwise.schemas import FACT
@@ -172,19 +173,50 @@ def test_few_distinct_customers_give_fewer_clusters(spark, spends):
     assert_rows(found, [(spend, 1 if spend == 5 else 2) for spend in spends])
 
 
-def test_planted_keying_errors_are_ranked_for_review(spark, medium_data, tmp_path):
+def test_every_kind_of_odd_invoice_is_ranked_for_review(spark, medium_data, tmp_path):
     fact = read_rows(medium_data, FACT)
     prices = defaultdict(list)
     for line in fact:
         prices[line["product_code"]].append(line["unit_price_gbp"])
-    code = max(prices, key=lambda code: len(prices[code]))
-    usual = sorted(prices[code])[len(prices[code]) // 2]
+    usual = {code: sorted(seen)[len(seen) // 2] for code, seen in prices.items()}
+    *rarer, code = sorted(prices, key=lambda code: len(prices[code]))
     planted = [
-        fact_line("PRICE", code, price=str(usual * 100)),
-        fact_line("UNITS", code, price=str(usual), quantity=500_000),
+        fact_line("PRICE", code, price=str(usual[code] * 100)),
+        fact_line("UNITS", code, price=str(usual[code]), quantity=500_000),
+        fact_line("CANCELLED", code, price=str(usual[code]), quantity=-500_000),
+        *(fact_line("HUGE", other, price="0") for other in rarer[-50:] * 30),
+        *(fact_line("MIX", other, price=str(usual[other])) for other in rarer[:20]),
     ]
     data_dir = write_folder(tmp_path, fact_sales_line=fact + planted)
     result = table(predictions.invoice_anomaly_scores(spark, data_dir), "invoice_no")
+    reasons = {
+        "PRICE": "unusual_price",
+        "UNITS": "unusual_quantity",
+        "CANCELLED": "unusual_quantity",
+        "HUGE": "many_lines",
+        "MIX": "rare_products",
+    }
+    assert set(result.index) == {line["invoice_no"] for line in fact + planted}
     assert sorted(result.review_rank) == list(range(1, len(result) + 1))
-    assert result.review_rank[["PRICE", "UNITS"]].max() <= 0.02 * len(result)
-    assert result.main_reason[["PRICE", "UNITS"]].tolist() == ["unusual_price", "unusual_quantity"]
+    assert result.review_rank[list(reasons)].max() <= 0.02 * len(result)
+    assert result.main_reason[list(reasons)].to_dict() == reasons
+
+
+def test_the_customer_models_learn_from_every_period(spark):
+    days = [date(2023, 12, 31) - timedelta(90 * period) for period in range(12)]
+    fact = fact_frame(spark, *(fact_line(when=str(day)) for day in days))
+    labels = customer_snapshots(fact).select("periods_back", "next_days")
+    assert_rows(labels, [(period, 1) for period in range(11)])
+
+
+@pytest.mark.parametrize("cutoff", ["2023-02-01", "2023-05-01", "2023-08-01", "2023-11-01"])
+def test_the_forecasts_also_hold_at_earlier_cutoffs(spark, large_data, cutoff):
+    fact = read_table(spark, large_data, FACT).where(f"invoice_at < '{cutoff}'")
+    demand = table(forecast_demand(fact), "product_code")
+    errors = demand.sub(demand.actual_units, axis=0).abs().sum()
+    assert errors.forecast_units < errors.prior_units
+
+    snapshots = customer_snapshots(fact)
+    spend = table(SpendModel.fit(snapshots).predict(snapshots), "customer_id").astype(float)
+    assert spend.predicted_spend_gbp.rank().corr(spend.actual_spend_gbp.rank()) >= 0.3
+    assert 0.5 <= spend.predicted_spend_gbp.sum() / spend.actual_spend_gbp.sum() <= 2

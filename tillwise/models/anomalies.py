@@ -1,90 +1,105 @@
 """Invoices that differ from ordinary ones in size, prices or product mix, ranked for review."""
 
+import math
+from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import total
+from tillwise.functions.money import total_where
 from tillwise.functions.rules import is_sale
 from tillwise.models.storage import StoredModel
+from tillwise.operators.joins import overall, salted_lookup
 from tillwise.operators.ordered import SortedRanges, running_sum
 from tillwise.plans.products import median_prices
-from tillwise.sources.folders import materialize
+from tillwise.sources.folders import materialize, release
 
-# Aggregates over an invoice's sales, on a log scale. In each, higher is more suspicious.
+# Aggregates over all of an invoice's lines, on a log scale. In each, higher is more suspicious.
 TRAITS = {
     "many_lines": "ln(count(*))",
-    "large_value": "ln(1 + sum(abs(line_revenue_gbp)))",
+    "large_value": "ln(1 + sum(abs(double(quantity) * unit_price_gbp)))",
     "unusual_price": "max(abs(ln(unit_price_gbp) - ln(median_price)))",
     "unusual_quantity": "max(log_units - usual_log_units)",
-    "rare_products": "-avg(ln(product_lines))",
+    "rare_products": "asinh(sum(rarity) / sqrt(count(*)))",
 }
 
-# Traits that hardly vary, such as prices under a fixed list, are given this much spread.
-MIN_SPREAD = 0.1
+# Traits are counted in levels of this width. Being logarithms, they span a few thousand at most.
+LEVEL_WIDTH = 0.02
 
 
 def invoice_traits(fact: DataFrame) -> DataFrame:
-    """The ``TRAITS`` of every invoice with a priced sale, against each product's norms, stored."""
-    sales = fact.where(is_sale() & F.expr("unit_price_gbp > 0 AND quantity != 0")).withColumn(
-        "log_units", F.expr("ln(abs(double(quantity)))")
-    )
-    norms = (
-        sales.groupBy("product_code")
-        .agg(F.avg("log_units").alias("usual_log_units"), F.count("*").alias("product_lines"))
-        .join(median_prices(sales), "product_code")
+    """The ``TRAITS`` of every invoice against each product's norms, stored.
+
+    Cancellations count by their face value. A trait is 0 where it is below the norm or can't be
+    measured, such as the prices of an invoice that has none.
+    """
+    lines = fact.withColumn("log_units", F.expr("ln(abs(double(quantity)))"))
+    products = lines.groupBy("product_code").agg(
+        F.avg("log_units").alias("usual_log_units"), F.count("*").alias("uses")
     )
-    return materialize(
-        sales.join(materialize(norms), "product_code")
+    usual_log_uses = overall(products, F.expr("sum(uses * ln(uses)) / sum(uses)"))
+    prices = median_prices(fact.where(is_sale() & F.expr("unit_price_gbp > 0")))
+    priced = products.join(prices, "product_code", "left")
+    norms = materialize(priced.withColumn("rarity", usual_log_uses - F.ln("uses")))
+    traits = materialize(
+        salted_lookup(lines, norms, ["product_code"], "sale_line_id")
         .groupBy("invoice_no")
         .agg(
             F.min("invoice_at").alias("invoice_at"),
             F.count("*").alias("line_count"),
-            total("line_revenue_gbp").alias("net_revenue_gbp"),
-            *(F.expr(trait).alias(name) for name, trait in TRAITS.items()),
+            total_where(is_sale(), "line_revenue_gbp").alias("net_revenue_gbp"),
+            *(F.expr(f"round(greatest({value}, 0), 6) AS {name}") for name, value in TRAITS.items()),
         )
     )
+    release(norms)
+    return traits
 
 
 @dataclass(frozen=True)
 class OrdinaryInvoices(StoredModel):
-    """The median of each trait, and its spread up to the 90th percentile.
+    """For each trait and level, the surprise: -log10 of the share of invoices that reach it.
 
-    Percentiles are used because the outliers being sought would inflate a standard deviation.
+    That puts all traits on one scale, on which 3 means one invoice in a thousand.
     """
 
-    medians: dict[str, float]
-    spreads: dict[str, float]
+    surprises: dict[str, list[float]]
 
     @classmethod
     def fit(cls, traits: DataFrame) -> "OrdinaryInvoices":
         """Learn from ``invoice_traits``."""
-        found = traits.agg(*(F.percentile_approx(name, [0.5, 0.9]) for name in TRAITS)).first()
-        levels = {name: pair or (0.0, 0.0) for name, pair in zip(TRAITS, found)}
-        return cls(
-            medians={name: p50 for name, (p50, _) in levels.items()},
-            spreads={name: max(p90 - p50, MIN_SPREAD) for name, (p50, p90) in levels.items()},
-        )
+        values = traits.unpivot([], list(TRAITS), "trait", "value")
+        levels = values.groupBy("trait", F.floor(F.col("value") / LEVEL_WIDTH)).count()
+        counts = {name: Counter() for name in TRAITS}
+        for name, level, invoices in levels.collect():
+            counts[name][level] = invoices
+        return cls({name: _surprises(by_level) for name, by_level in counts.items()})
 
     def rank(self, traits: DataFrame) -> DataFrame:
         """Every invoice with its ``anomaly_score``, its ``main_reason`` and its ``review_rank``.
 
-        Each trait's column says by how many spreads it exceeds its median, so invoices can also be
-        sorted by one trait. The score is the distance that these add up to.
+        Each trait's column holds its surprise, so invoices can also be sorted by one trait. The
+        score is a little above the greatest of these, the more so the closer the others come.
         """
-        excess = {
-            name: F.greatest((F.col(name) - self.medians[name]) / self.spreads[name], F.lit(0.0))
-            for name in TRAITS
-        }
-        reasons = (
-            F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excess.items()
-        )
-        scored = traits.select(
-            *(name for name in traits.columns if name not in TRAITS),
-            *(size.alias(name) for name, size in excess.items()),
-            F.round(F.sqrt(sum(size * size for size in excess.values())), 6).alias("anomaly_score"),
-            F.greatest(*reasons)["name"].alias("main_reason"),
+        surprising = traits.withColumns({name: self._surprise(name) for name in TRAITS})
+        reasons = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS)
+        score = F.log10(sum(F.pow(F.lit(10), name) for name in TRAITS))
+        scored = surprising.withColumns(
+            {"anomaly_score": F.round(score, 6), "main_reason": F.greatest(*reasons)["name"]}
         )
         ranked = SortedRanges.of(scored, [F.desc("anomaly_score"), "invoice_no"])
         return ranked.with_columns(review_rank=running_sum(F.lit(1))).rows
+
+    def _surprise(self, trait: str) -> Column:
+        """That of the trait's level, plus the excess over it, which goes on beyond all levels."""
+        known = self.surprises[trait]
+        level = F.least(F.floor(F.col(trait) / LEVEL_WIDTH), F.lit(len(known) - 1)).cast("int")
+        by_level = F.expr(f"array({', '.join(f'{surprise!r}D' for surprise in known)})")
+        return by_level[level] + F.col(trait) - level * LEVEL_WIDTH
+
+
+def _surprises(invoices_by_level: Counter) -> list[float]:
+    downwards = range(max(invoices_by_level, default=-1), -1, -1)
+    reaching = list(accumulate(invoices_by_level[level] for level in downwards))
+    return [round(math.log10(reaching[-1] / count), 6) for count in reversed(reaching)] or [0.0]

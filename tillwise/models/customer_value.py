@@ -1,7 +1,7 @@
 """Whether each customer will buy again in the next 90 days, and how much they will spend.
 
-Both models learn from the past: customers are described as they stood one to four periods
-before the cutoff, and labelled with what they did in the period that followed.
+Both models learn from the past: customers are described as they stood at the start of every
+period before the cutoff, and labelled with what they did in that period.
 """
 
 import math
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import total, total_where
-from tillwise.models.history import aged_purchases, seasonal_factor
+from tillwise.models.history import YEAR_DAYS, aged_purchases, seasonal_factor
 from tillwise.models.storage import StoredModel
 from tillwise.sources.folders import materialize
 
 PERIOD_DAYS = 90
-TRAINING_PERIODS = 4
+PERIODS_PER_YEAR = round(YEAR_DAYS / PERIOD_DAYS)
 
 FEATURES = {
     "recency": "ln(1 + recency)",
@@ -40,10 +40,12 @@ def customer_snapshots(fact: DataFrame, holdout_days: int = PERIOD_DAYS) -> Data
     there they serve evaluation only.
     """
     purchases = aged_purchases(fact, holdout_days).where("customer_id IS NOT NULL")
+    # A day labels the snapshot before it and describes all later ones.
+    earliest = F.greatest(F.floor(F.col("age") / PERIOD_DAYS) + 1, F.lit(0))
     days = (
         purchases.groupBy("customer_id", "age")
         .agg(total("line_revenue_gbp").alias("spend"))
-        .withColumn("periods_back", F.expr(f"explode(sequence(0, {TRAINING_PERIODS}))"))
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), earliest)))
         .withColumn("age", F.expr(f"age - periods_back * {PERIOD_DAYS}"))
     )
     past = F.expr("age >= 0")
@@ -108,7 +110,7 @@ class SpendModel(StoredModel):
     def fit(cls, snapshots: DataFrame) -> "SpendModel":
         """Learn from the training rows of ``customer_snapshots``."""
         weights = _fit_logistic(snapshots, F.col("next_days") / PERIOD_DAYS, guess=1 / PERIOD_DAYS)
-        a_year_ago = F.col("periods_back") == TRAINING_PERIODS
+        a_year_ago = F.col("periods_back") == PERIODS_PER_YEAR
         day_spend, observed, expected = snapshots.agg(
             F.expr("avg(greatest(double(spend), 0) / days) FILTER (WHERE periods_back = 0)"),
             F.sum(F.when(a_year_ago, F.col("next_days"))),
