@@ -11,7 +11,7 @@ from tillwise.functions.money import total
 from tillwise.functions.rules import is_sale
 from tillwise.operators.graph import connected_components
 from tillwise.operators.joins import lookup
-from tillwise.operators.ranking import most_frequent
+from tillwise.operators.ranking import most_frequent, top_rows
 from tillwise.sources.folders import materialize
 
 
@@ -67,34 +67,36 @@ def code_families(lines: DataFrame) -> DataFrame:
 
 
 def lost_leading_zeros(lines: DataFrame) -> DataFrame:
-    """The numeric codes that equal another code without its leading zeros.
+    """The numeric codes that are another code without its leading zeros.
 
-    A spreadsheet strips those zeros, which splits a product's sales over two codes. The
-    ``repaired_code`` is the padded one with the most lines. ``same_description`` says whether
-    their usual descriptions agree, and is null if either has none.
+    A spreadsheet strips those zeros, which splits a product's sales over two codes. But a short
+    code may also be a product of its own, so its lines must bear the repair out. A line matches a
+    padded code that was sold under its description or, if it has none, at its price. A code is
+    listed if most of its lines match, and ``repaired_code`` is the one that most of them match.
     """
-    descriptions = (
+    described = F.upper(F.nullif("description", F.lit("")))
+    clues = materialize(
         lines.where(F.col("stock_code").rlike(r"\A[0-9]++\z"))
-        .groupBy("stock_code", "description")
-        .agg(F.count("*").alias("lines"), total("line_revenue_gbp").alias("revenue"))
-    )
-    usual = F.expr("min(IF(description != '', struct(-lines, description), NULL)).description")
-    codes = materialize(
-        descriptions.groupBy("stock_code").agg(
-            F.sum("lines").alias("line_count"),
-            total("revenue").alias("revenue_gbp"),
-            usual.alias("description"),
+        .groupBy("stock_code", described.alias("name"), F.expr("string(unit_price_gbp) AS price"))
+        .agg(
+            F.count("*").alias("lines"),
+            total("line_revenue_gbp").alias("revenue"),
+            F.bool_or(is_sale()).alias("sold"),
         )
     )
-    originals = (
-        codes.where("stock_code LIKE '0%'")
-        .groupBy(F.expr("trim(LEADING '0' FROM stock_code)").alias("stock_code"))
-        .agg(F.expr("min(struct(-line_count, stock_code, description)) AS original"))
+    originals = clues.where("sold AND stock_code LIKE '0%'").selectExpr(
+        "trim(LEADING '0' FROM stock_code) AS stock_code",
+        "stock_code AS repaired_code",
+        "explode(array(name, price)) AS clue",
+    )
+    best = (
+        clues.selectExpr("stock_code", "coalesce(name, price) AS clue", "lines")
+        .join(originals.distinct(), ["stock_code", "clue"])
+        .groupBy("stock_code", "repaired_code")
+        .agg(F.sum("lines").alias("matching_lines"))
+        .transform(top_rows, [F.desc("matching_lines"), "repaired_code"], 1, by=["stock_code"])
     )
-    return codes.join(originals, "stock_code").selectExpr(
-        "stock_code",
-        "original.stock_code AS repaired_code",
-        "description = original.description AS same_description",
-        "line_count",
-        "revenue_gbp",
+    codes = clues.groupBy("stock_code").agg(
+        F.sum("lines").alias("line_count"), total("revenue").alias("revenue_gbp")
     )
+    return best.drop("place").join(codes, "stock_code").where("2 * matching_lines > line_count")

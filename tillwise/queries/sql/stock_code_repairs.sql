@@ -1,21 +1,19 @@
 -- uses: distinct_lines
-WITH usual AS (
-    SELECT stock_code, description
+WITH padded AS (
+    SELECT stock_code AS repaired_code, list(DISTINCT upper(description)) AS names,
+           list(DISTINCT unit_price_gbp) AS prices
     FROM distinct_lines
-    WHERE description != ''
-    GROUP BY stock_code, description
-    QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY count(*) DESC, description) = 1
-), codes AS (
-    SELECT stock_code, usual.description, count(*) AS line_count,
-           sum(line_revenue_gbp) AS revenue_gbp
-    FROM distinct_lines LEFT JOIN usual USING (stock_code)
-    WHERE regexp_full_match(stock_code, '\d+')
-    GROUP BY ALL
+    WHERE revenue_eligible AND regexp_full_match(stock_code, '0\d*')
+    GROUP BY stock_code
+), evidence AS (
+    SELECT stock_code, repaired_code,
+           count(*) FILTER (if(description != '', upper(description) IN names,
+                               unit_price_gbp IN prices)) AS matching_lines,
+           count(*) AS line_count, sum(line_revenue_gbp) AS revenue_gbp
+    FROM distinct_lines JOIN padded ON stock_code = ltrim(repaired_code, '0')
+    GROUP BY stock_code, repaired_code
 )
-SELECT short.stock_code, padded.stock_code AS repaired_code,
-       short.description = padded.description AS same_description,
-       short.line_count, short.revenue_gbp
-FROM codes AS short JOIN codes AS padded
-  ON ltrim(padded.stock_code, '0') = short.stock_code AND padded.stock_code != short.stock_code
-QUALIFY row_number() OVER (PARTITION BY short.stock_code
-                           ORDER BY padded.line_count DESC, padded.stock_code) = 1
+SELECT *
+FROM evidence
+WHERE 2 * matching_lines > line_count
+QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY matching_lines DESC, repaired_code) = 1
