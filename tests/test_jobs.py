@@ -6,10 +6,12 @@ The damaged files and exports are made up for the tests.
 import csv
 import json
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.builders import (
     HEADER,
@@ -24,6 +26,7 @@ from tests.builders import (
 from tests.compare import assert_rows
 from tests.stops import stopped_at
 from tillwise.jobs import batch, merge
+from tillwise.jobs.compaction import Compaction, FactTable
 from tillwise.jobs.incremental import GrowingStar
 from tillwise.jobs.ingest import FileIngest
 from tillwise.jobs.lookups import FactLookups
@@ -31,7 +34,7 @@ from tillwise.jobs.warehouse import Warehouse
 from tillwise.plans import checks, cleaning, merges, sales
 from tillwise.schemas import DELIVERIES, FACT, MissingColumnsError
 from tillwise.sources.exports import write_csv
-from tillwise.sources.jdbc import Database, embedded_database
+from tillwise.sources.jdbc import Database, Declarations, embedded_database
 from tillwise.sources.parts import AppendTable
 from tillwise.sources.tables import read_table
 
@@ -161,35 +164,107 @@ class TestDatabase:
         with pytest.raises(ValueError, match="address"):
             Database("")
 
-    def test_a_rerun_leaves_each_row_once_and_unchanged(self, spark):
+    @staticmethod
+    def assert_holds(spark, database, star):
+        for name, rows in star.items():
+            assert_rows(database.read(spark, name), rows)
+
+    @pytest.fixture
+    def jvm_with_daylight_saving(self, spark):
+        zones = spark.sparkContext._jvm.java.util.TimeZone
+        usual = zones.getDefault()
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        yield
+        zones.setDefault(usual)
+
+    def test_a_rerun_leaves_each_row_once_and_unchanged(self, spark, jvm_with_daylight_saving):
         star = star_of(
             spark,
             fact_line(price="0.0001", when="2023-03-12 02:30:00.000001", customer=2**63 - 1),
             fact_line(product="\N{TEACUP WITHOUT HANDLE}" * 40_000, customer=None, country="x "),
         )
-        database = embedded_database(spark)
+        database = replace(embedded_database(spark), constrained=False)
         database.load_star(star_of(spark, fact_line(product="OLD")))
-        with stopped_at(Database, "_fill", lambda _, name, rows: name == FACT):
+        with stopped_at(Database, "_stage", lambda _, name, rows: name == FACT):
             database.load_star(star)
         database.load_star({name: rows.select(*rows.columns[::-1]) for name, rows in star.items()})
-        for name, rows in star.items():
-            assert_rows(database.read(spark, name), rows)
+        self.assert_holds(spark, database, star)
+        hours = spark.read.jdbc(database.url, f'(SELECT hour("invoice_at") h FROM {FACT}) AS t')
+        assert_rows(hours, [(2,), (0,)])
 
-    def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(self, spark, monkeypatch):
-        star = star_of(spark, fact_line())
+    def test_refused_and_failed_loads_leave_the_previous_one(self, spark):
+        good, new = star_of(spark, fact_line(country="")), star_of(spark, fact_line(product="NEW"))
+        database = embedded_database(spark)
+        database.load_star(good)
+        with pytest.raises(checks.RefusedLoadError, match="product_code foreign_key: 1"):
+            database.load_star({**good, FACT: new[FACT]})
+        with pytest.raises(ValueError, match="lacks dim_date"):
+            database.load_star({FACT: new[FACT]})
+        with pytest.raises(ZeroDivisionError):
+            database.load_star(new, before_commit=lambda: 1 / 0)
+        self.assert_holds(spark, database, good)
+        database.load_star(new)
+        self.assert_holds(spark, database, new)
+
+    def test_the_database_itself_declares_and_enforces_the_rules(self, spark):
+        good = star_of(spark, fact_line())
         database = embedded_database(spark)
+        database.load_star(good)
+        assert database.declarations(spark, FACT) == Declarations("sale_line_id", 12, 3)
+        assert database.declarations(spark, "dim_date") == Declarations("date_key", 9, 0)
+        fifth_quarter = good["dim_date"].replace(2, 5, "quarter")
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            replace(database, constrained=False).load_star({**good, "dim_date": fifth_quarter})
+        self.assert_holds(spark, database, good)
+
+    def test_only_the_chunk_of_a_repeated_task_is_sent_afresh(self, spark, monkeypatch):
+        star = star_of(spark, *[fact_line()] * 40)
+        database = replace(embedded_database(spark), connections=2, rows_per_chunk=10)
+        send, sent = Database._send, []
+
+        def repeat_the_first_task(self, name, rows, chunks):
+            send(self, name, rows, chunks)
+            if name == FACT:
+                sent.append(chunks)
+                if len(sent) == 1:
+                    send(self, name, rows, chunks[:1])
+
+        monkeypatch.setattr(Database, "_send", repeat_the_first_task)
         database.load_star(star)
-        empty, skipped = Database._empty, []
+        assert sent == [[0, 1], [2, 3], [0]]
+        self.assert_holds(spark, database, star)
 
-        def keep_the_fact_once(self, name, rows):
-            if name == FACT and not skipped:
-                skipped.append(name)
-            else:
-                empty(self, name, rows)
 
-        monkeypatch.setattr(Database, "_empty", keep_the_fact_once)
-        database.load_star(star)
-        assert_rows(database.read(spark, FACT), star[FACT])
+class TestCompaction:
+    DAYS = [f"2023-01-{day:02d}" for day in range(1, 8)] + ["2023-02-01"] * 2 + ["2023-03-01"] * 5
+
+    @pytest.fixture
+    def fact(self, spark):
+        return star_of(spark, *(fact_line(when=day) for day in self.DAYS))[FACT]
+
+    def test_only_months_with_many_or_large_files_are_rewritten(self, spark, fact, tmp_path):
+        table = FactTable(spark, str(tmp_path / "the fact"))
+        table.append(fact, by_day=True)
+        with stopped_at(FactTable, "_publish", lambda *_: True):
+            table.compact(max_lines=4)
+        assert_rows(table.read(), fact)
+
+        assert table.compact(max_lines=4) == Compaction([date(2023, 1, 1), date(2023, 3, 1)], [])
+        assert table.compact(max_lines=4) == Compaction([], [])
+        assert_rows(table.read(), fact)
+        months = table.months().collect()
+        assert all(month.most_lines <= 4 and month.file_count <= 4 for month in months)
+        assert len(list(tmp_path.rglob("*.parquet"))) == sum(month.file_count for month in months)
+
+    def test_files_of_earlier_runs_are_replaced_but_not_removed(self, spark, fact, tmp_path):
+        FactTable(spark, str(tmp_path)).append(fact.coalesce(1))
+        [mixed] = tmp_path.rglob("*.parquet")
+        table = FactTable(spark, str(tmp_path))
+        compaction = table.compact()
+        assert len(compaction.months) == 3
+        assert compaction.expired_files == [str(mixed)] and mixed.exists()
+        table.append(fact.limit(1))
+        assert_rows(table.read(), fact.union(fact.limit(1)))
 
 
 class TestIngest:
@@ -241,7 +316,7 @@ class TestGrowingStar:
         raw = [raw_line(stockcode="B"), raw_line(customerid=None), raw_line(stockcode="A")]
         lines = cleaning.distinct_lines(raw_frame(spark, *raw))
 
-        with stopped_at(AppendTable, "write_part", lambda table, *_: table.path.endswith(FACT)):
+        with stopped_at(FactTable, "append", lambda *_: True):
             growing.load(lines)
         assert_sound(growing.read())
         growing.load(lines)

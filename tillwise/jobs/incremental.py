@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.jobs.compaction import FactTable
 from tillwise.operators.joins import found_in, usually_empty
 from tillwise.plans.star import dimensions, fact_table
 from tillwise.schemas import DIMENSION_KEYS, FACT, STAR_SCHEMAS
 from tillwise.session import for_each_table
-from tillwise.sources.folders import materialize
+from tillwise.sources.folders import materialize, temporary_tables
 from tillwise.sources.parts import AppendTable
 from tillwise.sources.tables import Star
 
@@ -28,9 +29,9 @@ class GrowingStar:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.tables = {
-            name: AppendTable(spark, f"{location}/{name}", schema)
-            for name, schema in STAR_SCHEMAS.items()
-        }
+            name: AppendTable(spark, f"{location}/{name}", STAR_SCHEMAS[name])
+            for name in DIMENSION_KEYS
+        } | {FACT: FactTable(spark, f"{location}/{FACT}")}
 
     def read(self) -> Star:
         """The tables as they are now. Later loads don't show in the result."""
@@ -41,10 +42,11 @@ class GrowingStar:
 
         def copy(name: str, rows: DataFrame) -> None:
             if not self.tables[name].part_numbers():
-                self.tables[name].write_part(0, rows)
+                self.tables[name].append(rows)
 
         for_each_table(star, copy)
 
+    @temporary_tables()
     def load(self, lines: DataFrame) -> None:
         """Add the lines that the fact lacks, and first the dimension rows that they need.
 
