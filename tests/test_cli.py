@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from tests.builders import HEADER, fact_frame, fact_line, star_rows, write_folder
+from tests.compare import assert_rows
 from tillwise import cli
 from tillwise.jobs.incremental import GrowingStar
 from tillwise.jobs.ingest import FileIngest
@@ -70,6 +71,44 @@ def test_query_saves_its_result(spark, run, small_data, tmp_path):
     assert read_table(spark, str(tmp_path), "kpi_overview").count() == 1
 
 
+def test_a_querys_own_outputs_go_to_the_same_folder(spark, run, small_data, tmp_path):
+    for name in ("repeat_purchase_model", "clean_lines"):
+        assert run("query", name, small_data, "--output", tmp_path) == 0
+        assert read_table(spark, str(tmp_path), name).count() > 0
+    assert (tmp_path / "repeat_model").exists()
+
+
+def test_queries_run_on_what_any_job_wrote(spark, run, inbox, tmp_path):
+    exports, warehouse, star = (tmp_path / name for name in ("exports", "warehouse", "star"))
+    assert run("batch", inbox, exports) == 0
+    assert run("refresh", exports, f"test_{uuid.uuid4().hex}", "--location", warehouse) == 0
+    assert run("append", inbox, star) == run("compact", star) == 0
+    for folder in (exports, warehouse, star):
+        assert run("query", "kpi_overview", folder, "--output", tmp_path) == 0
+        assert_rows(read_table(spark, str(tmp_path), "kpi_overview"), [(20, 1, 1, 20.0)])
+    assert run("query", "top_countries_by_lines", exports, "--output", tmp_path) == 0
+
+
+def test_lines_are_cleaned_once_for_any_number_of_reports(spark, run, inbox, tmp_path, capsys):
+    stored, reports = tmp_path / "stored", tmp_path / "reports"
+    assert run("report", stored, reports) == 1 and not reports.exists()
+    assert run("clean", inbox, stored) == 0
+    (inbox / "till.csv").write_text("changed")
+    assert run("report", stored, reports, "--only", "monthly_kpis", "analysis_summary") == 0
+    assert sorted(path.name for path in reports.iterdir()) == ["analysis_summary", "monthly_kpis"]
+    assert run("query", "top_products", stored) == 0
+    assert "Tray" in capsys.readouterr().out
+
+
+def test_one_command_takes_raw_lines_to_warehouse_reports(spark, run, inbox, tmp_path):
+    (inbox / "blank.csv").write_text(f"{HEADER}\n2,0042,Tray,1,2024-01-05,5,7, \n")
+    output, namespace = tmp_path / "out", f"test_{uuid.uuid4().hex}"
+    assert run("load", inbox, output, namespace) == 0
+    countries = read_table(spark, str(output / "reports"), "country_revenue")
+    assert_rows(countries, [("Gault", 20, 1, 1), ("", 5, 1, 1)])
+    assert run("refresh", output / "exports", f"{namespace}_again", "--keep-empty") == 0
+
+
 def test_mistakes_are_reported_without_a_traceback(run, tmp_path, capsys, monkeypatch):
     monkeypatch.delenv(cli.URL_VARIABLE, raising=False)
     assert run("export-db", tmp_path) == 1

@@ -6,21 +6,25 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.batch import run_batch
+from tillwise.jobs import batch, reports
+from tillwise.jobs.compaction import FactTable
 from tillwise.jobs.incremental import GrowingStar
 from tillwise.jobs.ingest import FileIngest
 from tillwise.jobs.warehouse import Warehouse
+from tillwise.plans.checks import RefusedLoadError
 from tillwise.plans.cleaning import distinct_lines
+from tillwise.queries import inputs
 from tillwise.queries.listing import all_queries
-from tillwise.schemas import MissingColumnsError
+from tillwise.schemas import FACT, MissingColumnsError
 from tillwise.session import build_session
+from tillwise.sources.csv_records import MalformedCsvError
 from tillwise.sources.exports import read_star_export
-from tillwise.sources.folders import materialize
+from tillwise.sources.folders import materialize, output_folder
 from tillwise.sources.jdbc import Database
-from tillwise.sources.raw import SourceFormat, read_deliveries, read_raw_lines
-from tillwise.sources.tables import read_star, write_table
+from tillwise.sources.raw import read_deliveries, read_raw_lines
+from tillwise.sources.tables import write_table
 from tillwise.streaming import fact_lines, raw_lines
 
 URL_VARIABLE = "TILLWISE_JDBC_URL"
@@ -36,6 +40,8 @@ STREAM_JOBS = {
     "quick-cancellations": fact_lines.QuickCancellations,
 }
 
+_BAD_INPUT = (FileNotFoundError, MalformedCsvError, MissingColumnsError, RefusedLoadError)
+
 
 class CommandError(Exception):
     """A command can't do what it was asked to, for a reason that the user can put right."""
@@ -46,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         args.command(spark or build_session(args.master), args)
-    except (CommandError, FileNotFoundError, MissingColumnsError) as problem:
+    except (CommandError, *_BAD_INPUT) as problem:
         print(f"tillwise: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -54,17 +60,37 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean and analyse raw lines, export the results, and print the quality report."""
-    outputs = run_batch(spark, args.source, args.output, _source_format(args))
+    outputs = batch.run_batch(spark, args.source, args.output, args.date_pattern)
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true'))"
     print(outputs.quality.selectExpr(as_json).first()[0])
 
 
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the clean lines, for any number of later reports and queries."""
+    batch.write_clean_lines(_raw_lines(spark, args, args.output), args.output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write metric tables, the summary and profiles from stored clean lines."""
+    reports.report_on_lines(spark, args.lines, args.output, args.only or reports.LINE_REPORTS)
+
+
+def _export_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean raw lines and export just the four star tables, keeping empty text apart from null."""
+    batch.export_star(_raw_lines(spark, args, args.output), args.output)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload a warehouse namespace from the four CSV exports of a star, all or nothing."""
-    outcome = Warehouse(spark, args.namespace, args.location).refresh(args.exports)
-    if not outcome.accepted:
-        broken = (f"{table}.{column} {rule}: {n}" for table, rule, column, n in outcome.violations)
-        raise CommandError("the export was refused\n" + "\n".join(broken))
+    warehouse = Warehouse(spark, args.namespace, args.location)
+    if violations := warehouse.refresh(args.exports, args.keep_empty).violations:
+        raise RefusedLoadError(violations)
+    print(f"Loaded into {warehouse.location}")
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export raw lines as a star, reload a warehouse from it, and write the warehouse's reports."""
+    reports.load_and_report(spark, args.source, args.output, args.namespace, args.date_pattern)
 
 
 def _export_db(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,36 +110,55 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean raw lines and add the new ones to a growing star."""
-    raw = read_raw_lines(spark, args.source, _source_format(args))
+    raw = _raw_lines(spark, args, args.location)
     star = GrowingStar(spark, args.location)
     if args.start_from:
-        star.seed(read_star(spark, args.start_from))
+        star.seed(inputs.star(spark, args.start_from))
+    batch.set_overflows_aside(raw, args.location)
     star.load(materialize(distinct_lines(raw)))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small fact files of a growing star, and print the files that can now be expired."""
+    table = FactTable(spark, f"{args.location}/{FACT}")
+    if not table.part_numbers():
+        raise CommandError(f"no fact table under {args.location}")
+    for file in table.compact(args.max_lines).expired_files:
+        print(file)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the Parquet files that arrive in an inbox."""
-    job_type = STREAM_JOBS[args.job]
-    if job_type is not raw_lines.UnknownProducts:
-        job = job_type(spark, args.location)
-    elif args.products:
-        job = job_type(spark, args.location, spark.read.parquet(args.products))
-    else:
-        raise CommandError("give the product dimension with --products")
+    job_type, options = STREAM_JOBS[args.job], {}
+    if job_type is raw_lines.UnknownProducts:
+        if not args.products:
+            raise CommandError("give the product dimension with --products")
+        options["dim_product"] = spark.read.parquet(args.products)
+    if has_watermark := job_type is fact_lines.QuickCancellations:
+        options["max_delay"] = args.max_delay
+    job = job_type(spark, args.location, **options)
     job.start(job.read_inbox(args.inbox, args.max_bytes), args.every).awaitTermination()
+    if has_watermark and (late := job.late_lines().count()):
+        print(f"tillwise: {late} lines so far came over {args.max_delay} late", file=sys.stderr)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder, and show or save its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    """Run a ready-made query on a data folder or a job's output, and show or save its result."""
+    query = all_queries()[args.name]
+    writes = "output" in inspect.signature(query).parameters
+    options = {"output": output_folder(spark, args.output)} if writes else {}
+    result = query(spark, args.data_dir, **options)
     if args.output:
-        write_table(result, args.output, args.name)
-    else:
-        result.show(truncate=False)
+        # The query may have written this very table, and be reading its result from there.
+        write_table(materialize(result) if writes else result, args.output, args.name)
+        return
+    result.show(truncate=False)
+    if writes:
+        print(f"Further outputs are in {options['output']}")
 
 
-def _source_format(args: argparse.Namespace) -> SourceFormat:
-    return SourceFormat(multi_line=not args.single_line, date_pattern=args.date_pattern)
+def _raw_lines(spark: SparkSession, args: argparse.Namespace, quarantine: str) -> DataFrame:
+    return read_raw_lines(spark, args.source, args.date_pattern, quarantine)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,22 +175,31 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     source = "CSV or Parquet file or folder of raw lines"
-    exports = "output folder of the batch job"
+    exports = "output folder of the batch or export-star command"
     location = "folder that holds the job's tables"
-
-    batch = command("batch", _batch, source=source, output="folder for the exports and reports")
-    append = command("append", _append, source=source, location=location)
-    append.add_argument("--start-from", help="folder with a Parquet star to copy on the first run")
-    for reader in (batch, append):
-        reader.add_argument(
-            "--single-line",
-            action="store_true",
-            help="no CSV field holds a line break, so large files can be read in parallel",
-        )
+    output = "folder for the exports and reports"
+    namespace = "catalog namespace"
+
+    readers = [
+        command("batch", _batch, source=source, output=output),
+        command("clean", _clean, source=source, output="folder for the clean lines"),
+        command("export-star", _export_star, source=source, output="folder for the exports"),
+        command("load", _load, source=source, output=output, namespace=namespace),
+        append := command("append", _append, source=source, location=location),
+    ]
+    append.add_argument("--start-from", help="folder with a star to copy on the first run")
+    for reader in readers:
         reader.add_argument("--date-pattern", help='for dates not in ISO form, say "M/d/yyyy H:mm"')
 
-    refresh = command("refresh", _refresh, exports=exports, namespace="catalog namespace")
+    report = command("report", _report, lines="output folder of the clean command", output=output)
+    report.add_argument("--only", nargs="+", choices=reports.LINE_REPORTS, help="by default all")
+
+    refresh = command("refresh", _refresh, exports=exports, namespace=namespace)
     refresh.add_argument("--location", help=f"{location}; by default Spark's warehouse folder")
+    refresh.add_argument("--keep-empty", action="store_true", help='read "" as text, not as null')
+
+    compact = command("compact", _compact, location="folder of a star that append has loaded")
+    compact.add_argument("--max-lines", type=int, default=1_000_000, help="the most in one file")
 
     command("ingest", _ingest, inbox="folder of delivered CSV files", location=location)
 
@@ -163,9 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
     stream.add_argument("--max-bytes", type=int, help="the most input to take into one batch")
     stream.add_argument("--products", help="the product dimension, for unknown-products")
+    stream.add_argument(
+        "--max-delay", default="1 hour", help="how late a line may be, for quick-cancellations"
+    )
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
-    query.add_argument("data_dir", help="folder of Parquet tables")
-    query.add_argument("--output", help="save the result in this folder instead of showing it")
+    query.add_argument("data_dir", help="folder of Parquet tables, or one that a job wrote")
+    query.add_argument("--output", help="save the result, and all else, in this folder")
     return parser

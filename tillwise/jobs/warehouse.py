@@ -21,6 +21,10 @@ from tillwise.sources.exports import read_star_export
 from tillwise.sources.folders import make_folder
 from tillwise.sources.tables import Star
 
+PUBLISHED_LOADS = "published_loads"
+
+_LOAD_COLUMNS = "load_no BIGINT, load_id STRING"
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -49,7 +53,7 @@ class Warehouse:
         self.namespace = namespace
         default_location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}.db"
         self.location = make_folder(spark, location or default_location)
-        self._published = f"{namespace}.published_loads"
+        self._published = f"{namespace}.{PUBLISHED_LOADS}"
         self._create_if_absent()
         self._catch_up()
 
@@ -58,9 +62,12 @@ class Warehouse:
         self._catch_up()
         return {name: self.spark.table(f"{self.namespace}.{name}") for name in STAR_SCHEMAS}
 
-    def refresh(self, export_folder: str) -> Refresh:
-        """Replace all four tables by their CSV exports, unless these break a constraint."""
-        exports = read_star_export(self.spark, export_folder)
+    def refresh(self, export_folder: str, keep_empty: bool = False) -> Refresh:
+        """Replace all four tables by their CSV exports, unless these break a constraint.
+
+        Empty text counts as null, unless it is quoted and ``keep_empty`` is set.
+        """
+        exports = read_star_export(self.spark, export_folder, keep_empty)
         load_id = uuid.uuid4().hex
         offered = for_each_table(exports, lambda name, rows: self._stage(load_id, name, rows))
         broken = constraint_violations(offered).where("violations > 0")
@@ -99,7 +106,7 @@ class Warehouse:
         sql = self.spark.sql
         latest_load = f"SELECT max_by(load_id, load_no) FROM {self._published}"
         sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION {_literal(self.location)}")
-        self._create_table(self._published, "published_loads", "load_no BIGINT, load_id STRING")
+        self._create_table(self._published, PUBLISHED_LOADS, _LOAD_COLUMNS)
         for name, schema in STAR_SCHEMAS.items():
             view = f"{self.namespace}.{name}"
             self._create_table(
@@ -118,5 +125,13 @@ class Warehouse:
         )
 
 
+def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table of the latest load under a warehouse's ``location``, without using the catalog."""
+    loads = spark.read.schema(_LOAD_COLUMNS).parquet(f"{location}/{PUBLISHED_LOADS}")
+    latest = loads.orderBy(F.desc("load_no")).take(1)
+    paths = (f"{location}/{name}/load_id={load.load_id}" for load in latest)
+    return spark.read.schema(STAR_SCHEMAS[name]).parquet(*paths)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

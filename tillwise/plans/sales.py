@@ -166,6 +166,13 @@ def country_performance(lines: DataFrame) -> DataFrame:
     )
 
 
+def country_revenue(fact: DataFrame) -> DataFrame:
+    """The ``country_performance`` under the warehouse's names, best first."""
+    names = {"invoice_count": "order_count", "customer_count": "identified_purchasing_customers"}
+    countries = country_performance(fact).withColumnsRenamed(names)
+    return countries.orderBy(F.desc("revenue_gbp"), "country")
+
+
 def top_countries(countries: DataFrame, count: int = 10) -> DataFrame:
     """The best rows of a stored ``country_performance``, with their share of all revenue."""
     best = top_rows(countries, [F.desc("revenue_gbp"), "country"], count)

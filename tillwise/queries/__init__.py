@@ -2,7 +2,8 @@
 
 The folder holds Parquet tables named ``<table>.parquet``: the raw ``invoice_lines``, the delivered
 ``invoice_files``, the four warehouse tables and their four ``staged_`` counterparts. A query reads
-only those it needs.
+only those it needs. In place of raw lines or warehouse tables, it takes the clean lines or the
+star that a job wrote into the folder.
 
 A query that also writes something takes an ``output`` folder. Without one it writes to a new
 folder under ``spark.checkpoint.dir``.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs.batch import LINES_EXPORT
+from tillwise.jobs.batch import LINES_EXPORT, write_clean_lines
 from tillwise.plans import cleaning, deliveries, profiling
 from tillwise.queries import inputs
 from tillwise.schemas import CLEAN_LINES, LINE_FIELDS
@@ -40,8 +40,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None
 
 def clean_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the valid, distinct, described and classified lines as a table."""
-    clean = inputs.clean_lines(spark, data_dir)
-    return write_table(clean, output_folder(spark, output), "clean_lines")
+    return write_clean_lines(inputs.raw_lines(spark, data_dir), output_folder(spark, output))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,14 +57,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation, extremes and exact percentiles of quantity, price and line revenue."""
-    return profiling.numeric_profile(inputs.distinct_lines(spark, data_dir))
+    return profiling.numeric_profile(inputs.lines(spark, data_dir))
 
 
 def flag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines per combination of the cancellation, return and eligibility flags."""
-    return profiling.flag_breakdown(inputs.distinct_lines(spark, data_dir))
+    return profiling.flag_breakdown(inputs.lines(spark, data_dir))
 
 
 def top_countries_by_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most clean lines."""
-    return profiling.top_countries_by_lines(inputs.distinct_lines(spark, data_dir))
+    return profiling.top_countries_by_lines(inputs.lines(spark, data_dir))

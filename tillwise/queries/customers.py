@@ -13,13 +13,13 @@ from tillwise.sources.folders import output_folder
 
 def customer_rfm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each purchasing customer's recency, frequency and spend scores and their segment."""
-    scores = rfm.scores(inputs.distinct_lines(spark, data_dir))
+    scores = rfm.scores(inputs.lines(spark, data_dir))
     return batch.export_metric(scores, output_folder(spark, output), "customer_rfm")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export customers, spend and purchase frequency per segment."""
-    segments = rfm.segment_totals(rfm.scores(inputs.distinct_lines(spark, data_dir)))
+    segments = rfm.segment_totals(rfm.scores(inputs.lines(spark, data_dir)))
     return batch.export_metric(segments, output_folder(spark, output), "customer_segments")
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.plans import dashboard, estimates, rfm
 from tillwise.queries import inputs
 from tillwise.sources.folders import materialize, output_folder
-from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.tables import write_table
 
 
 def sliced_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page for every choice of year, quarter and country."""
-    dim_date = read_table(spark, data_dir, "dim_date")
+    dim_date = inputs.star_table(spark, data_dir, "dim_date")
     return dashboard.overview_slices(inputs.fact(spark, data_dir), dim_date)
 
 
@@ -21,7 +21,7 @@ def sliced_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_customer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer page for every choice of country and segment."""
-    lines = materialize(inputs.distinct_lines(spark, data_dir).drop("stock_code", "description"))
+    lines = materialize(inputs.lines(spark, data_dir).drop("stock_code", "description"))
     return dashboard.customer_slices(lines, rfm.scores(lines))
 
 

@@ -1,11 +1,16 @@
-"""The inputs that most queries start from."""
+"""The inputs that most queries start from, in any of the layouts that the jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.jobs.batch import CLEAN_TABLE, LINES_EXPORT
+from tillwise.jobs.incremental import GrowingStar
+from tillwise.jobs.warehouse import PUBLISHED_LOADS, read_published
 from tillwise.operators.layout import spread
 from tillwise.plans import cleaning
-from tillwise.schemas import FACT
-from tillwise.sources.tables import read_table
+from tillwise.schemas import CLEAN_LINES, FACT, STAR_SCHEMAS
+from tillwise.sources.exports import read_csv
+from tillwise.sources.folders import exists
+from tillwise.sources.tables import Star, read_table, table_path
 
 RAW_TABLE = "invoice_lines"
 
@@ -15,19 +20,24 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, RAW_TABLE), "source_row")
 
 
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines before descriptions are filled. These need the raw lines."""
+    return cleaning.distinct_lines(raw_lines(spark, data_dir))
+
+
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines with their repeats, for queries that repeats can't affect."""
-    return cleaning.valid_lines(raw_lines(spark, data_dir))
+    """The clean lines, perhaps with their repeats, for queries that repeats can't affect."""
+    return _stored_lines(spark, data_dir) or cleaning.valid_lines(raw_lines(spark, data_dir))
 
 
-def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines before descriptions are filled, for queries that don't need those."""
-    return cleaning.distinct_lines(raw_lines(spark, data_dir))
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines, perhaps unfilled, for queries that filled descriptions can't affect."""
+    return _stored_lines(spark, data_dir) or distinct_lines(spark, data_dir)
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines, stored, so that they can be read more than once."""
-    return cleaning.clean_lines(raw_lines(spark, data_dir))
+    """The clean lines."""
+    return _stored_lines(spark, data_dir) or cleaning.clean_lines(raw_lines(spark, data_dir))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +45,36 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "invoice_files"), "delivery_id")
 
 
+def star_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the star, from Parquet, a warehouse's location, a growing star or CSV exports."""
+    if exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    if not exists(spark, f"{data_dir}/{name}"):
+        raise FileNotFoundError(f"No {name} in {data_dir}")
+    if exists(spark, f"{data_dir}/{PUBLISHED_LOADS}"):
+        return read_published(spark, data_dir, name)
+    if (growing := GrowingStar(spark, data_dir).tables[name]).part_numbers():
+        return growing.read()
+    return read_csv(spark, data_dir, name, STAR_SCHEMAS[name], keep_empty=True)
+
+
+def star(spark: SparkSession, data_dir: str) -> Star:
+    """All four warehouse tables."""
+    return {name: star_table(spark, data_dir, name) for name in STAR_SCHEMAS}
+
+
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's line fact."""
-    return read_table(spark, data_dir, FACT)
+    return star_table(spark, data_dir, FACT)
+
+
+def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The clean lines that a job wrote, unless the folder has raw lines, which may be newer."""
+    if exists(spark, table_path(data_dir, RAW_TABLE)):
+        return None
+    if exists(spark, table_path(data_dir, CLEAN_TABLE)):
+        return read_table(spark, data_dir, CLEAN_TABLE)
+    if exists(spark, f"{data_dir}/{LINES_EXPORT}"):
+        # Clean lines have no null text, so an empty field was empty text.
+        return read_csv(spark, data_dir, LINES_EXPORT, CLEAN_LINES).fillna("")
+    raise FileNotFoundError(f"No raw or clean lines in {data_dir}")

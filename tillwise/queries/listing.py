@@ -12,6 +12,7 @@ from tillwise.queries import (
     predictions,
     products,
     quality,
+    report_sets,
     sales,
     streams,
     warehouse,
@@ -21,6 +22,7 @@ _MODULES = (
     cleaning,
     quality,
     warehouse,
+    report_sets,
     sales,
     customers,
     products,

@@ -15,7 +15,7 @@ from tillwise.sources.tables import write_table
 
 def customer_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save five customer groups, and assign every customer to one."""
-    scores = rfm.scores(inputs.distinct_lines(spark, data_dir))
+    scores = rfm.scores(inputs.lines(spark, data_dir))
     customers = materialize(scores.select("customer_id", *MEASURES, "segment"))
     model = CustomerClusters.fit(customers)
     model.save(spark, output_folder(spark, output), "customer_clusters")

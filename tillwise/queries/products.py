@@ -6,7 +6,7 @@ from tillwise.jobs import batch
 from tillwise.plans import baskets, catalogue, products, returns
 from tillwise.queries import inputs
 from tillwise.sources.folders import output_folder
-from tillwise.sources.tables import read_table, write_table
+from tillwise.sources.tables import write_table
 
 
 def product_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def stock_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's products in the top twenty ranks by net revenue, with their share of it."""
-    dim_product = read_table(spark, data_dir, "dim_product")
+    dim_product = inputs.star_table(spark, data_dir, "dim_product")
     ranking = products.product_ranking(inputs.fact(spark, data_dir), dim_product)
     return ranking.orderBy("revenue_rank", "product_code")
 

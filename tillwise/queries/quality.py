@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwise.jobs import batch
 from tillwise.operators.joins import stacked
-from tillwise.plans import audit, checks
+from tillwise.plans import audit, checks, drift
 from tillwise.queries import inputs
 from tillwise.sources.folders import output_folder
-from tillwise.sources.tables import STAGED_NAMES, read_staged_star, read_star, read_table
+from tillwise.sources.tables import STAGED_NAMES, read_staged_star
 
 
 def quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -29,12 +29,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose lines disagree on customer, country or day."""
-    return audit.inconsistent_invoices(inputs.distinct_lines(spark, data_dir))
+    return audit.inconsistent_invoices(inputs.lines(spark, data_dir))
 
 
 def fact_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that contradict the business rules or lack a dimension row, in both stars."""
-    stars = {"stored": read_star(spark, data_dir), "staged": read_staged_star(spark, data_dir)}
+    stars = {"stored": inputs.star(spark, data_dir), "staged": read_staged_star(spark, data_dir)}
     return stacked(
         checks.fact_issues(star).select(F.lit(name).alias("star"), "*")
         for name, star in stars.items()
@@ -53,5 +53,11 @@ def fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open days on which the warehouse has far fewer purchases than usual for the weekday."""
-    return checks.volume_gaps(inputs.fact(spark, data_dir), read_table(spark, data_dir, "dim_date"))
+    """The trading days on which the warehouse has no or far fewer purchases than usual."""
+    dim_date = inputs.star_table(spark, data_dir, "dim_date")
+    return checks.volume_gaps(inputs.fact(spark, data_dir), dim_date)
+
+
+def load_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far six columns of the clean lines have shifted from those in the warehouse."""
+    return drift.load_drift(inputs.fact(spark, data_dir), inputs.lines(spark, data_dir))

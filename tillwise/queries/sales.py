@@ -7,41 +7,39 @@ from tillwise.jobs import batch
 from tillwise.plans import sales
 from tillwise.queries import inputs
 from tillwise.sources.folders import materialize, output_folder
-from tillwise.sources.tables import read_table
 
 
 def analysis_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the one-row business summary of the raw lines as JSON, and return it."""
-    lines = materialize(inputs.distinct_lines(spark, data_dir))
-    return batch.write_summary(lines, output_folder(spark, output))
+    return batch.write_summary(inputs.lines(spark, data_dir), output_folder(spark, output))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines reduced to orders with their date, customer and net revenue."""
-    lines = inputs.distinct_lines(spark, data_dir)
+    lines = inputs.lines(spark, data_dir)
     return sales.order_totals(lines, "source_row").drop("line_count")
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export net revenue, lines, orders and average order value per month of the raw lines."""
-    monthly = sales.monthly_kpis(inputs.distinct_lines(spark, data_dir))
+    monthly = sales.monthly_kpis(inputs.lines(spark, data_dir))
     return batch.export_metric(monthly, output_folder(spark, output), "monthly_kpis")
 
 
 def latest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures of the five most recent months with sales."""
-    return sales.latest_months(sales.monthly_kpis(inputs.distinct_lines(spark, data_dir)))
+    return sales.latest_months(sales.monthly_kpis(inputs.lines(spark, data_dir)))
 
 
 def country_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export net revenue, purchase invoices and purchasing customers per country."""
-    countries = sales.country_performance(inputs.distinct_lines(spark, data_dir))
+    countries = sales.country_performance(inputs.lines(spark, data_dir))
     return batch.export_metric(countries, output_folder(spark, output), "country_performance")
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most net revenue, and their share of it."""
-    countries = sales.country_performance(inputs.distinct_lines(spark, data_dir))
+    countries = sales.country_performance(inputs.lines(spark, data_dir))
     return sales.top_countries(materialize(countries))
 
 
@@ -52,19 +50,13 @@ def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse month's net revenue against that of the previous month with sales."""
-    dim_date = read_table(spark, data_dir, "dim_date")
+    dim_date = inputs.star_table(spark, data_dir, "dim_date")
     return sales.monthly_growth(inputs.fact(spark, data_dir), dim_date)
 
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's net revenue, orders and purchasing customers per country, best first."""
-    return (
-        sales.country_performance(inputs.fact(spark, data_dir))
-        .withColumnsRenamed(
-            {"invoice_count": "order_count", "customer_count": "identified_purchasing_customers"}
-        )
-        .orderBy(F.desc("revenue_gbp"), "country")
-    )
+    return sales.country_revenue(inputs.fact(spark, data_dir))
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

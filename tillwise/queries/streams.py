@@ -1,13 +1,12 @@
 """The streaming jobs, backfilled from a stored table in several batches.
 
-Each returns the job's final table. ``output`` must not have been used by an earlier backfill.
+Each returns the job's final table. After a stop, run it again with the same ``output``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.queries import inputs
 from tillwise.sources.folders import output_folder
-from tillwise.sources.tables import read_table
 from tillwise.streaming import fact_lines, raw_lines
 from tillwise.streaming.replay import replay
 
@@ -44,7 +43,7 @@ def stream_unknown_products(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch raw lines for stock codes that the product dimension lacks."""
-    dim_product = read_table(spark, data_dir, "dim_product")
+    dim_product = inputs.star_table(spark, data_dir, "dim_product")
     job = raw_lines.UnknownProducts(spark, output_folder(spark, output), dim_product)
     return replay(job, inputs.raw_lines(spark, data_dir))
 
