@@ -33,7 +33,7 @@ def test_only_the_first_occurrence_of_each_line_stays(spark, rows):
 
 def test_passages_go_wherever_they_were_pasted_and_short_repeats_stay(spark):
     passage, heading = prose(56, "passage"), "Chapter one\n"
-    start, end = "\N{GRINNING FACE} Its own start.", "Its own end."
+    start, end = "\N{GRINNING FACE} (Its own start.)", "Its own end."
     wrapped = passage.upper().replace(" ", "\r\n", 30)
     texts = [
         f"{heading}{prose(14, 0)} {passage} {prose(14, 1)}",
@@ -60,8 +60,8 @@ def test_passages_go_wherever_they_were_pasted_and_short_repeats_stay(spark):
 
 def test_a_rank_decides_before_the_id(spark):
     text = prose(30, 1)
-    docs = documents(spark, [(1, text, None), (2, text, "web"), (3, text, "book"), (4, text, "book")])
-    result = remove_repeats(docs, rank=F.col("source"))
+    rows = [(n, text, source) for n, source in enumerate([None, "web", "book", "book"], 1)]
+    result = remove_repeats(documents(spark, rows), rank=F.col("source"))
     assert_rows(result.select("doc_id", "text"), [(1, ""), (2, ""), (3, text), (4, "")])
 
 

@@ -29,7 +29,8 @@ from tillwise.operators.joins import lookup
 from tillwise.sources.folders import release
 
 _LINE_END = re.compile(r"\n\s*")
-_LINE_OR_SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<![.!?])|(?=\s))\s*")
+# An ASCII stop ends a sentence only before white space, perhaps after closing quotes or brackets.
+_LINE_OR_SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<![.!?])|[^\w\s]{0,3}(?=\s))\s*")
 _UNITS = "array<struct<digest: long, check: long, start: int, stop: int>>"
 _SPAN_FIELDS = ("start", "stop", "kept_doc_id", "kept_start")
 _CUT = f"struct<text: string, removed: array<struct<{': long, '.join(_SPAN_FIELDS)}: long>>>"
