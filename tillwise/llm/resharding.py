@@ -58,13 +58,14 @@ class ShardedCorpus:
 
         A null shard is 0. Choose ``blocks`` so that a block stays under a gigabyte. The files keep
         all columns but any named ``_shard``, ``_block`` or ``_size``, which are the corpus's own.
+        An earlier corpus in the folder is superseded.
         """
         per_shard = math.ceil(blocks / shards)
         home = F.coalesce(F.pmod(shard, F.lit(shards)), F.lit(0)).cast("int")
         rows = _with_draws(docs.withColumns({"_shard": home, "_size": document_size()}), blocks)
         block = F.col("_shard") * per_shard + F.pmod("_block", F.lit(per_shard))
         rows = rows.withColumn("_block", block)
-        rows.drop("_shard").limit(0).write.parquet(f"{folder}/schema")
+        rows.drop("_shard").limit(0).write.parquet(f"{folder}/empty", mode="overwrite")
         corpus = cls(docs.sparkSession, folder)
         corpus._publish(corpus._write_files(rows))
         return corpus
@@ -148,9 +149,8 @@ class ShardedCorpus:
         return max((int(path.split("/")[-2]) for path in complete), default=0)
 
     def _scan(self, blocks: pd.DataFrame) -> DataFrame:
-        empty = self.spark.read.parquet(f"{self.folder}/schema")
-        paths = [f"{self.folder}/{file}" for file in blocks["file"].unique()]
-        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+        files = list(blocks["file"].unique()) or ["empty"]
+        return self.spark.read.parquet(*(f"{self.folder}/{file}" for file in files))
 
     def _small_table(self, **columns: pd.Series | np.ndarray) -> DataFrame:
         """A table to broadcast, with at most one row per block."""
