@@ -67,8 +67,9 @@ def test_odd_vectors_link_with_nothing(spark, shard_size):
     rows = [(20 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(40, [1.0, 0.0], None), (41, [1.0, 0.0], None), (42, [1.0, 0.0], 2)]
     rows += [(43, [1.0, 0.0, 0.0], 1), (44, [-1.0, 0.0], 1), (45, [5.0], 1)]
-    group = [(3, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (None, [1e-300, 0.0], 1), (2, [1e300, 1.0], 1)]
-    result = near_duplicate_vectors(frame(spark, rows + group, EMBEDDINGS), Search(shard_size=shard_size))
+    group = [(3, [1.0, 0.0], 1)] * 2 + [(None, [1e-300, 0.0], 1), (2, [1e300, 1.0], 1)]
+    table = frame(spark, rows + group, EMBEDDINGS)
+    result = near_duplicate_vectors(table, Search(shard_size=shard_size))
     assert_rows(
         result.drop("audited_recall"),
         [(n, 0, n, True) for n, _, _ in rows] + [(n, 3, 2, n == 2) for n, _, _ in group],

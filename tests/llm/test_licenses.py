@@ -54,7 +54,9 @@ def test_the_filters_lose_no_block(spark, threshold):
     templates = {" ".join(words(random.randint(1, 14), n, 25)): f"t{n}" for n in range(12)}
     rows = [(n, " ".join(words(random.randrange(90), -n, 30)), "a") for n in range(60)]
     scan = LicenseScan(documents(spark, rows), templates=templates, containment=threshold)
-    expected = [(n, *hit) for n, text, _ in rows for hit in block_matches(text, templates, threshold)]
+    expected = [
+        (n, *match) for n, text, _ in rows for match in block_matches(text, templates, threshold)
+    ]
     assert expected
     assert_rows(scan.matching_blocks(), expected)
 
@@ -64,8 +66,12 @@ def test_phrases_count_word_for_word_and_notices_even_if_reworded(spark):
         "Redistribution and use\n * in source or binary form, with or without\n * modification,"
         " are permitted provided that the following conditions are met"
     )
-    texts = ["CC-BY, cc_by and the MIT\nlicense", "mit licensed cc\xa0by", f"{prose(47, 1)} {reworded}"]
-    result = LicenseScan(documents(spark, [(n, text, "a") for n, text in enumerate(texts)])).report()
+    rows = [
+        (0, "CC-BY, cc_by and the MIT\nlicense", "a"),
+        (1, "mit licensed cc\xa0by", "a"),
+        (2, f"{prose(47, 1)} {reworded}", "a"),
+    ]
+    result = LicenseScan(documents(spark, rows)).report()
     assert_rows(
         result.drop("n_words"),
         [

@@ -46,11 +46,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, name):
     check()
 
 
-def test_records_come_back_whole_and_in_order(spark, like_a_cluster, rows, tokenizer_file, tmp_path):
+def test_records_come_back_in_order(spark, like_a_cluster, rows, tokenizer_file, tmp_path):
     tokenizer, folder = Tokenizer.from_file(tokenizer_file), str(tmp_path / "token files")
     records = TokenRecords.write(documents(spark, rows), folder, tokenizer_file, end_id=2)
     found = sorted(records.read().collect(), key=lambda record: record.start)
-    assert_rows(records.read().drop("start"), [(row[0], packed_ids(tokenizer, row[1])) for row in rows])
+    encoded = [(doc_id, packed_ids(tokenizer, text)) for doc_id, text, _ in rows]
+    assert_rows(records.read().drop("start"), encoded)
     in_order = sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is None, doc_id))
     assert [record.doc_id for record in found] == in_order
     lengths = [len(record.ids) // 4 for record in found]

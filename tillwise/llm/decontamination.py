@@ -51,7 +51,7 @@ class Matching:
     max_edit_share: float = 0.2
     recall: float = 0.99
     min_item_words: int = 5
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share <= 0.3 and self.recall < 1 and self.min_item_words > 1):
