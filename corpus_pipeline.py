@@ -5,6 +5,8 @@ and works on all that the stage before it kept. All but the last return rows of
 columns unchanged. Odd rows are treated as ``tillwise.llm`` and each operator describe.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm.decontamination import drop_leaks
@@ -12,6 +14,7 @@ from tillwise.llm.mixing import Mix
 from tillwise.llm.queries import cycled_weights, quality_classifier, shard_by_source
 from tillwise.llm.runtime import store
 from tillwise.llm.simhash import drop_near_duplicates
+from tillwise.session import build_session
 from tillwise.sources.folders import output_folder, release
 from tillwise.sources.tables import read_table
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show the size of each shard."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the shards")
+    args = parser.parse_args()
+    placed = run(build_session(), args.data_dir, args.output)
+    placed.groupBy("shard").agg({"*": "count", "size": "sum"}).orderBy("shard").show()
+
+
+if __name__ == "__main__":
+    main()
