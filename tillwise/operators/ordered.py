@@ -50,6 +50,7 @@ class SortedRanges:
     by: Sequence[str]
     order: Sequence[Column | str]
     range_count: int
+    is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -77,10 +78,11 @@ class SortedRanges:
             for name, spec in columns.items()
         }
         # One task per range: hashing so few keys would give some tasks several and others none.
-        ranged = self.ranged.repartitionById(max(self.range_count, 1), _RANGE).withColumns(values)
+        shuffled = self.ranged.repartitionById(max(self.range_count, 1), _RANGE)
+        ranged = (self.ranged if self.is_shuffled else shuffled).withColumns(values)
         if self.range_count > 1:
             ranged = self._with_carries(ranged, columns)
-        return replace(self, ranged=ranged)
+        return replace(self, ranged=ranged, is_shuffled=True)
 
     def _with_carries(self, ranged: DataFrame, columns: dict[str, Running]) -> DataFrame:
         across = Window.partitionBy(*self.by).orderBy(_RANGE)
