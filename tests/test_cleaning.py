@@ -91,7 +91,8 @@ def test_extra_columns_pass_through_and_tell_lines_apart(spark):
 
 def test_a_revenue_too_large_for_its_column_does_not_fail_the_job(spark):
     raw = raw_frame(spark, raw_line(quantity="2000000000", unitprice="9999999999"))
-    assert_rows(clean_lines(raw).select("quantity", "line_revenue_gbp"), [(2_000_000_000, None)])
+    assert_rows(clean_lines(raw), [])
+    assert_rows(cleaning.overflowing_lines(raw).select(*raw.columns), raw)
 
 
 def test_rejects_keep_their_text_and_name_the_failed_fields(spark):

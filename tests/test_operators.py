@@ -147,11 +147,12 @@ def test_one_giant_basket_is_not_paired_up(spark):
     assert_rows(cooccurrence.frequent_pairs(members, min_count=3), [(1, 2, 3)])
 
 
-def test_frequent_sets_of_every_size(spark):
+@pytest.mark.parametrize("tile_size", [512, 3])
+def test_frequent_sets_of_every_size(spark, tile_size):
     random = Random(3)
     baskets = [set(random.sample(range(12), random.randint(1, 8))) for _ in range(60)]
     baskets += [{20, 21, 22, 23, 24, 25}] * 5
-    found = cooccurrence.frequent_sets(members_of(spark, baskets), min_count=5)
+    found = cooccurrence.frequent_sets(members_of(spark, baskets), 5, tile_size)
     assert_rows(found, [(list(items), n) for items, n in by_hand.frequent_sets(baskets, 5).items()])
 
 
@@ -165,7 +166,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(found.drop("component"), [(0, 120, 121), (500, 559, 60), (900, 901, 2)])
 
 
-def test_page_rank_meets_its_tolerance_on_graphs_that_converge_slowly(spark):
+def test_page_rank_meets_its_tolerance_on_graphs_that_converge_slowly(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_ARCS_PER_SLICE", 8)
     weights = {(0, leaf): 1 + leaf % 3 for leaf in range(1, 40)}
     weights |= {(node, node + 1): 10 ** (node % 4) for node in range(100, 120)}
     links = frame(spark, [(*pair, w) for pair, w in weights.items()], "a int, b int, weight bigint")

@@ -147,7 +147,11 @@ class TestSlices:
         slices = dashboard.customer_slices(star[FACT], rfm.scores(star[FACT]))
         assert_rows(
             slices.where("segment IS NULL").drop("segment"),
-            [(None, 2, 1, 0.5, 1.5, 50), ("Gault", 1, 0, 0, 1, 20), ("Vessland", 2, 1, 0.5, 1.5, 30)],
+            [
+                (None, 2, 1, 0.5, 1.5, 50),
+                ("Gault", 1, 0, 0.0, 1.0, 20),
+                ("Vessland", 2, 1, 0.5, 1.5, 30),
+            ],
         )
 
 
@@ -171,7 +175,7 @@ def test_a_lost_day_and_all_of_a_long_outage_are_gaps(spark, calendar_has_all_da
 def test_a_lost_zero_is_told_from_a_real_short_code(spark):
     sold = [("0042", "Tray", "3"), ("042", "Mug", "5"), ("42", "TRAY", "4"), ("42", None, "3")]
     sold += [("007", "Lid", "2"), ("7", "Gift card", "2"), ("08", "Pot", "9"), ("8", None, "1")]
-    raw = (raw_line(stockcode=code, description=text, unitprice=price) for code, text, price in sold)
+    raw = (raw_line(stockcode=code, description=text, unitprice=gbp) for code, text, gbp in sold)
     repairs = catalogue.lost_leading_zeros(cleaning.distinct_lines(raw_frame(spark, *raw)))
     assert_rows(repairs, [("42", "0042", 2, 2, 7)])
 
@@ -202,7 +206,8 @@ def test_a_barcode_keyed_as_a_price_is_set_aside_in_every_report(spark, tmp_path
     set_aside = read_table(spark, data_dir, batch.OVERFLOW_TABLE)
     assert_rows(set_aside.select("quantity", "unitprice"), too_large)
     assert str(queries["monthly_kpis"](spark, data_dir).first().revenue_gbp) == largest
-    assert str(queries["revenue_reconciliation"](spark, data_dir).first().net_revenue_gbp) == largest
+    reconciled = queries["revenue_reconciliation"](spark, data_dir).first()
+    assert str(reconciled.net_revenue_gbp) == largest
 
 
 def test_a_placeholder_date_passes_through_everything_that_scores_customers(spark, tmp_path):

@@ -50,7 +50,7 @@ def invoice_traits(fact: DataFrame) -> DataFrame:
             F.min("invoice_at").alias("invoice_at"),
             F.count("*").alias("line_count"),
             total_where(is_sale(), "line_revenue_gbp").alias("net_revenue_gbp"),
-            *(F.expr(f"round(greatest({value}, 0), 6) AS {name}") for name, value in TRAITS.items()),
+            *(F.expr(f"round(greatest({sql}, 0), 6) AS {name}") for name, sql in TRAITS.items()),
         )
     )
     release(norms)
@@ -83,7 +83,7 @@ class OrdinaryInvoices(StoredModel):
         score is a little above the greatest of these, the more so the closer the others come.
         """
         surprising = traits.withColumns({name: self._surprise(name) for name in TRAITS})
-        reasons = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS)
+        reasons = (F.expr(f"struct({name} AS size, '{name}' AS name)") for name in TRAITS)
         score = F.log10(sum(F.pow(F.lit(10), name) for name in TRAITS))
         scored = surprising.withColumns(
             {"anomaly_score": F.round(score, 6), "main_reason": F.greatest(*reasons)["name"]}

@@ -34,7 +34,6 @@ from tillwise.schemas import (
     SOURCE_HEADERS,
     require_columns,
 )
-from tillwise.sources.folders import materialize
 
 SPELLING = "spelling"
 """The column in which ``normalize_with_spelling`` keeps the untouched source fields."""

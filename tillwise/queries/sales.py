@@ -1,7 +1,6 @@
 """Revenue and orders, from the raw lines and from the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.jobs import batch
 from tillwise.plans import sales
