@@ -56,7 +56,7 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     """The lines that came more than once, and the revenue that their repeats would have added."""
     repeated = (
         cleaning.normalize_with_spelling(raw)
-        .where(cleaning.is_complete())
+        .where(cleaning.is_valid())
         .groupBy(*LINE_FIELDS)
         .agg(
             F.min("source_row").alias("source_row"),
