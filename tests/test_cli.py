@@ -72,10 +72,11 @@ def test_query_saves_its_result(spark, run, small_data, tmp_path):
 
 
 def test_a_querys_own_outputs_go_to_the_same_folder(spark, run, small_data, tmp_path):
-    for name in ("repeat_purchase_model", "clean_lines"):
+    for name in ("repeat_purchase_model", "rejected_lines"):
         assert run("query", name, small_data, "--output", tmp_path) == 0
         assert read_table(spark, str(tmp_path), name).count() > 0
     assert (tmp_path / "repeat_model").exists()
+    assert "unitprice" in read_table(spark, str(tmp_path), "rejected_lines").columns
 
 
 def test_queries_run_on_what_any_job_wrote(spark, run, inbox, tmp_path):

@@ -148,13 +148,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     writes = "output" in inspect.signature(query).parameters
     options = {"output": output_folder(spark, args.output)} if writes else {}
     result = query(spark, args.data_dir, **options)
-    if args.output:
-        # The query may have written this very table, and be reading its result from there.
-        write_table(materialize(result) if writes else result, args.output, args.name)
-        return
-    result.show(truncate=False)
-    if writes:
-        print(f"Further outputs are in {options['output']}")
+    is_saved = writes and any(f"/{args.name}.parquet/" in file for file in result.inputFiles())
+    if not args.output:
+        result.show(truncate=False)
+        if writes:
+            print(f"Further outputs are in {options['output']}")
+    elif not is_saved:
+        write_table(result, args.output, args.name)
 
 
 def _raw_lines(spark: SparkSession, args: argparse.Namespace, quarantine: str) -> DataFrame:
