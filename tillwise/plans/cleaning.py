@@ -18,6 +18,7 @@ from tillwise.functions.text import (
     standard_country,
     standard_invoice_no,
     standard_stock_code,
+    strip,
 )
 from tillwise.operators.joins import lookup
 from tillwise.operators.layout import fence, quoted
@@ -126,9 +127,14 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def overflowing_lines(raw: DataFrame) -> DataFrame:
     """The raw rows whose revenue is too large for a money column, untouched."""
     require_columns(raw.columns, SOURCE_HEADERS, "The source")
-    # Such a product needs that many digits in its factors, or an exponent. Few rows are parsed.
-    factors = F.concat(F.col("quantity").cast("string"), F.col("unitprice").cast("string"))
-    suspects = raw.where((F.length(factors) > rules.MONEY_DIGITS) | factors.rlike("[eE]"))
+    # A rough look at two columns nearly always shows that there are none.
+    quantity, price = (F.col(name).cast("string") for name in ("quantity", "unitprice"))
+    factors = F.concat(quantity, price)
+    has_room = (F.length(factors) > rules.MONEY_DIGITS) | F.upper(factors).contains("E")
+    roughly = F.abs(strip(quantity).try_cast("double") * strip(price).try_cast("double"))
+    suspects = raw.where(has_room & (roughly >= 10 ** (rules.MONEY_DIGITS - 1)))
+    if not suspects.count():
+        suspects = raw.limit(0)
     too_large = normalize_with_spelling(suspects).where(is_complete() & rules.revenue_overflows())
     return _as_they_came(too_large).drop("missing_fields", "unreadable_fields")
 
