@@ -6,8 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.layout import fence
-from tillwise.session import bytes_setting
+from tillwise.operators.layout import fence, is_small
 from tillwise.sources.folders import materialize
 
 FILTER_CAPACITY = 8_000_000
@@ -40,11 +39,9 @@ def salted_lookup(
     One with more rows than an average partition is spread over as many as it would fill, by the
     column ``spread_by``, and its rows of ``table`` go to each of them.
     """
-    spark = rows.sparkSession
-    table_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if table_bytes <= bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
+    if is_small(table):
         return rows.join(table, list(on), how)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.struct(*on).alias("_hot")).count()
     filled = F.col("count") * partitions / overall(counts, F.sum("count"))
     # Fewer keys than there are partitions can overfill one. Small pieces even out the hashing.

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillwise.session import bytes_setting
+
 
 def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with the optimizer unable to see where ``columns`` came from.
@@ -27,6 +29,12 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows``, judging by the size of the files behind them."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def quoted(name: str) -> str:
     """A column name as an identifier, safe even if it holds dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"

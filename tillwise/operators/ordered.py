@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwise.operators.layout import is_small
 from tillwise.sources.folders import materialize
 
 _RANGE = "_range"
@@ -44,7 +45,7 @@ def group_sum(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class SortedRanges:
-    """Stored rows, cut into ranges of the order ``by`` then ``order``."""
+    """Rows, cut into ranges of the order ``by`` then ``order``."""
 
     ranged: DataFrame
     by: Sequence[str]
@@ -59,7 +60,11 @@ class SortedRanges:
         """Cut ``rows`` into ranges now. The order should have few ties, as ties stay together.
 
         The cuts come from a sample, so they are stored: every later step must see the same ones.
+        Rows that are few enough to broadcast are one range, and need neither.
         """
+        if is_small(rows):
+            whole = rows.repartition(1).withColumn(_RANGE, F.spark_partition_id())
+            return cls(whole, by, order, range_count=1, is_shuffled=True)
         ranged = materialize(
             rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
         )

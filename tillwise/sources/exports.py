@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.csv_fields import has_unpaired_quote
-from tillwise.operators.layout import quoted
+from tillwise.operators.layout import is_small, quoted
 from tillwise.schemas import CLOCK_TIME, STAR_SCHEMAS, TEXT, require_columns, schema_of
 from tillwise.session import bytes_setting, concurrently
 from tillwise.sources.folders import bytes_under, exists
@@ -37,7 +37,7 @@ def write_csv(
     With an ``order``, the part files hold the rows in that order when they are read by ascending
     file name.
     """
-    ordered = rows.orderBy(*order) if order else rows
+    ordered = _sorted(rows, order) if order else rows
     # A cast prints a fraction of a second only if there is one; a format pattern can't do that.
     as_text = {
         field.name: F.col(quoted(field.name)).cast("string")
@@ -106,3 +106,10 @@ def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
 def read_report(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read the fields in ``schema`` from a JSON report."""
     return spark.read.json(f"{folder}/{name}", schema=schema, mode="FAILFAST")
+
+
+def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """A small table becomes one file, which spares the pass that samples it for ranges."""
+    if is_small(rows):
+        return rows.repartition(1).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
