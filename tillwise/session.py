@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The batch job runs more distinct stages than the default 100, and would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One session needs no class loader of its own, which slows down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
