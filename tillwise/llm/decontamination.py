@@ -66,7 +66,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """Each row's ``doc_id`` and its ``matches`` among the ``item_id`` and ``text`` of a benchmark.
 
     A match names an item, the ``edits`` of its closest copy and the ``end_word`` before which
-    that copy ends; of equally close copies the first counts. Repeated items count once.
+    that copy ends; of equally close copies the first counts. Repeated items count once, and
+    repeated documents each get their row. Null and empty texts have no matches, and neither has
+    any text if the benchmark is empty.
     """
     found = docs.select("doc_id", "text", F.array().cast(_MATCHES).alias("matches"))
     for block, matches in enumerate(_matches_by_block(benchmark, matching)):
@@ -75,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs`` in which ``find_leaks`` finds no item."""
+    """The rows of ``docs`` in which ``find_leaks`` finds no item, with all their columns."""
     for block, matches in enumerate(_matches_by_block(benchmark, matching)):
         docs = _after_pass(docs, block).where(F.size(matches) == 0)
     return docs

@@ -78,8 +78,9 @@ class LanguageModel:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are log10 probabilities of the text and its end: by word frequency alone, with
-        half an occurrence added to every word and to the unknown one, and by the tree. An empty
-        text is one token. A model learnt from nothing gives every text 0.
+        half an occurrence added to every word and to the unknown one, and by the tree. A null or
+        empty text is one token. Repeated rows are each learnt from and each scored. A model learnt
+        from nothing gives every text 0.
         """
         tree = docs.sparkSession.sparkContext.broadcast(self.tree)
         unknown = _at_root(0, self.train_tokens, self.distinct_tokens)

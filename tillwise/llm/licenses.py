@@ -70,7 +70,7 @@ class LicenseScan:
         return self._matches().drop("row")
 
     def report(self) -> DataFrame:
-        """One row per document.
+        """One row per input row, also for null and repeated ids. A null text has no words.
 
         ``n_base`` counts the places where a phrase stands word for word, ``first_word`` and
         ``last_word`` are the first and last of those (or null), and ``base_labels`` their labels.

@@ -58,7 +58,8 @@ class ShardedCorpus:
 
         A null shard is 0. Choose ``blocks`` so that a block stays under a gigabyte. The files keep
         all columns but any named ``_shard``, ``_block`` or ``_size``, which are the corpus's own.
-        An earlier corpus in the folder is superseded.
+        Every row is stored, whatever its id or text, and the rows of a much repeated id are spread
+        over many blocks. An earlier corpus in the folder is superseded.
         """
         per_shard = math.ceil(blocks / shards)
         home = F.coalesce(F.pmod(shard, F.lit(shards)), F.lit(0)).cast("int")
