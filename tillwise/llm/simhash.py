@@ -129,9 +129,10 @@ def drop_near_duplicates(
     key, copy = spare_name(docs, "_key"), spare_name(docs, "_copy")
     leaders = _leaders(prints, max_distance).where("first = leader").selectExpr(f"leader AS {key}")
     release(prints)
-    # Spark applies this limit before the shuffle too, so a much repeated row is not a hot key.
+    # With keys of one type, the window and the join share a shuffle. Spark applies the limit
+    # before that shuffle too, so a much repeated row is not a hot key.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy("doc_id")))
         .where(F.col(copy) == 1)
         .join(leaders, key)
