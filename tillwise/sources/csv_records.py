@@ -47,7 +47,9 @@ def read_records(spark: SparkSession, source: str) -> CsvRecords:
     header = _shared_header(lines)
     body = lines.where("_row_in_file > 1")
     records = _with_fields(body).where("record != ''")
-    wrapped = usually_empty(_with_fields(_wrapped(body)).where(F.size("fields") == len(header)))
+    runs = usually_empty(_with_fields(_wrapped(body)).where(F.size("fields") == len(header)))
+    # A line that closes one record doesn't open another.
+    wrapped = runs.join(runs.selectExpr("last AS _position"), "_position", "left_anti")
     taken = wrapped.selectExpr("explode(sequence(_position, last)) AS _position")
     single = fence(records.join(taken, "_position", "left_anti"), ["fields"])
     fits = F.size("fields").eqNullSafe(len(header))
