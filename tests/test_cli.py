@@ -81,8 +81,10 @@ def test_a_querys_own_outputs_go_to_the_same_folder(spark, run, small_data, tmp_
 
 def test_queries_run_on_what_any_job_wrote(spark, run, inbox, tmp_path):
     exports, warehouse, star = (tmp_path / name for name in ("exports", "warehouse", "star"))
+    (inbox / "blank.csv").write_text(f"{HEADER}\nC2,0042,Tray,-1,2024-01-05,10,7, \n")
+    refresh = "refresh", exports, f"test_{uuid.uuid4().hex}", "--location", warehouse
     assert run("batch", inbox, exports) == 0
-    assert run("refresh", exports, f"test_{uuid.uuid4().hex}", "--location", warehouse) == 0
+    assert (run(*refresh), run(*refresh, "--keep-empty")) == (1, 0)
     assert run("append", inbox, star) == run("compact", star) == 0
     for folder in (exports, warehouse, star):
         assert run("query", "kpi_overview", folder, "--output", tmp_path) == 0

@@ -76,7 +76,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_star(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean raw lines and export just the four star tables, keeping empty text apart from null."""
+    """Clean raw lines and export just the four star tables."""
     batch.export_star(_raw_lines(spark, args, args.output), args.output)
 
 
@@ -84,6 +84,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reload a warehouse namespace from the four CSV exports of a star, all or nothing."""
     warehouse = Warehouse(spark, args.namespace, args.location)
     if violations := warehouse.refresh(args.exports, args.keep_empty).violations:
+        if not args.keep_empty and any(broken.rule == "not_null" for broken in violations):
+            print("tillwise: empty text counts as null without --keep-empty", file=sys.stderr)
         raise RefusedLoadError(violations)
     print(f"Loaded into {warehouse.location}")
 
@@ -94,11 +96,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export_db(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the four CSV exports of a star into a relational database."""
+    """Load the four CSV exports of a star into a relational database, all or nothing."""
     if not args.url:
         raise CommandError(f"give the database's JDBC address with --url or in {URL_VARIABLE}")
-    exports = read_star_export(spark, args.exports)
-    # Parsed in full first, so that an unreadable export leaves the database as it is.
+    exports = read_star_export(spark, args.exports, keep_empty=True)
+    # Validating and sending read each table several times.
     star = {name: materialize(rows) for name, rows in exports.items()}
     Database(args.url, connections=args.connections, schema=args.schema).load_star(star)
 

@@ -86,13 +86,9 @@ def set_overflows_aside(raw: DataFrame, output: str) -> DataFrame:
 
 @temporary_tables()
 def export_star(raw: DataFrame, output: str) -> None:
-    """Export just the four star tables as CSV, in which empty text differs from null."""
+    """Export just the four star tables as CSV."""
     planned = star.build_star(materialize(cleaning.distinct_lines(raw)))
-
-    def export(name: str, rows: DataFrame) -> None:
-        write_csv(rows, output, name, _key_order(name), keep_empty=True)
-
-    steps = [lambda: for_each_table(planned, export), lambda: set_overflows_aside(raw, output)]
+    steps = [lambda: _export(planned, output, _key_order), lambda: set_overflows_aside(raw, output)]
     concurrently(raw.sparkSession, steps)
 
 
@@ -136,11 +132,11 @@ def write_reports(raw: DataFrame, output: str) -> DataFrame:
 def _export(
     tables: dict[str, DataFrame], output: str, order_of: Callable[[str], list]
 ) -> dict[str, DataFrame]:
-    """Export ``tables`` as CSV, and return them read back."""
+    """Export ``tables`` as CSV, in which empty text differs from null, and read them back."""
 
     def export(name: str, rows: DataFrame) -> DataFrame:
-        write_csv(rows, output, name, order_of(name))
-        return read_csv(rows.sparkSession, output, name, rows.schema)
+        write_csv(rows, output, name, order_of(name), keep_empty=True)
+        return read_csv(rows.sparkSession, output, name, rows.schema, keep_empty=True)
 
     return for_each_table(tables, export)
 

@@ -75,6 +75,5 @@ def _stored_lines(spark: SparkSession, data_dir: str) -> DataFrame | None:
     if exists(spark, table_path(data_dir, CLEAN_TABLE)):
         return read_table(spark, data_dir, CLEAN_TABLE)
     if exists(spark, f"{data_dir}/{LINES_EXPORT}"):
-        # Clean lines have no null text, so an empty field was empty text.
-        return read_csv(spark, data_dir, LINES_EXPORT, CLEAN_LINES).fillna("")
+        return read_csv(spark, data_dir, LINES_EXPORT, CLEAN_LINES, keep_empty=True)
     raise FileNotFoundError(f"No raw or clean lines in {data_dir}")
