@@ -24,6 +24,12 @@ class PlainTree:
             for start in range(len(context) + 1):
                 self.following[context[start:]][token] += 1
         self.total = self.following[()].total() + 0.5 * (len(self.following[()]) + 1)
+        self.frequent_by_length = Counter(
+            len(context) + 1
+            for context, counts in self.following.items()
+            for token in counts
+            if counts[token] >= 5 or (context, token) == ((), "")
+        )
         self.state = cache(self.state)
 
     @staticmethod
@@ -40,7 +46,8 @@ class PlainTree:
         backoff = rest / (1 - sum(inherited.values()))
         divergence = sum(own[t] * math.log(own[t] / inherited[t]) for t in own)
         divergence += rest * math.log(backoff)
-        if divergence >= 0.01 and uses * divergence > len(own) * math.log(uses + 1) / 2:
+        naming = math.log(self.frequent_by_length[len(context)] + 1)
+        if divergence >= 0.01 and uses * divergence > naming + len(own) * math.log(uses + 1) / 2:
             return own, backoff
         return {}, 1
 
