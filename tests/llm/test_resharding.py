@@ -85,3 +85,18 @@ def test_growing_and_shrinking_move_only_the_surplus(spark, like_a_cluster, tmp_
     leaving = total - shard_sizes(corpus)[0]
     assert corpus.rebalance(1).moved_bytes == leaving
     assert_rows(ShardedCorpus(spark, str(tmp_path)).read_shard(0), docs)
+
+
+def test_a_new_corpus_supersedes_an_old_one_and_leaves_its_files_alone(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="No sharded corpus"):
+        ShardedCorpus(spark, folder).manifest()
+    ShardedCorpus.create(documents(spark, [(1, "old", "a")]), folder, F.lit(0), shards=2)
+    before = set(tmp_path.rglob("*"))
+
+    docs = documents(spark, [(2, "new", "a")]).select("doc_id", "text")
+    corpus = ShardedCorpus.create(docs, folder, F.lit(0), shards=2)
+
+    assert before <= set(tmp_path.rglob("*"))
+    assert_rows(corpus.read_shard(0), docs)
+    assert corpus.read_shard(1).columns == docs.columns

@@ -6,7 +6,7 @@ bytes go where, whole blocks are picked to match, and only the files that lose a
 again. The plan is made from the manifest, whose size doesn't depend on the corpus.
 
 A new manifest takes effect when it is complete, so a stopped run leaves the old layout in force.
-Files that no manifest needs any more stay until you expire them.
+Nothing is ever overwritten, and files that no manifest needs any more stay until you expire them.
 """
 
 import math
@@ -24,6 +24,7 @@ from tillwise.llm.columns import document_key
 from tillwise.llm.min_cost_flow import cheapest_flow
 from tillwise.operators.layout import quoted
 from tillwise.sources.folders import matching_paths
+from tillwise.sources.parts import WHOLE_FOLDER
 
 _COPIES_PER_BLOCK = 4
 
@@ -66,14 +67,13 @@ class ShardedCorpus:
         rows = _with_draws(docs.withColumns({"_shard": home, "_size": document_size()}), blocks)
         block = F.col("_shard") * per_shard + F.pmod("_block", F.lit(per_shard))
         rows = rows.withColumn("_block", block)
-        rows.drop("_shard").limit(0).write.parquet(f"{folder}/empty", mode="overwrite")
         corpus = cls(docs.sparkSession, folder)
-        corpus._publish(corpus._write_files(rows))
+        corpus._publish(corpus._write_files(rows), rows)
         return corpus
 
     def manifest(self) -> pd.DataFrame:
         """Each ``block`` with its ``shard``, ``file``, ``size`` and ``rows``, in reading order."""
-        listed = self.spark.read.parquet(f"{self.folder}/manifest/{self._version()}")
+        listed = self.spark.read.parquet(f"{self._current()}/manifest")
         return listed.toArrow().to_pandas().sort_values(["shard", "block"], ignore_index=True)
 
     def rebalance(self, shards: int) -> Resharding:
@@ -93,8 +93,8 @@ class ShardedCorpus:
         affected = blocks["file"].isin(blocks["file"][moved])
         if affected.any():
             placed = self._small_table(_block=blocks["block"][affected], _shard=targets[affected])
-            written = self._write_files(self._scan(blocks[affected]).join(placed, "_block"))
-            self._publish(pd.concat([blocks[~affected], written]))
+            rows = self._scan(blocks[affected]).join(placed, "_block")
+            self._publish(pd.concat([blocks[~affected], self._write_files(rows)]), rows)
         return Resharding(
             flow,
             moved_bytes=int(blocks["size"][moved].sum()),
@@ -140,18 +140,28 @@ class ShardedCorpus:
             .to_pandas()
         )
 
-    def _publish(self, blocks: pd.DataFrame) -> None:
+    def _publish(self, blocks: pd.DataFrame, rows: DataFrame) -> None:
+        """Write the next version: the columns of ``rows`` for empty shards, then the manifest."""
+        number = max(self._versions(), default=0) + 1
+        version = f"{self.folder}/versions/{number}-{uuid.uuid4().hex}"
+        rows.drop("_shard").limit(0).write.parquet(f"{version}/empty")
         listed = self.spark.createDataFrame(pa.Table.from_pandas(blocks, preserve_index=False))
-        path = f"{self.folder}/manifest/{self._version() + 1}"
-        listed.coalesce(1).write.parquet(path, mode="overwrite")
+        listed.coalesce(1).write.options(**WHOLE_FOLDER).parquet(f"{version}/manifest")
 
-    def _version(self) -> int:
-        complete = matching_paths(self.spark, f"{self.folder}/manifest/*/_SUCCESS")
-        return max((int(path.split("/")[-2]) for path in complete), default=0)
+    def _versions(self) -> dict[int, str]:
+        """The folder names of the complete versions, by number."""
+        markers = matching_paths(self.spark, f"{self.folder}/versions/*/manifest/_SUCCESS")
+        names = (marker.split("/")[-3] for marker in markers)
+        return {int(name.partition("-")[0]): name for name in names}
+
+    def _current(self) -> str:
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"No sharded corpus in {self.folder}")
+        return f"{self.folder}/versions/{versions[max(versions)]}"
 
     def _scan(self, blocks: pd.DataFrame) -> DataFrame:
-        files = list(blocks["file"].unique()) or ["empty"]
-        return self.spark.read.parquet(*(f"{self.folder}/{file}" for file in files))
+        files = [f"{self.folder}/{file}" for file in blocks["file"].unique()]
+        return self.spark.read.parquet(*(files or [f"{self._current()}/empty"]))
 
     def _small_table(self, **columns: pd.Series | np.ndarray) -> DataFrame:
         """A table to broadcast, with at most one row per block."""
