@@ -10,11 +10,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from tests.builders import read_rows
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose
+from tests.stops import stopped_at
 from tillwise.llm import queries
 from tillwise.llm.token_records import CorruptRecordError, TokenRecords, frame, unframe
 from tillwise.llm.tokenizing import Encoder
@@ -62,7 +64,7 @@ def test_records_come_back_in_order(spark, like_a_cluster, rows, tokenizer_file,
 def test_files_can_be_read_without_the_index_and_damage_shows(spark, tokenizer_file, tmp_path):
     docs = documents(spark, [(n, prose(20, n), "a") for n in range(40)])
     records = TokenRecords.write(docs, str(tmp_path), tokenizer_file, end_id=2)
-    files = sorted((tmp_path / "records").iterdir())
+    files = sorted(Path(records.location(), "records").iterdir())
     content, doc_ids = b"".join(file.read_bytes() for file in files), []
     while content:
         size = struct.unpack_from("<Q", content)[0] + 16
@@ -79,6 +81,18 @@ def test_files_can_be_read_without_the_index_and_damage_shows(spark, tokenizer_f
         records.read().collect()
 
 
+def test_a_stopped_write_is_not_read_and_can_be_run_again(spark, tokenizer_file, tmp_path):
+    rows, folder = [(n, prose(20, n), "a") for n in range(10)], str(tmp_path)
+    with stopped_at(DataFrameWriter, "parquet", lambda _, path, **__: path.endswith("/index")):
+        TokenRecords.write(documents(spark, rows), folder, tokenizer_file, end_id=2)
+    assert list(tmp_path.rglob("*.records"))
+    with pytest.raises(FileNotFoundError, match="No finished"):
+        TokenRecords(spark, folder).read()
+
+    records = TokenRecords.write(documents(spark, rows[5:]), folder, tokenizer_file, end_id=2)
+    assert_rows(records.read().select("doc_id"), [(n,) for n in range(5, 10)])
+
+
 @pytest.mark.parametrize("ids", [[2], [0, 65_535], [65_536, 2**32 - 1]])
 def test_a_change_of_any_byte_is_noticed(ids):
     record = frame(-5, np.array(ids))

@@ -1,7 +1,8 @@
 """Token ids as length-delimited binary records, with an offset index for reading in any order.
 
-A folder holds ``records/part-NNNNNN.records`` and a Parquet ``index``. Each document is one
-record, and all numbers are little-endian:
+A write makes a subfolder of its own, with ``records/part-NNNNNN.records`` and a Parquet ``index``.
+It counts once that index is complete. Each document is one record, and all numbers are
+little-endian:
 
     uint64   length of the payload
     uint32   masked checksum of those eight bytes
@@ -15,6 +16,7 @@ checked well. Executors write and read the files directly, on any store that PyA
 import itertools
 import os
 import struct
+import uuid
 import zlib
 from dataclasses import dataclass
 from pathlib import Path
@@ -33,7 +35,8 @@ from tillwise.llm.columns import document_key, whole_text
 from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.llm.tokenizing import shared_encoder
 from tillwise.operators.layout import share_out
-from tillwise.sources.folders import exists, make_folder, release
+from tillwise.sources.folders import address, make_folder, matching_paths, release
+from tillwise.sources.parts import WHOLE_FOLDER
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -81,12 +84,14 @@ class TokenRecords:
 
         A null text gives just the end id. Null ids come last, and rows with the same id are
         ordered by a hash of their text. A file appears under its name only when it is complete,
-        so tasks can be run twice. The folder must not hold records yet.
+        so tasks can be run twice. A stopped write is simply run again, and what it left is never
+        read. A folder that holds a finished one is refused.
         """
         spark = docs.sparkSession
-        if exists(spark, f"{folder}/records"):
+        if _finished_writes(spark, folder):
             raise FileExistsError(f"{folder} already holds records")
-        address = make_folder(spark, f"{folder}/records")
+        location = f"{folder}/write-{uuid.uuid4().hex}"
+        records = make_folder(spark, f"{location}/records")
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
         ordered = (
             docs.select(document_key().alias("key"), "text")
@@ -98,7 +103,7 @@ class TokenRecords:
         entries = store(
             map_batches(
                 ordered,
-                lambda batches: _write_file(batches, address, definition.value, end_id),
+                lambda batches: _write_file(batches, records, definition.value, end_id),
                 "doc_id long, part int, offset long, length long, n_tokens long, start long",
             )
         )
@@ -108,16 +113,22 @@ class TokenRecords:
         earlier = files.select("part", (through - F.col("tokens")).alias("earlier"))
         index = entries.join(F.broadcast(earlier), "part")
         index = index.withColumn("start", F.col("start") + F.col("earlier")).select(entries.columns)
-        index.write.parquet(f"{folder}/index")
+        index.write.options(**WHOLE_FOLDER).parquet(f"{location}/index")
         release(entries)
         return cls(spark, folder)
 
+    def location(self) -> str:
+        """The subfolder of the finished write."""
+        if not (finished := _finished_writes(self.spark, self.folder)):
+            raise FileNotFoundError(f"No finished token records in {self.folder}")
+        return finished[0]
+
     def index(self) -> DataFrame:
         """Each record's ``doc_id``, ``part``, ``offset``, ``length``, ``n_tokens`` and ``start``.
 
         ``start`` is the number of token ids in all earlier records.
         """
-        return self.spark.read.parquet(f"{self.folder}/index")
+        return self.spark.read.parquet(f"{self.location()}/index")
 
     def read(self) -> DataFrame:
         """``fetch`` all records, with each task reading long stretches of the files."""
@@ -135,15 +146,20 @@ class TokenRecords:
 
         ``ids`` holds little-endian unsigned 32-bit integers. A damaged record fails the job.
         """
-        address = make_folder(self.spark, f"{self.folder}/records")
+        records = address(self.spark, f"{self.location()}/records")
         return map_batches(
             entries.select("part", "offset", "length", "start"),
-            lambda batches: _read_records(batches, address),
+            lambda batches: _read_records(batches, records),
             "doc_id long, start long, ids binary",
         )
 
 
-def _write_file(batches: Batches, address: str, definition: str, end_id: int) -> Batches:
+def _finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    markers = matching_paths(spark, f"{folder}/write-*/index/_SUCCESS")
+    return [f"{folder}/{marker.split('/')[-3]}" for marker in markers]
+
+
+def _write_file(batches: Batches, uri: str, definition: str, end_id: int) -> Batches:
     """Write a partition's records, and yield their index entries."""
     parts = (batch[rows] for batch in batches for rows in slices(batch["text"]))
     if (first := next(parts, None)) is None:
@@ -151,7 +167,7 @@ def _write_file(batches: Batches, address: str, definition: str, end_id: int) ->
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, task = shared_encoder(definition), TaskContext.get()
-    files, folder = _open_folder(address)
+    files, folder = _open_folder(uri)
     unfinished = f"{folder}/.attempt-{task.taskAttemptId()}"
     tokens = 0
     with files.open_output_stream(unfinished) as stream:
@@ -175,8 +191,8 @@ def _write_file(batches: Batches, address: str, definition: str, end_id: int) ->
     files.move(unfinished, _file_path(folder, task.partitionId()))
 
 
-def _read_records(batches: Batches, address: str) -> Batches:
-    files, folder = _open_folder(address)
+def _read_records(batches: Batches, uri: str) -> Batches:
+    files, folder = _open_folder(uri)
     for batch in batches:
         portions = np.cumsum(batch["length"].to_numpy()) // _BYTES_PER_READER
         for portion in np.unique(portions):
@@ -205,8 +221,8 @@ def _read_portion(entries: pa.RecordBatch, files: FileSystem, folder: str) -> pa
     )
 
 
-def _open_folder(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def _file_path(folder: str, part: int) -> str:
