@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.builders import read_rows
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, lower_words, odd_rows
 from tillwise.llm import queries
 from tillwise.llm.language_model import LanguageModel
@@ -111,6 +112,13 @@ def test_a_model_learnt_from_nothing_scores_zero(spark):
     assert_scores_like_the_plain_tree(spark, [], odd_rows())
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, chain_rows(200, 4) + [(0, "\xe9t\xe9\xa0a \x00", "a")] * 5)
+    model = LanguageModel.fit(docs, max_context=2)
+    model.save(str(tmp_path))
+    assert_rows(LanguageModel.load(spark, str(tmp_path)).score(docs), model.score(docs))
+
+
 def test_held_out_texts_are_not_learnt_and_beat_word_frequency(spark, medium_data):
     result = queries.language_model_scores(spark, medium_data).toPandas()
     training = [

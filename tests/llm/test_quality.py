@@ -81,3 +81,12 @@ def test_without_labels_every_text_scores_one_half(spark, rows):
     docs = documents(spark, rows)
     classifier = QualityClassifier.fit(docs, frame(spark, [], LABELS))
     assert_rows(docs.select(classifier.score()), [(0.5,)] * len(rows))
+
+
+def test_a_saved_classifier_gives_the_same_scores(spark, tmp_path):
+    features = np.random.default_rng(1).random((300, len(FEATURES)))
+    features[:, 0] = 0
+    model = AdditiveModel.fit(features, (features[:, 2] > features[:, 5]).astype(float), cycles=4)
+    QualityClassifier(model).save(spark, str(tmp_path / "model"))
+    loaded = QualityClassifier.load(spark, str(tmp_path / "model")).model
+    assert np.array_equal(loaded.probabilities(features), model.probabilities(features))

@@ -43,6 +43,24 @@ class AdditiveModel:
         model.tables.update(booster.boost(strongest[:pairs], cycles // 2, learning_rate))
         return model
 
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> "AdditiveModel":
+        """The model that gave these ``arrays``."""
+        edges = np.split(arrays["edges"], arrays["edge_counts"].cumsum()[:-1])
+        tables = {tuple(map(int, term.split())): arrays[term] for term in arrays["terms"]}
+        return cls(float(arrays["intercept"]), edges, tables)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The whole model as named arrays. A table is named by the numbers of its features."""
+        tables = {" ".join(map(str, term)): table for term, table in self.tables.items()}
+        return {
+            "intercept": np.array(self.intercept),
+            "edges": np.concatenate(self.edges),
+            "edge_counts": np.array([len(edges) for edges in self.edges]),
+            "terms": np.array(list(tables)),
+            **tables,
+        }
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """How likely label 1 is for each row."""
         bins = self._bins(features)

@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import slices, spaced_words, starts_of
 from tillwise.llm.columns import whole_text
 from tillwise.llm.runtime import Batches, map_batches, store
+from tillwise.llm.saving import load_arrays, save_arrays
 from tillwise.llm.suffix_tree import END, RARE, SuffixTree
 from tillwise.operators.joins import lookup
 
@@ -74,6 +75,19 @@ class LanguageModel:
             tree = tree.deepened(keys, uses, smoothing, min_divergence)
         return cls(vocabulary, total, distinct, tree)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was saved in ``folder``. Its vocabulary is read from there when needed."""
+        arrays = load_arrays(spark, f"{folder}/tree")
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(vocabulary, *arrays["totals"].tolist(), SuffixTree.from_arrays(arrays))
+
+    def save(self, folder: str) -> None:
+        """Keep the model in a new folder. Unsaved, its vocabulary goes with the application."""
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        totals = {"totals": np.array([self.train_tokens, self.distinct_tokens])}
+        save_arrays(self.vocabulary.sparkSession, f"{folder}/tree", self.tree.arrays() | totals)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 

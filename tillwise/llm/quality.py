@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.additive_model import AdditiveModel
 from tillwise.llm.columns import whole_text
 from tillwise.llm.quality_features import FEATURES, text_features
 from tillwise.llm.runtime import map_column
+from tillwise.llm.saving import load_arrays, save_arrays
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,15 @@ class QualityClassifier:
         matrix = values.reshape(-1, len(FEATURES))
         return cls(AdditiveModel.fit(matrix, examples["label"].to_numpy()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The classifier that was saved in ``folder``."""
+        return cls(AdditiveModel.from_arrays(load_arrays(spark, folder)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the classifier in a new folder, so that later corpora are judged alike."""
+        save_arrays(spark, folder, self.model.arrays())
+
     def score(self) -> Column:
         """How likely ``text`` is of good quality, from 0 to 1. Null and empty texts score alike."""
 

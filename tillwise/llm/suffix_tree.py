@@ -8,7 +8,7 @@ and only the frequent word sequences are needed to find that lift.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from typing import Self
 
 import numpy as np
@@ -62,6 +62,24 @@ class SuffixTree:
         level = Level(symbols, counts, np.zeros_like(symbols), probabilities, is_state, backoffs)
         return cls(words, (level,))
 
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> Self:
+        """The tree that gave these ``arrays``."""
+        levels = (
+            Level(*(arrays[f"{field.name} {depth}"] for field in fields(Level)))
+            for depth in range(arrays["levels"])
+        )
+        return cls(pa.array(arrays["words"].tobytes().decode().split(" ")), tuple(levels))
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """The whole tree as named arrays."""
+        words = np.frombuffer(" ".join(self.words.to_pylist()).encode(), np.uint8)
+        return {"words": words, "levels": np.array(len(self.levels))} | {
+            f"{name} {depth}": values
+            for depth, level in enumerate(self.levels)
+            for name, values in vars(level).items()
+        }
+
     def tokens(self, texts: pa.StringArray) -> Tokens:
         """Lower-case A to Z, split at ASCII white space, and end each text."""
         words, offsets = spaced_words(pc.ascii_lower(texts))
