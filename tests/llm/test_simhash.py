@@ -14,13 +14,15 @@ from tillwise.llm.simhash import (
     PivotTable,
     close_links,
     drop_near_duplicates,
+    fingerprints,
     near_duplicate_groups,
 )
 
 
-def simhash(text):
+def simhash(text, width=3):
     found = lower_words(text)
-    shingles = [found[at : at + 3] for at in range(max(len(found) - 2, 1))] if found else []
+    starts = range(max(len(found) - width + 1, 1)) if found else []
+    shingles = [found[at : at + width] for at in starts]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
@@ -37,6 +39,18 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("width", [1, 5])
+def test_fingerprints_follow_the_shingle_length(spark, width):
+    prints = fingerprints(documents(spark, odd_rows()), width)
+    expected = [(doc_id, f"{simhash(text, width):016x}") for doc_id, text, _ in odd_rows()]
+    assert_rows(prints.selectExpr("key.doc_id", "format_string('%016x', node)"), expected)
+
+
+def test_a_table_without_any_word_has_only_zero_fingerprints(spark):
+    docs = documents(spark, [(1, None, "a"), (2, "", "a"), (3, " \n", "a")])
+    assert_rows(fingerprints(docs).select("node"), [(0,)] * 3)
+
+
 @pytest.mark.parametrize(
     ("pivots", "links_per_task"),
     [(PivotTable(2), 10**6), (PivotTable(3, agreeing_regions=1, tile_size=8), 5)],

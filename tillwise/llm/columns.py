@@ -1,7 +1,6 @@
 """Column expressions over documents that several operators share."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +34,6 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once even if ``use`` reads it inside a loop."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -15,18 +15,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.llm.arrays import offsets_of, owners, slices
-from tillwise.llm.columns import SPACED_WORD, document_key, lower_words, once, spare_name
+from tillwise.llm.arrays import offsets_of, owners, ranges, slices, spaced_words, starts_of
+from tillwise.llm.columns import document_key, spare_name, whole_text
 from tillwise.llm.components import Forest, group_leaders, spanning_links
 from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.operators.joins import lookup
 from tillwise.sources.folders import release
 
 _BITS = 64
+_HASH_SEED = 42
+_BYTES_AT_ONCE = 1 << 18
 _PIVOTS_PER_REGION = 10
 _FREE_PIVOTS = 24
 _MEMBERS_PER_SWEEP = 1 << 17
@@ -87,21 +91,15 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingle, and a text without words has the fingerprint zero.
     """
 
-    def hashes(words: Column) -> Column:
-        def hash_at(start: Column) -> Column:
-            shingle = (F.get(words, start + place) for place in range(shingle_words))
-            return F.xxhash64(F.concat_ws(" ", *shingle))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, hash_at)).otherwise(F.array())
-
     def vote(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"key": batch["key"], "node": _majority_bits(batch["hashes"])})
+            nodes = np.zeros(len(batch), np.int64)
+            for rows in slices(batch["text"], _BYTES_AT_ONCE):
+                nodes[rows] = _majority_bits(*_shingles(batch["text"][rows], shingle_words))
+            yield pa.record_batch({"key": batch["key"], "node": nodes})
 
-    shingle_hashes = once(lower_words(SPACED_WORD), hashes)
-    hashed = docs.select(document_key().alias("key"), shingle_hashes.alias("hashes"))
-    return map_batches(hashed, vote, StructType([hashed.schema["key"]]).add("node", "long"))
+    texts = docs.select(document_key().alias("key"), whole_text())
+    return map_batches(texts, vote, StructType([texts.schema["key"]]).add("node", "long"))
 
 
 def near_duplicate_groups(
@@ -175,13 +173,26 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     return classes.join(linked, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
-def _majority_bits(hashes: pa.ListArray) -> pa.Array:
-    prints = np.zeros((len(hashes), 8), np.uint8)
-    for rows in slices(hashes, 1 << 18):
-        offsets = offsets_of(hashes[rows])
-        bins, halves = owners(offsets) * 256, np.diff(offsets)[:, None] / 2
-        hash_bytes = hashes[rows].flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        for place in range(8):
-            counts = np.bincount(bins + hash_bytes[:, place], minlength=256 * len(halves))
-            prints[rows, place] = np.packbits(counts.reshape(-1, 256) @ _BITS_OF_BYTE > halves)
-    return pa.array(prints.view(np.int64).ravel())
+def _shingles(texts: pa.StringArray, shingle_words: int) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The space-joined shingles of all texts, and each text's offset among them."""
+    words, offsets = spaced_words(pc.ascii_lower(texts))
+    lengths = np.diff(offsets)
+    widths = np.minimum(lengths, shingle_words)
+    counts = np.where(lengths > 0, lengths - widths + 1, 0)
+    widths = widths.repeat(counts)
+    members = words.cast(pa.binary()).take(ranges(ranges(offsets[:-1], counts), widths))
+    shingles = pc.binary_join(pa.ListArray.from_arrays(starts_of(widths), members), b" ")
+    return shingles, starts_of(counts)
+
+
+def _majority_bits(shingles: pa.BinaryArray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, the bits that are set in over half the hashes of its shingles."""
+    spelled = shingles.to_numpy(zero_copy_only=False)
+    digests = b"".join(map(xxhash.xxh64_digest, spelled, itertools.repeat(_HASH_SEED)))
+    hash_bytes = np.frombuffer(digests, np.uint8).reshape(-1, 8)
+    bins, halves = owners(offsets) * 256, np.diff(offsets)[:, None] / 2
+    prints = np.zeros((len(halves), 8), np.uint8)
+    for place in range(8):
+        counts = np.bincount(bins + hash_bytes[:, place], minlength=256 * len(halves))
+        prints[:, place] = np.packbits(counts.reshape(-1, 256) @ _BITS_OF_BYTE > halves)
+    return prints.view(">i8").ravel()
