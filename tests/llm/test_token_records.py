@@ -68,7 +68,7 @@ def test_files_can_be_read_without_the_index_and_damage_shows(spark, tokenizer_f
     content, doc_ids = b"".join(file.read_bytes() for file in files), []
     while content:
         size = struct.unpack_from("<Q", content)[0] + 16
-        doc_ids.append(unframe(content[:size])[0])
+        doc_ids.append(next(unframe([content[:size]]))[0])
         content = content[size:]
     assert doc_ids == list(range(40))
     orders = [[row.doc_id for row in records.shuffled(seed).collect()] for seed in (1, 1, 2)]
@@ -81,6 +81,16 @@ def test_files_can_be_read_without_the_index_and_damage_shows(spark, tokenizer_f
         records.read().collect()
 
 
+def test_any_records_can_be_fetched_in_any_order(spark, tokenizer_file, tmp_path):
+    docs = documents(spark, [(n, prose(5 + n, n), "a") for n in range(12)])
+    records = TokenRecords.write(docs, str(tmp_path), tokenizer_file, end_id=2)
+    index, wanted = sorted(records.index().collect()), [7, 3, 4, 4, 11, 2, 0]
+    entries = spark.createDataFrame([index[n] for n in wanted], records.index().schema)
+    found = [(row.doc_id, row.ids) for row in records.fetch(entries.coalesce(1)).collect()]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    assert found == [(n, packed_ids(tokenizer, prose(5 + n, n))) for n in wanted]
+
+
 def test_a_stopped_write_is_not_read_and_can_be_run_again(spark, tokenizer_file, tmp_path):
     rows, folder = [(n, prose(20, n), "a") for n in range(10)], str(tmp_path)
     with stopped_at(DataFrameWriter, "parquet", lambda _, path, **__: path.endswith("/index")):
@@ -95,12 +105,12 @@ def test_a_stopped_write_is_not_read_and_can_be_run_again(spark, tokenizer_file,
 
 @pytest.mark.parametrize("ids", [[2], [0, 65_535], [65_536, 2**32 - 1]])
 def test_a_change_of_any_byte_is_noticed(ids):
-    record = frame(-5, np.array(ids))
-    doc_id, read = unframe(record)
+    (record,) = frame([-5], [np.array(ids)])
+    ((doc_id, read),) = unframe([record])
     assert (doc_id, read.tolist()) == (-5, ids)
     for place in range(len(record)):
         with pytest.raises(CorruptRecordError):
-            unframe(record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :])
+            next(unframe([record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :]]))
 
 
 def test_the_query_digests_every_document(spark, small_data, tokenizer_file):

@@ -9,15 +9,15 @@ little-endian:
     payload  bool has an id, int64 doc_id, uint8 bytes per token id (2 or 4), the token ids
     uint32   masked checksum of the payload
 
-A checksum is a CRC-32, rotated and offset so that data which holds checksums itself is still
-checked well. Executors write and read the files directly, on any store that PyArrow can open.
+The checksums are masked CRC-32C, which makes this the framing of TFRecord files. Executors write
+and read the files directly, on any store that PyArrow can open.
 """
 
 import itertools
 import os
 import struct
 import uuid
-import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import slices, starts_of
+from tillwise.llm.checksums import masked_crc32c
 from tillwise.llm.columns import document_key, whole_text
 from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.llm.tokenizing import shared_encoder
@@ -42,7 +43,6 @@ _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
 _DESCRIPTION = struct.Struct("<?qB")
 _PAYLOAD_START = _LENGTH.size + _CHECKSUM.size
-_MASK_OFFSET = 0xA282EAD8
 _BYTES_PER_READER = 8 << 20
 
 
@@ -50,25 +50,24 @@ class CorruptRecordError(ValueError):
     """A record's length or content doesn't match its checksum."""
 
 
-def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
-    """The record of one document."""
-    width = 2 if ids.max(initial=0) < 2**16 else 4
-    description = _DESCRIPTION.pack(doc_id is not None, doc_id or 0, width)
-    payload = description + ids.astype(f"<u{width}").tobytes()
-    length = _LENGTH.pack(len(payload))
-    return b"".join([length, _masked_checksum(length), payload, _masked_checksum(payload)])
+def frame(doc_ids: Sequence[int | None], sequences: Sequence[np.ndarray]) -> list[bytes]:
+    """The record of each document."""
+    payloads = list(map(_payload, doc_ids, sequences))
+    return list(map(b"".join, zip(_headers(payloads), payloads, masked_crc32c(payloads))))
 
 
-def unframe(record: bytes) -> tuple[int | None, np.ndarray]:
-    """The document id and token ids of a record, after checking its length and checksums."""
-    payload = record[_PAYLOAD_START : -_CHECKSUM.size]
-    length = _LENGTH.pack(len(payload))
-    if record[:_PAYLOAD_START] != length + _masked_checksum(length):
-        raise CorruptRecordError("The record is cut short or its length is damaged")
-    if record[-_CHECKSUM.size :] != _masked_checksum(payload):
-        raise CorruptRecordError("The record's content is damaged")
-    has_id, doc_id, width = _DESCRIPTION.unpack_from(payload)
-    return doc_id if has_id else None, np.frombuffer(payload, f"<u{width}", -1, _DESCRIPTION.size)
+def unframe(records: Sequence[bytes]) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The document id and token ids of each record. Raises on reaching a damaged one."""
+    payloads = [record[_PAYLOAD_START : -_CHECKSUM.size] for record in records]
+    expected = zip(_headers(payloads), masked_crc32c(payloads))
+    for record, payload, (header, checksum) in zip(records, payloads, expected):
+        if not record.startswith(header):
+            raise CorruptRecordError("The record is cut short or its length is damaged")
+        if not record.endswith(checksum):
+            raise CorruptRecordError("The record's content is damaged")
+        has_id, doc_id, width = _DESCRIPTION.unpack_from(payload)
+        ids = np.frombuffer(payload, f"<u{width}", offset=_DESCRIPTION.size)
+        yield doc_id if has_id else None, ids
 
 
 @dataclass(frozen=True)
@@ -173,7 +172,7 @@ def _write_file(batches: Batches, uri: str, definition: str, end_id: int) -> Bat
     with files.open_output_stream(unfinished) as stream:
         for docs in itertools.chain([first], parts):
             sequences = [np.append(ids, end_id) for ids in encoder.encode(docs["text"])]
-            records = list(map(frame, docs["doc_id"].to_pylist(), sequences))
+            records = frame(docs["doc_id"].to_pylist(), sequences)
             offsets = stream.tell() + starts_of([len(record) for record in records])
             starts = tokens + starts_of([len(ids) for ids in sequences])
             stream.write(b"".join(records))
@@ -200,18 +199,24 @@ def _read_records(batches: Batches, uri: str) -> Batches:
 
 
 def _read_portion(entries: pa.RecordBatch, files: FileSystem, folder: str) -> pa.RecordBatch:
-    parts = entries["part"].to_numpy()
-    offsets, lengths = entries["offset"].to_pylist(), entries["length"].to_pylist()
-    doc_ids, sequences = [None] * len(entries), [None] * len(entries)
+    parts, offsets, lengths = (entries[name].to_numpy() for name in ("part", "offset", "length"))
+    records = [b""] * len(entries)
     for part in np.unique(parts):
         with files.open_input_file(_file_path(folder, part)) as file:
-            for row in np.flatnonzero(parts == part).tolist():
-                try:
-                    doc_ids[row], ids = unframe(file.read_at(lengths[row], offsets[row]))
-                except CorruptRecordError as error:
-                    error.add_note(f"At byte {offsets[row]} of {_file_path(folder, part)}")
-                    raise
-                sequences[row] = ids.astype("<u4").tobytes()
+            for run in _adjacent_runs(np.flatnonzero(parts == part), offsets, lengths):
+                bounds = starts_of(lengths[run]).tolist()
+                content = file.read_at(bounds[-1], int(offsets[run[0]]))
+                for row, start, stop in zip(run.tolist(), bounds, bounds[1:]):
+                    records[row] = content[start:stop]
+    doc_ids, sequences = [], []
+    try:
+        for doc_id, ids in unframe(records):
+            doc_ids.append(doc_id)
+            sequences.append(ids.astype("<u4").tobytes())
+    except CorruptRecordError as error:
+        damaged = len(doc_ids)
+        error.add_note(f"At byte {offsets[damaged]} of {_file_path(folder, parts[damaged])}")
+        raise
     return pa.record_batch(
         {
             "doc_id": pa.array(doc_ids, pa.int64()),
@@ -221,6 +226,12 @@ def _read_portion(entries: pa.RecordBatch, files: FileSystem, folder: str) -> pa
     )
 
 
+def _adjacent_runs(rows: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The rows of one file in runs without gaps, each of which takes one request to the store."""
+    rows = rows[np.argsort(offsets[rows])]
+    return np.split(rows, np.flatnonzero(np.diff(offsets[rows]) != lengths[rows[:-1]]) + 1)
+
+
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
@@ -229,6 +240,12 @@ def _file_path(folder: str, part: int) -> str:
     return f"{folder}/part-{part:06d}.records"
 
 
-def _masked_checksum(content: bytes) -> bytes:
-    crc = zlib.crc32(content)
-    return _CHECKSUM.pack(((crc >> 15 | crc << 17) + _MASK_OFFSET) & 0xFFFFFFFF)
+def _payload(doc_id: int | None, ids: np.ndarray) -> bytes:
+    width = 2 if ids.max(initial=0) < 2**16 else 4
+    description = _DESCRIPTION.pack(doc_id is not None, doc_id or 0, width)
+    return description + ids.astype(f"<u{width}").tobytes()
+
+
+def _headers(payloads: Sequence[bytes]) -> list[bytes]:
+    lengths = [_LENGTH.pack(len(payload)) for payload in payloads]
+    return list(map(b"".join, zip(lengths, masked_crc32c(lengths))))
