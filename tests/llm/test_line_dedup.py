@@ -1,11 +1,13 @@
 """Removing repeated lines and passages, against a walk through the corpus in order."""
 
 import unicodedata
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words
 from tillwise.llm.line_dedup import Units, remove_repeats
 
 
@@ -58,6 +60,43 @@ def test_passages_go_wherever_they_were_pasted_and_short_repeats_stay(spark):
     assert result[1].removed == [(at, at + len(passage) + 1, 0, texts[0].index(passage))]
 
 
+@pytest.mark.parametrize("vocabulary", [1, 3, 5000])
+@pytest.mark.parametrize("share_of_stops", [0, 0.02, 0.06, 0.3])
+def test_copies_of_any_long_passage_share_a_unit_inside_it(vocabulary, share_of_stops):
+    random = Random(vocabulary)
+
+    def drawn(count):
+        weights = [1 - share_of_stops, *[share_of_stops / 4] * 4]
+        marks = random.choices(["", ".", '?"', "\N{DIAERESIS}!", "。x"], weights, k=count)
+        plain = words(count, random.random(), vocabulary)
+        return [word + mark for word, mark in zip(plain, marks)]
+
+    def wrapped(some):
+        return "".join(word + random.choice([" "] * 9 + ["\n", " \r\n "]) for word in some)
+
+    def units_inside(passage):
+        before, copy = wrapped(drawn(random.choice([0, 1, 70]))), wrapped(passage)
+        digests, offsets = Units().of(before + copy + wrapped(drawn(random.choice([0, 1, 70]))))
+        spans = zip(digests, offsets[::2], offsets[1::2])
+        return {unit for unit, a, b in spans if len(before) <= a < b <= len(before + copy)}
+
+    for _ in range(200):
+        passage = drawn(Units().passage_words)
+        assert units_inside(passage) & units_inside([word.upper() for word in passage])
+
+
+def test_a_passage_without_stops_loses_one_unbroken_stretch(spark):
+    passage = " ".join(words(300, "transcript"))
+    texts = [" ".join([*words(40, n), passage, *words(40, -n - 1)]) for n in range(2)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    first, second = sorted(remove_repeats(docs).collect())
+    (span,) = second.removed
+    removed = texts[1][span.start : span.stop]
+    assert (first.text, second.text) == (texts[0], without(texts[1], [span]))
+    assert removed.strip() in passage and len(removed.split()) >= 250
+    assert texts[0].startswith(removed, span.kept_start)
+
+
 def test_a_rank_decides_before_the_id(spark):
     text = prose(30, 1)
     rows = [(n, text, source) for n, source in enumerate([None, "web", "book", "book"], 1)]

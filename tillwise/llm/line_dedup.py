@@ -3,18 +3,19 @@
 Each line is normalised and digested. Digests are grouped over the whole corpus, the occurrence
 that ranks first stays, and all others are cut out of their texts.
 
-Two refinements keep that from being too eager and too blind. A short line is digested together
-with those after it, so headings and stock phrases don't count as repeats on their own. And the
+Three refinements keep that from being too eager and too blind. A short line is digested together
+with those after it, so headings and stock phrases don't count as repeats on their own. The
 sentences of the lines are digested in the same way, which finds a passage that was pasted into the
-middle of a line.
+middle of a line. And where sentence ends are too far apart for that, as in transcripts and keyword
+lists, lines are started at places that the words alone decide, and so alike in every copy.
 """
 
 import re
 import unicodedata
-from bisect import bisect_left
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tillwise.llm.runtime import map_column, store
 from tillwise.operators.joins import lookup
 from tillwise.sources.folders import release
 
+_WORD_AND_SPACE = re.compile(r"\S+\s*")
 _LINE_END = re.compile(r"\n\s*")
 # An ASCII stop ends a sentence only before white space, perhaps after closing quotes or brackets.
 _LINE_OR_SENTENCE_END = re.compile(r"[\n.!?。！？](?:(?<![.!?])|[^\w\s]{0,3}(?=\s))\s*")
@@ -39,47 +41,82 @@ _ARROW_CUT = pa.struct(
 )
 
 
+class _SplitText:
+    """A text's normalised ``words``, and after how many of them lines and sentences end."""
+
+    def __init__(self, text: str, separator: re.Pattern):
+        ends = list(separator.finditer(text))
+        self._text, self._offsets = text, [0, *(end.end() for end in ends), len(text)]
+        pieces = [_normalised(text[a:b]) for a, b in zip(self._offsets, self._offsets[1:])]
+        self.words = list(chain.from_iterable(pieces))
+        self.cuts = [0, *accumulate(map(len, pieces))]
+        marks = [(cut, end[0]) for cut, end in zip(self.cuts[1:], ends)]
+        self.lines = [0, *(cut for cut, mark in marks if "\n" in mark), len(self.words)]
+        self.sentences = [0, *(cut for cut, mark in marks if mark[0] != "\n"), len(self.words)]
+        self._offset_of = dict(zip(self.cuts, self._offsets))
+
+    def offset(self, word: int) -> int:
+        """Where the word of that number starts in the original text."""
+        if word not in self._offset_of:
+            piece = bisect_right(self.cuts, word) - 1
+            first, last = self.cuts[piece : piece + 2]
+            begin, end = self._offsets[piece : piece + 2]
+            written = _WORD_AND_SPACE.findall(self._text, begin, end)
+            starts = list(accumulate(map(len, written), initial=end - sum(map(len, written))))
+            # Normalising can split a word.
+            if len(written) != last - first:
+                starts = [start for start, one in zip(starts, written) for _ in _normalised(one)]
+            self._offset_of.update(zip(range(first + 1, last), starts[1:]))
+        return self._offset_of[word]
+
+
 @dataclass(frozen=True)
 class Units:
     """What is compared: whole lines, and ``sentences`` too, in runs of at least ``min_words``.
 
-    ``Units(min_words=1, sentences=False)`` compares every line on its own. Case, white space and
-    Unicode compatibility forms make no difference.
+    With ``sentences``, all copies of a passage of ``passage_words`` or more share a unit, however
+    it is punctuated or wrapped. ``Units(min_words=1, sentences=False)`` compares every line on its
+    own. Case, white space and Unicode compatibility forms make no difference.
     """
 
     min_words: int = 20
     sentences: bool = True
+    passage_words: int = 50
 
     def of(self, text: str) -> tuple[list[bytes], list[int]]:
         """The 128-bit digest of each unit, and the offsets where each starts and stops."""
-        separator = _LINE_OR_SENTENCE_END if self.sentences else _LINE_END
-        ends = list(separator.finditer(text))
-        offsets = [0, *(end.end() for end in ends), len(text)]
-        pieces = [
-            unicodedata.normalize("NFKC", text[start:stop]).casefold().split()
-            for start, stop in zip(offsets, offsets[1:])
-        ]
-        words = [0, *accumulate(map(len, pieces))]
-        spelled = [" ".join([*piece, ""]).encode() for piece in pieces]
-        lines = [place for place, end in enumerate(ends, 1) if "\n" in end[0]]
-        runs = self._runs([0, *lines, len(pieces)], words)
+        split = _SplitText(text, _LINE_OR_SENTENCE_END if self.sentences else _LINE_END)
+        words, runs = split.words, set(self._runs(split.lines))
         if self.sentences:
             # Once across line breaks, for wrapped copies, and once ending at them, for headings.
-            sentences = [place for place, end in enumerate(ends, 1) if end[0][0] != "\n"]
-            runs |= self._runs([0, *sentences, len(pieces)], words)
-            if len(sentences) < len(ends):
-                runs |= self._runs(range(len(words)), words)
-        digests = [xxhash.xxh3_128_digest(b"".join(spelled[first:last])) for first, last in runs]
-        return digests, [offsets[place] for run in runs for place in run]
-
-    def _runs(self, cuts: Sequence[int], words: list[int]) -> set[tuple[int, int]]:
-        """From each cut that words follow, the run up to the first cut after enough of them."""
-        before = [words[cut] for cut in cuts]
-        return {
-            (cut, cuts[bisect_left(before, count + self.min_words)])
-            for cut, count, following in zip(cuts, before, before[1:])
-            if count < following and count + self.min_words <= before[-1]
-        }
+            across = self._runs(split.sentences)
+            runs.update(across, self._added_lines(words, across))
+            if len(split.sentences) < len(split.cuts):
+                runs.update(self._runs(split.cuts))
+        digests = [xxhash.xxh3_128_digest(" ".join(words[a:b]).encode()) for a, b in runs]
+        return digests, list(map(split.offset, chain.from_iterable(runs)))
+
+    def _runs(self, cuts: Sequence[int]) -> list[tuple[int, int]]:
+        """From each cut that enough words follow, the run up to the first cut after those."""
+        starts = cuts[: bisect_right(cuts, cuts[-1] - self.min_words)]
+        return [(cut, cuts[bisect_left(cuts, cut + self.min_words)]) for cut in starts]
+
+    def _added_lines(
+        self, words: list[str], runs: list[tuple[int, int]]
+    ) -> Iterator[tuple[int, int]]:
+        """A line for every passage that has none of the sorted ``runs`` strictly inside it.
+
+        Lines are half a passage long, so those of a longer repeat leave no gaps between them.
+        """
+        passage = max(self.passage_words, self.min_words)
+        length = max(passage // 2 + 1, self.min_words)
+        reach, first = passage - length + 1, 0
+        for start, stop in [*runs, (len(words), len(words))]:
+            if stop - first >= passage:
+                stretch = words[first : min(start - 1 + passage, stop)]
+                for place in _line_starts(stretch, length, reach):
+                    yield first + place, first + place + length
+            first = start
 
 
 def remove_repeats(
@@ -128,6 +165,35 @@ def _repeated_spans(keyed: DataFrame, units: Units) -> DataFrame:
     return spans
 
 
+def _normalised(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
+def _line_starts(words: list[str], length: int, reach: int) -> list[int]:
+    """Of every ``reach`` places in a row where a line fits, that of the word with the lowest hash.
+
+    A line is left out if equal ones within reach surround it, as in a run of one word.
+    """
+    hashes = list(map(xxhash.xxh3_64_intdigest, map(str.encode, words[: len(words) - length + 1])))
+    starts: list[int] = []
+    for start in _sliding_minima(hashes, reach):
+        if len(starts) > 1 and start - starts[-2] <= reach:
+            line = words[start : start + length]
+            if all(words[earlier : earlier + length] == line for earlier in starts[-2:]):
+                starts.pop()
+        starts.append(start)
+    return starts
+
+
+def _sliding_minima(values: list[int], width: int) -> Iterator[int]:
+    """The places that hold the first smallest of some ``width`` values in a row."""
+    lowest = -1
+    for oldest, newest in enumerate(range(width - 1, len(values))):
+        if lowest < oldest or values[newest] < values[lowest]:
+            lowest = values.index(min(values[oldest : newest + 1]), oldest)
+            yield lowest
+
+
 def _digest_texts(texts: pa.StringArray, units: Units) -> pa.ListArray:
     digests, offsets = [], [np.zeros(0, np.int32)]
     for text in texts:
