@@ -6,13 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
-import numpy as np
 import pytest
 
 from tests.builders import read_rows
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, lower_words, odd_rows
-from tillwise.llm import queries
+from tillwise.llm import queries, sequences, suffix_tree
 from tillwise.llm.language_model import LanguageModel
 
 
@@ -101,11 +100,30 @@ def test_long_contexts_are_used_and_every_state_sums_to_one(spark):
 
 def test_only_diverging_contexts_are_retained(spark):
     tree = LanguageModel.fit(documents(spark, chain_rows(600, 3))).tree
-    letters, pairs, after_pairs, after_triples = tree.words.to_pylist(), *tree.levels[1:]
-    states = zip(*np.divmod(pairs.keys[after_pairs.is_state], len(letters)))
-    spelled = {letters[first] + letters[second] for first, second in states}
+    states = [row.sequence.split(" ") for row in tree.where("is_state").collect()]
+    spelled = {"".join(state) for state in states if len(state) == 2}
     assert "ab" in spelled and all(state.endswith("b") for state in spelled)
-    assert not after_triples.is_state.any()
+    assert not any(len(state) == 3 for state in states)
+
+
+def test_a_phrase_seen_five_times_is_learnt_among_millions_of_tokens(spark):
+    filler = spark.range(600).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    phrase = documents(spark, [(0, "one two three four", "a")] * 5).select("doc_id", "text")
+    scored = LanguageModel.fit(filler.union(phrase)).score(phrase).first()
+    # Each word after the first follows its context 5 times in 5, against 20 borrowed occurrences.
+    assert scored.score > math.log10(5 / 6_100_000 * (5 / 25) ** 4) > scored.base_score
+
+
+def test_joined_sequences_and_a_full_sieve_give_the_same_scores(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(sequences, "_MOST_SIEVE_CELLS", 1)
+    monkeypatch.setattr(suffix_tree, "_TOKENS_PER_BUCKET", 1000)
+    some = chain_rows(200, 5) + odd_rows()
+    docs, plain = documents(spark, some), PlainTree([text for _, text, _ in some])
+    model = LanguageModel.fit(docs)
+    expected = sorted((str(doc_id), *plain.figures(text)) for doc_id, text, _ in some)
+    for broadcast_rows in (0, 20):
+        found = [(str(row[0]), *row[1:]) for row in model.score(docs, broadcast_rows).collect()]
+        assert sorted(found) == list(map(pytest.approx, expected))
 
 
 def test_a_model_learnt_from_nothing_scores_zero(spark):

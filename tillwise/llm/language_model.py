@@ -1,14 +1,10 @@
 """Scoring texts with a probabilistic suffix tree that Spark learns from a whole corpus.
 
-All counts are exact. The vocabulary grows with the corpus and stays a table. The tree is grown one
-level per pass, counting only sequences whose parts are frequent. A sequence is frequent if it
-makes up ``min_share`` of all tokens, so a level holds at most ``1 / min_share`` of them and can be
-sent to the executors. The common words, which would be hot keys, are then scored without a
-shuffle, and only the others are joined with the vocabulary.
+All counts are exact, and a sequence needs the same number of occurrences in a corpus of any size.
+The vocabulary and the tree grow with the corpus and stay tables. Their most common entries, which
+would be hot keys, are sent to the executors and scored without a shuffle. All others are joined.
 """
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +13,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import slices, spaced_words, starts_of
+from tillwise.llm.arrays import owners, places_in, slices, spaced_words, starts_of
 from tillwise.llm.columns import whole_text
 from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.llm.saving import load_arrays, save_arrays
-from tillwise.llm.suffix_tree import END, RARE, SuffixTree
+from tillwise.llm.sequences import END, Sieve, Tokens
+from tillwise.llm.suffix_tree import grow_tree
 from tillwise.operators.joins import lookup
 
 _PRIOR_COUNT = 0.5
 _COUNTED_AT_ONCE = 6 << 20
+_LONGEST_BROADCAST_BYTES = 100
+_WEIGHTS = ("known", "credit", "lift")
 
 
 @dataclass(frozen=True)
@@ -35,100 +34,104 @@ class LanguageModel:
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    tree: SuffixTree
+    max_context: int
+    tree: DataFrame
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         max_context: int = 3,
-        min_share: float = 1e-6,
         min_count: int = 5,
         min_divergence: float = 0.01,
         smoothing: float = 20.0,
     ) -> "LanguageModel":
         """Learn from the words of all texts, with A to Z lower-cased, and an end after each.
 
-        Contexts have up to ``max_context`` tokens. A sequence is frequent if it has ``min_share``
-        of all tokens and ``min_count`` occurrences. ``smoothing`` is the number of occurrences
-        that a state borrows from its suffix.
+        Contexts have up to ``max_context`` tokens. A sequence is frequent if it has ``min_count``
+        occurrences. ``smoothing`` is the number of occurrences that a state borrows from its
+        suffix.
         """
         texts = docs.select(whole_text())
-        vocabulary = store(_counted(texts, _words_and_ends, "string").toDF("token", "count"))
+        vocabulary = store(_counted_tokens(texts))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * total))
-        frequent = vocabulary.where(is_frequent | (F.col("token") == END))
-        counts = {END: 0} | dict(sorted(frequent.collect()))
-        uses = np.array(list(counts.values()))
-        tree = SuffixTree.root(pa.array(list(counts)), uses, _at_root(uses, total, distinct))
-        for _ in range(max_context):
-            shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-            def candidates(some: pa.StringArray, shared=shared) -> np.ndarray:
-                return shared.value.candidates(shared.value.tokens(some).symbols)
-
-            level = store(_counted(texts, candidates, "long").where(is_frequent)).toArrow()
-            shared.destroy()
-            if not len(level):
-                break
-            keys, uses = (column.to_numpy() for column in level.sort_by("value").columns)
-            tree = tree.deepened(keys, uses, smoothing, min_divergence)
-        return cls(vocabulary, total, distinct, tree)
+        at_root = (F.col("count") + _PRIOR_COUNT) / _root_uses(total, distinct)
+        frequent = vocabulary.where((F.col("count") >= min_count) | (F.col("token") == END))
+        root = frequent.select("token", "count", at_root).toDF("sequence", "count", "probability")
+        tree = grow_tree(texts, root, max_context, min_count, min_divergence, smoothing)
+        return cls(vocabulary, total, distinct, max_context, tree)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        """The model that was saved in ``folder``. Its vocabulary is read from there when needed."""
-        arrays = load_arrays(spark, f"{folder}/tree")
+        """The model that was saved in ``folder``. Its tables are read from there when needed."""
+        sizes = load_arrays(spark, f"{folder}/sizes")["sizes"].tolist()
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        return cls(vocabulary, *arrays["totals"].tolist(), SuffixTree.from_arrays(arrays))
+        return cls(vocabulary, *sizes, spark.read.parquet(f"{folder}/tree"))
 
     def save(self, folder: str) -> None:
-        """Keep the model in a new folder. Unsaved, its vocabulary goes with the application."""
+        """Keep the model in a new folder. Unsaved, its tables go with the application."""
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        totals = {"totals": np.array([self.train_tokens, self.distinct_tokens])}
-        save_arrays(self.vocabulary.sparkSession, f"{folder}/tree", self.tree.arrays() | totals)
+        self.tree.write.parquet(f"{folder}/tree")
+        sizes = np.array([self.train_tokens, self.distinct_tokens, self.max_context])
+        save_arrays(self.vocabulary.sparkSession, f"{folder}/sizes", {"sizes": sizes})
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, broadcast_rows: int = 500_000) -> DataFrame:
         """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are log10 probabilities of the text and its end: by word frequency alone, with
         half an occurrence added to every word and to the unknown one, and by the tree. A null or
         empty text is one token. Repeated rows are each learnt from and each scored. A model learnt
-        from nothing gives every text 0.
+        from nothing gives every text 0. Up to ``broadcast_rows`` words and sequences are sent to
+        the executors and the others are joined, with the same scores.
         """
-        tree = docs.sparkSession.sparkContext.broadcast(self.tree)
-        unknown = _at_root(0, self.train_tokens, self.distinct_tokens)
+        weights, longest = store(self._weights()), self.max_context + 1
+        shared = docs.sparkSession.sparkContext.broadcast(
+            (_most_common(weights, broadcast_rows), Sieve.of(self.tree))
+        )
 
-        def score_frequent(batches: Batches) -> Batches:
+        def score_common(batches: Batches) -> Batches:
             for batch in batches:
                 for rows in slices(batch["text"]):
-                    yield _scored(batch[rows], tree.value, unknown)
+                    yield _scored(batch[rows], *shared.value, longest)
 
-        schema = (
-            "doc_id long, n_tokens long, n_known long, base double, lift double, rare array<string>"
-        )
+        sums = ", ".join(f"{name} double" for name in _WEIGHTS)
+        schema = f"doc_id long, n_tokens long, {sums}, rare array<string>"
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        scored = map_batches(texts, score_frequent, schema)
+        scored = map_batches(texts, score_common, schema)
         scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-        # So far the rare words were taken for unknown.
-        rare = scored.select("row", F.explode("rare").alias("token"))
-        credit = F.sum(F.log10(1 + F.col("count") / _PRIOR_COUNT))
-        credits = (
-            lookup(rare, self.vocabulary, ["token"], "inner")
+        rare = scored.select("row", F.explode("rare").alias("sequence"))
+        joined = (
+            lookup(rare, weights.drop("count"), ["sequence"], "inner")
             .groupBy("row")
-            .agg(F.count("*").alias("seen"), credit.alias("credit"))
+            .agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+        )
+        known, credit, lift = (
+            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in _WEIGHTS
         )
-        return scored.join(credits, "row", "left").selectExpr(
+        unknown = _PRIOR_COUNT / _root_uses(self.train_tokens, self.distinct_tokens)
+        base = F.col("n_tokens") * F.log10(F.lit(unknown)) + credit
+        return scored.join(joined, "row", "left").select(
             "doc_id",
             "n_tokens",
-            "n_known + coalesce(seen, 0) AS n_known",
-            "base + coalesce(credit, 0) AS base_score",
-            "base + coalesce(credit, 0) + lift AS score",
+            known.cast("long").alias("n_known"),
+            base.alias("base_score"),
+            (base + lift).alias("score"),
+        )
+
+    def _weights(self) -> DataFrame:
+        """What each occurrence of a ``sequence`` adds to the figures of a text of unknown words."""
+        credit = F.log10(1 + F.col("count") / _PRIOR_COUNT)
+        words = self.vocabulary.select("token", "count", F.lit(1.0), credit, F.lit(0.0))
+        return (
+            self.tree.selectExpr("sequence", "count", "0D AS known", "0D AS credit", "lift")
+            .union(words)
+            .groupBy("sequence", "count")
+            .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
         )
 
 
-def _at_root(counts: np.ndarray | int, total: int, distinct: int) -> np.ndarray | float:
-    return (counts + _PRIOR_COUNT) / (total + _PRIOR_COUNT * (distinct + 1))
+def _root_uses(total: int, distinct: int) -> float:
+    return total + _PRIOR_COUNT * (distinct + 1)
 
 
 def _words_and_ends(texts: pa.StringArray) -> pa.ChunkedArray:
@@ -136,35 +139,59 @@ def _words_and_ends(texts: pa.StringArray) -> pa.ChunkedArray:
     return pa.chunked_array([words, pa.array([END] * len(texts), words.type)])
 
 
-def _counted(texts: DataFrame, values_of: Callable, kind: str) -> DataFrame:
-    """Each ``value`` that ``values_of`` finds in the texts, with its ``count``."""
+def _counted_tokens(texts: DataFrame) -> DataFrame:
+    """Each ``token`` of the texts, with its ``count``."""
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch["text"], _COUNTED_AT_ONCE):
-                counts = pc.value_counts(values_of(batch["text"][rows]))
-                yield pa.record_batch(counts.flatten(), ["value", "count"])
-
-    # Values were just counted in bounded portions; a task-wide table of them would only spill.
-    portions = map_batches(texts, count, f"value {kind}, count long").repartition("value")
-    return portions.groupBy("value").agg(F.sum("count").alias("count"))
-
-
-def _scored(docs: pa.RecordBatch, tree: SuffixTree, unknown: float) -> pa.RecordBatch:
-    tokens, root = tree.tokens(docs["text"]), tree.levels[0]
-    is_rare = tokens.symbols == RARE
-    at_root = np.where(is_rare, unknown, root.probabilities[tokens.symbols])
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[1:], tokens.offsets[:-1])
-
+                counts = pc.value_counts(_words_and_ends(batch["text"][rows]))
+                yield pa.record_batch(counts.flatten(), ["token", "count"])
+
+    # Tokens were just counted in bounded portions; a task-wide table of them would only spill.
+    portions = map_batches(texts, count, "token string, count long").repartition("token")
+    return portions.groupBy("token").agg(F.sum("count").alias("count"))
+
+
+def _most_common(weights: DataFrame, rows: int) -> pa.Table:
+    """At most that many of the short sequences, those with the highest counts."""
+    short = weights.where(F.octet_length("sequence") <= _LONGEST_BROADCAST_BYTES)
+    # The number of distinct counts grows only with the square root of the corpus.
+    spectrum = short.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
+    left_out = spectrum["count"].to_numpy()[np.cumsum(spectrum["rows"].to_numpy()) > rows]
+    common = short.where(F.col("count") > int(left_out.max(initial=0)))
+    return common.drop("count").toArrow().combine_chunks()
+
+
+def _scored(docs: pa.RecordBatch, common: pa.Table, sieve: Sieve, longest: int) -> pa.RecordBatch:
+    """Each text's sums over the ``common`` sequences, and the ``rare`` ones left to look up."""
+    tokens = Tokens(docs["text"])
+    sequences, occurrences, ends = [], [], []
+    for length in range(1, longest + 1):
+        wanted = tokens.within_text(length)
+        if length > 1:
+            wanted &= sieve.passes(tokens.fingerprints(length))
+        ends.append(np.flatnonzero(wanted))
+        spelled, which = tokens.spelled(ends[-1], length)
+        occurrences.append(which + sum(map(len, sequences)))
+        sequences.append(spelled)
+    spelled, which = pa.concat_arrays(sequences), np.concatenate(occurrences)
+    texts = owners(tokens.offsets)[np.concatenate(ends) - 1]
+    found = places_in(spelled, common["sequence"].combine_chunks())[which]
+    is_rare = found < 0
+    holders, entries = texts[~is_rare], found[~is_rare]
+    sums = {
+        name: np.bincount(holders, common[name].to_numpy()[entries], len(docs)).astype(float)
+        for name in _WEIGHTS
+    }
+    rare = spelled.take(which[is_rare][np.argsort(texts[is_rare], kind="stable")])
+    offsets = starts_of(np.bincount(texts[is_rare], minlength=len(docs)))
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_tokens": np.diff(tokens.offsets),
-            "n_known": per_text(~is_rare & (root.counts[tokens.symbols] > 0)),
-            "base": per_text(np.log10(at_root)),
-            "lift": per_text(tree.log_lifts(tokens.symbols)),
-            "rare": pa.ListArray.from_arrays(starts_of(per_text(is_rare)), tokens.rare_words),
+            **sums,
+            "rare": pa.ListArray.from_arrays(offsets, rare),
         }
     )

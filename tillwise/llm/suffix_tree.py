@@ -1,159 +1,150 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as a table.
 
 The root predicts by word frequency alone. A context of one or more words becomes a state if its
 next-word distribution diverges from that of the state for its suffix. A state lists the words that
 often follow it, smoothed towards its suffix, and gives what is left to all other words in the
-proportions of its suffix. So a word's probability is its probability at the root times a lift,
-and only the frequent word sequences are needed to find that lift.
+proportions of its suffix. So a word's probability is its probability at the root times one factor
+for each state before it, and one more for each of those that lists it. The tree keeps the log10 of
+these factors as the ``lift`` of a sequence, and a text's lift is the sum over its sequences.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, fields, replace
-from typing import Self
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-from tillwise.llm.arrays import places_in, spaced_words
-
-END = ""
-"""The token after a text's last word. It is also the context of its first."""
-
-RARE = -1
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, and the states among those one word shorter.
-
-    A sequence's key combines its context's place in the level above with its last symbol.
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwise.llm.arrays import slices, starts_of
+from tillwise.llm.runtime import Batches, map_batches, map_groups, store
+from tillwise.llm.sequences import Sieve, Tokens
+from tillwise.operators.joins import lookup
+from tillwise.sources.folders import release
+
+_COUNTED_AT_ONCE = 6 << 20
+_TOKENS_PER_BUCKET = 500_000
+
+
+def grow_tree(
+    texts: DataFrame,
+    root: DataFrame,
+    max_context: int,
+    min_count: int,
+    min_divergence: float,
+    smoothing: float,
+) -> DataFrame:
+    """Each ``sequence`` that ``is_state`` or that a state lists, with its ``count`` and ``lift``.
+
+    ``root`` has each frequent token as a ``sequence``, with its ``count`` and ``probability``.
+    """
+    nodes = [root.selectExpr("sequence", "count", "0D AS lift", "false AS is_state").limit(0)]
+    above, scratch = root, []
+    for length in range(2, max_context + 2):
+        contexts, occurrences = above.agg(F.count("*"), F.sum("count")).first()
+        if not contexts:
+            break
+        sieve = texts.sparkSession.sparkContext.broadcast(Sieve.of(above))
+        buckets = occurrences // _TOKENS_PER_BUCKET + 1
+        counts = store(_frequent(texts, length, sieve, buckets, min_count))
+        sieve.destroy()
+        level = store(_smoothed(counts, above, length, smoothing))
+        states = store(_states(level, contexts, smoothing, min_divergence))
+        above = store(
+            lookup(level, states.select("context", "backoff"), ["context"]).selectExpr(
+                "sequence",
+                "count",
+                "if(backoff IS NULL, inherited, own) AS probability",
+                "log10(own / inherited / backoff) AS lift",
+            )
+        )
+        nodes += [
+            states.selectExpr("context", "uses", "log10(backoff)", "true"),
+            above.where("lift IS NOT NULL").selectExpr("sequence", "count", "lift", "false"),
+        ]
+        scratch += [states, above]
+        release(counts, level)
+    tree = store(
+        reduce(DataFrame.union, nodes)
+        .groupBy("sequence", "count")
+        .agg(F.sum("lift").alias("lift"), F.max("is_state").alias("is_state"))
+    )
+    release(*scratch)
+    return tree
+
+
+def _frequent(
+    texts: DataFrame, length: int, sieve: Broadcast, buckets: int, min_count: int
+) -> DataFrame:
+    """Each ``sequence`` of ``length`` tokens with a ``count`` of at least ``min_count``.
+
+    Such a sequence is as frequent without its first or its last token, so only those are counted
+    whose two parts pass the ``sieve``. They are shuffled in lists, which costs less than in rows.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    is_state: np.ndarray
-    backoffs: np.ndarray
+    def portion(tokens: Tokens) -> pa.RecordBatch:
+        passes = sieve.value.passes(tokens.fingerprints(length - 1))
+        places = np.flatnonzero(tokens.within_text(length) & passes & np.roll(passes, 1))
+        sequences, which = tokens.spelled(places, length)
+        bucket = np.zeros(len(sequences), np.min_scalar_type(buckets))
+        bucket[which] = (tokens.fingerprints(length)[places] >> 16) % buckets
+        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+        used = np.flatnonzero(sizes)
+        offsets = starts_of(sizes[used])
+        return pa.record_batch(
+            {
+                "bucket": used,
+                "sequence": pa.ListArray.from_arrays(offsets, sequences.take(order)),
+                "count": pa.ListArray.from_arrays(offsets, np.bincount(which)[order].astype("i4")),
+            }
+        )
 
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in slices(batch["text"], _COUNTED_AT_ONCE):
+                yield portion(Tokens(batch["text"][rows]))
 
-@dataclass(frozen=True)
-class Tokens:
-    """The symbols of some texts, after one leading end, and their words that have no symbol."""
+    def add_up(bucket: pa.Table) -> pa.Table:
+        flat = pa.table({name: pc.list_flatten(bucket[name]) for name in ("sequence", "count")})
+        sums = flat.group_by("sequence", use_threads=False).aggregate([("count", "sum")])
+        totals = pa.table({"sequence": sums["sequence"], "count": sums["count_sum"]})
+        return totals.filter(pc.greater_equal(totals["count"], min_count))
 
-    symbols: np.ndarray
-    offsets: np.ndarray
-    rare_words: pa.StringArray
+    portions = map_batches(texts, count, "bucket long, sequence array<string>, count array<int>")
+    return map_groups(portions, ["bucket"], add_up, "sequence string, count long")
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """The frequent ``words``, whose places are their symbols with the end at 0, and the levels."""
+def _smoothed(counts: DataFrame, above: DataFrame, length: int, smoothing: float) -> DataFrame:
+    """Each sequence's ``context``, its ``uses``, and the ``inherited`` and ``own`` probability."""
+    parts = counts.select(
+        "*",
+        F.substring_index("sequence", " ", length - 1).alias("context"),
+        F.substring_index("sequence", " ", 1 - length).alias("suffix"),
+    )
+    suffixes = above.selectExpr("sequence AS suffix", "probability AS inherited")
+    contexts = above.selectExpr("sequence AS context", "count AS uses")
+    joined = lookup(lookup(parts, suffixes, ["suffix"], "inner"), contexts, ["context"], "inner")
+    own = (F.col("count") + smoothing * F.col("inherited")) / (F.col("uses") + smoothing)
+    return joined.drop("suffix").withColumn("own", own)
 
-    words: pa.StringArray
-    levels: tuple[Level, ...]
 
-    @classmethod
-    def root(cls, words: pa.StringArray, counts: np.ndarray, probabilities: np.ndarray) -> Self:
-        """The tree without contexts."""
-        symbols = np.arange(len(words))
-        is_state, backoffs = np.array([True]), np.array([1.0])
-        level = Level(symbols, counts, np.zeros_like(symbols), probabilities, is_state, backoffs)
-        return cls(words, (level,))
+def _states(level: DataFrame, contexts: int, smoothing: float, min_divergence: float) -> DataFrame:
+    """Each ``context`` that is a state, with its ``uses`` and the ``backoff`` for unlisted words.
 
-    @classmethod
-    def from_arrays(cls, arrays: dict[str, np.ndarray]) -> Self:
-        """The tree that gave these ``arrays``."""
-        levels = (
-            Level(*(arrays[f"{field.name} {depth}"] for field in fields(Level)))
-            for depth in range(arrays["levels"])
-        )
-        return cls(pa.array(arrays["words"].tobytes().decode().split(" ")), tuple(levels))
-
-    def arrays(self) -> dict[str, np.ndarray]:
-        """The whole tree as named arrays."""
-        words = np.frombuffer(" ".join(self.words.to_pylist()).encode(), np.uint8)
-        return {"words": words, "levels": np.array(len(self.levels))} | {
-            f"{name} {depth}": values
-            for depth, level in enumerate(self.levels)
-            for name, values in vars(level).items()
-        }
-
-    def tokens(self, texts: pa.StringArray) -> Tokens:
-        """Lower-case A to Z, split at ASCII white space, and end each text."""
-        words, offsets = spaced_words(pc.ascii_lower(texts))
-        symbols = places_in(words, self.words)
-        with_ends = np.insert(symbols, offsets, 0)
-        return Tokens(with_ends, offsets + np.arange(len(offsets)), words.filter(symbols == RARE))
-
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """The key of every occurrence that the next level may hold: both its parts are frequent."""
-        *_, (_, _, sequences) = self._walk(symbols)
-        contexts = self._contexts(symbols, sequences, len(self.levels))
-        possible = (contexts != RARE) & (sequences != RARE)
-        return contexts[possible] * len(self.words) + symbols[possible]
-
-    def deepened(
-        self, keys: np.ndarray, counts: np.ndarray, smoothing: float, min_divergence: float
-    ) -> Self:
-        """The tree with one more level, from the counts of its frequent sequences.
-
-        A context is a state if its Kullback-Leibler divergence from its suffix is at least
-        ``min_divergence`` nats, and saves more over all its uses than describing it costs.
-        """
-        above = self.levels[-1]
-        contexts, symbols = np.divmod(keys, len(self.words))
-        suffixes = places_in(above.suffixes[contexts] * len(self.words) + symbols, above.keys)
-        inherited = above.probabilities[suffixes]
-        uses = above.counts
-
-        def per_context(values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(contexts, values, len(uses))
-
-        own = (counts + smoothing * inherited) / (uses[contexts] + smoothing)
-        inherited_rest = np.maximum(1 - per_context(inherited), 1e-15)
-        own_rest = (uses - per_context(counts) + smoothing * inherited_rest) / (uses + smoothing)
-        backoffs = own_rest / inherited_rest
-        divergence = per_context(own * np.log(own / inherited)) + own_rest * np.log(backoffs)
-        cost = np.log(len(uses) + 1) + per_context() * np.log(uses + 1) / 2
-        is_state = (divergence >= min_divergence) & (uses * divergence > cost)
-        level = Level(
-            keys,
-            counts,
-            suffixes,
-            np.where(is_state[contexts], own, inherited),
-            is_state,
-            np.where(is_state, backoffs, 1.0),
-        )
-        return replace(self, levels=(*self.levels, level))
-
-    def log_lifts(self, symbols: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability in its longest state over that at the root."""
-        at_root = self.levels[0].probabilities
-        lifts = np.ones(len(symbols))
-        for level, contexts, sequences in self._walk(symbols):
-            known, listed = contexts != RARE, sequences != RARE
-            lifts[known] *= level.backoffs[contexts[known]]
-            lifts[listed] = level.probabilities[sequences[listed]] / at_root[symbols[listed]]
-        return np.log10(lifts)
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """Level by level, each token's context and the sequence that it ends, or ``RARE``."""
-        sequences = symbols
-        yield self.levels[0], np.zeros_like(symbols), sequences
-        for depth, level in enumerate(self.levels[1:], 1):
-            contexts = self._contexts(symbols, sequences, depth)
-            possible = np.flatnonzero((contexts != RARE) & (sequences != RARE))
-            sequences = np.full(len(symbols), RARE)
-            keys = contexts[possible] * len(self.words) + symbols[possible]
-            sequences[possible] = places_in(keys, level.keys)
-            yield level, contexts, sequences
-
-    @staticmethod
-    def _contexts(symbols: np.ndarray, sequences: np.ndarray, depth: int) -> np.ndarray:
-        """The sequence of ``depth`` tokens before each token. None reaches into another text."""
-        contexts = np.concatenate([[RARE], sequences[:-1]])
-        if depth > 1:
-            contexts[1:][symbols[:-1] == 0] = RARE
-        return contexts
+    A context is a state if its Kullback-Leibler divergence from its suffix is at least
+    ``min_divergence`` nats, and saves more over all its uses than describing it costs.
+    """
+    uses, own = F.col("uses"), F.col("own")
+    inherited_rest = F.greatest(1 - F.sum("inherited"), F.lit(1e-15))
+    own_rest = (uses - F.sum("count") + smoothing * inherited_rest) / (uses + smoothing)
+    backoff = own_rest / inherited_rest
+    divergence = F.sum(own * F.log(own / F.col("inherited"))) + own_rest * F.log(backoff)
+    cost = F.log(F.lit(contexts + 1)) + F.count("*") * F.log(uses + 1) / 2
+    is_state = (divergence >= min_divergence) & (uses * divergence > cost)
+    return (
+        level.groupBy("context", "uses")
+        .agg(backoff.alias("backoff"), is_state.alias("is_state"))
+        .where("is_state")
+        .drop("is_state")
+    )
