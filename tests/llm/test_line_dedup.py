@@ -60,6 +60,17 @@ def test_passages_go_wherever_they_were_pasted_and_short_repeats_stay(spark):
     assert result[1].removed == [(at, at + len(passage) + 1, 0, texts[0].index(passage))]
 
 
+@pytest.mark.parametrize("gap", ["\n", " "])
+def test_the_short_last_line_or_sentence_of_a_repeat_goes_with_it(spark, gap):
+    sentences = [" ".join(words(count, count)) + "." for count in (25, 30, 4)]
+    passage = gap.join(sentences)
+    texts = [passage, passage, f"Its own start. {passage} Its own end.", sentences[-1]]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)])
+    result = sorted(remove_repeats(docs).collect())
+    assert [row.text for row in result] == [passage, "", "Its own start. Its own end.", texts[3]]
+    assert result[1].removed == [(0, len(passage), 0, 0)]
+
+
 @pytest.mark.parametrize("vocabulary", [1, 3, 5000])
 @pytest.mark.parametrize("share_of_stops", [0, 0.02, 0.06, 0.3])
 def test_copies_of_any_long_passage_share_a_unit_inside_it(vocabulary, share_of_stops):

@@ -4,10 +4,11 @@ Each line is normalised and digested. Digests are grouped over the whole corpus,
 that ranks first stays, and all others are cut out of their texts.
 
 Three refinements keep that from being too eager and too blind. A short line is digested together
-with those after it, so headings and stock phrases don't count as repeats on their own. The
-sentences of the lines are digested in the same way, which finds a passage that was pasted into the
-middle of a line. And where sentence ends are too far apart for that, as in transcripts and keyword
-lists, lines are started at places that the words alone decide, and so alike in every copy.
+with those after it, and again with those before it, so headings and stock phrases don't count as
+repeats on their own but go with a repeat that they open or close. The sentences of the lines are
+digested in the same way, which finds a passage that was pasted into the middle of a line. And where
+sentence ends are too far apart for that, as in transcripts and keyword lists, lines are started at
+places that the words alone decide, and so alike in every copy.
 """
 
 import re
@@ -86,13 +87,14 @@ class Units:
     def of(self, text: str) -> tuple[list[bytes], list[int]]:
         """The 128-bit digest of each unit, and the offsets where each starts and stops."""
         split = _SplitText(text, _LINE_OR_SENTENCE_END if self.sentences else _LINE_END)
-        words, runs = split.words, set(self._runs(split.lines))
+        words, runs = split.words, {*self._runs(split.lines), *self._closing_runs(split.lines)}
         if self.sentences:
             # Once across line breaks, for wrapped copies, and once ending at them, for headings.
             across = self._runs(split.sentences)
             runs.update(across, self._added_lines(words, across))
+            runs.update(self._closing_runs(split.sentences))
             if len(split.sentences) < len(split.cuts):
-                runs.update(self._runs(split.cuts))
+                runs.update(self._runs(split.cuts), self._closing_runs(split.cuts))
         digests = [xxhash.xxh3_128_digest(" ".join(words[a:b]).encode()) for a, b in runs]
         return digests, list(map(split.offset, chain.from_iterable(runs)))
 
@@ -101,6 +103,11 @@ class Units:
         starts = cuts[: bisect_right(cuts, cuts[-1] - self.min_words)]
         return [(cut, cuts[bisect_left(cuts, cut + self.min_words)]) for cut in starts]
 
+    def _closing_runs(self, cuts: Sequence[int]) -> list[tuple[int, int]]:
+        """Up to each cut that enough words precede, the run from the last cut before those."""
+        stops = cuts[bisect_left(cuts, self.min_words) :]
+        return [(cuts[bisect_right(cuts, cut - self.min_words) - 1], cut) for cut in stops]
+
     def _added_lines(
         self, words: list[str], runs: list[tuple[int, int]]
     ) -> Iterator[tuple[int, int]]:
