@@ -44,22 +44,29 @@ def group_leaders(
     """Each linked ``node`` with its ``leader``: the smallest ``first`` that it can reach.
 
     ``nodes`` has one row per long ``node``, with any orderable ``first``. ``links`` join ``a``
-    and ``b``. They are counted: up to ``links_per_task`` need a single union-find, and any more
-    are contracted across the cluster, with the same result.
+    and ``b``. Each task reduces its links to forests, about ``links_per_task`` at a time, and the
+    forests are contracted across the cluster.
     """
+
+    def span(batches: Batches) -> Batches:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += len(batch)
+            if count >= links_per_task:
+                yield _forest_of(held)
+                held, count = [], 0
+        if count:
+            yield _forest_of(held)
+
     links = store(links.where("a != b"))
-    if links.count() <= links_per_task:
-        spanning = map_batches(links.coalesce(1), _union_all, "a long, b long")
-        members = spanning.toDF("node", "component")
-    else:
-        members = connected_components(links)
+    members = connected_components(map_batches(links, span, "a long, b long"))
     members = store(members.join(nodes.select("node", "first"), "node"))
     release(links)
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     return lookup(members, leaders, ["component"], "inner").select("node", "leader")
 
 
-def _union_all(batches: Batches) -> Batches:
-    if received := list(batches):
-        links = pa.Table.from_batches(received)
-        yield spanning_links(links["a"].to_numpy(), links["b"].to_numpy())
+def _forest_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(batches)
+    return spanning_links(links["a"].to_numpy(), links["b"].to_numpy())
