@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import fact_frame, fact_line
 from tests.compare import assert_rows
+from tillwise.models.recommendations import recommend
 from tillwise.operators.joins import lookup, salted_lookup
 from tillwise.operators.ranking import top_rows
 from tillwise.queries import customers, inputs, products, sales, warehouse
@@ -104,3 +106,10 @@ def test_anonymous_invoices_go_around_the_customer_join(spark, like_a_cluster, s
 def test_filling_descriptions_parses_the_source_once(spark, small_data):
     plan = final_plan(inputs.clean_lines(spark, small_data))
     assert plan.count("FileScan") == 1
+
+
+def test_recommending_broadcasts_neither_slots_nor_purchases(spark):
+    bought = (fact_line(product=f"P{n % 13}", customer=n % 7) for n in range(40))
+    plan = final_plan(recommend(fact_frame(spark, *bought), holdout_days=0))
+    joins = re.findall(r"(\w+Join) .*(?:slot|customer_id)#", plan)
+    assert joins == ["SortMergeJoin"] * 3
