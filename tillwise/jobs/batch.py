@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators.joins import with_summary
+from tillwise.operators.joins import MAY_REPEAT, with_summary
 from tillwise.plans import audit, cleaning, star, summary
 from tillwise.schemas import DIMENSION_KEYS
 from tillwise.session import concurrently, for_each_table
@@ -41,15 +41,16 @@ def run_batch(
     earlier one of its name, so a stopped run is simply run again. The quality report comes last.
     """
     raw = read_raw_lines(spark, source, date_pattern, quarantine=output)
-    counted = materialize(audit.counted_lines(raw))
-    lines = counted.drop("copies")
+    split = cleaning.split_repeats(raw)
+    counted = cleaning.store_distinct_lines(raw, counted=True, split=split)
+    lines = counted.drop("copies", MAY_REPEAT)
 
     def export_lines_and_star() -> dict[str, DataFrame]:
         tables = {LINES_EXPORT: cleaning.fill_descriptions(lines), **star.build_star(lines)}
         return _export(tables, output, _key_order)
 
     def export_analysis() -> list:
-        metrics = summary.metric_tables(lines)
+        metrics = summary.metric_tables(counted, MAY_REPEAT)
         return concurrently(
             spark,
             [
@@ -63,7 +64,7 @@ def run_batch(
         [
             export_lines_and_star,
             export_analysis,
-            lambda: materialize(audit.quality_report(raw, counted)),
+            lambda: materialize(audit.quality_report(raw, counted, split)),
             lambda: set_overflows_aside(raw, output),
         ],
     )

@@ -12,7 +12,12 @@ from tillwise.sources.folders import materialize
 FILTER_CAPACITY = 8_000_000
 """The number of keys up to which ``probably_in`` lets through under a twentieth of other rows."""
 
+MAY_REPEAT = "_may_repeat"
+"""The column that ``mark_repeats`` adds."""
+
 _FILTER_WORDS = 2**20
+_DIGEST_BITS = 38  # Enough to choose one of the filter's words and three bits in it.
+_DIGESTS_PER_TASK = 500_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -62,14 +67,36 @@ def probably_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFra
 
     ``known`` is reduced to a Bloom filter of a fixed greatest size, which is broadcast.
     """
-    digest = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod({digest} >> 18, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (0, 6, 12)))
+    word, bits = _filter_place(f"xxhash64({', '.join(on)})")
     words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def mark_repeats(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Add ``MAY_REPEAT``, which is true for all rows that share their ``key`` and some others.
+
+    The rest can go around a shuffle by that key. Only a short digest of each key is counted, now,
+    and those that recur are broadcast as a Bloom filter of a fixed greatest size. A full filter
+    only marks more rows. Rows that are few enough to broadcast are all marked.
+    """
+    if is_small(rows):
+        return rows.withColumn(MAY_REPEAT, F.lit(True))
+    digested = rows.withColumn("_digest", F.shiftrightunsigned(F.xxhash64(*key), 64 - _DIGEST_BITS))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(rows.count() // _DIGESTS_PER_TASK + 1, cores)
+    counts = digested.select("_digest").repartition(tasks, "_digest").groupBy("_digest").count()
+    word, bits = _filter_place("_digest")
+    words = materialize(
+        counts.where("count > 1").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    )
+    return (
+        digested.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(MAY_REPEAT, bits.bitwiseAND(F.col("_bits")).eqNullSafe(bits))
+        .drop("_digest", "_word", "_bits")
+    )
+
+
 def usually_empty(rows: DataFrame) -> DataFrame:
     """Store a list of exceptions. If there are none, joins with it drop out of the plan."""
     stored = materialize(rows)
@@ -110,6 +137,13 @@ def not_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
     return _compared(rows, known, on, "left_anti")
 
 
+def _filter_place(digest: str) -> tuple[Column, Column]:
+    """A digest's word in a Bloom filter, and its bits there."""
+    word = F.expr(f"pmod({digest} >> 18, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (0, 6, 12)))
+    return word, bits
+
+
 def _compared(rows: DataFrame, known: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     same = " AND ".join(f"candidate.{name} <=> known.{name}" for name in on)
     return rows.alias("candidate").join(known.alias("known"), F.expr(same), how)

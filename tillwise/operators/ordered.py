@@ -11,11 +11,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwise.operators.layout import is_small
+from tillwise.operators.layout import is_small, quoted
 from tillwise.sources.folders import materialize
 
 _RANGE = "_range"
-_BLOCK_BITS = 12
+_BLOCK_BITS = 12  # A block's bitmap has up to 64 words of 64 bits.
+_MOST_BROADCAST_BLOCKS = 100_000  # About 70 MB of bitmaps.
 
 
 @dataclass(frozen=True)
@@ -124,22 +125,57 @@ def number_rows(
 ) -> DataFrame:
     """Number ``rows`` from ``after + 1`` without gaps, in the order of a unique integer column.
 
-    Rows are numbered inside blocks, so only the block sizes have to be sorted. Unless ``sizes``
-    gives the ``count`` of each ``ordinal_block``, ``rows`` is read twice and should be stored.
+    Rows are numbered inside blocks, so only the block sizes have to be sorted. ``sizes`` may give
+    the ``count`` of each ``ordinal_block``. A row finds its place in a bitmap of its block's
+    ordinals, and stays where it is. If the bitmaps are too many to broadcast, the rows are shuffled
+    by block instead. ``rows`` is read several times and should be stored.
     """
     blocked = rows.select("*", ordinal_block(ordinal))
     offsets = (
         SortedRanges.of(blocked.groupBy("_block").count() if sizes is None else sizes, ["_block"])
         .with_columns(through=running_sum("count"))
-        .rows.selectExpr("_block", "through - count AS _offset")
+        .rows.selectExpr("_block", "count AS _size", "through - count AS _offset")
     )
-    place = F.row_number().over(Window.partitionBy("_block").orderBy(ordinal))
-    return (
-        blocked.withColumn(name, place)
-        .join(offsets, "_block")
-        .withColumn(name, F.col(name) + F.col("_offset") + after)
-        .drop("_block", "_offset")
+    if blocks := _with_bitmaps(offsets, blocked, ordinal):
+        word = _set_below("_used", f"{quoted(ordinal)} >> 6")
+        place = F.expr(f"_before[{word}] + {_set_below(f'_words[{word}]', quoted(ordinal))} + 1")
+        placed = blocked.join(F.broadcast(blocks), "_block").withColumn(name, place)
+    else:
+        blocks = offsets
+        place = F.row_number().over(Window.partitionBy("_block").orderBy(ordinal))
+        placed = blocked.withColumn(name, place).join(blocks, "_block")
+    return placed.withColumn(name, F.col(name) + F.col("_offset") + after).drop(*blocks.columns)
+
+
+def _with_bitmaps(blocks: DataFrame, rows: DataFrame, ordinal: str) -> DataFrame | None:
+    """``blocks`` with their non-empty ``_words``, which those are, and the rows before each.
+
+    None if the rows are too few to gain by it, the blocks too many, or the ordinals not unique.
+    """
+    if is_small(rows) or blocks.count() > _MOST_BROADCAST_BLOCKS:
+        return None
+    earlier = Window.partitionBy("_block").orderBy("word")
+    before = F.sum(F.bit_count("bits")).over(earlier) - F.bit_count("bits")
+    words = F.sort_array(F.collect_list(F.struct("word", "bits", "before")))
+    bitmaps = materialize(
+        rows.groupBy("_block", F.expr(f"int({quoted(ordinal)} >> 6 & 63)").alias("word"))
+        .agg(F.expr(f"bit_or(1L << int({quoted(ordinal)} & 63)) AS bits"))
+        .withColumn("before", before.cast("short"))
+        .groupBy("_block")
+        .agg(
+            F.expr("bit_or(1L << word) AS _used"),
+            words["bits"].alias("_words"),
+            words["before"].alias("_before"),
+        )
+        .join(blocks, "_block", "right")
     )
+    distinct = F.expr("element_at(_before, -1) + bit_count(element_at(_words, -1))")
+    return bitmaps if bitmaps.where(~distinct.eqNullSafe(F.col("_size"))).isEmpty() else None
+
+
+def _set_below(word: str, position: str) -> str:
+    """SQL: how many bits of ``word`` are set below the one that ``position`` modulo 64 names."""
+    return f"bit_count({word} & ~(-1L << int({position} & 63)))"
 
 
 def _frame(window: WindowSpec, spec: Running, last_row: int) -> WindowSpec:

@@ -17,13 +17,17 @@ def counted_lines(raw: DataFrame) -> DataFrame:
     return cleaning.distinct_lines(raw, [F.count("*").alias("copies")])
 
 
-def quality_report(raw: DataFrame, counted: DataFrame) -> DataFrame:
+def quality_report(
+    raw: DataFrame, counted: DataFrame, split: cleaning.Split | None = None
+) -> DataFrame:
     """One row of counts taken before, during and after cleaning.
 
     ``counted`` are the stored ``counted_lines`` of ``raw``. Weighting them by their copies gives
-    the counts before de-duplication without normalizing the source again.
+    the counts before de-duplication without normalizing the source again. ``split`` is the result
+    of ``cleaning.split_repeats``, if it is at hand.
     """
-    figures = side_by_side(_raw_figures(raw), _line_tallies(counted), _line_varieties(counted))
+    raw_figures = _raw_figures(*(split or cleaning.split_repeats(raw)))
+    figures = side_by_side(raw_figures, _line_tallies(counted), _line_varieties(counted))
     return figures.selectExpr(
         "raw_rows",
         "raw_columns",
@@ -127,12 +131,13 @@ def inconsistent_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
-def _raw_figures(raw: DataFrame) -> DataFrame:
-    source = raw.drop(*ARRIVAL_FIELDS)
-    rows = source.groupBy(*map(quoted, source.columns)).agg(F.count("*").alias("copies"))
+def _raw_figures(single: DataFrame, others: DataFrame) -> DataFrame:
+    columns = [quoted(name) for name in single.drop(*ARRIVAL_FIELDS).columns]
+    merged = others.groupBy(*columns).agg(F.count("*").alias("copies"))
+    rows = merged.union(single.select(*columns, F.lit(1)))
     return rows.selectExpr(
         f"{_rows_where('true')} AS raw_rows",
-        f"{len(source.columns)}L AS raw_columns",
+        f"{len(columns)}L AS raw_columns",
         f"{_rows_where('true')} - count(*) AS raw_exact_duplicate_rows",
         f"{_rows_where('description IS NULL')} AS raw_missing_descriptions",
         f"{_rows_where('customerid IS NULL')} AS raw_missing_customer_ids",

@@ -20,7 +20,7 @@ from tillwise.functions.text import (
     standard_stock_code,
     strip,
 )
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import MAY_REPEAT, lookup, mark_repeats
 from tillwise.operators.layout import fence, quoted
 from tillwise.operators.ranking import most_frequent
 from tillwise.schemas import (
@@ -35,10 +35,14 @@ from tillwise.schemas import (
     SOURCE_HEADERS,
     require_columns,
 )
+from tillwise.sources.folders import materialize
 
 SPELLING = "spelling"
 """The column in which ``normalize_with_spelling`` keeps the untouched source fields."""
 
+Split = tuple[DataFrame, DataFrame]
+"""Raw rows in the two parts of ``split_repeats``."""
+
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """The valid, distinct, classified and described lines. Store them if they are read often.
@@ -102,6 +106,37 @@ def distinct_lines(raw: DataFrame, over_copies: Sequence[Column] = ()) -> DataFr
     return classify(_first_copies(raw, over_copies))
 
 
+def store_distinct_lines(
+    raw: DataFrame, counted: bool = False, split: Split | None = None
+) -> DataFrame:
+    """The ``distinct_lines`` as a stored table, from ``raw`` and, if at hand, its ``split``.
+
+    Only lines that may have a copy are shuffled. The others keep the order of the source.
+    ``counted`` adds each line's number of ``copies``, and ``MAY_REPEAT``, which is true wherever
+    another line has the same invoice and stock code.
+    """
+    single, others = split or split_repeats(raw)
+    alone = classify(valid_lines(single))
+    merged = distinct_lines(others, [F.count("*").alias("copies")] if counted else [])
+    if counted:
+        alone = alone.withColumns({"copies": F.lit(1), MAY_REPEAT: F.lit(False)})
+        merged = merged.withColumn(MAY_REPEAT, F.lit(True))
+    lines = alone.selectExpr(*map(quoted, merged.columns)).union(merged)
+    return materialize(lines, compression="zstd")
+
+
+def split_repeats(raw: DataFrame) -> Split:
+    """The raw rows that surely have no copy in any spelling, and all others.
+
+    Copies agree on invoice and stock code, which are the cheapest fields to normalize.
+    """
+    require_columns(raw.columns, SOURCE_HEADERS, "The source")
+    fields = _normalized_fields(raw.sparkSession.sparkContext)
+    marked = mark_repeats(raw, [fields["invoice_no"], fields["stock_code"]])
+    may_repeat = F.col(MAY_REPEAT)
+    return marked.where(~may_repeat).drop(MAY_REPEAT), marked.where(may_repeat).drop(MAY_REPEAT)
+
+
 def fill_descriptions(lines: DataFrame, weight: str = "1") -> DataFrame:
     """Give each line without a description the most frequent one of its stock code.
 
@@ -143,9 +178,9 @@ def _first_copies(raw: DataFrame, over_copies: Sequence[Column] = ()) -> DataFra
     valid = valid_lines(raw)
     known = (*LINE_FIELDS, *ARRIVAL_FIELDS)
     extras = [quoted(name) for name in valid.columns if name.lower() not in known]
-    lines = valid.groupBy(*LINE_FIELDS, *extras).agg(
-        F.min("source_row").alias("source_row"), *over_copies
-    )
+    # Nearly all lines differ, so grouping them ahead of the shuffle would only fill memory.
+    copies = valid.repartition(*LINE_FIELDS).groupBy(*LINE_FIELDS, *extras)
+    lines = copies.agg(F.min("source_row").alias("source_row"), *over_copies)
     rest = [quoted(name) for name in lines.columns if name != "source_row"]
     return lines.selectExpr("source_row", *rest)
 

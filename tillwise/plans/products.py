@@ -16,12 +16,18 @@ from tillwise.sources.folders import materialize
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def sales_figures() -> list[Column]:
-    """Aggregates over sales: net revenue, net quantity and purchase invoices."""
+def sales_figures(may_repeat: str = "true") -> list[Column]:
+    """Aggregates over sales: net revenue, net quantity and purchase invoices.
+
+    Where ``may_repeat`` is false, a line is the only one of its invoice in its group. Such lines
+    are simply counted, so their invoice numbers aren't shuffled.
+    """
+    invoice, shared = F.when(is_purchase(), F.col("invoice_no")), F.expr(may_repeat)
+    invoices = F.count_distinct(F.when(shared, invoice)) + F.count(F.when(~shared, invoice))
     return [
         total("line_revenue_gbp").alias("revenue_gbp"),
         F.sum("quantity").alias("quantity_net"),
-        distinct_among_purchases("invoice_no").alias("invoice_count"),
+        invoices.alias("invoice_count"),
     ]
 
 
@@ -30,12 +36,12 @@ def best_first() -> list[Column | str]:
     return [F.desc("revenue_gbp"), "product_code", "description"]
 
 
-def product_performance(clean: DataFrame) -> DataFrame:
+def product_performance(clean: DataFrame, may_repeat: str = "true") -> DataFrame:
     """The ``sales_figures`` of clean lines per stock code and description."""
     return (
         clean.where(is_sale())
         .groupBy(F.col("stock_code").alias("product_code"), "description")
-        .agg(*sales_figures())
+        .agg(*sales_figures(may_repeat))
     )
 
 

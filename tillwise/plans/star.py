@@ -66,7 +66,7 @@ def dimensions(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def build_star(lines: DataFrame) -> Star:
-    """All four tables. ``lines`` is read twice and should be stored."""
+    """All four tables. ``lines`` is read several times and should be stored."""
     tallies = _tallies(lines)
     return {**_dimensions(tallies), FACT: fact_table(lines, blocks=tallies["blocks"])}
 

@@ -25,12 +25,15 @@ CUSTOMER_DEFINITION = (
 )
 
 
-def metric_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The metric tables by name, from distinct lines, which are read often and should be stored."""
+def metric_tables(lines: DataFrame, may_repeat: str = "true") -> dict[str, DataFrame]:
+    """The metric tables by name, from distinct lines, which are read often and should be stored.
+
+    ``may_repeat`` must be true wherever another line has the same invoice and stock code.
+    """
     scores = materialize(rfm.scores(lines))
     return {
         "monthly_kpis": sales.monthly_kpis(lines),
-        "product_performance": products.product_performance(fill_descriptions(lines)),
+        "product_performance": products.product_performance(fill_descriptions(lines), may_repeat),
         "country_performance": sales.country_performance(lines),
         "customer_rfm": scores,
         "customer_segments": rfm.segment_totals(scores),

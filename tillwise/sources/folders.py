@@ -47,7 +47,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` now, and return them as a Parquet table in the shared folder.
 
     Use it for results that are read more than once. Later steps read only the columns they need,
@@ -55,7 +57,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _SCRATCH_TABLES[stored] = path
     _TEMPORARY.get([]).append(stored)
