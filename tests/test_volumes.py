@@ -9,7 +9,7 @@ from tests.compare import assert_rows
 from tests.metrics import shuffled_bytes
 from tillwise.operators import joins, ordered
 from tillwise.plans import audit, cleaning, products, summary
-from tillwise.queries import warehouse
+from tillwise.queries import quality, warehouse
 from tillwise.sources.tables import write_table
 
 LINES = 100_000
@@ -96,3 +96,16 @@ def test_row_numbers_are_the_same_without_bitmaps(spark, monkeypatch, most_block
 
 def test_the_batch_job_shuffles_few_whole_lines(spark, many_lines):
     assert shuffled_per_line(spark, lambda: warehouse.batch_run(spark, many_lines)) < 80
+
+
+def test_duplicates_are_found_without_shuffling_every_line(spark, many_lines):
+    def check() -> None:
+        found = quality.duplicate_lines(spark, many_lines).collect()
+        assert sorted(row.source_row for row in found) == list(range(0, LINES, 100))
+
+    assert shuffled_per_line(spark, check) < 20
+
+
+def test_duplicates_are_found_in_every_spelling(near_copies):
+    found = audit.duplicate_lines(near_copies).select("source_row", "copies", "raw_spellings")
+    assert_rows(found, [(1, 3, 2), (9, 2, 2)])

@@ -58,8 +58,9 @@ def quality_report(
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """The lines that came more than once, and the revenue that their repeats would have added."""
+    _, candidates = cleaning.split_repeats(raw)
     repeated = (
-        cleaning.normalize_with_spelling(raw)
+        cleaning.normalize_with_spelling(candidates)
         .where(cleaning.is_valid())
         .groupBy(*LINE_FIELDS)
         .agg(
