@@ -109,3 +109,17 @@ def test_duplicates_are_found_without_shuffling_every_line(spark, many_lines):
 def test_duplicates_are_found_in_every_spelling(near_copies):
     found = audit.duplicate_lines(near_copies).select("source_row", "copies", "raw_spellings")
     assert_rows(found, [(1, 3, 2), (9, 2, 2)])
+
+
+def test_the_quality_report_groups_few_whole_rows(spark, many_lines):
+    def check() -> None:
+        report = quality.quality_report(spark, many_lines).first()
+        assert (report.raw_rows, report.raw_exact_duplicate_rows) == (LINES, LINES // 100)
+        assert report.clean_rows == LINES - LINES // 100
+
+    assert shuffled_per_line(spark, check) < 35
+
+
+def test_raw_figures_count_repeated_and_single_rows_alike(near_copies):
+    counted = cleaning.store_distinct_lines(near_copies, counted=True)
+    assert audit.quality_report(near_copies, counted).first()[:6] == (12, 8, 2, 2, 3, 3)
