@@ -123,3 +123,12 @@ def test_the_quality_report_groups_few_whole_rows(spark, many_lines):
 def test_raw_figures_count_repeated_and_single_rows_alike(near_copies):
     counted = cleaning.store_distinct_lines(near_copies, counted=True)
     assert audit.quality_report(near_copies, counted).first()[:6] == (12, 8, 2, 2, 3, 3)
+
+
+def test_an_incremental_load_shuffles_lines_only_to_compare_them(spark, many_lines):
+    def check() -> None:
+        loads = warehouse.incremental_star_load(spark, many_lines).where("last_line_id IS NOT NULL")
+        kept = LINES - LINES // 100
+        assert_rows(loads.select("rows_added", "last_line_id"), [(kept, kept), (0, kept)])
+
+    assert shuffled_per_line(spark, check) < 110

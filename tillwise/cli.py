@@ -14,7 +14,7 @@ from tillwise.jobs.incremental import GrowingStar
 from tillwise.jobs.ingest import FileIngest
 from tillwise.jobs.warehouse import Warehouse
 from tillwise.plans.checks import RefusedLoadError
-from tillwise.plans.cleaning import distinct_lines
+from tillwise.plans.cleaning import store_distinct_lines
 from tillwise.queries import inputs
 from tillwise.queries.listing import all_queries
 from tillwise.schemas import FACT, MissingColumnsError
@@ -117,7 +117,7 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.start_from:
         star.seed(inputs.star(spark, args.start_from))
     batch.set_overflows_aside(raw, args.location)
-    star.load(materialize(distinct_lines(raw)))
+    star.load(store_distinct_lines(raw))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
