@@ -7,9 +7,10 @@ import pytest
 from tests.builders import frame, raw_frame, raw_line, write_folder
 from tests.compare import assert_rows
 from tests.metrics import shuffled_bytes
+from tillwise.jobs import batch
 from tillwise.operators import joins, ordered
 from tillwise.plans import audit, cleaning, products, summary
-from tillwise.queries import quality, warehouse
+from tillwise.queries import inputs, quality, warehouse
 from tillwise.sources.tables import write_table
 
 LINES = 100_000
@@ -132,3 +133,9 @@ def test_an_incremental_load_shuffles_lines_only_to_compare_them(spark, many_lin
         assert_rows(loads.select("rows_added", "last_line_id"), [(kept, kept), (0, kept)])
 
     assert shuffled_per_line(spark, check) < 110
+
+
+@pytest.mark.parametrize("job", [batch.export_star, batch.write_star])
+def test_building_the_star_shuffles_few_whole_lines(spark, many_lines, tmp_path, job):
+    raw = inputs.raw_lines(spark, many_lines)
+    assert shuffled_per_line(spark, lambda: job(raw, str(tmp_path))) < 20

@@ -88,7 +88,7 @@ def set_overflows_aside(raw: DataFrame, output: str) -> DataFrame:
 @temporary_tables()
 def export_star(raw: DataFrame, output: str) -> None:
     """Export just the four star tables as CSV."""
-    planned = star.build_star(materialize(cleaning.distinct_lines(raw)))
+    planned = star.build_star(cleaning.store_distinct_lines(raw))
     steps = [lambda: _export(planned, output, _key_order), lambda: set_overflows_aside(raw, output)]
     concurrently(raw.sparkSession, steps)
 
@@ -96,7 +96,7 @@ def export_star(raw: DataFrame, output: str) -> None:
 @temporary_tables()
 def write_star(raw: DataFrame, output: str) -> Star:
     """Write the four star tables as Parquet, and make them queryable in SQL by their names."""
-    planned = star.build_star(materialize(cleaning.distinct_lines(raw)))
+    planned = star.build_star(cleaning.store_distinct_lines(raw))
     tables = for_each_table(planned, lambda name, rows: write_table(rows, output, name))
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
