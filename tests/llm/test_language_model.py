@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from functools import cache
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import read_rows
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, lower_words, odd_rows
-from tillwise.llm import queries, sequences, suffix_tree
+from tests.metrics import shuffled_bytes
+from tillwise.llm import language_model, queries, sequence_sums, sequences, suffix_tree
 from tillwise.llm.language_model import LanguageModel
 
 
@@ -126,6 +128,25 @@ def test_joined_sequences_and_a_full_sieve_give_the_same_scores(spark, like_a_cl
         assert sorted(found) == list(map(pytest.approx, expected))
 
 
+def test_joined_sequences_are_not_shuffled_one_by_one(spark, like_a_cluster):
+    docs = documents(spark, [(n, "a b c d " * 10_000, "a") for n in range(5)])
+    model = LanguageModel.fit(docs, max_context=1)
+    assert shuffled_bytes(spark, lambda: model.score(docs, broadcast_rows=0).collect()) < 50_000
+
+
+def test_buckets_that_are_cut_into_pieces_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(sequence_sums, "_OCCURRENCES_PER_GROUP", 100)
+    docs = documents(spark, chain_rows(100, 6)).repartition(3)
+    model = LanguageModel.fit(docs, max_context=1)
+    assert_rows(model.score(docs, broadcast_rows=0), model.score(docs))
+
+
+def test_a_sequence_is_not_taken_for_another_with_its_fingerprint():
+    common = language_model._Common(pa.table({"sequence": ["a b"]}))
+    prints = sequences.fingerprints_of(pa.array(["a b", "a b", "c"]))
+    assert common.places(pa.array(["a b", "b a", "c"]), prints).tolist() == [0, -1, -1]
+
+
 def test_a_model_learnt_from_nothing_scores_zero(spark):
     assert_scores_like_the_plain_tree(spark, [], odd_rows())
 

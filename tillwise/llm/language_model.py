@@ -8,23 +8,27 @@ would be hot keys, are sent to the executors and scored without a shuffle. All o
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import owners, places_in, slices, spaced_words, starts_of
+from tillwise.llm.arrays import owners, slices, spaced_words
 from tillwise.llm.columns import whole_text
 from tillwise.llm.runtime import Batches, map_batches, store
 from tillwise.llm.saving import load_arrays, save_arrays
-from tillwise.llm.sequences import END, Sieve, Tokens
+from tillwise.llm.sequence_sums import REQUEST_COLUMNS, WEIGHTS, WeightTable, requests
+from tillwise.llm.sequences import END, Sieve, Tokens, buckets_of, fingerprints_of
 from tillwise.llm.suffix_tree import grow_tree
-from tillwise.operators.joins import lookup
+from tillwise.sources.folders import release
 
 _PRIOR_COUNT = 0.5
 _COUNTED_AT_ONCE = 6 << 20
 _LONGEST_BROADCAST_BYTES = 100
-_WEIGHTS = ("known", "credit", "lift")
+_ROWS_PER_TASK = 1 << 33
+_NO_WAVE = -1  # Marks the texts' own rows, which one pass writes together with their requests.
 
 
 @dataclass(frozen=True)
@@ -84,29 +88,32 @@ class LanguageModel:
         from nothing gives every text 0. Up to ``broadcast_rows`` words and sequences are sent to
         the executors and the others are joined, with the same scores.
         """
-        weights, longest = store(self._weights()), self.max_context + 1
+        weights = WeightTable.of(self._weights(), self.distinct_tokens + self.tree.count())
+        buckets, longest = weights.buckets, self.max_context + 1
         shared = docs.sparkSession.sparkContext.broadcast(
-            (_most_common(weights, broadcast_rows), Sieve.of(self.tree))
+            (_Common(_most_common(weights.entries, broadcast_rows)), Sieve.of(self.tree))
         )
 
         def score_common(batches: Batches) -> Batches:
+            row = TaskContext.get().partitionId() * _ROWS_PER_TASK
             for batch in batches:
                 for rows in slices(batch["text"]):
-                    yield _scored(batch[rows], *shared.value, longest)
+                    both = _scored(batch[rows], row + rows.start, *shared.value, longest, buckets)
+                    yield from pa.concat_tables(both, promote_options="default").to_batches()
+                row += len(batch)
 
-        sums = ", ".join(f"{name} double" for name in _WEIGHTS)
-        schema = f"doc_id long, n_tokens long, {sums}, rare array<string>"
+        sums = ", ".join(f"{name} double" for name in WEIGHTS)
+        schema = f"{REQUEST_COLUMNS}, doc_id long, n_tokens long, {sums}"
         texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-        scored = map_batches(texts, score_common, schema)
-        scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("sequence"))
-        joined = (
-            lookup(rare, weights.drop("count"), ["sequence"], "inner")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
+        both = map_batches(texts, score_common, schema)
+        both = store(both.fillna({"wave": _NO_WAVE}), partition_by="wave", compression="zstd")
+        scored = store(
+            both.where(F.col("wave") == _NO_WAVE).select("row", "doc_id", "n_tokens", *WEIGHTS)
         )
+        joined = weights.sums(both).withColumnsRenamed({name: f"rare_{name}" for name in WEIGHTS})
+        release(both, weights.entries)
         known, credit, lift = (
-            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in _WEIGHTS
+            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0)) for name in WEIGHTS
         )
         unknown = _PRIOR_COUNT / _root_uses(self.train_tokens, self.distinct_tokens)
         base = F.col("n_tokens") * F.log10(F.lit(unknown)) + credit
@@ -126,10 +133,30 @@ class LanguageModel:
             self.tree.selectExpr("sequence", "count", "0D AS known", "0D AS credit", "lift")
             .union(words)
             .groupBy("sequence", "count")
-            .agg(*(F.sum(name).alias(name) for name in _WEIGHTS))
+            .agg(*(F.sum(name).alias(name) for name in WEIGHTS))
         )
 
 
+class _Common:
+    """Weights that a worker finds by fingerprint, through an index that it builds only once.
+
+    Of sequences with the same fingerprint one is kept, and the others are left to the join.
+    """
+
+    def __init__(self, weights: pa.Table):
+        prints = fingerprints_of(weights["sequence"].combine_chunks())
+        distinct, kept = np.unique(prints, return_index=True)
+        self.table, self._index = weights.take(kept).combine_chunks(), pd.Index(distinct)
+
+    def places(self, sequences: pa.StringArray, fingerprints: np.ndarray) -> np.ndarray:
+        """Each sequence's place in ``table``, or -1."""
+        places = self._index.get_indexer(fingerprints)
+        likely = np.flatnonzero(places >= 0)
+        differs = pc.not_equal(self.table["sequence"].take(places[likely]), sequences.take(likely))
+        places[likely[differs.to_numpy(zero_copy_only=False)]] = -1
+        return places
+
+
 def _root_uses(total: int, distinct: int) -> float:
     return total + _PRIOR_COUNT * (distinct + 1)
 
@@ -161,37 +188,39 @@ def _most_common(weights: DataFrame, rows: int) -> pa.Table:
     spectrum = spectrum.sort_by([("count", "descending")])
     left_out = spectrum["count"].to_numpy()[np.cumsum(spectrum["rows"].to_numpy()) > rows]
     common = short.where(F.col("count") > int(left_out.max(initial=0)))
-    return common.drop("count").toArrow().combine_chunks()
+    return common.select("sequence", *WEIGHTS).toArrow().combine_chunks()
 
 
-def _scored(docs: pa.RecordBatch, common: pa.Table, sieve: Sieve, longest: int) -> pa.RecordBatch:
-    """Each text's sums over the ``common`` sequences, and the ``rare`` ones left to look up."""
+def _scored(
+    docs: pa.RecordBatch, first_row: int, common: _Common, sieve: Sieve, longest: int, buckets: int
+) -> list[pa.Table]:
+    """The ``requests`` for the rare sequences, and each text's sums over the ``common`` ones."""
     tokens = Tokens(docs["text"])
-    sequences, occurrences, ends = [], [], []
+    sequences, occurrences, ends, fingerprints = [], [], [], []
     for length in range(1, longest + 1):
-        wanted = tokens.within_text(length)
+        wanted, at_places = tokens.within_text(length), tokens.fingerprints(length)
         if length > 1:
-            wanted &= sieve.passes(tokens.fingerprints(length))
+            wanted &= sieve.passes(at_places)
         ends.append(np.flatnonzero(wanted))
         spelled, which = tokens.spelled(ends[-1], length)
         occurrences.append(which + sum(map(len, sequences)))
         sequences.append(spelled)
+        fingerprints.append(at_places[ends[-1]])
     spelled, which = pa.concat_arrays(sequences), np.concatenate(occurrences)
+    prints = np.zeros(len(spelled), np.uint64)
+    prints[which] = np.concatenate(fingerprints)
     texts = owners(tokens.offsets)[np.concatenate(ends) - 1]
-    found = places_in(spelled, common["sequence"].combine_chunks())[which]
+    found = common.places(spelled, prints)[which]
     is_rare = found < 0
     holders, entries = texts[~is_rare], found[~is_rare]
     sums = {
-        name: np.bincount(holders, common[name].to_numpy()[entries], len(docs)).astype(float)
-        for name in _WEIGHTS
+        name: np.bincount(holders, common.table[name].to_numpy()[entries], len(docs)).astype(float)
+        for name in WEIGHTS
     }
-    rare = spelled.take(which[is_rare][np.argsort(texts[is_rare], kind="stable")])
-    offsets = starts_of(np.bincount(texts[is_rare], minlength=len(docs)))
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"],
-            "n_tokens": np.diff(tokens.offsets),
-            **sums,
-            "rare": pa.ListArray.from_arrays(offsets, rare),
-        }
-    )
+    by_text = np.flatnonzero(is_rare)[np.argsort(texts[is_rare], kind="stable")]
+    rare = which[by_text]
+    rows, sizes = first_row + np.arange(len(docs)), np.diff(tokens.offsets)
+    return [
+        requests(first_row, texts[by_text], spelled.take(rare), buckets_of(prints[rare], buckets)),
+        pa.table({"row": rows, "doc_id": docs["doc_id"], "n_tokens": sizes, **sums}),
+    ]

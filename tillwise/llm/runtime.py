@@ -22,10 +22,12 @@ Batches = Iterator[pa.RecordBatch]
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that they came from."""
     with scoped_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        return materialize(rows, partition_by, compression)
 
 
 def map_batches(
@@ -47,6 +49,19 @@ def map_groups(
     return share_out(rows, *keys).groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def map_cogroups(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply ``function`` to each key's groups of two tables. The caller bounds their size."""
+    _ship_library(rows.sparkSession.sparkContext)
+    left, right = (share_out(side, *keys).groupBy(*keys) for side in (rows, others))
+    return left.cogroup(right).applyInArrow(lambda group, other: function(group, other), schema)
+
+
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """Apply ``function`` to a column, one Arrow array at a time."""
     _ship_library(SparkSession.active().sparkContext)

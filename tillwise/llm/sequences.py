@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import offsets_of, owners, spaced_words
+from tillwise.llm.arrays import offsets_of, owners, spaced_words, starts_of
 from tillwise.llm.runtime import Batches, map_batches
 
 END = ""
@@ -59,11 +60,10 @@ class Tokens:
         space = pa.scalar(" ", self.words.type)
         for back in reversed(range(length - 1)):
             keys = which.astype(np.int64) * len(self.words) + self.symbols[places - back]
-            encoded = pa.array(keys).dictionary_encode()
-            contexts, symbols = np.divmod(encoded.dictionary.to_numpy(), len(self.words))
+            which, distinct = pd.factorize(keys, size_hint=len(keys))
+            contexts, symbols = np.divmod(distinct, len(self.words))
             parts = sequences.take(contexts), self.words.take(symbols)
             sequences = pc.binary_join_element_wise(*parts, space)
-            which = encoded.indices.to_numpy()
         return sequences, which
 
 
@@ -80,7 +80,7 @@ class Sieve:
 
         def marks(batches: Batches) -> Batches:
             for batch in batches:
-                cells, bits = _marks(_fingerprints(batch["sequence"]), size)
+                cells, bits = _marks(fingerprints_of(batch["sequence"]), size)
                 yield pa.record_batch({"cell": cells, "bits": bits.view(np.int64)})
 
         marked = map_batches(table.select("sequence"), marks, "cell long, bits long")
@@ -95,12 +95,7 @@ class Sieve:
         return self.cells[cells] & bits == bits
 
 
-def _hashes(words: pa.StringArray) -> np.ndarray:
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
-
-
-def _fingerprints(sequences: pa.StringArray) -> np.ndarray:
+def fingerprints_of(sequences: pa.StringArray) -> np.ndarray:
     """What ``Tokens.fingerprints`` gives for these sequences."""
     split = pc.split_pattern(sequences, " ")
     offsets, tokens = offsets_of(split), split.flatten().dictionary_encode()
@@ -109,6 +104,34 @@ def _fingerprints(sequences: pa.StringArray) -> np.ndarray:
     return np.add.reduceat(hashes * _MULTIPLIER ** following.astype(np.uint64), offsets[:-1])
 
 
+def buckets_of(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
+    """Each fingerprint's bucket among that many."""
+    return ((fingerprints >> 16) % buckets).astype(np.min_scalar_type(buckets))
+
+
+def by_bucket(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that occur, the order that groups the items by them, and each group's offset."""
+    sizes = np.bincount(bucket)
+    used = np.flatnonzero(sizes)
+    return used, np.argsort(bucket, kind="stable"), starts_of(sizes[used])
+
+
+def packed(sequences: pa.StringArray, offsets: np.ndarray) -> pa.StringArray:
+    """Each non-empty run of sequences as the lines of one text, which is smaller than a list."""
+    runs = pa.ListArray.from_arrays(offsets, sequences.cast(pa.string()))
+    return pc.binary_join(runs, "\n")
+
+
+def unpacked(runs: pa.ChunkedArray) -> pa.StringArray:
+    """All sequences of some ``packed`` runs."""
+    return pc.split_pattern(runs.combine_chunks(), "\n").flatten()
+
+
+def _hashes(words: pa.StringArray) -> np.ndarray:
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+
+
 def _marks(fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each fingerprint's cell among a power of two, and its two bits there."""
     one = np.uint64(1)

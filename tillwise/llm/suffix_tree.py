@@ -17,9 +17,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import slices, starts_of
+from tillwise.llm.arrays import slices
 from tillwise.llm.runtime import Batches, map_batches, map_groups, store
-from tillwise.llm.sequences import Sieve, Tokens
+from tillwise.llm.sequences import Sieve, Tokens, buckets_of, by_bucket, packed, unpacked
 from tillwise.operators.joins import lookup
 from tillwise.sources.folders import release
 
@@ -87,15 +87,13 @@ def _frequent(
         passes = sieve.value.passes(tokens.fingerprints(length - 1))
         places = np.flatnonzero(tokens.within_text(length) & passes & np.roll(passes, 1))
         sequences, which = tokens.spelled(places, length)
-        bucket = np.zeros(len(sequences), np.min_scalar_type(buckets))
-        bucket[which] = (tokens.fingerprints(length)[places] >> 16) % buckets
-        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
-        used = np.flatnonzero(sizes)
-        offsets = starts_of(sizes[used])
+        prints = np.zeros(len(sequences), np.uint64)
+        prints[which] = tokens.fingerprints(length)[places]
+        used, order, offsets = by_bucket(buckets_of(prints, buckets))
         return pa.record_batch(
             {
                 "bucket": used,
-                "sequence": pa.ListArray.from_arrays(offsets, sequences.take(order)),
+                "sequence": packed(sequences.take(order), offsets),
                 "count": pa.ListArray.from_arrays(offsets, np.bincount(which)[order].astype("i4")),
             }
         )
@@ -106,12 +104,13 @@ def _frequent(
                 yield portion(Tokens(batch["text"][rows]))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        flat = pa.table({name: pc.list_flatten(bucket[name]) for name in ("sequence", "count")})
+        sequences, counts = unpacked(bucket["sequence"]), pc.list_flatten(bucket["count"])
+        flat = pa.table({"sequence": sequences, "count": counts})
         sums = flat.group_by("sequence", use_threads=False).aggregate([("count", "sum")])
         totals = pa.table({"sequence": sums["sequence"], "count": sums["count_sum"]})
         return totals.filter(pc.greater_equal(totals["count"], min_count))
 
-    portions = map_batches(texts, count, "bucket long, sequence array<string>, count array<int>")
+    portions = map_batches(texts, count, "bucket long, sequence string, count array<int>")
     return map_groups(portions, ["bucket"], add_up, "sequence string, count long")
 
 
